@@ -1,0 +1,30 @@
+"""Starting a streaming job from the history that a table already holds."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rainfare.storage.files import Files, unique_name
+from rainfare.storage.scratch import scratch_folder
+from rainfare.streaming.job import StreamJob
+
+
+def backfill(job: StreamJob, table_path: str, deliveries: int = 3) -> DataFrame:
+    """Feed a Parquet table to a job as several deliveries, and return the job's result.
+
+    The table's files are cut by row position, which is their order of arrival. The job stops
+    after each delivery and resumes from its checkpoint for the next, so no batch has to hold the
+    whole history.
+    """
+    rows = job.spark.read.schema(job.schema).parquet(table_path)
+    position = F.col("_metadata.row_index")
+    longest_file = (rows.agg(F.max(position)).first()[0] or 0) + 1
+    waiting = f"{scratch_folder(job.spark)}/deliveries"
+    sliced = rows.withColumn("delivery", F.floor(position * deliveries / longest_file))
+    sliced.write.partitionBy("delivery").parquet(waiting)
+
+    files = Files(job.spark)
+    files.make_folder(job.inbox)
+    for name in files.children(waiting):
+        files.move(f"{waiting}/{name}", f"{job.inbox}/{unique_name('backfill')}")
+        job.catch_up()
+    return job.result()
