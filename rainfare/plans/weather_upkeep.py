@@ -9,7 +9,7 @@ from rainfare.functions.clock import midnight, whole_seconds
 from rainfare.functions.severity import STANDARD_BANDS
 from rainfare.functions.text import UNSIGNED_DECIMAL, parse_date, parse_decimal
 from rainfare.operators.aggregates import DAILY_KEY, by_day_and_borough
-from rainfare.operators.frames import latest_per_key, upsert
+from rainfare.operators.frames import keep_latest, upsert
 from rainfare.operators.weather import flatten_documents
 from rainfare.plans.marts import grade_days
 from rainfare.schemas import BIGINT, DATE, DOUBLE, INT, STRING, WALL_TIME, extended, struct_of
@@ -35,6 +35,10 @@ _MART = struct_of(
     precipitation_severity=STRING,
 )
 
+_REVISIONS = struct_of(
+    pickup_date=WALL_TIME, issued_at=WALL_TIME, update_id=BIGINT, new_precip=DOUBLE
+)
+
 
 class SiteWeather:
     """The current reading of every site and day.
@@ -50,38 +54,24 @@ class SiteWeather:
     def merge(self, docs: DataFrame) -> None:
         """Merge a delivery of documents; only the months that it covers are rewritten."""
         readings = flatten_documents(docs).drop("date_text").dropna(subset="weather_date")
-        self._table.merge(readings, self._winners)
+        key, recency = ["site_id", "weather_date"], ["fetched_at", "doc_id", "entry_no"]
+        self._table.merge(readings, partial(keep_latest, keys=key, order=recency))
 
     def read(self) -> DataFrame:
         """One row per site and day."""
         return self._table.read().select(*SITE_WEATHER.names)
 
-    @staticmethod
-    def _winners(stored: DataFrame, readings: DataFrame) -> DataFrame:
-        return latest_per_key(
-            stored.unionByName(readings),
-            keys=["site_id", "weather_date"],
-            order=["fetched_at", "doc_id", "entry_no"],
-        )
-
-
-def revised_precip(updates: DataFrame) -> DataFrame:
-    """Per ``pickup_date``, the ``new_precip`` of the last usable update."""
-    usable = updates.select(
-        parse_date("date_text").alias("pickup_date"),
-        "issued_at",
-        "update_id",
-        parse_decimal("precip", UNSIGNED_DECIMAL).alias("new_precip"),
-    ).dropna()
-    winners = latest_per_key(usable, ["pickup_date"], ["issued_at", "update_id"])
-    return winners.select(midnight("pickup_date").alias("pickup_date"), "new_precip")
-
 
 class RevisableMart:
-    """The weather mart, stored so that revised precipitation can be applied without the trips."""
+    """The weather mart, stored so that revised precipitation can be applied without the trips.
+
+    The winning update of each date is stored too: the latest issued, then the highest id. So an
+    older update that arrives late changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = MergeTable(spark, f"{folder}/weather_mart", _MART)
+        self._revisions = MergeTable(spark, f"{folder}/weather_revisions", _REVISIONS)
 
     def rebuild(self, daily: DataFrame) -> None:
         """Replace the mart with one made from the daily table."""
@@ -92,10 +82,18 @@ class RevisableMart:
         return self._table.read()
 
     def revise(self, updates: DataFrame) -> DataFrame:
-        """Apply the winners among ``updates``; return the changed rows with their old values."""
+        """Apply the usable ``updates``; return the changed rows with their old values."""
+        usable = updates.select(
+            parse_date("date_text").cast(WALL_TIME).alias("pickup_date"),
+            "issued_at",
+            "update_id",
+            parse_decimal("precip", UNSIGNED_DECIMAL).alias("new_precip"),
+        ).dropna()
+        winners = partial(keep_latest, keys=["pickup_date"], order=["issued_at", "update_id"])
+        self._revisions.merge(usable, winners)
         changed = (
             self.read()
-            .join(revised_precip(updates), "pickup_date")
+            .join(self._revisions.read(), "pickup_date")
             .where(~F.col("avg_precip").eqNullSafe(F.col("new_precip")))
             .select(
                 *DAILY_KEY,

@@ -1,15 +1,19 @@
 """Merging new CSV editions into the zone lookup."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.operators.frames import latest_per_key
+from rainfare.operators.frames import keep_latest
 from rainfare.schemas import BIGINT, DATE, ZONES, extended
 from rainfare.sources.inputs import open_inputs
 from rainfare.sources.zone_csv import parse_zone_lines
 from rainfare.storage.merge_table import MergeTable
 from rainfare.storage.scratch import output_folder
 
+_last_line_wins = partial(keep_latest, keys=["locationid"], order=["edition_date", "line_id"])
+
 
 class ZoneLookup:
     """One row per zone id, from the last well-formed line of the latest edition that has it."""
@@ -20,22 +24,17 @@ class ZoneLookup:
 
     def start_with(self, zones: DataFrame) -> None:
         """Fill a new lookup. These rows have no edition, so any edition replaces them."""
-        self._table.merge(zones, self._winners, source="first lookup")
+        self._table.merge(zones, _last_line_wins, source="first lookup")
 
     def merge(self, lines: DataFrame) -> None:
         """Merge the CSV lines of one or more editions, in any order."""
         usable = parse_zone_lines(lines).where("well_formed").drop("well_formed")
-        self._table.merge(usable, self._winners)
+        self._table.merge(usable, _last_line_wins)
 
     def read(self) -> DataFrame:
         """The current lookup."""
         return self._table.read().select(*ZONES.names)
 
-    @staticmethod
-    def _winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        rows = stored.unionByName(offered, allowMissingColumns=True)
-        return latest_per_key(rows, ["locationid"], ["edition_date", "line_id"])
-
 
 def zone_changes(before: DataFrame, after: DataFrame, clean: DataFrame) -> DataFrame:
     """Each zone of ``after``: whether it was added, moved or kept, and its clean pickups."""

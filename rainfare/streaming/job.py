@@ -20,9 +20,9 @@ class SeenRows:
     """The distinct rows of all batches so far, in a folder per month and batch."""
 
     def __init__(self, folder: str, month: Column, day: Column) -> None:
-        """``month`` (never null) and ``day`` are dates computed from a row."""
+        """``month`` and ``day`` are dates computed from a row."""
         self._folder = folder
-        self._month = month.cast("string")
+        self._month = F.coalesce(month.cast("string"), F.lit("unknown"))
         self._day = F.unix_date(day)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:

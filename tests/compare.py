@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from rainfare.sql_specs import SHARED_TABLES
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a data folder."""
@@ -43,3 +45,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.execute(sql)
         assert result.columns == [column[0] for column in expected.description]
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the shared tables of the SQL specifications."""
+    with connect(data_dir) as connection:
+        return connection.execute(f"{SHARED_TABLES} SELECT * FROM ({sql})").fetchall()
