@@ -5,7 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rainfare.fleet import flows, rebalancing, routes
-from rainfare.insights import dashboard, demand, sensitivity, sketches, weather_impact
+from rainfare.insights import (
+    dashboard,
+    demand,
+    sensitivity,
+    sketches,
+    weather_bands,
+    weather_impact,
+)
 from rainfare.models import durations, fares, forecasts, pricing, zone_clusters
 from rainfare.plans import (
     extract,
@@ -18,7 +25,16 @@ from rainfare.plans import (
     weather_upkeep,
     zone_upkeep,
 )
-from rainfare.quality import audits, clipping, data_tests, joins, outliers, profiles, reconciliation
+from rainfare.quality import (
+    audits,
+    clipping,
+    data_tests,
+    joins,
+    outliers,
+    profiles,
+    reconciliation,
+    weather_archive,
+)
 from rainfare.sources import uploads, weather, zone_csv
 from rainfare.streaming import trips as trip_streams
 from rainfare.streaming import uploads as upload_streams
@@ -44,11 +60,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         marts.filter_weather_mart,
         marts.dashboard_ready_mart,
         upload_ingest.ingest_trip_uploads,
+        upload_ingest.upload_revenue_share,
         incremental.incremental_monthly_load,
         reissues.apply_trip_reissues,
+        reissues.reissue_row_changes,
         weather_upkeep.upsert_site_weather,
         weather_upkeep.refresh_mart_for_weather_updates,
         zone_upkeep.upsert_zone_lookup,
+        zone_upkeep.zone_borough_history,
         data_tests.mart_quality_tests,
         joins.unmatched_join_keys,
         profiles.null_rates,
@@ -60,6 +79,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         audits.monthly_file_audit,
         audits.charge_total_mismatches,
         audits.reversed_fare_matching,
+        weather_archive.site_weather_gaps,
+        weather_archive.site_weather_revisions,
         reconciliation.stage_reconciliation,
         clipping.iterative_sigma_clipping,
         weather_impact.weather_impact_scores,
@@ -68,8 +89,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         weather_impact.revenue_fit_quadrants,
         weather_impact.monthly_pricing_opportunity,
         weather_impact.wet_spell_revenue,
+        weather_bands.severity_threshold_sweep,
+        weather_bands.temperature_revenue_matrix,
         weather_impact.weather_loss_interval,
         sensitivity.borough_sensitivity,
+        sensitivity.weather_loss_breakdown,
         sensitivity.hourly_weather_impact,
         sensitivity.zone_weather_loss,
         sensitivity.weather_price_multipliers,

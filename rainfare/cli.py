@@ -15,10 +15,11 @@ from rainfare.plans import marts
 from rainfare.plans.etl import BatchJob, Retry
 from rainfare.plans.extract import SourceFiles
 from rainfare.plans.incremental import DailyTable
-from rainfare.session import build_session
+from rainfare.quality.data_tests import run_tests, weather_mart_tests
+from rainfare.session import build_session, widen_shuffles
 from rainfare.sources.inputs import open_inputs
 from rainfare.sources.trip_files import read_trip_files
-from rainfare.storage.files import Files, base_name
+from rainfare.storage.files import Files
 from rainfare.storage.warehouse import Warehouse
 from rainfare.streaming import trips as trip_streams
 from rainfare.streaming.uploads import UploadMonitor
@@ -35,6 +36,7 @@ _TRIP_STREAMS = {
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the batch job from source files to tables, views and exports."""
+    widen_shuffles(spark, Files(spark).size(args.trips))
     sources = SourceFiles(args.trips, args.zones, args.weather)
     retry = Retry(args.attempts, args.retry_delay)
     result = BatchJob(spark, sources, args.output, args.database, retry, args.by_day).run()
@@ -51,6 +53,15 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _test_mart(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run the data tests of a stored mart; any failure outside --warn-only fails the command."""
+    sources = open_inputs(spark, args.data or args.output)
+    mart = Warehouse(spark, args.output, args.database).table(args.table)
+    verdicts = run_tests(mart, weather_mart_tests(sources.trips, sources.weather_days)).collect()
+    print(json.dumps({verdict.test_name: verdict.failing_rows for verdict in verdicts}))
+    return int(any(not v.passed and v.test_name not in args.warn_only for v in verdicts))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export a stored table as Parquet, and summarize the exported files."""
     warehouse = Warehouse(spark, args.output, args.database)
@@ -62,11 +73,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _load_months(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Add the monthly trip files that the incremental daily table does not have yet."""
-    table, zones = DailyTable(spark, args.output), open_inputs(spark, args.lookups).zones
-    for path in Files(spark).matching(args.trips):
-        is_new = table.load(base_name(path), read_trip_files(spark, path), zones)
-        print(f"{base_name(path)}: {'loaded' if is_new else 'skipped'}")
+    """Add new monthly trip files to the daily table, without rereading the loaded ones."""
+    widen_shuffles(spark, Files(spark).size(args.trips))
+    table, lookups = DailyTable(spark, args.output), open_inputs(spark, args.lookups)
+    loaded = table.load(read_trip_files(spark, args.trips), lookups.zones)
+    warehouse = Warehouse(spark, args.output, args.database)
+    warehouse.replace_table("daily_aggregations", table.read(lookups.weather_days))
+    print(json.dumps({"loaded": [month.isoformat() for month in loaded]}))
     return 0
 
 
@@ -86,6 +99,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the listed queries, and show or save its result."""
+    widen_shuffles(spark, Files(spark).size(open_inputs(spark, args.data).path("trips")))
     query = QUERIES[args.name]
     stores = "output_dir" in inspect.signature(query).parameters
     result = query(spark, args.data, output_dir=args.output) if stores else query(spark, args.data)
@@ -114,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def warehouse_command(name: str, action) -> argparse.ArgumentParser:
         added = command(name, action)
-        added.add_argument("--output", required=True, help="the batch job's output folder")
+        added.add_argument("--output", required=True, help="folder of the tables and their exports")
         added.add_argument("--database", help="database of the tables; default: the current one")
         return added
 
@@ -132,14 +146,18 @@ def _parser() -> argparse.ArgumentParser:
         build.add_argument(flag, nargs=2, type=float, default=default, metavar=("MEDIUM", "HIGH"))
     build.add_argument("--rate", type=float, default=marts.PRICING_RATE)
 
+    tests = warehouse_command("test-mart", _test_mart)
+    tests.add_argument("--table", default=marts.WEATHER_MART)
+    tests.add_argument("--data", help="data folder with trips and weather; default: --output")
+    tests.add_argument("--warn-only", nargs="+", default=[], metavar="TEST")
+
     export = warehouse_command("export", _export)
     export.add_argument("--table", default=marts.WEATHER_MART)
     export.add_argument("--target", help="default: <output>/exports/<table>")
 
-    months = command("load-months", _load_months)
+    months = warehouse_command("load-months", _load_months)
     months.add_argument("--trips", required=True, help="glob of monthly deliveries")
-    months.add_argument("--lookups", required=True, help="data folder with the zones")
-    months.add_argument("--output", required=True, help="folder of the daily table")
+    months.add_argument("--lookups", required=True, help="data folder with zones and weather")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=[*_TRIP_STREAMS, "upload-monitor"])

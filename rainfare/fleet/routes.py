@@ -9,7 +9,7 @@ from rainfare.functions.severity import HIGH, LOW
 from rainfare.operators.aggregates import trip_totals
 from rainfare.operators.enrichment import with_pickup_borough, with_severity, with_zone_columns
 from rainfare.operators.graphs import shortest_paths
-from rainfare.operators.ranks import medians, value_counts
+from rainfare.operators.ranks import medians, single_values, value_counts
 from rainfare.schemas import ROUTE
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.scratch import materialize
@@ -35,7 +35,7 @@ def compare_speeds(clean: DataFrame, zones: DataFrame, weather: DataFrame) -> Da
     trips = with_pickup_borough(trips, zones)
     trips = with_zone_columns(trips, zones, "dolocationid", dropoff_borough="borough")
     speed = F.col("trip_distance") / F.when(F.col("hours") > 0, F.col("hours"))
-    speeds = medians(value_counts(trips, [*pair, "severity"], speed), [*pair, "severity"])
+    speeds = medians(single_values(trips, [*pair, "severity"], speed), [*pair, "severity"])
 
     def median(severity: str) -> Column:
         return F.max(F.when(F.col("severity") == severity, F.col("median")))

@@ -115,7 +115,7 @@ def sample_trips(
     trips = with_severity(with_pickup_borough(clean, zones).select("*", pickup_date()), weather)
 
     def quota(size: Column) -> Column:
-        return F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least)))
+        return F.greatest(F.ceil(size / one_in), F.lit(at_least))
 
     drawn = lowest_tickets(trips.select(*shown, ticket), stratum, quota)
     return drawn.select(*shown, (F.col("group_size") / F.col("quota")).alias("weight"))

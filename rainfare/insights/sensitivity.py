@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.clock import pickup_date, pickup_hour
-from rainfare.functions.numbers import percent, total
+from rainfare.functions.numbers import percent, total, zero_if_missing
 from rainfare.functions.severity import HIGH, LOW, SEVERITIES
 from rainfare.operators.enrichment import on_graded_days, with_pickup_borough, with_severity
 from rainfare.plans.marts import PRICING_RATE
@@ -43,6 +43,40 @@ def fares_by_hour_and_severity(clean: DataFrame, weather: DataFrame) -> DataFram
     return _severity_matrix(daily, weather, "pickup_hour", "fares")
 
 
+def split_revenue_change(clean: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per borough and wet severity, the change in daily revenue from LOW days, by its cause.
+
+    ``from_trips`` values the change in the number of trips at what a trip brings on LOW days. The
+    other three are the change in fare, tip and further charges per trip, on the trips that remain.
+    The four add up to ``revenue_change``.
+    """
+    fare, tip = F.col("fare_amount"), zero_if_missing("tip_amount")
+    parts = {"fares": fare, "tips": tip, "other_charges": F.col("total_amount") - fare - tip}
+    daily = (
+        with_pickup_borough(clean, zones)
+        .groupBy("pickup_borough", pickup_date())
+        .agg(F.count("*").alias("trips"), *[F.sum(v).alias(name) for name, v in parts.items()])
+    )
+    per_trip = [(F.sum(name) / F.sum("trips")).alias(name) for name in parts]
+    levels = (
+        on_graded_days(daily, weather)
+        .groupBy("pickup_borough", "severity")
+        .agg(F.struct(F.avg("trips").alias("trips"), *per_trip).alias("own"))
+    )
+    own, low, is_low = F.col("own"), F.col("low"), F.col("severity") == LOW
+    on_low_days = F.max(F.when(is_low, own)).over(Window.partitionBy("pickup_borough"))
+    causes = {
+        "from_trips": (own.trips - low.trips) * sum(low[name] for name in parts),
+        **{f"from_{name}": own.trips * (own[name] - low[name]) for name in parts},
+    }
+    return (
+        levels.withColumn("low", on_low_days)
+        .where(~is_low & low.isNotNull())
+        .withColumns({"revenue_change": sum(causes.values()), **causes})
+        .drop("own", "low")
+    )
+
+
 def zone_revenue_kept(clean: DataFrame, weather: DataFrame) -> DataFrame:
     """Each zone's revenue on HIGH days against what LOW days of the same weekdays bring.
 
@@ -104,6 +138,12 @@ def borough_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_borough_and_severity(inputs.clean_trips, inputs.zones, inputs.weather_days)
 
 
+def weather_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each borough's wet-day loss comes from fewer trips, lower fares or smaller tips."""
+    inputs = open_inputs(spark, data_dir)
+    return split_revenue_change(inputs.clean_trips, inputs.zones, inputs.weather_days)
+
+
 def hourly_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the day in which heavy precipitation costs the most fare revenue."""
     inputs = open_inputs(spark, data_dir)

@@ -4,13 +4,14 @@ These analyses start from ``city_days``, which has one row per date. Their windo
 partition see only those rows, whose number the calendar bounds, and never the trips.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.clock import dates_between, month_start
 from rainfare.functions.numbers import clearly_above, percent, total
 from rainfare.functions.severity import LOW, PRICING_BANDS, STANDARD_BANDS
-from rainfare.operators.aggregates import city_days
 from rainfare.operators.frames import labelled_rows
 from rainfare.plans.marts import PRICING_RATE
 from rainfare.schemas import WEATHER_MEASURES
@@ -46,15 +47,19 @@ def score_days(days: DataFrame) -> DataFrame:
     )
 
 
-def compare_severities(days: DataFrame) -> DataFrame:
-    """Per severity, the mean daily revenue and how far it lies from that of LOW days."""
+def compare_severities(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per severity, the mean daily revenue and how far it lies from that of LOW days.
+
+    With ``within``, only days that agree in those columns are compared.
+    """
     levels = (
         _graded(days)
-        .groupBy("severity")
+        .groupBy(*within, "severity")
         .agg(F.count("*").alias("day_count"), F.avg("revenue").alias("avg_daily_revenue"))
     )
     delta = F.col("avg_daily_revenue") - F.col("base")
-    return levels.withColumn("base", _overall(F.max(_if_low("avg_daily_revenue")))).select(
+    base = F.max(_if_low("avg_daily_revenue")).over(Window.partitionBy(*within))
+    return levels.withColumn("base", base).select(
         *levels.columns,
         delta.alias("delta_vs_low"),
         percent(delta, F.col("base")).alias("pct_vs_low"),
@@ -200,44 +205,40 @@ def bootstrap_loss(days: DataFrame, draws: int = 10_000, confidence: float = 0.9
     )
 
 
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = open_inputs(spark, data_dir)
-    return city_days(inputs.clean_trips, inputs.weather_days)
-
-
 def weather_impact_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score each day's revenue against the mean day of low precipitation, as a named table."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    return warehouse.replace_table(SCORES_TABLE, score_days(_days(spark, data_dir)))
+    return warehouse.replace_table(SCORES_TABLE, score_days(open_inputs(spark, data_dir).city_days))
 
 
 def severity_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue lost at each level of precipitation."""
-    return compare_severities(_days(spark, data_dir))
+    return compare_severities(open_inputs(spark, data_dir).city_days)
 
 
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How daily revenue moves with precipitation and temperature."""
-    return correlate_with_weather(_days(spark, data_dir))
+    return correlate_with_weather(open_inputs(spark, data_dir).city_days)
 
 
 def revenue_fit_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day against the revenue-precipitation trend line, for the scatter plot."""
-    return place_in_quadrants(_days(spark, data_dir))
+    return place_in_quadrants(open_inputs(spark, data_dir).city_days)
 
 
 def monthly_pricing_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What weather-adjusted pricing could earn per month on days with over 1 mm."""
-    return price_wet_months(_days(spark, data_dir))
+    return price_wet_months(open_inputs(spark, data_dir).city_days)
 
 
 def wet_spell_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue falls during runs of wet days and recovers afterwards."""
-    return trace_wet_spells(_days(spark, data_dir), open_inputs(spark, data_dir).weather_days)
+    inputs = open_inputs(spark, data_dir)
+    return trace_wet_spells(inputs.city_days, inputs.weather_days)
 
 
 def weather_loss_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval on the revenue loss of wet days."""
-    return bootstrap_loss(_days(spark, data_dir))
+    return bootstrap_loss(open_inputs(spark, data_dir).city_days)

@@ -101,7 +101,8 @@ def learn_elasticities(
     borough = Window.partitionBy("pickup_borough", "severity")
     firmness, closeness = terms.spread_between_boroughs**-2, terms.spread_within_borough**-2
     pooled_precision = F.sum("information").over(borough) + firmness
-    pooled = (F.sum("evidence").over(borough) + terms.prior_elasticity * firmness) / pooled_precision
+    pooled_evidence = F.sum("evidence").over(borough) + terms.prior_elasticity * firmness
+    pooled = pooled_evidence / pooled_precision
     precision = F.col("information") + closeness
     variance = 1 / precision + F.pow(closeness / precision, 2) / pooled_precision
     return with_pickup_borough(cells, zones).select(

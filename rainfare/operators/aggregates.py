@@ -1,92 +1,95 @@
 """The standard aggregates of trips."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.clock import midnight, pickup_date
+from rainfare import schemas
+from rainfare.functions.clock import pickup_date
 from rainfare.operators.enrichment import with_severity
-from rainfare.schemas import PICKUP
+from rainfare.storage.scratch import materialize
 
 DAILY_KEY = ("pickup_date", "pickup_borough")
 
+# The tables that the batch job builds. Their columns are measures from below, or else their keys.
+AGGREGATES = {
+    "daily_aggregations": schemas.DAILY_AGGREGATIONS,
+    "hourly_patterns": schemas.HOURLY_PATTERNS,
+    "vendor_performance": schemas.VENDOR_PERFORMANCE,
+}
 
-def _means(**columns: str) -> list[Column]:
-    return [F.avg(source).alias(name) for name, source in columns.items()]
+_MEASURES = {
+    "trip_count": "count(*)",
+    "total_trips": "count(*)",
+    "avg_distance": "avg(trip_distance)",
+    "avg_fare": "avg(fare_amount)",
+    "fare_stddev": "stddev_samp(fare_amount)",
+    "daily_revenue": "sum(total_amount)",
+    "total_revenue": "sum(total_amount)",
+    "avg_duration": "avg(trip_duration_minutes)",
+    # All trips of a day share its weather, so the maximum is their mean. Averaging would let a
+    # reading of exactly 0.1 drift across a severity threshold.
+    "avg_temp_max": "max(temp_max)",
+    "avg_precip": "max(precip)",
+}
 
 
-def trip_totals(clean: DataFrame, *keys: Column | str) -> DataFrame:
-    """``trip_count`` and ``revenue`` per key."""
-    return clean.groupBy(*keys).agg(
-        F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue")
-    )
+def _keys(table: str) -> list[str]:
+    return [name for name in AGGREGATES[table].names if name not in _MEASURES]
 
 
-def summed_totals() -> list[Column]:
-    """Aggregates that roll rows of ``trip_totals`` up to a coarser key."""
-    return [F.sum(name).alias(name) for name in ("trip_count", "revenue")]
+def _measures(names: Iterable[str]) -> list[Column]:
+    return [F.expr(_MEASURES[name]).alias(name) for name in names if name in _MEASURES]
 
 
-def city_days(clean: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per pickup date: citywide trips and revenue, weather and severity.
+def build_aggregate(table: str, trips: DataFrame) -> DataFrame:
+    """One of the ``AGGREGATES``, from clean trips that have the columns it uses."""
+    schema = AGGREGATES[table]
+    return trips.groupBy(*_keys(table)).agg(*_measures(schema.names)).to(schema)
 
-    The calendar bounds its size, whatever the number of trips.
-    """
-    dated = clean.where(F.col(PICKUP).isNotNull())
-    return with_severity(trip_totals(dated, pickup_date()), weather)
 
+def build_aggregates(processed: DataFrame) -> dict[str, DataFrame]:
+    """All ``AGGREGATES`` from a single pass, for processed trips that are not stored."""
+    keys = {table: _keys(table) for table in AGGREGATES}
+    all_keys = [key for own in keys.values() for key in own]
+    owner = F.coalesce(*[F.when(F.grouping(own[0]) == 0, table) for table, own in keys.items()])
+    groups = processed.groupingSets(list(keys.values()), *all_keys)
+    rows = materialize(groups.agg(owner.alias("owner"), *_measures(_MEASURES)))
+    return {table: rows.where(F.col("owner") == table).to(AGGREGATES[table]) for table in keys}
 
-def by_day_and_borough(processed: DataFrame) -> DataFrame:
-    """Trips, revenue, means and weather per pickup day and borough.
 
-    All trips of a day share its weather, so the maximum is their mean. Averaging would let a
-    reading of exactly 0.1 drift across a severity threshold.
-    """
-    daily = processed.groupBy(*DAILY_KEY).agg(
-        F.count("*").alias("trip_count"),
-        *_means(avg_distance="trip_distance", avg_fare="fare_amount"),
-        F.sum("total_amount").alias("daily_revenue"),
-        *_means(avg_duration="trip_duration_minutes"),
-        F.max("temp_max").alias("avg_temp_max"),
-        F.max("precip").alias("avg_precip"),
-    )
-    return daily.withColumn("pickup_date", midnight("pickup_date"))
+def by_day_and_borough(processed: DataFrame) -> DataFrame:
+    """Trips, revenue, means and weather per pickup day and borough."""
+    return build_aggregate("daily_aggregations", processed)
 
 
 def by_hour_and_weekday(processed: DataFrame) -> DataFrame:
     """Trips, mean fare and its sample deviation per pickup hour and weekday."""
-    return processed.groupBy("pickup_hour", "pickup_day_of_week").agg(
-        F.count("*").alias("trip_count"),
-        *_means(avg_fare="fare_amount"),
-        F.stddev_samp("fare_amount").alias("fare_stddev"),
-    )
+    return build_aggregate("hourly_patterns", processed)
 
 
 def by_vendor(clean: DataFrame) -> DataFrame:
     """Trips, means and revenue per vendor."""
-    return clean.groupBy("vendorid").agg(
-        F.count("*").alias("total_trips"),
-        *_means(avg_distance="trip_distance", avg_fare="fare_amount"),
-        F.sum("total_amount").alias("total_revenue"),
+    return build_aggregate("vendor_performance", clean)
+
+
+def trip_totals(clean: DataFrame, *keys: Column | str) -> DataFrame:
+    """``trip_count`` and ``revenue`` per key."""
+    return clean.groupBy(*keys).agg(
+        F.count("*").alias("trip_count"), F.sum("total_amount").alias("revenue")
     )
 
 
-# The tables that the batch job builds from the processed trips.
-AGGREGATES = {
-    "daily_aggregations": by_day_and_borough,
-    "hourly_patterns": by_hour_and_weekday,
-    "vendor_performance": by_vendor,
-}
+def summed_totals() -> list[Column]:
+    """Aggregates that roll rows of ``trip_totals`` up to a coarser key."""
+    return [F.sum(name).alias(name) for name in ("trip_count", "revenue")]
+
+
+def city_days(clean: DataFrame, weather: DataFrame) -> DataFrame:
+    """One row per pickup date: citywide trips and revenue, weather and severity.
 
-# The columns of the processed trips that those tables use.
-AGGREGATED_COLUMNS = (
-    *DAILY_KEY,
-    "pickup_hour",
-    "pickup_day_of_week",
-    "vendorid",
-    "trip_distance",
-    "fare_amount",
-    "total_amount",
-    "trip_duration_minutes",
-    "temp_max",
-    "precip",
-)
+    The calendar bounds its size, whatever the number of trips.
+    """
+    dated = clean.where(F.col(schemas.PICKUP).isNotNull())
+    return with_severity(trip_totals(dated, pickup_date()), weather)

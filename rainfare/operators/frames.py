@@ -30,20 +30,24 @@ def join_groups(
     return left.join(right.withColumnsRenamed(other), same_group, how).drop(*other.values())
 
 
-def keep_latest(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """For each key, the stored or changed row that is greatest in the ``order`` columns.
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest in the ``order`` columns.
 
     An aggregate rather than a window: every task keeps one candidate per key before the
     shuffle, so a key with very many versions stays cheap.
     """
-    rows = stored.unionByName(changes, allowMissingColumns=True)
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def keep_latest(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The ``latest_rows`` among the stored and the changed ones."""
+    return latest_rows(stored.unionByName(changes, allowMissingColumns=True), keys, order)
+
+
 def add_up(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine two tables of partial totals by summing every column that is not a key."""
     sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]

@@ -7,6 +7,8 @@ from rainfare.operators.frames import join_groups, union_all
 from rainfare.storage.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 8
+# Up to this many edges, a step takes less time than the shuffle that would spread it out.
+_SMALL_GRAPH_EDGES = 100_000
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -20,7 +22,12 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    small_graph_edges: int = _SMALL_GRAPH_EDGES,
+) -> DataFrame:
     """The ``degrees`` of each node and its weighted PageRank, to a total error of ``tolerance``.
 
     Dead ends lead to a hub (the null node) that leads to every node. That spreads their rank
@@ -28,7 +35,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     edges = materialize(edges)
     nodes = materialize(degrees(edges))
-    size = max(nodes.count(), 1)
+    size, is_small = max(nodes.count(), 1), edges.count() <= small_graph_edges
     hub = F.lit(None).cast("long")
     follow = edges.join(nodes, F.col("origin") == F.col("node"))
     kinds_of_move = [
@@ -44,7 +51,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     shrink = damping**_STEPS_PER_CHECKPOINT
     error = 2.0
     while error > tolerance:
-        previous = ranks
+        previous = ranks = ranks.coalesce(1) if is_small else ranks
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = join_groups(ranks, moves, ["node"]).groupBy("target").agg(new_rank)
             ranks = ranks.toDF("node", "rank")
@@ -71,21 +78,23 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     # Cost and legs share one number, so that a plain hash aggregate finds the least of both.
     radix = links.count() + 2
     legs = links.select("origin", "target", (F.col("cost") * radix + 1).alias("length"))
-    next_legs = legs.toDF("target", "beyond", "further")
+    # Staying put is a leg of length 0, by which a path competes with its own extensions.
+    stays = legs.select("origin", F.col("origin").alias("target"), F.lit(0).alias("length"))
+    next_legs = materialize(legs.unionByName(stays.distinct()).toDF("via", "beyond", "further"))
+    extends = F.col("improved") & (F.col("target") == F.col("via"))
+    further = F.coalesce("further", F.lit(0))
+    shortest, held = F.min(F.col("length") + further), F.min(F.when(further == 0, F.col("length")))
+    # The paths are few but their extensions many, so they are spread out by count and not by size.
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+
     best = legs.withColumn("improved", F.lit(True))
-    while not (frontier := best.where("improved")).isEmpty():
-        longer = frontier.join(next_legs, "target").where(F.col("origin") != F.col("beyond"))
-        offers = longer.select(
-            "origin", F.col("beyond").alias("target"), F.expr("length + further AS length")
-        )
-        held = best.select("origin", "target", "length", F.col("length").alias("held"))
+    while not best.where("improved").isEmpty():
         best = checkpoint(
-            held.unionByName(offers, allowMissingColumns=True)
-            .groupBy("origin", "target")
-            .agg(
-                F.min("length").alias("length"),
-                (~F.min("length").eqNullSafe(F.min("held"))).alias("improved"),
-            )
+            best.repartition(tasks, "origin")
+            .join(next_legs, extends, "left")
+            .groupBy("origin", F.coalesce("beyond", "target").alias("target"))
+            .agg(shortest.alias("length"), (~shortest.eqNullSafe(held)).alias("improved"))
+            .where(F.col("origin") != F.col("target"))
         )
     return best.select(
         "origin",

@@ -6,50 +6,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.storage.scratch import materialize
 
-def _sweep(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-    """Raise each part's ``peak`` by the ``net`` change of the parts before it."""
-    so_far = F.sum("net").over(Window.partitionBy(*within).orderBy(order))
-    return parts.withColumn("peak", F.col("peak") + so_far - F.col("net"))
 
+def _changes(events: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the intervals that it ``starts`` and the ``net`` change in open ones."""
+    return events.groupBy(*keys).agg(
+        F.count_if(F.col("step") > 0).alias("starts"), F.sum("step").alias("net")
+    )
 
-def _fold(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-    """Combine consecutive parts into one: its starts, net change and earliest highest peak."""
-    highest = F.max("peak").over(Window.partitionBy(*within))
-    return (
-        _sweep(parts, within, order)
-        .withColumn("peak_at", F.when(F.col("peak") == highest, F.col("peak_at")))
-        .groupBy(*within)
-        .agg(
-            F.sum("starts").alias("starts"),
-            F.sum("net").alias("net"),
-            F.max("peak").alias("peak"),
-            F.min("peak_at").alias("peak_at"),
-        )
+
+def _possible_peaks(events: DataFrame) -> DataFrame:
+    """The minutes in which a day's peak may lie, and at least one minute of every day.
+
+    Each has its day's totals and its ``opening`` level, counted from the start of the day. In a
+    minute with starts, the level reaches at least ``opening`` plus the net change and at most
+    ``opening`` plus the starts.
+    """
+    same_day = Window.partitionBy("day")
+    opening, has_starts = F.col("opening"), F.col("starts") > 0
+    minutes = (
+        _changes(events, "minute")
+        .withColumn("day", F.to_date("minute"))
+        .withColumn("opening", F.sum("net").over(same_day.orderBy("minute")) - F.col("net"))
     )
+    reached = F.max(F.when(has_starts, opening + F.col("net"))).over(same_day)
+    may_peak = has_starts & (opening + F.col("starts") >= reached)
+    is_first = F.col("minute") == F.min("minute").over(same_day)
+    return minutes.select(
+        "day",
+        "minute",
+        "opening",
+        F.sum("starts").over(same_day).alias("day_starts"),
+        F.sum("net").over(same_day).alias("day_net"),
+        (may_peak | is_first).alias("kept"),
+    ).where("kept")
 
 
 def daily_peak_overlap(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Per ``day`` with ``starts``: the ``peak`` number of open intervals, and ``peak_at``.
 
     An interval includes its start but not its end; overlap is measured at the starts. A running
-    count over all instants would need one task. Instead, instants are folded into minutes and
-    minutes into days, each relative to its own beginning, and only the days are swept in line.
+    count over all instants would need one task. Instead, counts per minute rule out most of each
+    day, and only the instants of the remaining minutes are shuffled and swept, a minute at a time.
     """
-    events = rows.select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step"))
-    instants = events.groupBy("at").agg(
-        F.count_if(F.col("step") > 0).alias("starts"), F.sum("step").alias("net")
+    ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "step")
+    events = (
+        materialize(rows.select(start, end))
+        .select(ends)
+        .select("at", "step", F.window("at", "1 minute").start.alias("minute"))
+    )
+    minutes = materialize(_possible_peaks(events))
+    so_far = F.sum("net").over(Window.partitionBy("minute").orderBy("at"))
+    peaks = (
+        _changes(events.join(minutes, "minute"), "day", "minute", "opening", "at")
+        .withColumn("depth", -(F.col("opening") + so_far))
+        .where(F.col("starts") > 0)
+        .groupBy("day")
+        .agg(F.min(F.struct("depth", "at")).alias("top"))
     )
-    parts = instants.select(
-        F.to_date("at").alias("day"),
-        (F.hour("at") * 60 + F.minute("at")).alias("minute"),
-        "starts",
-        "net",
-        F.when(F.col("starts") > 0, F.col("net")).alias("peak"),
-        F.col("at").alias("peak_at"),
+    carried_over = F.sum("day_net").over(Window.orderBy("day")) - F.col("day_net")
+    days = minutes.select("day", "day_starts", "day_net").distinct()
+    return (
+        days.withColumn("carried_over", carried_over)
+        .join(peaks, "day")
+        .select(
+            "day",
+            F.col("day_starts").alias("starts"),
+            (F.col("carried_over") - F.col("top.depth")).alias("peak"),
+            F.col("top.at").alias("peak_at"),
+        )
     )
-    days = _fold(_fold(parts, ["day", "minute"], "peak_at"), ["day"], "minute")
-    return _sweep(days, [], "day").where(F.col("starts") > 0).drop("net")
 
 
 def merge_spans(

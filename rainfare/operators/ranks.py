@@ -1,8 +1,11 @@
-"""Exact rank statistics that never sort a whole group in one task.
+"""Exact rank statistics that never sort a large group in one task.
 
-``percentile`` and ``row_number`` both gather a group in one place. Here the values are first
-counted in ordered buckets. The small table of bucket counts tells which bucket holds a rank,
-and only that bucket's values are sorted.
+``percentile`` and ``row_number`` both gather a group in one place. Here a group that is too large
+is first counted in ordered buckets, and every bucket that holds no wanted rank shrinks to a single
+weighted row. That leaves the values at the wanted ranks as they were, and is repeated with finer
+buckets until what remains is small enough to sort.
+
+The functions work on stored rows of keys, a non-null ``value`` and its number of ``copies``.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,74 +16,112 @@ from pyspark.sql import functions as F
 from rainfare.operators.frames import join_groups
 from rainfare.storage.scratch import materialize
 
-_BUCKETS_PER_E_FOLD = 1024
-_TICKET_BUCKET_BITS = 16
-
-
-def _rank_ranges(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
-    """Per key and ``bucket``: its ranks, from ``before`` + 1 to ``through`` of ``group_size``."""
-    group = Window.partitionBy(*keys)
-    buckets = rows.groupBy(*keys, "bucket").agg(size.alias("size"))
-    through = F.sum("size").over(group.orderBy("bucket"))
-    return buckets.select(
-        *keys,
-        "bucket",
-        (through - F.col("size")).alias("before"),
-        through.alias("through"),
-        F.sum("size").over(group).alias("group_size"),
-    )
+# The most rows of one group that a task is given to sort.
+SORT_LIMIT = 250_000
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """How many ``copies`` of each non-null ``value`` a group has, computed once."""
-    values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-    return materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
+    """Store each group's distinct values with their ``copies``; for values that often repeat."""
+    return materialize(_added_up(_single(rows, keys, value), keys))
+
 
+def single_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Store each row's value as one copy, without a shuffle; for values that seldom repeat."""
+    return materialize(_single(rows, keys, value))
 
-def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact median of each group of ``value_counts``.
 
-    Gives ``value_count``, ``lower_middle`` and ``median``; for an even count the last is the
-    mean of the middle two. A bucket spans values within about 0.1% of each other.
+def medians(values: DataFrame, keys: Sequence[str], sort_limit: int = SORT_LIMIT) -> DataFrame:
+    """Per group: ``value_count``, the ``lower_middle`` value and the exact ``median``.
+
+    For an even count the median is the mean of the middle two.
     """
-    value = F.col("value")
-    log_scale = F.signum(value) * F.log1p(F.abs(value))
-    bucketed = counts.withColumn("bucket", F.floor(log_scale * _BUCKETS_PER_E_FOLD))
-    lower, upper = F.expr("(group_size + 1) DIV 2"), F.expr("group_size DIV 2 + 1")
-    middle = _rank_ranges(bucketed, keys, F.sum("copies")).where(
-        (F.col("through") >= lower) & (F.col("before") < upper)
-    )
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
-    ranked = join_groups(bucketed, middle, [*keys, "bucket"]).withColumn(
-        "last_rank", F.col("before") + F.sum("copies").over(in_bucket)
-    )
-    lower_middle = F.min(F.when(F.col("last_rank") >= lower, value))
-    upper_middle = F.min(F.when(F.col("last_rank") >= upper, value))
-    return ranked.groupBy(*keys).agg(
-        F.max("group_size").alias("value_count"),
-        lower_middle.alias("lower_middle"),
-        (lower_middle / 2 + upper_middle / 2).alias("median"),
+    log_scale = F.signum("value") * F.log1p(F.abs("value"))
+    bucketings = [F.floor(log_scale * 2.0**bits) for bits in (7, 22, 37, 52)]
+    middle = _holds_ranks(F.expr("(group_size + 1) DIV 2"), F.expr("group_size DIV 2 + 1"))
+    return (
+        _rows_at(values, keys, middle, bucketings, sort_limit)
+        .groupBy(*keys)
+        .agg(
+            F.max("group_size").alias("value_count"),
+            F.min("value").alias("lower_middle"),
+            (F.min("value") / 2 + F.max("value") / 2).alias("median"),
+        )
     )
 
 
 def lowest_tickets(
-    rows: DataFrame, keys: Sequence[str], quota: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    quota: Callable[[Column], Column],
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """From each group, the ``quota(group size)`` rows with the lowest ``ticket``.
 
     Tickets are evenly spread 64-bit numbers, such as hashes. Adds ``group_size`` and ``quota``.
     """
-    bucket = F.shiftright("ticket", 64 - _TICKET_BUCKET_BITS)
-    bucketed = materialize(rows).withColumn("bucket", bucket)
-    needed = (
-        _rank_ranges(bucketed, keys, F.count("*"))
-        .withColumn("quota", quota(F.col("group_size")))
-        .where(F.col("before") < F.col("quota"))
-    )
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("ticket", *rows.drop("ticket").columns)
+    stored = materialize(rows)
+    bucketings = [F.shiftright("value", 64 - bits) for bits in (10, 26, 42, 58)]
+    wanted = F.least(quota(F.col("group_size")), F.col("group_size"))
+    tickets = _single(stored, keys, F.col("ticket"))
+    last_drawn = _rows_at(tickets, keys, _holds_ranks(wanted, wanted), bucketings, sort_limit)
+    among_equals = Window.partitionBy(*keys, "ticket").orderBy(*rows.columns)
+    still_fits = F.col("before") + F.row_number().over(among_equals) <= wanted
     return (
-        join_groups(bucketed, materialize(needed), [*keys, "bucket"])
-        .withColumn("rank", F.col("before") + F.row_number().over(in_bucket))
-        .where(F.col("rank") <= F.col("quota"))
-        .select(*rows.columns, "group_size", "quota")
+        join_groups(stored, materialize(last_drawn), keys)
+        .where(F.col("ticket") <= F.col("value"))
+        .withColumn("drawn", (F.col("ticket") < F.col("value")) | still_fits)
+        .where("drawn")
+        .select(*rows.columns, "group_size", wanted.alias("quota"))
+    )
+
+
+def _single(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    values = rows.select(*keys, value.alias("value"), F.lit(1).cast("long").alias("copies"))
+    return values.where(F.col("value").isNotNull())
+
+
+def _added_up(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies"))
+
+
+def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the copies ``before`` each of a group's distinct values, and the ``group_size``."""
+    in_order = Window.partitionBy(*keys).orderBy("value")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return values.withColumns(
+        {
+            "before": F.sum("copies").over(in_order) - F.col("copies"),
+            "group_size": F.sum("copies").over(whole_group),
+        }
+    )
+
+
+def _holds_ranks(first: Column, last: Column) -> Column:
+    """Whether a row of ``_ranked`` covers one of the ranks from ``first`` through ``last``."""
+    return (F.col("before") + F.col("copies") >= first) & (F.col("before") < last)
+
+
+def _rows_at(
+    values: DataFrame,
+    keys: Sequence[str],
+    is_wanted: Column,
+    bucketings: Sequence[Column],
+    sort_limit: int,
+) -> DataFrame:
+    """The wanted rows of ``_ranked``. Each bucketing keeps the order and is finer than the last."""
+    for bucket in bucketings:
+        if values.groupBy(*keys).count().where(F.col("count") > sort_limit).isEmpty():
+            break
+        values = materialize(_shrink(values.withColumn("bucket", bucket), keys, is_wanted))
+    return _ranked(_added_up(values.repartition(*keys), keys), keys).where(is_wanted)
+
+
+def _shrink(bucketed: DataFrame, keys: Sequence[str], is_wanted: Column) -> DataFrame:
+    """The distinct values of the wanted buckets, and one row for each other bucket."""
+    totals = bucketed.groupBy(*keys, "bucket").agg(
+        F.min("value").alias("value"), F.sum("copies").alias("copies")
     )
+    buckets = materialize(_ranked(totals, keys))
+    inside = join_groups(bucketed, buckets.where(is_wanted), [*keys, "bucket"], "left_semi")
+    outside = buckets.where(~is_wanted).select(*keys, "value", "copies")
+    return _added_up(inside, keys).unionByName(outside)

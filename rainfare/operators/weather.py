@@ -17,6 +17,9 @@ DAILY_LISTS = {
     "precip": "precipitation_sum",
 }
 
+# Among readings of one site and day, these columns tell the later from the earlier.
+FETCH_ORDER = ("fetched_at", "doc_id", "entry_no")
+
 _NUMBER_LISTS = ", ".join(f"{DAILY_LISTS[name]}: array<double>" for name in WEATHER_MEASURES)
 # The dates are declared as a variant because from_json would turn any value into a string.
 _TYPED_DAILY = f"struct<time: variant, {_NUMBER_LISTS}>"

@@ -23,7 +23,7 @@ from rainfare.plans.load import VIEWS, load_aggregates
 from rainfare.plans.transform import store_aggregate, store_processed_trips
 from rainfare.quality.joins import require_unique
 from rainfare.sources.inputs import BatchOutputs
-from rainfare.storage.files import Files
+from rainfare.storage.files import Files, read_parquet
 from rainfare.storage.journal import Journal
 from rainfare.storage.layout import OutputLayout
 from rainfare.storage.warehouse import Warehouse
@@ -193,7 +193,7 @@ class BatchJob:
 
     def _extract(self) -> None:
         self._take_fingerprint()
-        snapshot_sources(self._sources.read(self._spark), self._layout.folder)
+        snapshot_sources(self._spark, self._sources.read(self._spark), self._layout.folder)
 
     def _process(self) -> None:
         zones, weather = self._stored.zones, self._stored.weather_days
@@ -206,7 +206,7 @@ class BatchJob:
         store_aggregate(name, self._stored.processed_trips, self._layout.folder)
 
     def _aggregate(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(self._layout.processed(name))
+        return read_parquet(self._spark, AGGREGATES[name], self._layout.processed(name))
 
     def _load(self) -> dict[str, int]:
         loaded = load_aggregates(self._warehouse, {n: self._aggregate(n) for n in AGGREGATES})

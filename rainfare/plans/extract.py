@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rainfare.operators.frames import union_all
 from rainfare.operators.weather import flatten_documents
+from rainfare.parallel import for_each
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.sources.inputs import open_inputs
 from rainfare.sources.trip_files import read_trip_files
@@ -48,10 +49,12 @@ def _raw_weather(docs: DataFrame) -> DataFrame:
     return flatten_documents(docs).select(F.col("date_text").alias("date"), *WEATHER_MEASURES)
 
 
-def snapshot_sources(sources: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+def snapshot_sources(
+    spark: SparkSession, sources: Mapping[str, DataFrame], output_dir: str
+) -> dict[str, DataFrame]:
     """Overwrite the raw Parquet snapshot of each source, and return the snapshots."""
     layout = OutputLayout(output_dir)
-    return {name: overwrite_parquet(rows, layout.raw(name)) for name, rows in sources.items()}
+    return for_each(spark, sources, lambda name: overwrite_parquet(sources[name], layout.raw(name)))
 
 
 def profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,4 +79,4 @@ def extract_raw_snapshots(
         "zones": latest_edition(inputs.zone_csv_lines),
         "weather": _raw_weather(inputs.weather_docs),
     }
-    return profile_sources(snapshot_sources(sources, output_folder(spark, output_dir)))
+    return profile_sources(snapshot_sources(spark, sources, output_folder(spark, output_dir)))

@@ -1,5 +1,6 @@
 """Keeping the daily table current, one monthly trip file at a time."""
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from rainfare.operators.frames import add_up
 from rainfare.schemas import BIGINT, DOUBLE, PICKUP, STRING, WALL_TIME, struct_of
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.merge_table import MergeTable
-from rainfare.storage.scratch import output_folder
+from rainfare.storage.scratch import materialize, output_folder
 
 _DAILY_SUMS = struct_of(
     pickup_date=WALL_TIME,
@@ -26,33 +27,48 @@ _DAILY_SUMS = struct_of(
     seconds=DOUBLE,
 )
 
+# A backlog is cleaned this many files at a time, which bounds the work that a stop can undo.
+_FILES_PER_PASS = 12
+
+
+def _sums_per_file(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    located = with_pickup_borough(clean_trips(trips), zones).withColumns(
+        {"pickup_date": midnight(PICKUP), "seconds": duration_seconds().cast("double")}
+    )
+    return located.groupBy("source_month", *DAILY_KEY).agg(
+        F.count("*").alias("trip_count"),
+        F.sum("trip_distance").alias("miles"),
+        F.sum("fare_amount").alias("fares"),
+        F.sum("total_amount").alias("daily_revenue"),
+        F.count("seconds").alias("timed_trips"),
+        F.sum("seconds").alias("seconds"),
+    )
+
 
 class DailyTable:
-    """The daily aggregate, stored as sums and counts so that files can be added to it.
+    """The daily aggregate, stored as sums and counts so that monthly files can be added to it.
 
-    Copies of a trip share their ``source_month``, so each file can be cleaned on its own. Late
-    trips simply add to the days on which they were picked up.
+    A file is known by its ``source_month``. Copies of a trip share it, so a file is cleaned without
+    the earlier ones. Late trips simply add to the days on which they were picked up.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._sums = MergeTable(spark, f"{folder}/daily_sums", _DAILY_SUMS)
 
-    def load(self, file_name: str, trips: DataFrame, zones: DataFrame) -> bool:
-        """Add the raw trips of a file; returns False if that file was loaded before."""
-        if self._sums.has_merged(file_name):
-            return False
-        located = with_pickup_borough(clean_trips(trips), zones).withColumns(
-            {"pickup_date": midnight(PICKUP), "seconds": duration_seconds().cast("double")}
-        )
-        sums = located.groupBy(*DAILY_KEY).agg(
-            F.count("*").alias("trip_count"),
-            F.sum("trip_distance").alias("miles"),
-            F.sum("fare_amount").alias("fares"),
-            F.sum("total_amount").alias("daily_revenue"),
-            F.count("seconds").alias("timed_trips"),
-            F.sum("seconds").alias("seconds"),
-        )
-        return self._sums.merge(sums, partial(add_up, keys=DAILY_KEY), source=file_name)
+    def load(self, trips: DataFrame, zones: DataFrame) -> list[dt.date]:
+        """Merge the files among raw ``trips`` that are new, one by one; return their months."""
+        month = F.col("source_month")
+        offered = [row[0] for row in trips.select(month).distinct().collect()]
+        if None in offered:
+            raise ValueError("trips without a source_month cannot be told from loaded ones")
+        new = sorted(file for file in offered if not self._sums.has_merged(file.isoformat()))
+        for first in range(0, len(new), _FILES_PER_PASS):
+            files = new[first : first + _FILES_PER_PASS]
+            sums = materialize(_sums_per_file(trips.where(month.isin(files)), zones))
+            for file in files:
+                own = sums.where(month == file).drop("source_month")
+                self._sums.merge(own, partial(add_up, keys=DAILY_KEY), source=file.isoformat())
+        return new
 
     def read(self, weather: DataFrame) -> DataFrame:
         """The table in the columns of ``daily_aggregations``."""
@@ -73,13 +89,10 @@ def incremental_monthly_load(
 ) -> DataFrame:
     """Add each monthly file that the stored daily table lacks, and return the table.
 
-    The files are offered in date order, and the last once more, as a scheduler does that missed
-    the acknowledgement.
+    The last file is then offered once more, as by a scheduler that missed the acknowledgement.
     """
     inputs = open_inputs(spark, data_dir)
-    trips, zones = inputs.trips, inputs.zones
     table = DailyTable(spark, output_folder(spark, output_dir))
-    months = sorted(row[0].isoformat() for row in trips.select("source_month").distinct().collect())
-    for month in months + months[-1:]:
-        table.load(month, trips.where(F.col("source_month") == month), zones)
+    if loaded := table.load(inputs.trips, inputs.zones):
+        table.load(inputs.trips.where(F.col("source_month") == loaded[-1]), inputs.zones)
     return table.read(inputs.weather_days)

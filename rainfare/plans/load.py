@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.operators.aggregates import (
-    AGGREGATED_COLUMNS,
     AGGREGATES,
+    build_aggregates,
     by_day_and_borough,
     by_vendor,
 )
 from rainfare.operators.frames import union_all
+from rainfare.parallel import for_each
 from rainfare.sources.inputs import open_inputs
-from rainfare.storage.scratch import materialize, output_folder
+from rainfare.storage.scratch import output_folder
 from rainfare.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ def load_aggregates(warehouse: Warehouse, aggregates: Mapping[str, DataFrame]) -
             F.count("*").alias("loaded_rows"),
         ).withColumn("exported_rows", export.agg(F.count("*")).scalar())
 
-    report = union_all(load(name) for name in aggregates)
+    report = union_all(for_each(warehouse.spark, aggregates, load).values())
     for view in VIEWS:
         define_view(warehouse, view)
     log.info("tables and views present: %s", warehouse.contents())
@@ -66,9 +67,8 @@ def load_analytics_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load and export the three aggregates, cleaning the trips only once; count their rows."""
-    trips = materialize(open_inputs(spark, data_dir).processed_trips.select(*AGGREGATED_COLUMNS))
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    return load_aggregates(warehouse, {name: build(trips) for name, build in AGGREGATES.items()})
+    aggregates = build_aggregates(open_inputs(spark, data_dir).processed_trips)
+    return load_aggregates(Warehouse(spark, output_folder(spark, output_dir)), aggregates)
 
 
 def vw_daily_revenue(

@@ -1,6 +1,6 @@
 """Replacing a vendor's monthly delivery with its newest reissue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.numbers import total
@@ -15,6 +15,10 @@ from rainfare.storage.scratch import materialize, output_folder
 DELIVERY = ["source_month", "vendorid"]
 
 
+def _newest_revisions(reissues: DataFrame) -> DataFrame:
+    return reissues.groupBy(*DELIVERY).agg(F.max("revision").alias("revision"))
+
+
 class TripStore:
     """Raw trips in a folder per source month and vendor; ``revision`` is null in originals."""
 
@@ -36,9 +40,9 @@ class TripStore:
 
     def apply(self, reissues: DataFrame) -> None:
         """Rewrite the folders for which ``reissues`` has a higher revision, and no others."""
-        offered = reissues.groupBy(*DELIVERY).agg(F.max("revision").alias("revision"))
+        offered = _newest_revisions(reissues)
         held = self.read().where(F.col("revision").isNotNull())
-        applied = held.groupBy(*DELIVERY).agg(F.max("revision").alias("applied"))
+        applied = _newest_revisions(held).withColumnRenamed("revision", "applied")
         newer = offered.join(applied, DELIVERY, "left").where(
             F.col("applied").isNull() | (F.col("revision") > F.col("applied"))
         )
@@ -64,7 +68,7 @@ def reissue_effects(originals: DataFrame, stored: DataFrame) -> DataFrame:
     replaced = originals.join(after.where(was_replaced), DELIVERY, "left_semi")
     before = trip_totals(clean_trips(replaced), *DELIVERY)
 
-    def at_start(original: str, current: str):
+    def at_start(original: str, current: str) -> Column:
         return F.when(was_replaced, F.coalesce(original, F.lit(0))).otherwise(F.col(current))
 
     return after.join(before, DELIVERY, "left").select(
@@ -77,6 +81,33 @@ def reissue_effects(originals: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def compare_rows(originals: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Per reissued delivery, the raw rows that its newest revision keeps, withdraws and adds.
+
+    Trips have no id, so a corrected row counts as one withdrawn and one added. Repeats count.
+    """
+    newest = materialize(_newest_revisions(reissues))
+    old = originals.join(newest, DELIVERY).withColumn("is_new", F.lit(False))
+    new = reissues.join(newest, newest.columns, "left_semi").withColumn("is_new", F.lit(True))
+    records = (
+        old.unionByName(new)
+        .groupBy(*reissues.columns)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+    in_both = F.least("old", "new")
+    return records.groupBy(*newest.columns).agg(
+        F.sum(in_both).alias("unchanged_rows"),
+        F.sum(F.col("old") - in_both).alias("withdrawn_rows"),
+        F.sum(F.col("new") - in_both).alias("added_rows"),
+    )
+
+
+def reissue_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each newest reissue would keep, withdraw and add, before it is applied."""
+    inputs = open_inputs(spark, data_dir)
+    return compare_rows(inputs.trips, inputs.trip_reissues)
+
+
 def apply_trip_reissues(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

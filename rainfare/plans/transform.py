@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.operators.aggregates import AGGREGATES
+from rainfare.operators.aggregates import build_aggregate
 from rainfare.operators.enrichment import with_trip_metrics
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.files import overwrite_parquet
@@ -13,19 +13,19 @@ from rainfare.storage.scratch import output_folder
 def store_processed_trips(processed: DataFrame, output_dir: str, by_day: bool = False) -> DataFrame:
     """Overwrite the processed trips and return the stored rows.
 
-    The folders follow ``source_month``, which needs no shuffle. With ``by_day`` they follow
-    ``pickup_date``, so that date filters skip whole folders; that takes one more shuffle, which
-    splits heavy days and keeps every task from writing a sliver of every day.
+    By default each task writes the rows that it holds to one file. With ``by_day`` there is a
+    folder per ``pickup_date``, so that date filters skip whole folders; that takes one more
+    shuffle, which splits heavy days and keeps every task from writing a sliver of every day.
     """
     folder = OutputLayout(output_dir).processed("trips")
-    if by_day:
-        return overwrite_parquet(processed.hint("rebalance", "pickup_date"), folder, ["pickup_date"])
-    return overwrite_parquet(processed, folder, ["source_month"])
+    if not by_day:
+        return overwrite_parquet(processed, folder)
+    return overwrite_parquet(processed.hint("rebalance", "pickup_date"), folder, ["pickup_date"])
 
 
 def store_aggregate(name: str, trips: DataFrame, output_dir: str) -> DataFrame:
     """Overwrite one of the ``AGGREGATES`` and return the stored rows."""
-    return overwrite_parquet(AGGREGATES[name](trips), OutputLayout(output_dir).processed(name))
+    return overwrite_parquet(build_aggregate(name, trips), OutputLayout(output_dir).processed(name))
 
 
 def transform_processed_trips(

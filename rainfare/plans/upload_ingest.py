@@ -2,73 +2,93 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rainfare.functions.clock import month_start
-from rainfare.schemas import DATE, STRING, TRIP_UPLOADS, TRIPS, extended
+from rainfare.functions.clock import month_start, pickup_date
+from rainfare.functions.numbers import percent, total
+from rainfare.operators.aggregates import trip_totals
+from rainfare.operators.cleaning import fill_missing, is_valid_trip
+from rainfare.schemas import DATE, STRING, TRIP_UPLOADS, TRIPS, struct_of
 from rainfare.sources.inputs import open_inputs
-from rainfare.sources.uploads import UPLOAD_PARSERS, with_typed_values
+from rainfare.sources.uploads import ENVELOPE, UPLOAD_PARSERS, type_uploads
 from rainfare.storage.files import Files, read_parquet
-from rainfare.storage.layout import OutputLayout
 from rainfare.storage.scratch import output_folder
 
-_ENVELOPE = ("record_id", "batch_id", "received_at")
-_TYPED = StructType([TRIP_UPLOADS[n] for n in _ENVELOPE] + [TRIPS[n] for n in UPLOAD_PARSERS])
-_QUARANTINED = extended(TRIP_UPLOADS, bad_columns=STRING)
-_MONTH = "received_month"
-
-
-def _typed(records: DataFrame, *others: str) -> DataFrame:
-    values = [F.col(f"typed_{name}").alias(name) for name in UPLOAD_PARSERS]
-    return records.select(*_ENVELOPE, *values, *others)
+_TYPED_COLUMNS = (*ENVELOPE, *UPLOAD_PARSERS)
+_STORED = struct_of(
+    **{name: TRIP_UPLOADS[name].dataType for name in ENVELOPE},
+    **{name: TRIPS[name].dataType for name in UPLOAD_PARSERS},
+    bad_columns=STRING,
+    original=struct_of(**dict.fromkeys(UPLOAD_PARSERS, STRING)),
+    outcome=STRING,
+    received_month=DATE,
+)
 
 
 class UploadStore:
-    """Accepted and quarantined upload records, each stored once, in folders by month of receipt.
+    """Each upload record once, under ``outcome=accepted`` or ``outcome=quarantine``.
 
-    Both tables add only the records that they lack, so a load that stopped between the two, or
-    is offered again, is put right by running it again.
+    A load adds only the records that the store lacks, so one that stopped halfway, or is offered
+    again, is put right by running it again. Below the outcome the folders follow the month of
+    receipt, which copies of a record share; a load looks for known records only in its own months.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._accepted = OutputLayout(folder).processed("uploads")
-        self._quarantine = OutputLayout(folder).quarantine("uploads")
+        self._folder = f"{folder}/uploads"
 
     def ingest(self, uploads: DataFrame) -> None:
-        """Store the new records among ``uploads``."""
-        faults = [F.when(F.col(f"invalid_{name}"), name) for name in sorted(UPLOAD_PARSERS)]
-        records = with_typed_values(uploads).withColumn("bad_columns", F.concat_ws(",", *faults))
-        is_sound = F.col("bad_columns") == ""
-        self._add_new(_typed(records.where(is_sound)), self._accepted)
-        self._add_new(records.where(~is_sound).select(*_QUARANTINED.names), self._quarantine)
+        """Store the new records among ``uploads``; each is parsed and written once."""
+        records = type_uploads(self._new_records(uploads))
+        is_sound = F.col("bad_columns").isNull()
+        records.withColumns(
+            {
+                "original": F.when(~is_sound, F.col("original")),
+                "outcome": F.when(is_sound, "accepted").otherwise("quarantine"),
+                "received_month": month_start("received_at"),
+            }
+        ).write.parquet(self._folder, mode="append", partitionBy=["outcome", "received_month"])
 
     def accepted(self) -> DataFrame:
         """The typed records."""
-        return self._read(_TYPED, self._accepted).drop(_MONTH)
+        return self._read().where(F.col("outcome") == "accepted").select(*_TYPED_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The refused records in their original text, with their ``bad_columns``."""
-        return self._read(_QUARANTINED, self._quarantine).drop(_MONTH)
+        refused = self._read().where(F.col("outcome") == "quarantine")
+        return refused.select(*ENVELOPE, "original.*", "bad_columns")
 
     def all_records(self) -> DataFrame:
         """Every record with the values that could be typed, and whether it was ``accepted``."""
-        refused = _typed(with_typed_values(self.quarantined()), "bad_columns")
-        records = self.accepted().unionByName(refused, allowMissingColumns=True)
-        return records.withColumn("accepted", F.col("bad_columns").isNull())
-
-    def _read(self, schema: StructType, folder: str) -> DataFrame:
-        paths = [folder] if Files(self._spark).exists(folder) else []
-        return read_parquet(self._spark, extended(schema, **{_MONTH: DATE}), *paths)
-
-    def _add_new(self, records: DataFrame, folder: str) -> None:
-        offered = records.distinct().withColumn(_MONTH, month_start("received_at"))
-        if Files(self._spark).exists(folder):
-            months = records.select(month_start("received_at")).distinct().collect()
-            held = self._read(records.schema, folder)
-            same_months = held.where(F.col(_MONTH).isin([row[0] for row in months]))
-            offered = offered.join(same_months, "record_id", "left_anti")
-        offered.write.parquet(folder, mode="append", partitionBy=_MONTH)
+        accepted = (F.col("outcome") == "accepted").alias("accepted")
+        return self._read().select(*_TYPED_COLUMNS, "bad_columns", accepted)
+
+    def _exists(self) -> bool:
+        return Files(self._spark).exists(self._folder)
+
+    def _read(self) -> DataFrame:
+        return read_parquet(self._spark, _STORED, *([self._folder] if self._exists() else []))
+
+    def _new_records(self, uploads: DataFrame) -> DataFrame:
+        if not self._exists():
+            return uploads.distinct()
+        months = uploads.select(month_start("received_at")).distinct().collect()
+        held = self._read().where(F.col("received_month").isin([row[0] for row in months]))
+        return uploads.distinct().join(held, "record_id", "left_anti")
+
+
+def compare_channels(clean: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per pickup date, the valid trips and revenue that came in monthly files and as uploads."""
+    figures = ("filed_trips", "filed_revenue", "uploaded_trips", "uploaded_revenue")
+    filed = trip_totals(clean, pickup_date()).toDF("pickup_date", *figures[:2])
+    valid = fill_missing(accepted.where(is_valid_trip()))
+    uploaded = trip_totals(valid, pickup_date()).toDF("pickup_date", *figures[2:])
+    revenue = F.col("filed_revenue") + F.col("uploaded_revenue")
+    return (
+        filed.unionByName(uploaded, allowMissingColumns=True)
+        .groupBy("pickup_date")
+        .agg(*[total(name).alias(name) for name in figures])
+        .withColumn("uploaded_pct", percent(F.col("uploaded_revenue"), revenue))
+    )
 
 
 def ingest_trip_uploads(
@@ -78,3 +98,13 @@ def ingest_trip_uploads(
     store = UploadStore(spark, output_folder(spark, output_dir))
     store.ingest(open_inputs(spark, data_dir).trip_uploads)
     return store.all_records().drop("received_at")
+
+
+def upload_revenue_share(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the uploads, and size each day's revenue that the monthly files alone leave out."""
+    inputs = open_inputs(spark, data_dir)
+    store = UploadStore(spark, output_folder(spark, output_dir))
+    store.ingest(inputs.trip_uploads)
+    return compare_channels(inputs.clean_trips, store.accepted())

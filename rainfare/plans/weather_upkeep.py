@@ -10,7 +10,7 @@ from rainfare.functions.severity import STANDARD_BANDS
 from rainfare.functions.text import UNSIGNED_DECIMAL, parse_date, parse_decimal
 from rainfare.operators.aggregates import DAILY_KEY, by_day_and_borough
 from rainfare.operators.frames import keep_latest, upsert
-from rainfare.operators.weather import flatten_documents
+from rainfare.operators.weather import FETCH_ORDER, flatten_documents
 from rainfare.plans.marts import grade_days
 from rainfare.schemas import BIGINT, DATE, DOUBLE, INT, STRING, WALL_TIME, extended, struct_of
 from rainfare.sources.inputs import open_inputs
@@ -54,8 +54,8 @@ class SiteWeather:
     def merge(self, docs: DataFrame) -> None:
         """Merge a delivery of documents; only the months that it covers are rewritten."""
         readings = flatten_documents(docs).drop("date_text").dropna(subset="weather_date")
-        key, recency = ["site_id", "weather_date"], ["fetched_at", "doc_id", "entry_no"]
-        self._table.merge(readings, partial(keep_latest, keys=key, order=recency))
+        latest = partial(keep_latest, keys=["site_id", "weather_date"], order=FETCH_ORDER)
+        self._table.merge(readings, latest)
 
     def read(self) -> DataFrame:
         """One row per site and day."""

@@ -1,11 +1,14 @@
-"""Merging new CSV editions into the zone lookup."""
+"""Merging new CSV editions into the zone lookup, and the history that they leave."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rainfare.operators.frames import keep_latest
+from rainfare.functions.clock import pickup_date
+from rainfare.functions.numbers import total
+from rainfare.operators.aggregates import trip_totals
+from rainfare.operators.frames import keep_latest, latest_rows
 from rainfare.schemas import BIGINT, DATE, ZONES, extended
 from rainfare.sources.inputs import open_inputs
 from rainfare.sources.zone_csv import parse_zone_lines
@@ -56,6 +59,48 @@ def zone_changes(before: DataFrame, after: DataFrame, clean: DataFrame) -> DataF
     )
 
 
+def borough_periods(zones: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per zone, each period in one borough; a null ``valid_from`` or ``valid_through`` is open.
+
+    An edition holds from its date on, and leaves the zones that it does not name as they were.
+    """
+    usable = parse_zone_lines(lines).where("well_formed")
+    edited = latest_rows(usable, ["locationid", "edition_date"], ["line_id"])
+    in_order = Window.partitionBy("locationid").orderBy("edition_date")
+    # Inside a struct, a null borough can be told from the lack of an earlier version.
+    same_as_before = F.struct("borough").eqNullSafe(F.lag(F.struct("borough")).over(in_order))
+    versions = zones.unionByName(edited, allowMissingColumns=True)
+    return (
+        versions.withColumn("is_change", ~same_as_before)
+        .where("is_change")
+        .select(
+            "locationid",
+            F.col("edition_date").alias("valid_from"),
+            F.date_sub(F.lead("edition_date").over(in_order), 1).alias("valid_through"),
+            "borough",
+        )
+    )
+
+
+def trips_per_period(periods: DataFrame, clean: DataFrame) -> DataFrame:
+    """Add the trips and revenue picked up in each zone during each of its periods."""
+    daily = trip_totals(clean, "pulocationid", pickup_date())
+    day = F.col("pickup_date")
+    during = day.between(F.coalesce("valid_from", day), F.coalesce("valid_through", day))
+    return (
+        periods.join(daily, (F.col("pulocationid") == F.col("locationid")) & during, "left")
+        .groupBy(*periods.columns)
+        .agg(total("trip_count").alias("trip_count"), total("revenue").alias("revenue"))
+    )
+
+
+def zone_borough_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which borough each zone belonged to when, with the trips and revenue of each period."""
+    inputs = open_inputs(spark, data_dir)
+    periods = borough_periods(inputs.zones, inputs.zone_csv_lines)
+    return trips_per_period(periods, inputs.clean_trips)
+
+
 def upsert_zone_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from rainfare.operators.cleaning import count_copies, fill_missing, is_valid_tri
 from rainfare.schemas import DROPOFF, PICKUP, ROUTE
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.files import overwrite_parquet
-from rainfare.storage.scratch import output_folder
+from rainfare.storage.scratch import materialize, output_folder
 
 # The charges that make up a trip's total.
 CHARGES = (
@@ -99,13 +99,18 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     """Per vendor and pickup date, the reversals and how many of them cancel a charge.
 
     Among records of the same ride and amount, the number of pairs is the smaller of the numbers
-    of charges and reversals, so the records are counted and never joined to each other.
+    of charges and reversals, so the records are counted and never joined to each other. Most
+    rides have no reversal; a hash of the ride sets them aside before repeats are removed.
     """
     fare = F.col("fare_amount")
-    records = trips.where(is_positive("trip_distance") & (fare != 0) & ~F.isnan(fare)).distinct()
+    vendor = F.coalesce("vendorid", F.lit(0)).alias("vendorid")
+    ride = [vendor, PICKUP, DROPOFF, *ROUTE, F.abs(fare).alias("amount")]
+    records = trips.where(is_positive("trip_distance") & (fare != 0) & ~F.isnan(fare))
+    reversed_rides = records.where(fare < 0).select(F.xxhash64(*ride).alias("ride")).distinct()
     rides = (
-        fill_missing(records)
-        .groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, F.abs(fare).alias("amount"))
+        records.join(materialize(reversed_rides), F.xxhash64(*ride) == F.col("ride"), "left_semi")
+        .distinct()
+        .groupBy(*ride)
         .agg(F.count_if(fare > 0).alias("charges"), F.count_if(fare < 0).alias("reversals"))
         .where(F.col("reversals") > 0)
     )

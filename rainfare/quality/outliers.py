@@ -80,7 +80,7 @@ def flag_route_fares(
 
 def outliers_3sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose distance, fare, total or duration breaks the three-sigma rule."""
-    flagged = flag_outliers(open_inputs(spark, data_dir).clean_trips)
+    flagged = materialize(flag_outliers(open_inputs(spark, data_dir).clean_trips))
     log.info("flagged trips per measure: %s", count_flags(flagged))
     return flagged
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs. Times are local wall-clock times without a zone."""
+"""Declared schemas of inputs and outputs. Times are local wall-clock times without a zone."""
 
 from pyspark.sql import types as T
 
@@ -59,6 +59,26 @@ PROCESSED_TRIPS = extended(
     precip=DOUBLE,
 )
 
+DAILY_AGGREGATIONS = struct_of(
+    pickup_date=WALL_TIME,
+    pickup_borough=STRING,
+    trip_count=BIGINT,
+    avg_distance=DOUBLE,
+    avg_fare=DOUBLE,
+    daily_revenue=DOUBLE,
+    avg_duration=DOUBLE,
+    avg_temp_max=DOUBLE,
+    avg_precip=DOUBLE,
+)
+
+HOURLY_PATTERNS = struct_of(
+    pickup_hour=INT, pickup_day_of_week=INT, trip_count=BIGINT, avg_fare=DOUBLE, fare_stddev=DOUBLE
+)
+
+VENDOR_PERFORMANCE = struct_of(
+    vendorid=BIGINT, total_trips=BIGINT, avg_distance=DOUBLE, avg_fare=DOUBLE, total_revenue=DOUBLE
+)
+
 TRIP_REISSUES = extended(TRIPS, revision=INT)
 
 TRIP_UPLOADS = struct_of(

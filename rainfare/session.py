@@ -16,10 +16,27 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Trips take about ten times their Parquet size in memory while their repeats are removed.
+_PARQUET_BYTES_PER_PARTITION = 64 * 2**20
+# Beyond this many partitions, tracking the shuffle's blocks costs more than spilling does.
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session; master, memory and shuffle width are left to ``spark-submit``."""
+    """Start a session; master and memory are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("rainfare").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def widen_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
+    """Start shuffles wide enough for an input of this size, unless a width was chosen already.
+
+    Adaptive execution merges small partitions but never splits those of an aggregate.
+    """
+    needed = min(parquet_bytes // _PARQUET_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    is_chosen = spark.conf.get(_INITIAL_PARTITIONS, None) is not None
+    if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)

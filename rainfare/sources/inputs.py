@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rainfare import schemas
+from rainfare.operators.aggregates import city_days
 from rainfare.operators.cleaning import clean_trips
 from rainfare.operators.enrichment import enrich_trips
 from rainfare.operators.weather import prepare_weather
@@ -76,6 +77,11 @@ class Inputs:
         """Clean trips with their metrics, borough and weather."""
         return enrich_trips(self.clean_trips, self.zones, self.weather_days)
 
+    @property
+    def city_days(self) -> DataFrame:
+        """Citywide trips and revenue per pickup date, with the weather and its severity."""
+        return city_days(self.clean_trips, self.weather_days)
+
 
 class BatchOutputs(Inputs):
     """The output folder of a finished batch job, as input to reports.
@@ -84,20 +90,16 @@ class BatchOutputs(Inputs):
     only the columns that it uses.
     """
 
-    def _raw(self, name: str, schema: StructType) -> DataFrame:
-        return read_parquet(self.spark, schema, OutputLayout(self.folder).raw(name))
-
-    @property
-    def trips(self) -> DataFrame:
-        return self._raw("trips", schemas.TRIPS)
+    def path(self, table: str) -> str:
+        return OutputLayout(self.folder).raw(table)
 
     @property
     def zones(self) -> DataFrame:
-        return self._raw("zones", schemas.ZONES).dropna(subset="locationid")
+        return super().zones.dropna(subset="locationid")
 
     @property
     def weather_days(self) -> DataFrame:
-        days = prepare_weather(self._raw("weather", schemas.RAW_WEATHER))
+        days = prepare_weather(self._read("weather", schemas.RAW_WEATHER))
         return days.dropna(subset="weather_date")
 
     @property

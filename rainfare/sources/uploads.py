@@ -13,6 +13,7 @@ from rainfare.operators.frames import labelled_rows
 from rainfare.schemas import DROPOFF, PICKUP
 from rainfare.sources.inputs import open_inputs
 
+ENVELOPE = ("record_id", "batch_id", "received_at")
 UPLOAD_PARSERS = {
     "vendorid": parse_integer,
     PICKUP: parse_time,
@@ -25,7 +26,7 @@ UPLOAD_PARSERS = {
 }
 
 
-def with_typed_values(uploads: DataFrame) -> DataFrame:
+def _with_typed_values(uploads: DataFrame) -> DataFrame:
     """Add ``typed_<column>`` and ``invalid_<column>`` for each declared column."""
     typed = uploads.withColumns({f"typed_{n}": parse(n) for n, parse in UPLOAD_PARSERS.items()})
     return typed.withColumns(
@@ -33,11 +34,26 @@ def with_typed_values(uploads: DataFrame) -> DataFrame:
     )
 
 
+def type_uploads(uploads: DataFrame) -> DataFrame:
+    """Records with typed values, null if missing or invalid, beside their ``original`` texts.
+
+    ``bad_columns`` lists the invalid columns in alphabetical order, and is null if there are none.
+    """
+    faults = [F.when(F.col(f"invalid_{name}"), name) for name in sorted(UPLOAD_PARSERS)]
+    typed = _with_typed_values(uploads).select(
+        *ENVELOPE,
+        *[F.col(f"typed_{name}").alias(name) for name in UPLOAD_PARSERS],
+        F.concat_ws(",", *faults).alias("bad_columns"),
+        F.struct(*UPLOAD_PARSERS).alias("original"),
+    )
+    return typed.replace("", None, "bad_columns")
+
+
 def check_upload_schema(uploads: DataFrame) -> DataFrame:
     """Per declared column: valid, missing and invalid records, and the batches affected."""
     flags = [f"{state}_{name}" for name in UPLOAD_PARSERS for state in ("missing", "invalid")]
     records = (
-        with_typed_values(uploads)
+        _with_typed_values(uploads)
         .withColumns({f"missing_{name}": is_blank(name) for name in UPLOAD_PARSERS})
         .select("record_id", "batch_id", *flags)
         .distinct()

@@ -47,6 +47,11 @@ class Files:
         names = [status.getPath().getName() for status in system.listStatus(location)]
         return sorted(name for name in names if not _is_hidden(name))
 
+    def size(self, pattern: str) -> int:
+        """The bytes in all files at or below the paths that match a glob."""
+        places = map(self._open, self.matching(pattern))
+        return sum(system.getContentSummary(location).getLength() for system, location in places)
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         system, location = self._open(folder)

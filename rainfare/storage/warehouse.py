@@ -13,7 +13,7 @@ class Warehouse:
     """Tables whose files lie in ``<folder>/tables``, in the given or the current database."""
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
-        self._spark = spark
+        self.spark = spark
         self._files = Files(spark)
         self._folder = self._files.absolute(folder)
         self._database = _quoted(database or spark.catalog.currentDatabase())
@@ -29,12 +29,12 @@ class Warehouse:
         rows.write.saveAsTable(
             self.qualified(name), format="parquet", mode="overwrite", path=self._location(name)
         )
-        return self._spark.table(self.qualified(name))
+        return self.spark.table(self.qualified(name))
 
     def replace_view(self, name: str, select: str) -> DataFrame:
         """Define a view that shows the current rows of its tables, and return it."""
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
-        return self._spark.table(self.qualified(name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
+        return self.spark.table(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
         """A table or view by name.
@@ -42,12 +42,12 @@ class Warehouse:
         A session without a lasting metastore forgets its tables; one whose files are complete
         is registered again.
         """
-        if self._spark.catalog.tableExists(self.qualified(name)):
-            return self._spark.table(self.qualified(name))
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            return self.spark.table(self.qualified(name))
         location = self._location(name)
         if not self._files.is_complete(location):
             raise MissingTableError(f"table {name} is neither in the catalog nor at {location}")
-        return self._spark.catalog.createTable(self.qualified(name), location, "parquet")
+        return self.spark.catalog.createTable(self.qualified(name), location, "parquet")
 
     def export(self, name: str, target: str | None = None) -> DataFrame:
         """Overwrite ``target``, by default ``<folder>/exports/<name>``; return what it holds."""
@@ -59,7 +59,7 @@ class Warehouse:
         return {name: "view" if name in views else "table" for name in self._names("TABLES")}
 
     def _names(self, kind: str) -> list[str]:
-        listed = self._spark.sql(f"SHOW {kind} IN {self._database}").collect()
+        listed = self.spark.sql(f"SHOW {kind} IN {self._database}").collect()
         return sorted(name for _, name, is_temporary in listed if not is_temporary)
 
     def _location(self, name: str) -> str:

@@ -1,4 +1,6 @@
-"""Starting a streaming job from the history that a table already holds."""
+"""Running a streaming job over the history that a table already holds."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +10,32 @@ from rainfare.storage.scratch import scratch_folder
 from rainfare.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, table_path: str, deliveries: int = 3) -> DataFrame:
-    """Feed a Parquet table to a job as several deliveries, and return the job's result.
+def backfill(open_job: Callable[[str], StreamJob], table_path: str, batches: int = 3) -> DataFrame:
+    """Feed a Parquet table to a job in several batches, and return the job's result.
 
-    The table's files are cut by row position, which is their order of arrival. The job stops
-    after each delivery and resumes from its checkpoint for the next, so no batch has to hold the
-    whole history.
+    ``open_job`` gives the job for an inbox. A folder with enough files is its own inbox. Any other
+    table is first cut into deliveries, so that no batch has to hold the whole history.
     """
-    rows = job.spark.read.schema(job.schema).parquet(table_path)
-    position = F.col("_metadata.row_index")
-    longest_file = (rows.agg(F.max(position)).first()[0] or 0) + 1
-    waiting = f"{scratch_folder(job.spark)}/deliveries"
-    sliced = rows.withColumn("delivery", F.floor(position * deliveries / longest_file))
-    sliced.write.partitionBy("delivery").parquet(waiting)
-
+    job = open_job(table_path)
     files = Files(job.spark)
+    if sum(name.endswith(".parquet") for name in files.children(table_path)) >= batches:
+        job.catch_up(max_batch_bytes=files.size(table_path) // batches + 1)
+        return job.result()
+
+    job = open_job(f"{job.folder}/inbox")
     files.make_folder(job.inbox)
-    for name in files.children(waiting):
-        files.move(f"{waiting}/{name}", f"{job.inbox}/{unique_name('backfill')}")
+    for delivery in _cut_in_arrival_order(job, table_path, batches):
+        files.move(delivery, f"{job.inbox}/{unique_name('backfill')}")
         job.catch_up()
     return job.result()
+
+
+def _cut_in_arrival_order(job: StreamJob, table_path: str, pieces: int) -> list[str]:
+    """Copy the table to a folder per piece, by each row's position in its file."""
+    rows = job.spark.read.schema(job.schema).parquet(table_path)
+    position = F.col("_metadata.row_index")
+    longest_file = (rows.agg(F.max(position)).first()[0] or 0) + 1
+    folder = f"{scratch_folder(job.spark)}/deliveries"
+    sliced = rows.withColumn("delivery", F.floor(position * pieces / longest_file))
+    sliced.write.partitionBy("delivery").parquet(folder)
+    return [f"{folder}/{name}" for name in Files(job.spark).children(folder)]

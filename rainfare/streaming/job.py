@@ -99,6 +99,6 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, max_batch_bytes: int | None = None) -> None:
         """Process the files that have arrived, and stop."""
-        self.start().awaitTermination()
+        self.start(max_batch_bytes=max_batch_bytes).awaitTermination()

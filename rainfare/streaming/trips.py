@@ -166,8 +166,8 @@ def _backfill_trips(
     kind: type[TripStream], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
-    folder = output_folder(spark, output_dir)
-    return backfill(kind(spark, f"{folder}/inbox", folder, inputs), inputs.path("trips"))
+    open_job = partial(kind, spark, folder=output_folder(spark, output_dir), lookups=inputs)
+    return backfill(open_job, inputs.path("trips"))
 
 
 def stream_processed_trips(

@@ -65,6 +65,5 @@ def stream_upload_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the uploads, and watch each day for lateness and for 1% or more missing values."""
-    folder = output_folder(spark, output_dir)
-    job = UploadMonitor(spark, f"{folder}/inbox", folder)
-    return backfill(job, open_inputs(spark, data_dir).path("trip_uploads"))
+    open_job = partial(UploadMonitor, spark, folder=output_folder(spark, output_dir))
+    return backfill(open_job, open_inputs(spark, data_dir).path("trip_uploads"))

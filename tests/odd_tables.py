@@ -95,7 +95,8 @@ def trip_reissues() -> list[dict]:
 
 def trip_uploads() -> list[dict]:
     """Every kind of unreadable value, resent records, and a batch that lacks a column."""
-    numbers = [" 3 ", "-0.50", "", " NaN ", "nan", None, "1,5", "1.", ".5", "+1", "1e3", "２", "1\n"]
+    numbers = [" 3 ", "-0.50", "", " NaN ", "nan", None, "1,5", "1.", ".5", "+1", "1e3"]
+    numbers += ["２", "1\n"]
     times = [
         " 2023-03-12 02:30:00 ",
         "2023-02-28 06:00:00",

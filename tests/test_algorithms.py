@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from rainfare.operators.clustering import k_means
 from rainfare.operators.graphs import page_rank, shortest_paths
 from rainfare.operators.intervals import daily_peak_overlap
-from rainfare.operators.ranks import lowest_tickets, medians, value_counts
+from rainfare.operators.ranks import SORT_LIMIT, lowest_tickets, medians, value_counts
 from rainfare.operators.regression import least_squares
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, tuples
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("sort_limit", [SORT_LIMIT, 20])
+def test_medians_are_exact(spark, sort_limit):
     generator = random.Random(1)
     groups = {
         None: [generator.gauss(0, 50) for _ in range(500)],
@@ -30,19 +31,19 @@ def test_medians_are_exact(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     counts = value_counts(frame(spark, "key string, x double", rows), ["key"], F.col("x"))
-    assert {row[0]: row[1:] for row in medians(counts, ["key"]).collect()} == {
+    assert {row[0]: row[1:] for row in medians(counts, ["key"], sort_limit).collect()} == {
         key: (len(values), statistics.median_low(values), statistics.median(values))
         for key, values in groups.items()
     }
 
 
-def test_the_lowest_tickets_are_drawn_even_where_they_tie(spark):
+@pytest.mark.parametrize("sort_limit", [SORT_LIMIT, 20])
+def test_the_lowest_tickets_are_drawn_even_where_they_tie(spark, sort_limit):
     generator = random.Random(2)
     tickets = [generator.getrandbits(64) - 2**63 for _ in range(40)] + list(range(60))
     rows = [(generator.choice(["a", None]), generator.choice(tickets), n) for n in range(400)]
-    drawn = lowest_tickets(
-        frame(spark, "key string, ticket long, n long", rows), ["key"], lambda n: F.floor(n / 2)
-    )
+    table = frame(spark, "key string, ticket long, n long", rows)
+    drawn = lowest_tickets(table, ["key"], lambda n: F.floor(n / 2), sort_limit)
     groups = [sorted(row[1:] for row in rows if row[0] == key) for key in ("a", None)]
     expected = [row for group in groups for row in group[: len(group) // 2]]
     assert tuples(drawn, "ticket", "n") == sorted(expected)
@@ -65,9 +66,11 @@ def test_peak_overlap_matches_counting_at_every_start(spark):
     assert tuples(peaks) == sorted(expected)
 
 
-def test_page_rank_copes_with_cycles_dead_ends_and_islands(spark):
+@pytest.mark.parametrize("small_graph_edges", [100, 0])
+def test_page_rank_copes_with_cycles_dead_ends_and_islands(spark, small_graph_edges):
     edges = [(1, 2, 5), (2, 1, 1), (3, 1, 2), (3, 4, 6), (5, 5, 9), (-6, 7, 1)]
-    ranks = page_rank(frame(spark, "origin long, target long, weight long", edges))
+    graph = frame(spark, "origin long, target long, weight long", edges)
+    ranks = page_rank(graph, small_graph_edges=small_graph_edges)
     assert dict(tuples(ranks, "node", "rank")) == pytest.approx(brute_force.ranks(edges), abs=1e-9)
 
 

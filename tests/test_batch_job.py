@@ -134,6 +134,12 @@ def test_the_commands_lead_from_source_files_to_exports_and_reports(spark, sourc
     graded = [(0.0, "LOW"), (12.0, "LOW"), (30.0, "MEDIUM")]
     assert tuples(exported, "total_revenue", "precipitation_severity") == graded
 
+    capsys.readouterr()
+    assert main(["test-mart", *place]) == 1
+    failed = [test for test, rows in json.loads(capsys.readouterr().out).items() if rows]
+    assert failed == ["revenue_positive", "date_not_null", "borough_not_null"]
+    assert main(["test-mart", *place, "--warn-only", *failed]) == 0
+
     assert main(["query", "severity_waterfall", "--data", out, "--save", f"{out}/report"]) == 0
     report = spark.read.parquet(f"{out}/report")
     assert tuples(report, "severity", "delta_vs_low") == [("HIGH", 18.0), ("LOW", 0.0)]
@@ -149,7 +155,8 @@ def test_a_failed_run_has_exit_code_one(spark, sources, out, capsys):
 def test_monthly_files_are_loaded_once(spark, sources, odd_dir, out, capsys):
     command = ["load-months", "--trips", sources.trips, "--lookups", odd_dir, "--output", out]
     assert [main(command), main(command)] == [0, 0]
-    assert capsys.readouterr().out == "2023-03.parquet: loaded\n2023-03.parquet: skipped\n"
+    assert capsys.readouterr().out == '{"loaded": ["2023-03-01"]}\n{"loaded": []}\n'
+    assert tuples(spark.table("daily_aggregations"), "daily_revenue") == [(0.0,), (12.0,), (30.0,)]
 
 
 def test_a_stream_catches_up_from_the_command_line(spark, sources, odd_dir, out, capsys):

@@ -67,7 +67,8 @@ def test_the_plan_beats_sending_the_nearest_cab_and_reports_unreachable_demand(s
 
     plan = plan_rebalancing(frame(spark, TRIPS, rides), zones, weather, cabs=30)
 
-    moves = tuples(plan.where("pickup_hour = 8"), "from_zone", "to_zone", "cab_count", "empty_miles")
+    at_eight = plan.where("pickup_hour = 8")
+    moves = tuples(at_eight, "from_zone", "to_zone", "cab_count", "empty_miles")
     assert moves == [(None, 5, 10, None), (1, 4, 10, 20.0), (2, 3, 10, 20.0)]
 
 

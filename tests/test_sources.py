@@ -96,7 +96,8 @@ def test_weather_is_prepared_alike_from_text_from_parsed_json_and_from_flat_rows
 
 
 def test_exactly_the_documents_without_rows_are_quarantined(spark, odd_dir, tmp_path):
-    statuses = dict(tuples(validate_weather_docs(spark, odd_dir, str(tmp_path)), "doc_id", "status"))
+    verdicts = validate_weather_docs(spark, odd_dir, str(tmp_path))
+    statuses = dict(tuples(verdicts, "doc_id", "status"))
     with_rows = {row.doc_id for row in flatten_weather_docs(spark, odd_dir).collect()}
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/weather_docs")
     assert tuples(quarantine, "doc_id", "json_text", "status") == [

@@ -1,11 +1,14 @@
 """Streaming jobs: batch borders, repeats across batches and crashes must make no difference."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainfare.schemas import TRIPS
 from rainfare.sources.inputs import open_inputs
 from rainfare.sql_specs import load_specs
+from rainfare.streaming.backfill import backfill
 from rainfare.streaming.trips import (
     BusyPeriodStream,
     DemandWindowStream,
@@ -85,3 +88,15 @@ def test_batches_without_new_trips_and_files_without_a_source_month_do_no_harm(
     stream.awaitTermination()
     assert stream.lastProgress["batchId"] == 2
     assert tuples(job.result(), "trip_count") == [(1,)]
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
+    rows, folder = odd_tables.trips(), tmp_path / "job"
+    for number in range(3):
+        write_file(tmp_path / f"table/{number}.parquet", TRIPS, rows[number::3])
+    job = partial(WeatherMartStream, spark, folder=str(folder), lookups=open_inputs(spark, odd_dir))
+
+    mart = backfill(job, str(tmp_path / "table"))
+
+    assert_matches_sql(mart, SPECS["stream_daily_weather_impact"], odd_dir)
+    assert (folder / "checkpoint/commits/2").exists() and not (folder / "inbox").exists()

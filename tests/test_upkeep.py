@@ -33,18 +33,24 @@ def test_a_monthly_load_that_stopped_is_repeated_without_counting_twice(
     zones = frame(spark, ZONES, [(1, "Velmoor")])
     april = frame(spark, TRIPS, [trip(minutes=20, fare_amount=20.0, source_month=on("2023-04-01"))])
     table = DailyTable(spark, str(tmp_path))
-    table.load("march", frame(spark, TRIPS, [trip(), trip()]), zones)
+    table.load(frame(spark, TRIPS, [trip(), trip()]), zones)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Journal, "append", power_cut)
-        table.load("april", april, zones)
+        table.load(april, zones)
 
     restarted = DailyTable(spark, str(tmp_path))
-    assert [restarted.load("april", april, zones) for _ in range(2)] == [True, False]
+    assert [restarted.load(april, zones) for _ in range(2)] == [[on("2023-04-01")], []]
     assert tuples(restarted.read(frame(spark, WEATHER_DAYS, []))) == [
         (at("2023-03-01"), "Velmoor", 2, 2.0, 15.0, 24.0, 15.0, None, None)
     ]
 
 
+def test_trips_that_name_no_file_are_not_loaded(spark, tmp_path):
+    trips = frame(spark, TRIPS, [trip(), trip(source_month=None)])
+    with pytest.raises(ValueError, match="source_month"):
+        DailyTable(spark, str(tmp_path)).load(trips, frame(spark, ZONES, []))
+
+
 def test_only_a_newer_revision_replaces_a_delivery(spark, tmp_path):
     def reissue(revision):
         return frame(spark, TRIP_REISSUES, [trip(revision=revision, total_amount=float(revision))])
