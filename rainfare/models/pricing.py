@@ -3,21 +3,26 @@
 At a multiplier m, demand is taken to be exp(-elasticity * (m - 1)) times today's, so revenue is
 greatest at m = 1 / elasticity.
 
-The elasticity is learned from the price differences that the trips happen to contain: hours in
-which a standard ride cost more than in like hours, against the pickups in those hours. Such
-evidence is weak and not an experiment. It therefore only moves a prior belief, first for a
-borough and severity, then for each zone and hour, and ``elasticity_error`` tells how far to
-trust the outcome. The default prior of 1 leaves fares as they are where the trips say nothing.
+Trips are no price experiment, so the elasticity is learned in two steps:
+
+1. A prior. Its citywide level is an assumption; by default today's dry-day fares are about right.
+   Rain is a cost that hits all riders alike, so those of a zone or hour that loses more pickups
+   to it are taken to be more elastic, and those who still ride in it less.
+2. Evidence: hours in which a standard ride cost more than in like hours, against the pickups in
+   those hours. It moves the prior, first for a borough and severity, then for each zone and hour.
+
+``elasticity_error`` tells how much doubt the evidence leaves.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.clock import pickup_date, pickup_hour
 from rainfare.functions.numbers import total, zero_if_missing
-from rainfare.functions.severity import wetness
+from rainfare.functions.severity import HIGH, LOW, wetness
 from rainfare.models.fares import is_metered
 from rainfare.operators.enrichment import on_graded_days, with_pickup_borough
 from rainfare.plans.marts import PRICING_RATE
@@ -27,6 +32,10 @@ from rainfare.storage.scratch import materialize
 _HOUR = ["pickup_date", "pickup_hour"]
 _CELL = ["pulocationid", "pickup_hour", "severity"]
 _LIKE_HOURS = ["pickup_hour", "severity", "weekday", "rain_band"]
+# How many pickups a group needs for its own reaction to rain to count as much as the wider one.
+_PRIOR_TRIPS = 200
+# If the city keeps more of its pickups on HIGH days than this, rain tells nothing about riders.
+_MAX_CITY_KEPT = 0.95
 
 
 @dataclass(frozen=True)
@@ -34,6 +43,10 @@ class PricingTerms:
     """What is believed about riders before seeing the trips, and how far fares may move."""
 
     prior_elasticity: float = 1.0
+    # The reaction to rain may raise or lower a prior by up to this share; 0 ignores it.
+    max_rain_adjustment: float = 0.5
+    # Wet-day elasticity is the dry one times the share of pickups kept, to this power.
+    selection_power: float = 0.5
     spread_between_boroughs: float = 0.15
     spread_within_borough: float = 0.15
     min_multiplier: float = 1 - PRICING_RATE
@@ -43,29 +56,87 @@ class PricingTerms:
 def _hourly_prices(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Per date and hour, the ``markup`` of log price over like hours, and its ``variance`` there.
 
-    A price is compared with those of rides of the same length, so longer rides are not dearer.
+    A price is compared with those of rides of the same length, so longer rides are not dearer. An
+    hour's mean price also varies by the chance of which rides fell into it. No rider reacts to
+    that part, so markups are shrunk by its share; otherwise all riders would seem inelastic.
     """
     priced = trips.dropna(subset="log_price")
     tariff = materialize(priced.groupBy("length").agg(F.avg("log_price").alias("usual")))
+    excess, rides = F.col("log_price") - F.col("usual"), F.col("rides")
     levels = (
         priced.join(tariff, "length")
         .groupBy(*_HOUR)
-        .agg(F.avg(F.col("log_price") - F.col("usual")).alias("level"))
+        .agg(
+            F.count("*").alias("rides"),
+            F.avg(excess).alias("level"),
+            F.var_pop(excess).alias("scatter"),
+        )
     )
-    alike = Window.partitionBy(*_LIKE_HOURS)
+    alike, same_weather = Window.partitionBy(*_LIKE_HOURS), Window.partitionBy("severity")
+
+    def pooled_ratio(part: Column, whole: Column) -> Column:
+        return F.try_divide(F.sum(part).over(same_weather), F.sum(whole).over(same_weather))
+
+    ride_variance = pooled_ratio(F.col("scatter") * rides, rides - 1)
+    by_chance = ride_variance / rides * (1 - 1 / F.count("*").over(alike))
+    real_share = F.greatest(1 - pooled_ratio(F.col("by_chance"), F.col("variance")), F.lit(0.0))
     return (
         on_graded_days(levels, weather)
         .withColumn("weekday", F.dayofweek("pickup_date"))
         .withColumn("rain_band", F.floor(wetness("precip", scale_mm=2.0) * 4))
+        .withColumn("markup", F.col("level") - F.avg("level").over(alike))
+        .withColumns({"variance": F.var_pop("level").over(alike), "by_chance": by_chance})
+        .withColumn("real_share", real_share)
         .select(
-            "pickup_date",
-            *_LIKE_HOURS,
-            (F.col("level") - F.avg("level").over(alike)).alias("markup"),
-            F.var_pop("level").over(alike).alias("variance"),
+            *_HOUR,
+            (F.col("markup") * F.col("real_share")).alias("markup"),
+            (F.col("variance") * F.col("real_share") ** 2).alias("variance"),
         )
     )
 
 
+def _with_prior(cells: DataFrame, terms: PricingTerms) -> DataFrame:
+    """Add the ``prior`` elasticity of each stored cell, from how its pickups react to rain."""
+    severity, trips = F.col("severity"), F.col("trips")
+    totals = cells.groupBy(severity).agg(F.sum(trips), F.max("days")).collect()
+    per_day = {name: count / days for name, count, days in totals}
+    kept = {name: rate / per_day.get(LOW, rate) for name, rate in per_day.items()}
+    if kept.get(HIGH, 1.0) > _MAX_CITY_KEPT:
+        return cells.withColumn("prior", F.lit(terms.prior_elasticity))
+    high_days = next(days for name, _, days in totals if name == HIGH)
+
+    def kept_by(group: str, wider: Column) -> Column:
+        members = Window.partitionBy(group)
+        seen = F.sum(F.when(severity == HIGH, trips).otherwise(0)).over(members)
+        if_dry = F.sum(F.when(severity == LOW, trips / F.col("days")).otherwise(0)).over(members)
+        return (seen + wider * _PRIOR_TRIPS) / (if_dry * high_days + _PRIOR_TRIPS)
+
+    city = F.lit(kept[HIGH])
+    own = kept_by("pulocationid", kept_by("pickup_borough", city)) * kept_by("pickup_hour", city)
+    beyond_city = F.log(own / city) / math.log(kept[HIGH]) - 1
+    limit = F.lit(terms.max_rain_adjustment)
+    dry = (1 + F.least(F.greatest(beyond_city, -limit), limit)) * terms.prior_elasticity
+    remaining = F.coalesce(*[F.when(severity == name, min(k, 1.0)) for name, k in kept.items()])
+    return cells.withColumn("prior", dry * remaining**terms.selection_power)
+
+
+def _weigh_evidence(cells: DataFrame, terms: PricingTerms) -> DataFrame:
+    """Add the ``elasticity`` to which the evidence moves each prior, and its standard error."""
+    borough = Window.partitionBy("pickup_borough", "severity")
+    prior, evidence, information = F.col("prior"), F.col("evidence"), F.col("information")
+    firmness, closeness = terms.spread_between_boroughs**-2, terms.spread_within_borough**-2
+    borough_precision = F.sum(information).over(borough) + firmness
+    borough_shift = F.sum(evidence - prior * information).over(borough) / borough_precision
+    precision = information + closeness
+    variance = 1 / precision + (closeness / precision) ** 2 / borough_precision
+    return cells.withColumns(
+        {
+            "elasticity": (evidence + (prior + borough_shift) * closeness) / precision,
+            "elasticity_error": F.sqrt(variance),
+        }
+    )
+
+
 def learn_elasticities(
     clean: DataFrame, zones: DataFrame, weather: DataFrame, terms: PricingTerms = PricingTerms()
 ) -> DataFrame:
@@ -84,7 +155,7 @@ def learn_elasticities(
             F.when(is_metered(), F.log(paid)).alias("log_price"),
         )
     )
-    prices = materialize(_hourly_prices(trips, weather).select(*_HOUR, "markup", "variance"))
+    prices = materialize(_hourly_prices(trips, weather))
     days = trips.groupBy("severity").agg(F.count_distinct("pickup_date").alias("days"))
     cells = (
         trips.dropna(subset="pulocationid")
@@ -98,20 +169,14 @@ def learn_elasticities(
         )
         .join(days, "severity")
     )
-    borough = Window.partitionBy("pickup_borough", "severity")
-    firmness, closeness = terms.spread_between_boroughs**-2, terms.spread_within_borough**-2
-    pooled_precision = F.sum("information").over(borough) + firmness
-    pooled_evidence = F.sum("evidence").over(borough) + terms.prior_elasticity * firmness
-    pooled = pooled_evidence / pooled_precision
-    precision = F.col("information") + closeness
-    variance = 1 / precision + F.pow(closeness / precision, 2) / pooled_precision
-    return with_pickup_borough(cells, zones).select(
+    located = materialize(with_pickup_borough(cells, zones))
+    return _weigh_evidence(_with_prior(located, terms), terms).select(
         *_CELL,
         "pickup_borough",
         (F.col("trips") / F.col("days")).alias("base_trips"),
         (F.col("fares") / F.col("days")).alias("base_fares"),
-        ((F.col("evidence") + pooled * closeness) / precision).alias("elasticity"),
-        F.sqrt(variance).alias("elasticity_error"),
+        "elasticity",
+        "elasticity_error",
     )
 
 

@@ -7,7 +7,8 @@ from rainfare.operators.frames import join_groups, union_all
 from rainfare.storage.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 8
-# Up to this many edges, a step takes less time than the shuffle that would spread it out.
+# Up to this many edges (a few megabytes), a step takes less time than the shuffles that would
+# spread it out, so the edges are broadcast and the steps between checkpoints share one stage.
 _SMALL_GRAPH_EDGES = 100_000
 
 
@@ -44,6 +45,7 @@ def page_rank(
         nodes.select(hub, "node", F.lit(1 / size)),
     ]
     moves = materialize(union_all(kind.toDF("node", "target", "chance") for kind in kinds_of_move))
+    moves = F.broadcast(moves) if is_small else moves
     jump = F.when(F.col("target").isNull(), 0.0).otherwise((1 - damping) / size)
     new_rank = (jump + F.sum(F.col("rank") * F.col("chance")) * damping).alias("rank")
 

@@ -77,6 +77,13 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_readable_mark(docs: DataFrame) -> DataFrame:
+    """Add ``readable``: whether the text is a whole document with daily lists, even empty ones."""
+    readable = F.col("document.daily").isNotNull() & _typed_entries().isNotNull()
+    parsed = _with_document(docs, F.col("json_text"), _TYPED_DAILY)
+    return parsed.select(*docs.columns, readable.alias("readable"))
+
+
 def inspect_documents(docs: DataFrame) -> DataFrame:
     """Add each document's ``status``, ``entry_count`` and whether flattening ``yields_rows``.
 

@@ -12,7 +12,7 @@ from rainfare.parallel import for_each
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.sources.inputs import open_inputs
 from rainfare.sources.trip_files import read_trip_files
-from rainfare.sources.weather import read_weather_files
+from rainfare.sources.weather import read_weather_files, require_readable
 from rainfare.sources.zone_csv import latest_edition, read_zone_files
 from rainfare.storage.files import overwrite_parquet
 from rainfare.storage.layout import OutputLayout
@@ -30,11 +30,13 @@ class SourceFiles:
     weather: str
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The three sources in their declared schemas, uncleaned."""
+        """The three sources in their declared schemas, uncleaned; unusable files are refused."""
+        weather_files = read_weather_files(spark, self.weather)
+        require_readable(weather_files)
         return {
             "trips": read_trip_files(spark, self.trips),
             "zones": read_zone_files(spark, self.zones),
-            "weather": _raw_weather(read_weather_files(spark, self.weather)),
+            "weather": _raw_weather(weather_files),
         }
 
     def fingerprint(self, spark: SparkSession) -> int | None:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.functions.clock import midnight, whole_seconds
+from rainfare.functions.clock import whole_seconds
 from rainfare.functions.severity import STANDARD_BANDS
 from rainfare.functions.text import UNSIGNED_DECIMAL, parse_date, parse_decimal
 from rainfare.operators.aggregates import DAILY_KEY, by_day_and_borough

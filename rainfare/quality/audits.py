@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.clock import month_start, pickup_date
 from rainfare.functions.numbers import is_positive, total, zero_if_missing
-from rainfare.operators.cleaning import count_copies, fill_missing, is_valid_trip
+from rainfare.operators.cleaning import count_copies, is_valid_trip
 from rainfare.schemas import DROPOFF, PICKUP, ROUTE
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.files import overwrite_parquet

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No session has jars of its own, so all may share one cache of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

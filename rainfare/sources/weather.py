@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.operators.weather import flatten_documents, inspect_documents, type_flat_weather
+from rainfare.operators.weather import (
+    flatten_documents,
+    inspect_documents,
+    type_flat_weather,
+    with_readable_mark,
+)
 from rainfare.schemas import WEATHER_DAYS
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.files import overwrite_parquet
@@ -13,10 +18,21 @@ from rainfare.storage.scratch import materialize, output_folder
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+class WeatherFileError(ValueError):
+    """A weather file is no document of daily lists, such as a cut-off or an error answer."""
+
+
 def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
-    """One ``json_text`` per file; a document may span any number of lines."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("json_text"))
+    """The ``file_path`` and ``json_text`` of each file; a document may span any number of lines."""
+    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("json_text")
+    return spark.read.text(path, wholetext=True).select("_metadata.file_path", text)
+
+
+def require_readable(files: DataFrame) -> None:
+    """Raise ``WeatherFileError`` for a file whose days would be lost and then pass for dry."""
+    first_broken = F.min(F.when(~F.col("readable"), F.col("file_path")))
+    if path := with_readable_mark(files).agg(first_broken).first()[0]:
+        raise WeatherFileError(f"{path} gives no weather: it is no whole document of daily lists")
 
 
 def screen_documents(docs: DataFrame, quarantine: str) -> DataFrame:

@@ -15,6 +15,16 @@ from pyspark.sql.types import StructType
 from rainfare.schemas import BIGINT, extended
 from rainfare.storage.files import Files, read_parquet
 
+# The hashes of a batch of up to this many rows, 8 bytes each, may be broadcast.
+_SMALL_BATCH_ROWS = 1_000_000
+
+
+def _possible_copies(rows: DataFrame, small_batch: DataFrame) -> DataFrame:
+    """The rows that share a hash with a row of the batch; the others need not be shuffled."""
+    row_hash = F.xxhash64(*small_batch.columns)
+    hashes = F.broadcast(small_batch.select(row_hash.alias("_hash")))
+    return rows.join(hashes, row_hash == F.col("_hash"), "left_semi")
+
 
 class SeenRows:
     """The distinct rows of all batches so far, in a folder per month and batch."""
@@ -31,12 +41,14 @@ class SeenRows:
         A batch that is repeated after a failure overwrites its own folders with the same rows.
         """
         spark = batch.sparkSession
-        days_by_month = dict(batch.groupBy(self._month).agg(F.collect_set(self._day)).collect())
-        months = [f"{self._folder}/month={month}" for month in days_by_month]
-        days = sorted(set().union(*days_by_month.values()))
+        extent = batch.groupBy(self._month).agg(F.collect_set(self._day), F.count("*")).collect()
+        months = [f"{self._folder}/month={month}" for month, _, _ in extent]
+        days = sorted({day for _, days_of_month, _ in extent for day in days_of_month})
         earlier = self._read(spark, extended(batch.schema, batch=BIGINT), months).where(
             (F.col("batch") < batch_id) & (self._day.isNull() | self._day.isin(days))
         )
+        if sum(rows for _, _, rows in extent) <= _SMALL_BATCH_ROWS:
+            earlier = _possible_copies(earlier, batch)
         # Unlike an anti join, this collapses the copies in each task before its single shuffle.
         first_seen = (
             batch.withColumn("batch", F.lit(batch_id).cast("long"))

@@ -89,6 +89,14 @@ def test_extraction_gives_up_after_three_attempts(spark, sources, out):
     assert "zones.csv.absent" in result.error
 
 
+@pytest.mark.parametrize("text", ['{"error": true}', weather_json(["2023-03-01"])[:-9]])
+def test_a_weather_file_without_days_fails_the_run(spark, sources, out, text):
+    # An error answer and a cut-off download, both made up for the test.
+    Path(sources.weather).write_text(text)
+    result = BatchJob(spark, sources, out, retry=Retry(attempts=1)).run()
+    assert "weather.json gives no weather" in result.error
+
+
 def test_a_restart_resumes_and_takes_no_torn_output_for_complete(spark, sources, out):
     stopped = BatchJob(spark, sources, out).run(stop_after("daily_aggregations"))
     assert (stopped.status, stopped.error) == ("failed", "OSError: power cut")

@@ -21,7 +21,7 @@ from rainfare.schemas import DROPOFF, PICKUP, TRIPS, WEATHER_DAYS, ZONES
 from rainfare.sources.inputs import open_inputs
 from tests import brute_force, odd_tables
 from tests.compare import assert_same_rows, select
-from tests.rows import at, frame, trip, tuples
+from tests.rows import at, frame, on, trip, tuples
 
 LEARNING = "pickup_date BETWEEN '2023-01-01' AND '2023-05-31'"
 JUNE = "pickup_date BETWEEN '2023-06-01' AND '2023-06-30'"
@@ -154,6 +154,31 @@ def test_pricing_recovers_planted_elasticities(spark):
     ]
 
 
+def test_fares_that_scatter_by_chance_are_no_evidence_about_riders(spark):
+    days = [at("2023-01-02 08:00") + dt.timedelta(days=day) for day in range(700)]
+    fares = np.random.default_rng(5).lognormal(2.5, 0.5, (len(days), 4))
+    rides = [trip(day, fare_amount=fare) for day, own in zip(days, fares) for fare in own]
+    weather = frame(spark, WEATHER_DAYS, [(day.date(), 5.0, 1.0, 0.0) for day in days])
+
+    cells = learn_elasticities(frame(spark, TRIPS, rides), frame(spark, ZONES, []), weather)
+
+    assert tuples(cells, "elasticity") == [(pytest.approx(1.0, abs=0.1),)]
+
+
+def test_riders_who_brave_the_rain_are_charged_more(spark):
+    pickups = {("2023-03-01", 1): 900, ("2023-03-01", 2): 900}
+    pickups |= {("2023-03-02", 1): 700, ("2023-03-02", 2): 550}
+    rides = [trip(day, pulocationid=zone) for (day, zone), n in pickups.items() for _ in range(n)]
+    rain = [(on("2023-03-01"), 5.0, 1.0, 0.0), (on("2023-03-02"), 5.0, 1.0, 9.0)]
+    lookups = frame(spark, ZONES, []), frame(spark, WEATHER_DAYS, rain)
+
+    policy = set_multipliers(learn_elasticities(frame(spark, TRIPS, rides), *lookups))
+
+    chosen = {(row.pulocationid, row.severity): row.multiplier for row in policy.collect()}
+    assert chosen[2, "LOW"] < 1 < chosen[1, "LOW"]
+    assert chosen[2, "LOW"] < chosen[2, "HIGH"] < chosen[1, "HIGH"]
+
+
 def test_no_other_allowed_multiplier_earns_more(spark, data_dir):
     policy = dynamic_pricing_policy(spark, data_dir).collect()
     sql = """SELECT DISTINCT pulocationid, pickup_hour, severity FROM facts
