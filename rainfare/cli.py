@@ -99,7 +99,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the listed queries, and show or save its result."""
-    widen_shuffles(spark, Files(spark).size(open_inputs(spark, args.data).path("trips")))
+    widen_shuffles(spark, open_inputs(spark, args.data).trip_bytes())
     query = QUERIES[args.name]
     stores = "output_dir" in inspect.signature(query).parameters
     result = query(spark, args.data, output_dir=args.output) if stores else query(spark, args.data)
@@ -138,7 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--weather", required=True, help="JSON documents, one per file")
     etl.add_argument("--attempts", type=int, default=Retry.attempts, help="tries of extraction")
     etl.add_argument("--retry-delay", type=float, default=Retry.delay_seconds, help="seconds")
-    etl.add_argument("--by-day", action="store_true", help="a folder of trips per pickup date")
+    etl.add_argument(
+        "--by-day",
+        action=argparse.BooleanOptionalAction,
+        help="a folder of trips per pickup date; default: for large inputs",
+    )
 
     build = warehouse_command("marts", _marts)
     for flag, bands in (("--bands", STANDARD_BANDS), ("--pricing-bands", PRICING_BANDS)):
@@ -186,7 +190,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rainfare").setLevel(logging.INFO)
     try:
-        return args.action(SparkSession.getActiveSession() or build_session(), args)
+        if callers_session := SparkSession.getActiveSession():
+            return args.action(callers_session, args)
+        with build_session() as spark:
+            return args.action(spark, args)
     except Exception:
         log.exception("the command failed")
         return 1

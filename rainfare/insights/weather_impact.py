@@ -198,8 +198,8 @@ def bootstrap_loss(days: DataFrame, draws: int = 10_000, confidence: float = 0.9
         .groupBy("severity", "day_count", "low_day_count")
         .agg(
             F.max(F.when(is_real & (F.col("base") > 0), loss)).alias("loss_pct"),
-            F.percentile_approx(F.when(~is_real, loss), tail, draws).alias("lower_pct"),
-            F.percentile_approx(F.when(~is_real, loss), 1 - tail, draws).alias("upper_pct"),
+            F.percentile(F.when(~is_real, loss), tail).alias("lower_pct"),
+            F.percentile(F.when(~is_real, loss), 1 - tail).alias("upper_pct"),
         )
         .where(F.col("loss_pct").isNotNull())
     )

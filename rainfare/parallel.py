@@ -1,6 +1,6 @@
 """Submitting independent Spark jobs together, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_JOBS_AT_ONCE = 16
+
 
 def for_each(
-    spark: SparkSession, names: Collection[str], action: Callable[[str], Result]
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
 ) -> dict[str, Result]:
     """The result of ``action`` for each name. An error is raised only after all have ended.
 
     The jobs keep the caller's job group and scheduler pool, so they can be cancelled with it.
     """
-    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
         runs = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
     return {name: run.result() for name, run in runs.items()}

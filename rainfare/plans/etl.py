@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.numbers import total
 from rainfare.operators.aggregates import AGGREGATES
-from rainfare.operators.cleaning import clean_trips
-from rainfare.operators.enrichment import enrich_trips
 from rainfare.operators.frames import union_all
 from rainfare.plans.extract import SOURCE_NAMES, SourceFiles, snapshot_sources
 from rainfare.plans.load import VIEWS, load_aggregates
 from rainfare.plans.transform import store_aggregate, store_processed_trips
 from rainfare.quality.joins import require_unique
-from rainfare.sources.inputs import BatchOutputs
+from rainfare.sources.inputs import BatchOutputs, RawSnapshots
 from rainfare.storage.files import Files, read_parquet
 from rainfare.storage.journal import Journal
 from rainfare.storage.layout import OutputLayout
@@ -97,7 +95,7 @@ class BatchJob:
         output_dir: str,
         database: str | None = None,
         retry: Retry = Retry(),
-        by_day: bool = False,
+        by_day: bool | None = None,
     ) -> None:
         self._spark = spark
         self._sources = sources
@@ -196,11 +194,10 @@ class BatchJob:
         snapshot_sources(self._spark, self._sources.read(self._spark), self._layout.folder)
 
     def _process(self) -> None:
-        zones, weather = self._stored.zones, self._stored.weather_days
-        require_unique(zones, "locationid")
-        require_unique(weather, "weather_date")
-        processed = enrich_trips(clean_trips(self._stored.trips), zones, weather)
-        store_processed_trips(processed, self._layout.folder, self._by_day)
+        snapshots = RawSnapshots(self._spark, self._layout.folder)
+        require_unique(snapshots.zones, "locationid")
+        require_unique(snapshots.weather_days, "weather_date")
+        store_processed_trips(snapshots, self._layout.folder, self._by_day)
 
     def _summarize(self, name: str) -> None:
         store_aggregate(name, self._stored.processed_trips, self._layout.folder)

@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.operators.aggregates import build_aggregate
 from rainfare.operators.enrichment import with_trip_metrics
-from rainfare.sources.inputs import open_inputs
+from rainfare.sources.inputs import Inputs, open_inputs
 from rainfare.storage.files import overwrite_parquet
 from rainfare.storage.layout import OutputLayout
 from rainfare.storage.scratch import output_folder
 
+# From this size of the raw trips on, a day's trips fill files of a useful size.
+DAY_FOLDERS_FROM_BYTES = 16 * 2**30
 
-def store_processed_trips(processed: DataFrame, output_dir: str, by_day: bool = False) -> DataFrame:
+
+def store_processed_trips(inputs: Inputs, output_dir: str, by_day: bool | None = None) -> DataFrame:
     """Overwrite the processed trips and return the stored rows.
 
-    By default each task writes the rows that it holds to one file. With ``by_day`` there is a
-    folder per ``pickup_date``, so that date filters skip whole folders; that takes one more
-    shuffle, which splits heavy days and keeps every task from writing a sliver of every day.
+    With ``by_day``, the default for a large input, there is a folder per ``pickup_date``, so that
+    date filters skip whole folders. That takes one more shuffle, which splits heavy days and keeps
+    every task from writing a sliver of every day.
     """
-    folder = OutputLayout(output_dir).processed("trips")
+    processed, folder = inputs.processed_trips, OutputLayout(output_dir).processed("trips")
+    if by_day is None:
+        by_day = inputs.trip_bytes() >= DAY_FOLDERS_FROM_BYTES
     if not by_day:
         return overwrite_parquet(processed, folder)
     return overwrite_parquet(processed.hint("rebalance", "pickup_date"), folder, ["pickup_date"])
@@ -32,8 +37,7 @@ def transform_processed_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the trips, add metrics, borough and weather, and store them."""
-    processed = open_inputs(spark, data_dir).processed_trips
-    return store_processed_trips(processed, output_folder(spark, output_dir))
+    return store_processed_trips(open_inputs(spark, data_dir), output_folder(spark, output_dir))
 
 
 def daily_aggregations(

@@ -24,6 +24,10 @@ class Inputs:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def trip_bytes(self) -> int:
+        """The size of the raw trips' files."""
+        return Files(self.spark).size(self.path("trips"))
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, schema, self.path(table))
 
@@ -83,12 +87,8 @@ class Inputs:
         return city_days(self.clean_trips, self.weather_days)
 
 
-class BatchOutputs(Inputs):
-    """The output folder of a finished batch job, as input to reports.
-
-    Its trips are clean already, so a report skips the shuffle that removes repeats and reads
-    only the columns that it uses.
-    """
+class RawSnapshots(Inputs):
+    """The snapshots of the three sources in a batch job's output folder."""
 
     def path(self, table: str) -> str:
         return OutputLayout(self.folder).raw(table)
@@ -102,6 +102,14 @@ class BatchOutputs(Inputs):
         days = prepare_weather(self._read("weather", schemas.RAW_WEATHER))
         return days.dropna(subset="weather_date")
 
+
+class BatchOutputs(RawSnapshots):
+    """The output folder of a finished batch job, as input to reports.
+
+    Its trips are clean already, so a report skips the shuffle that removes repeats and reads
+    only the columns that it uses.
+    """
+
     @property
     def clean_trips(self) -> DataFrame:
         return self.processed_trips.select(*schemas.TRIPS.names)

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from rainfare.operators.cleaning import ZERO_FILLED
 from rainfare.operators.frames import union_all
+from rainfare.parallel import for_each
 from rainfare.schemas import DROPOFF, PICKUP, TRIPS
 from rainfare.storage.files import Files, base_name
 
@@ -94,7 +95,8 @@ def find_deliveries(spark: SparkSession, pattern: str) -> list[Delivery]:
     paths = Files(spark).matching(pattern)
     if not paths:
         raise DeliveryError(f"no trip delivery at {pattern}")
-    return [Delivery(path, spark.read.parquet(path).schema) for path in paths]
+    layouts = for_each(spark, paths, lambda path: spark.read.parquet(path).schema)
+    return [Delivery(path, schema) for path, schema in layouts.items()]
 
 
 def read_trip_files(spark: SparkSession, pattern: str) -> DataFrame:

@@ -89,6 +89,9 @@ class MergeTable:
         version = unique_name("merge")
         target = f"{self._data}/{version}"
         parted = rows.select(*self._schema.names, self._part().alias(_PART))
+        if self._month_of:
+            # Otherwise every task would write a small file to every month.
+            parted = parted.hint("rebalance", _PART)
         parted.write.partitionBy(_PART).parquet(target)
         names = self._files.children(target)
         return {name.partition("=")[2]: f"{version}/{name}" for name in names}

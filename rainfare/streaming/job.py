@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from rainfare.schemas import BIGINT, extended
 from rainfare.storage.files import Files, read_parquet
 
+# By default Spark skips a file that is over a week older than the newest one it has seen.
+_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # The hashes of a batch of up to this many rows, 8 bytes each, may be broadcast.
 _SMALL_BATCH_ROWS = 1_000_000
 
@@ -98,7 +100,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or just once without ``every``."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.schema).options(**_INBOX_OPTIONS)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         seen = SeenRows(f"{self.folder}/seen", *self.dates())

@@ -1,5 +1,6 @@
 """Streaming jobs: batch borders, repeats across batches and crashes must make no difference."""
 
+import os
 from functools import partial
 
 import pytest
@@ -100,3 +101,14 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, odd_dir, tmp_
 
     assert_matches_sql(mart, SPECS["stream_daily_weather_impact"], odd_dir)
     assert (folder / "checkpoint/commits/2").exists() and not (folder / "inbox").exists()
+
+
+def test_a_file_written_long_before_it_arrives_still_counts(spark, odd_dir, tmp_path):
+    job = open_job(WeatherMartStream, spark, tmp_path, odd_dir)
+    write_file(tmp_path / "inbox/fresh.parquet", TRIPS, [trip()])
+    job.catch_up()
+    held_back = write_file(tmp_path / "inbox/held_back.parquet", TRIPS, [trip(minutes=20)])
+    a_year_ago = os.path.getmtime(held_back) - 365 * 24 * 3600
+    os.utime(held_back, (a_year_ago, a_year_ago))
+    job.catch_up()
+    assert tuples(job.result(), "trip_count") == [(2,)]
