@@ -16,7 +16,7 @@ from rainfare.plans.etl import BatchJob, Retry
 from rainfare.plans.extract import SourceFiles
 from rainfare.plans.incremental import DailyTable
 from rainfare.quality.data_tests import run_tests, weather_mart_tests
-from rainfare.session import build_session, widen_shuffles
+from rainfare.session import build_session, size_partitions
 from rainfare.sources.inputs import open_inputs
 from rainfare.sources.trip_files import read_trip_files
 from rainfare.storage.files import Files
@@ -36,7 +36,7 @@ _TRIP_STREAMS = {
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the batch job from source files to tables, views and exports."""
-    widen_shuffles(spark, Files(spark).size(args.trips))
+    size_partitions(spark, Files(spark).size(args.trips))
     sources = SourceFiles(args.trips, args.zones, args.weather)
     retry = Retry(args.attempts, args.retry_delay)
     result = BatchJob(spark, sources, args.output, args.database, retry, args.by_day).run()
@@ -74,7 +74,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load_months(spark: SparkSession, args: argparse.Namespace) -> int:
     """Add new monthly trip files to the daily table, without rereading the loaded ones."""
-    widen_shuffles(spark, Files(spark).size(args.trips))
+    size_partitions(spark, Files(spark).size(args.trips))
     table, lookups = DailyTable(spark, args.output), open_inputs(spark, args.lookups)
     loaded = table.load(read_trip_files(spark, args.trips), lookups.zones)
     warehouse = Warehouse(spark, args.output, args.database)
@@ -99,7 +99,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the listed queries, and show or save its result."""
-    widen_shuffles(spark, open_inputs(spark, args.data).trip_bytes())
+    size_partitions(spark, open_inputs(spark, args.data).trip_bytes())
     query = QUERIES[args.name]
     stores = "output_dir" in inspect.signature(query).parameters
     result = query(spark, args.data, output_dir=args.output) if stores else query(spark, args.data)

@@ -20,7 +20,7 @@ from rainfare.plans.extract import SOURCE_NAMES, SourceFiles, snapshot_sources
 from rainfare.plans.load import VIEWS, load_aggregates
 from rainfare.plans.transform import store_aggregate, store_processed_trips
 from rainfare.quality.joins import require_unique
-from rainfare.sources.inputs import BatchOutputs, RawSnapshots
+from rainfare.sources.inputs import BatchOutputs
 from rainfare.storage.files import Files, read_parquet
 from rainfare.storage.journal import Journal
 from rainfare.storage.layout import OutputLayout
@@ -194,10 +194,9 @@ class BatchJob:
         snapshot_sources(self._spark, self._sources.read(self._spark), self._layout.folder)
 
     def _process(self) -> None:
-        snapshots = RawSnapshots(self._spark, self._layout.folder)
-        require_unique(snapshots.zones, "locationid")
-        require_unique(snapshots.weather_days, "weather_date")
-        store_processed_trips(snapshots, self._layout.folder, self._by_day)
+        require_unique(self._stored.zones, "locationid")
+        require_unique(self._stored.weather_days, "weather_date")
+        store_processed_trips(self._stored, self._layout.folder, self._by_day)
 
     def _summarize(self, name: str) -> None:
         store_aggregate(name, self._stored.processed_trips, self._layout.folder)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.operators.aggregates import build_aggregate
-from rainfare.operators.enrichment import with_trip_metrics
+from rainfare.operators.cleaning import clean_trips
+from rainfare.operators.enrichment import enrich_trips, with_trip_metrics
 from rainfare.sources.inputs import Inputs, open_inputs
 from rainfare.storage.files import overwrite_parquet
 from rainfare.storage.layout import OutputLayout
@@ -14,13 +15,14 @@ DAY_FOLDERS_FROM_BYTES = 16 * 2**30
 
 
 def store_processed_trips(inputs: Inputs, output_dir: str, by_day: bool | None = None) -> DataFrame:
-    """Overwrite the processed trips and return the stored rows.
+    """Process the raw trips anew, overwrite the stored ones with them and return these.
 
     With ``by_day``, the default for a large input, there is a folder per ``pickup_date``, so that
     date filters skip whole folders. That takes one more shuffle, which splits heavy days and keeps
     every task from writing a sliver of every day.
     """
-    processed, folder = inputs.processed_trips, OutputLayout(output_dir).processed("trips")
+    processed = enrich_trips(clean_trips(inputs.trips), inputs.zones, inputs.weather_days)
+    folder = OutputLayout(output_dir).processed("trips")
     if by_day is None:
         by_day = inputs.trip_bytes() >= DAY_FOLDERS_FROM_BYTES
     if not by_day:

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from rainfare.functions.clock import duration_seconds
 from rainfare.functions.numbers import is_filled, is_positive, percent
@@ -55,14 +54,14 @@ def measure_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of filled values and an estimate of the different ones."""
+    hashes = [F.when(is_filled(f), F.xxhash64(f.name)).alias(f.name) for f in rows.schema]
 
-    def figures(field: StructField) -> dict[str, Column]:
-        filled = F.count_if(is_filled(field))
-        sketch = F.hll_sketch_agg(F.when(is_filled(field), F.xxhash64(field.name)), SKETCH_BITS)
-        estimate = F.least(F.hll_sketch_estimate(sketch), filled)
-        return {"filled_count": filled, "distinct_estimate": estimate}
+    def figures(name: str) -> dict[str, Column]:
+        filled, estimate = F.count(name), F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS))
+        return {"filled_count": filled, "distinct_estimate": F.least(estimate, filled)}
 
-    return rows.agg(labelled_rows("column_name", {f.name: figures(f) for f in rows.schema}))
+    by_column = {name: figures(name) for name in rows.columns}
+    return rows.select(*hashes).agg(labelled_rows("column_name", by_column))
 
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Trips take about ten times their Parquet size in memory while their repeats are removed.
 _PARQUET_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this many partitions, tracking the shuffle's blocks costs more than spilling does.
@@ -33,12 +32,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def widen_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
-    """Start shuffles wide enough for an input of this size, unless a width was chosen already.
+def size_partitions(spark: SparkSession, parquet_bytes: int) -> None:
+    """Cut the scans and shuffles of a large input so that a task's trips fit in memory.
 
-    Adaptive execution merges small partitions but never splits those of an aggregate.
+    Adaptive execution merges small partitions but never splits those of an aggregate. Settings
+    that the session has already are left alone.
     """
     needed = min(parquet_bytes // _PARQUET_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-    is_chosen = spark.conf.get(_INITIAL_PARTITIONS, None) is not None
-    if not is_chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(_INITIAL_PARTITIONS, needed)
+    if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": needed,
+        "spark.sql.files.maxPartitionBytes": _PARQUET_BYTES_PER_PARTITION,
+    }
+    for setting, size in sizes.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)

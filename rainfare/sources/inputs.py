@@ -87,8 +87,12 @@ class Inputs:
         return city_days(self.clean_trips, self.weather_days)
 
 
-class RawSnapshots(Inputs):
-    """The snapshots of the three sources in a batch job's output folder."""
+class BatchOutputs(Inputs):
+    """The output folder of a batch job: its snapshots of the sources, and its processed trips.
+
+    These are clean already, so a report skips the shuffle that removes repeats and reads only the
+    columns that it uses.
+    """
 
     def path(self, table: str) -> str:
         return OutputLayout(self.folder).raw(table)
@@ -102,14 +106,6 @@ class RawSnapshots(Inputs):
         days = prepare_weather(self._read("weather", schemas.RAW_WEATHER))
         return days.dropna(subset="weather_date")
 
-
-class BatchOutputs(RawSnapshots):
-    """The output folder of a finished batch job, as input to reports.
-
-    Its trips are clean already, so a report skips the shuffle that removes repeats and reads
-    only the columns that it uses.
-    """
-
     @property
     def clean_trips(self) -> DataFrame:
         return self.processed_trips.select(*schemas.TRIPS.names)

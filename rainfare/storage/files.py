@@ -118,5 +118,6 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options
 
 def overwrite_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the content of ``folder`` with ``rows`` and return the stored rows."""
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_parquet(rows.sparkSession, rows.schema, folder)

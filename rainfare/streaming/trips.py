@@ -36,7 +36,7 @@ class TripStream(StreamJob):
         return stream.where(is_valid_trip())
 
     def dates(self) -> tuple[Column, Column]:
-        return F.col("source_month"), F.to_date(PICKUP)
+        return F.coalesce("source_month", month_start(PICKUP)), F.to_date(PICKUP)
 
 
 class ProcessedTripStream(TripStream):

@@ -9,6 +9,7 @@ from rainfare.cli import main
 from rainfare.insights.demand import borough_summary
 from rainfare.plans.etl import BatchJob, Retry
 from rainfare.plans.extract import SourceFiles
+from rainfare.plans.transform import transform_processed_trips
 from rainfare.schemas import TRIPS
 from rainfare.sources.inputs import open_inputs
 from tests.rows import trip, tuples, weather_json, write_file
@@ -154,6 +155,11 @@ def test_the_commands_lead_from_source_files_to_exports_and_reports(spark, sourc
     assert not any("/raw/trips" in path for path in borough_summary(spark, out).inputFiles())
 
 
+def test_processing_again_into_the_same_folder_starts_from_the_snapshots(spark, sources, out):
+    BatchJob(spark, sources, out).run()
+    assert transform_processed_trips(spark, out, output_dir=out).count() == 3
+
+
 def test_a_failed_run_has_exit_code_one(spark, sources, out, capsys):
     absent = SourceFiles(f"{out}/nothing", sources.zones, sources.weather)
     assert main(etl_command(absent, out)) == 1

@@ -3,7 +3,7 @@
 import pytest
 
 from rainfare.parallel import for_each
-from rainfare.session import widen_shuffles
+from rainfare.session import size_partitions
 
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -12,7 +12,7 @@ def test_shuffles_widen_for_a_large_input_but_a_chosen_width_stays(spark):
     session = spark.newSession()
     widths = []
     for parquet_bytes in (2**20, 2**40, 2**45):
-        widen_shuffles(session, parquet_bytes)
+        size_partitions(session, parquet_bytes)
         widths.append(session.conf.get(WIDTH, None))
     assert widths == [None, "16384", "16384"]
 
