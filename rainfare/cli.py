@@ -19,7 +19,7 @@ from rainfare.quality.data_tests import run_tests, weather_mart_tests
 from rainfare.session import build_session, size_partitions
 from rainfare.sources.inputs import open_inputs
 from rainfare.sources.trip_files import read_trip_files
-from rainfare.storage.files import Files
+from rainfare.storage.files import Files, export_parquet
 from rainfare.storage.warehouse import Warehouse
 from rainfare.streaming import trips as trip_streams
 from rainfare.streaming.uploads import UploadMonitor
@@ -104,7 +104,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     stores = "output_dir" in inspect.signature(query).parameters
     result = query(spark, args.data, output_dir=args.output) if stores else query(spark, args.data)
     if args.save:
-        result.write.parquet(args.save, mode="overwrite")
+        export_parquet(result, args.save)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.functions.clock import duration_seconds, midnight
+from rainfare.functions.clock import date_literal, duration_seconds, midnight
 from rainfare.operators.aggregates import DAILY_KEY
 from rainfare.operators.cleaning import clean_trips
 from rainfare.operators.enrichment import with_pickup_borough, with_weather
@@ -64,9 +64,10 @@ class DailyTable:
         new = sorted(file for file in offered if not self._sums.has_merged(file.isoformat()))
         for first in range(0, len(new), _FILES_PER_PASS):
             files = new[first : first + _FILES_PER_PASS]
-            sums = materialize(_sums_per_file(trips.where(month.isin(files)), zones))
+            in_pass = month.isin(*map(date_literal, files))
+            sums = materialize(_sums_per_file(trips.where(in_pass), zones))
             for file in files:
-                own = sums.where(month == file).drop("source_month")
+                own = sums.where(month == date_literal(file)).drop("source_month")
                 self._sums.merge(own, partial(add_up, keys=DAILY_KEY), source=file.isoformat())
         return new
 
@@ -94,5 +95,6 @@ def incremental_monthly_load(
     inputs = open_inputs(spark, data_dir)
     table = DailyTable(spark, output_folder(spark, output_dir))
     if loaded := table.load(inputs.trips, inputs.zones):
-        table.load(inputs.trips.where(F.col("source_month") == loaded[-1]), inputs.zones)
+        last_file = inputs.trips.where(F.col("source_month") == date_literal(loaded[-1]))
+        table.load(last_file, inputs.zones)
     return table.read(inputs.weather_days)

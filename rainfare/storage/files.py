@@ -121,3 +121,11 @@ def overwrite_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_parquet(rows.sparkSession, rows.schema, folder)
+
+
+def export_parquet(rows: DataFrame, target: str) -> DataFrame:
+    """Overwrite a folder that a user named, unless it holds more than an earlier export."""
+    for name in Files(rows.sparkSession).children(target):
+        if not name.startswith("part-"):
+            raise FileExistsError(f"{target} holds {name}, which is not part of an earlier export")
+    return overwrite_parquet(rows, target)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.storage.files import Files, overwrite_parquet
+from rainfare.storage.files import Files, export_parquet, overwrite_parquet
 
 
 class MissingTableError(LookupError):
@@ -51,7 +51,9 @@ class Warehouse:
 
     def export(self, name: str, target: str | None = None) -> DataFrame:
         """Overwrite ``target``, by default ``<folder>/exports/<name>``; return what it holds."""
-        return overwrite_parquet(self.table(name), target or f"{self._folder}/exports/{name}")
+        if target:
+            return export_parquet(self.table(name), target)
+        return overwrite_parquet(self.table(name), f"{self._folder}/exports/{name}")
 
     def contents(self) -> dict[str, str]:
         """The names in the database, each with its kind: 'table' or 'view'."""

@@ -9,6 +9,8 @@ from rainfare.storage.files import Files, unique_name
 from rainfare.storage.scratch import scratch_folder
 from rainfare.streaming.job import StreamJob
 
+_MIN_ROWS_PER_FILE = 25_000
+
 
 def backfill(open_job: Callable[[str], StreamJob], table_path: str, batches: int = 3) -> DataFrame:
     """Feed a Parquet table to a job in several batches, and return the job's result.
@@ -34,8 +36,11 @@ def _cut_in_arrival_order(job: StreamJob, table_path: str, pieces: int) -> list[
     """Copy the table to a folder per piece, by each row's position in its file."""
     rows = job.spark.read.schema(job.schema).parquet(table_path)
     position = F.col("_metadata.row_index")
-    longest_file = (rows.agg(F.max(position)).first()[0] or 0) + 1
+    row_count, longest_file = rows.agg(F.count("*"), F.max(position) + 1).first()
     folder = f"{scratch_folder(job.spark)}/deliveries"
-    sliced = rows.withColumn("delivery", F.floor(position * pieces / longest_file))
-    sliced.write.partitionBy("delivery").parquet(folder)
+    sliced = rows.withColumn("delivery", F.floor(position * pieces / (longest_file or 1)))
+    # A file per core lets the whole cluster read each piece.
+    per_core = row_count // (pieces * job.spark.sparkContext.defaultParallelism)
+    writer = sliced.write.option("maxRecordsPerFile", max(per_core, _MIN_ROWS_PER_FILE))
+    writer.partitionBy("delivery").parquet(folder)
     return [f"{folder}/{name}" for name in Files(job.spark).children(folder)]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rainfare.catalog import QUERIES
 from rainfare.cli import main
 from rainfare.insights.demand import borough_summary
 from rainfare.plans.etl import BatchJob, Retry
@@ -183,3 +184,8 @@ def test_a_stream_catches_up_from_the_command_line(spark, sources, odd_dir, out,
 def test_the_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "peak_hours: The hours of each weekday" in capsys.readouterr().out
+
+
+def test_the_guide_names_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []

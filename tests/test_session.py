@@ -15,6 +15,7 @@ def test_shuffles_widen_for_a_large_input_but_a_chosen_width_stays(spark):
         size_partitions(session, parquet_bytes)
         widths.append(session.conf.get(WIDTH, None))
     assert widths == [None, "16384", "16384"]
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(64 * 2**20)
 
 
 def test_one_failing_job_lets_the_others_finish(spark):

@@ -84,6 +84,14 @@ def test_tables_and_exports_are_replaced_and_views_follow(spark, tmp_path):
     assert warehouse.contents() == {"vendor_performance": "table", "vw_vendor_summary": "view"}
 
 
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "careful")
+    warehouse.replace_table("numbers", spark.range(3))
+    with pytest.raises(FileExistsError, match="holds tables"):
+        warehouse.export("numbers", str(tmp_path))
+    assert warehouse.table("numbers").count() == 3
+
+
 def test_a_forgotten_table_is_found_again_by_its_files(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "forgetful")
     with pytest.raises(MissingTableError, match="numbers"):

@@ -45,6 +45,14 @@ def test_a_monthly_load_that_stopped_is_repeated_without_counting_twice(
     ]
 
 
+def test_a_backlog_is_loaded_in_date_order_however_old_its_files(spark, tmp_path):
+    months = [on("0001-01-01"), *[on(f"2022-{month:02d}-01") for month in range(1, 13)]]
+    trips = frame(spark, TRIPS, [trip(source_month=month) for month in reversed(months)])
+    table = DailyTable(spark, str(tmp_path))
+    assert table.load(trips, frame(spark, ZONES, [])) == months
+    assert tuples(table.read(frame(spark, WEATHER_DAYS, [])), "trip_count") == [(13,)]
+
+
 def test_trips_that_name_no_file_are_not_loaded(spark, tmp_path):
     trips = frame(spark, TRIPS, [trip(), trip(source_month=None)])
     with pytest.raises(ValueError, match="source_month"):
