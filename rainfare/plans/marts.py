@@ -10,6 +10,7 @@ from rainfare.functions.clock import date_literal
 from rainfare.functions.severity import PRICING_BANDS, STANDARD_BANDS, SeverityBands
 from rainfare.operators.aggregates import DAILY_KEY, by_day_and_borough
 from rainfare.plans.load import load_daily_table
+from rainfare.schemas import PICKUP
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.warehouse import Warehouse
 
@@ -114,7 +115,19 @@ def filter_weather_mart(
 ) -> DataFrame:
     """The weather mart under the dashboard's filters; None switches a filter off.
 
-    The date range reaches the scan of the trips, so other days are never cleaned.
+    The date range reaches the scan of the trips, and the wanted zones and days are picked before
+    cleaning, so other trips are never shuffled.
     """
-    mart = grade_days(by_day_and_borough(open_inputs(spark, data_dir).processed_trips))
+    inputs = open_inputs(spark, data_dir)
+
+    def wanted(trips: DataFrame) -> DataFrame:
+        if boroughs is not None:
+            zones = inputs.zones.where(F.col("borough").isin(list(boroughs)))
+            trips = trips.join(zones, F.col("pulocationid") == F.col("locationid"), "left_semi")
+        if min_precip is not None:
+            days = inputs.weather_days.where(F.col("precip") >= min_precip)
+            trips = trips.join(days, F.to_date(PICKUP) == F.col("weather_date"), "left_semi")
+        return trips
+
+    mart = grade_days(by_day_and_borough(inputs.processed_among(wanted)))
     return filter_mart(mart, boroughs, first_date, last_date, min_precip)

@@ -1,5 +1,7 @@
 """The input tables that reports and jobs read from a data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -81,6 +83,10 @@ class Inputs:
         """Clean trips with their metrics, borough and weather."""
         return enrich_trips(self.clean_trips, self.zones, self.weather_days)
 
+    def processed_among(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The processed trips that ``choose`` keeps by time or zone; no others are cleaned."""
+        return enrich_trips(clean_trips(choose(self.trips)), self.zones, self.weather_days)
+
     @property
     def city_days(self) -> DataFrame:
         """Citywide trips and revenue per pickup date, with the weather and its severity."""
@@ -115,6 +121,9 @@ class BatchOutputs(Inputs):
         stored = OutputLayout(self.folder).processed("trips")
         return read_parquet(self.spark, schemas.PROCESSED_TRIPS, stored)
 
+    def processed_among(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return choose(self.processed_trips)
+
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Open a folder of input tables, or the output folder of a finished batch job."""

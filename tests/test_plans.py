@@ -8,6 +8,8 @@ from rainfare.catalog import QUERIES
 from rainfare.sql_specs import load_specs
 from tests.compare import assert_matches_sql
 
+WHOLE_ROW_SHUFFLE = r"Exchange hashpartitioning\(.*airport_fee.*\n"
+
 # Reports that are one lazy plan from the raw trips to the result.
 SINGLE_PASS_REPORTS = [
     "approx_trip_percentiles",
@@ -53,16 +55,18 @@ def plan_of(spark, city_dir, capsys):
 @pytest.mark.parametrize("name", SINGLE_PASS_REPORTS)
 def test_valid_trips_are_shuffled_once_and_their_copies_collapse_first(plan_of, name):
     plan = plan_of(name)
-    (below_shuffle,) = re.findall(r"Exchange hashpartitioning\(.*airport_fee.*\n(.*)", plan)
+    (below_shuffle,) = re.findall(f"{WHOLE_ROW_SHUFFLE}(.*)", plan)
     assert "HashAggregate" in below_shuffle
     assert "GreaterThan(trip_distance,0.0)" in plan and "GreaterThan(fare_amount,0.0)" in plan
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
-def test_the_dashboards_date_range_reaches_the_scan(plan_of):
+def test_the_dashboards_filters_apply_before_the_trips_are_shuffled(plan_of):
     plan = plan_of("filter_weather_mart")
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2023-02-01" in plan
     assert "LessThan(tpep_pickup_datetime,2023-05-01" in plan
+    _, before_shuffle = re.split(WHOLE_ROW_SHUFFLE, plan)
+    assert before_shuffle.count("LeftSemi") == 2
 
 
 def test_a_profile_reads_only_its_own_columns_and_shuffles_no_rows(plan_of):
