@@ -56,9 +56,10 @@ class PricingTerms:
 def _hourly_prices(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Per date and hour, the ``markup`` of log price over like hours, and its ``variance`` there.
 
-    A price is compared with those of rides of the same length, so longer rides are not dearer. An
-    hour's mean price also varies by the chance of which rides fell into it. No rider reacts to
-    that part, so markups are shrunk by its share; otherwise all riders would seem inelastic.
+    A price is compared with those of rides of the same length, so longer rides are not dearer.
+    Markups are measured from a line through time, so steady growth in demand is not put down to a
+    fare rise. An hour's mean price also varies by the chance of which rides fell into it; no rider
+    reacts to that part, so markups are shrunk by its share.
     """
     priced = trips.dropna(subset="log_price")
     tariff = materialize(priced.groupBy("length").agg(F.avg("log_price").alias("usual")))
@@ -78,14 +79,18 @@ def _hourly_prices(trips: DataFrame, weather: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(part).over(same_weather), F.sum(whole).over(same_weather))
 
     ride_variance = pooled_ratio(F.col("scatter") * rides, rides - 1)
-    by_chance = ride_variance / rides * (1 - 1 / F.count("*").over(alike))
+    level, day = F.col("level"), F.unix_date("pickup_date")
+    slope = F.coalesce(F.regr_slope(level, day).over(alike), F.lit(0.0))
+    markup = level - F.avg(level).over(alike) - slope * (day - F.avg(day).over(alike))
+    # A line fitted to k hours absorbs 2/k of their chance variance.
+    by_chance = ride_variance / rides * F.greatest(1 - 2 / F.count("*").over(alike), F.lit(0.0))
     real_share = F.greatest(1 - pooled_ratio(F.col("by_chance"), F.col("variance")), F.lit(0.0))
     return (
         on_graded_days(levels, weather)
         .withColumn("weekday", F.dayofweek("pickup_date"))
         .withColumn("rain_band", F.floor(wetness("precip", scale_mm=2.0) * 4))
-        .withColumn("markup", F.col("level") - F.avg("level").over(alike))
-        .withColumns({"variance": F.var_pop("level").over(alike), "by_chance": by_chance})
+        .withColumn("markup", markup)
+        .withColumns({"variance": F.var_pop("markup").over(alike), "by_chance": by_chance})
         .withColumn("real_share", real_share)
         .select(
             *_HOUR,

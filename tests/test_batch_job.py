@@ -10,6 +10,7 @@ from rainfare.cli import main
 from rainfare.insights.demand import borough_summary
 from rainfare.plans.etl import BatchJob, Retry
 from rainfare.plans.extract import SourceFiles
+from rainfare.plans.marts import filter_weather_mart
 from rainfare.plans.transform import transform_processed_trips
 from rainfare.schemas import TRIPS
 from rainfare.sources.inputs import open_inputs
@@ -156,6 +157,12 @@ def test_the_commands_lead_from_source_files_to_exports_and_reports(spark, sourc
     assert not any("/raw/trips" in path for path in borough_summary(spark, out).inputFiles())
 
 
+def test_the_dashboards_filters_work_on_trips_stored_by_day(spark, sources, out):
+    BatchJob(spark, sources, out, by_day=True).run()
+    assert tuples(filter_weather_mart(spark, out), "total_revenue", "avg_precip") == [(30.0, 7.0)]
+    assert filter_weather_mart(spark, out, None, None, None, None).count() == 3
+
+
 def test_processing_again_into_the_same_folder_starts_from_the_snapshots(spark, sources, out):
     BatchJob(spark, sources, out).run()
     assert transform_processed_trips(spark, out, output_dir=out).count() == 3

@@ -165,6 +165,20 @@ def test_fares_that_scatter_by_chance_are_no_evidence_about_riders(spark):
     assert tuples(cells, "elasticity") == [(pytest.approx(1.0, abs=0.1),)]
 
 
+def test_growing_demand_does_not_hide_the_riders_that_a_fare_rise_costs(spark):
+    days = [at("2023-01-02 08:00") + dt.timedelta(weeks=week) for week in range(12)]
+    rides = [
+        trip(day, fare_amount=10 * math.exp(markup))
+        for week, (day, markup) in enumerate(zip(days, [0.0] * 6 + [0.3] * 6))
+        for _ in range(round(800 * math.exp(0.05 * week - markup)))
+    ]
+    weather = frame(spark, WEATHER_DAYS, [(day.date(), 5.0, 1.0, 0.0) for day in days])
+
+    cells = learn_elasticities(frame(spark, TRIPS, rides), frame(spark, ZONES, []), weather)
+
+    assert tuples(cells, "elasticity") == [(pytest.approx(1.0, abs=0.1),)]
+
+
 def test_riders_who_brave_the_rain_are_charged_more(spark):
     pickups = {("2023-03-01", 1): 900, ("2023-03-01", 2): 900}
     pickups |= {("2023-03-02", 1): 700, ("2023-03-02", 2): 550}
