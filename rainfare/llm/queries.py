@@ -13,11 +13,14 @@ from rainfare.llm import (
     exact_dedup,
     licenses,
     line_dedup,
+    lm_scoring,
+    near_dedup,
     packing,
     quality_rules,
     suffix_dedup,
+    toxicity,
 )
-from rainfare.llm.corpus import read_table, whole_text
+from rainfare.llm.corpus import fold, read_table, whole_text
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
@@ -42,13 +45,18 @@ def _size(values: str, name: str) -> Column:
     return F.size(values).cast("long").alias(name)
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 2,048 token ids, with a checksum of each."""
+    tokenizer = load_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens."""
-    tokenizer = load_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_pieces(documents(spark, data_dir), tokenizer, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(training_pieces(documents(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def bpe_round_trip(
@@ -64,6 +72,26 @@ def bpe_round_trip(
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of near duplicates, and whether it is the one that stays."""
+    return near_dedup.find_near_copies(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that learned from four fifths of them."""
+    docs, held_out = documents(spark, data_dir), fold(5).eqNullSafe(1)
+    model = lm_scoring.train_language_model(docs.where(~held_out))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 REPEATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
@@ -104,6 +132,24 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(documents(spark, data_dir), _sha256(whole_text(), "text_sha256"))
 
 
+def _label_is_held_out() -> Column:
+    return fold(4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of a data folder, less the quarter that is held out for judging a scorer."""
+    return read_table(spark, data_dir, "labels").where(~_label_is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether that is enough to reject it."""
+    docs = documents(spark, data_dir)
+    model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", _label_is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document shares with earlier ones in runs of 50, and what is left."""
     return suffix_dedup.find_repeats(documents(spark, data_dir)).select(
