@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,10 +35,11 @@ _WINDOWS_PER_SCAN = 2**15
 _WINDOWS_PER_SEGMENT = 256
 
 # A record is the bytes from ``start`` to ``start + size`` of a block. It carries them as
-# ``segment`` while it is undecided, and has null there once it is a span to remove.
+# ``segment`` while it is undecided, and has null there once it is a span to remove. In a parcel
+# the segments lie end to end in one compressed frame.
 _PARCELS = (
     "address int, block array<int>, start array<int>, size array<int>, "
-    "segment array<binary>, doc_id array<long>, hot array<boolean>"
+    "doc_id array<long>, hot array<boolean>, undecided array<boolean>, segments binary"
 )
 _FINDINGS = (
     "n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
@@ -91,7 +93,7 @@ def _search(rows: DataFrame, search: RepeatSearch, whole_characters: bool) -> Da
     mail = blocks.count_hashes(lambda block: _segments(block, search.length).anchors)
     mail = blocks.deliver(mail, lambda *given: _send_segments(*given, search, count), _PARCELS)
     for _ in ("segments", "windows of hot segments"):
-        mail = blocks.relay(mail, lambda _, got: _judge(unwrap(got), search, count), _PARCELS)
+        mail = blocks.relay(mail, lambda _, got: _judge(_open(got), search, count), _PARCELS)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_FINDINGS)])
     return blocks.deliver(
         mail, lambda _, block, got: _cut(block, unwrap(got), whole_characters), schema
@@ -156,9 +158,9 @@ def _records(blocks, starts, sizes, segments=None, doc_ids=0, hot=False) -> pa.T
             "block": column(blocks, np.int32),
             "start": column(starts, np.int32),
             "size": column(sizes, np.int32),
-            "segment": pa.nulls(len(starts), pa.binary()) if segments is None else segments,
             "doc_id": column(doc_ids, np.int64),
             "hot": column(hot, bool),
+            "segment": pa.nulls(len(starts), pa.binary()) if segments is None else segments,
         }
     )
 
@@ -193,8 +195,22 @@ def _post(undecided: pa.Table, hashes: np.ndarray, spans: list[pa.Table], shards
     """Parcels that take undecided records to the shards of their hashes, and spans home."""
     homes = [records["block"].to_numpy() for records in spans]
     addresses = np.concatenate([(hashes % np.uint64(shards)).astype(np.int32), *homes])
-    records = [table.cast(undecided.schema) for table in (undecided, *spans)]
-    return wrap(pa.concat_tables(records), addresses)
+    records = pa.concat_tables([undecided, *spans])
+    parcels = wrap(records.append_column("undecided", records["segment"].is_valid()), addresses)
+    segments = parcels["segment"].combine_chunks()
+    data, offsets = arrays.flat_bytes(segments.values)
+    joined = arrays.byte_strings(data, offsets[segments.offsets.to_numpy()]).to_pylist()
+    frames = pa.array(list(map(zstandard.ZstdCompressor().compress, joined)), pa.binary())
+    return parcels.drop_columns("segment").append_column("segments", frames)
+
+
+def _open(parcels: pa.Table) -> pa.Table:
+    records = unwrap(parcels)
+    frames = map(zstandard.ZstdDecompressor().decompress, parcels["segments"].to_pylist())
+    sizes, undecided = _columns(records, "size", "undecided")
+    data, offsets = np.frombuffer(b"".join(frames), np.uint8), arrays.offsets_of(sizes * undecided)
+    segments = pc.if_else(undecided, arrays.byte_strings(data, offsets), None)
+    return records.drop_columns("undecided").append_column("segment", segments)
 
 
 def _send_segments(
