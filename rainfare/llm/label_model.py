@@ -54,7 +54,8 @@ def fit_label_model(
     known = ~np.isnan(labels)
     if counts[known].sum() and counts[~known].sum() > counts[known].sum():
         counts = np.where(known, counts, counts * counts[known].sum() / counts[~known].sum())
-    beliefs = (votes @ (2 * stands_for - 1) > 0).astype(float)
+    # A hard start would never be left, so the first beliefs only lean towards a clear majority.
+    beliefs = sigmoid(2 * (votes @ (2 * stands_for - 1)) - 4.0)
     for _ in range(_STEPS):
         beliefs = np.where(known, labels, beliefs)
         model = _maximize(votes, counts * np.stack([1 - beliefs, beliefs]), stands_for)
