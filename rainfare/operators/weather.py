@@ -3,6 +3,8 @@
 A document is a JSON object whose ``daily`` object holds four parallel lists.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ FETCH_ORDER = ("fetched_at", "doc_id", "entry_no")
 _NUMBER_LISTS = ", ".join(f"{DAILY_LISTS[name]}: array<double>" for name in WEATHER_MEASURES)
 # The dates are declared as a variant because from_json would turn any value into a string.
 _TYPED_DAILY = f"struct<time: variant, {_NUMBER_LISTS}>"
+_ANY_LISTS = f"struct<{', '.join(f'{name}: variant' for name in DAILY_LISTS.values())}>"
 _TEXT_LIST_TYPES = ("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,14 +38,16 @@ def _with_document(rows: DataFrame, text: Column, daily_type: str) -> DataFrame:
     """Add ``document``, null unless the text is exactly one JSON object of the declared shape.
 
     ``from_json`` stops reading after the first value. Inside an envelope, anything that follows
-    the document has to be read too, and spoils it.
+    the document has to be read too, and spoils it. The envelope's key and its closing element
+    hold a random word, so no text can close the envelope early or open another.
     """
-    schema = f"documents array<struct<daily: {daily_type}>>, closed boolean, corrupt string"
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
+    seal = f"seal_{uuid.uuid4().hex}"
+    schema = f"{seal} array<struct<daily: {daily_type}, {seal}: boolean>>, corrupt string"
+    envelope = F.concat(F.lit(f'{{"{seal}":['), text, F.lit(f',{{"{seal}":true}}]}}'))
     parsed = rows.withColumn("document", F.from_json(envelope, schema, _STRICT_JSON))
-    documents = F.col("document.documents")
-    whole = F.col("document.corrupt").isNull() & F.col("document.closed") & (F.size(documents) == 1)
-    return parsed.withColumn("document", F.when(whole, F.get(documents, 0)))
+    enclosed = F.col("document")[seal]
+    whole = F.col("document.corrupt").isNull() & (F.size(enclosed) == 2) & F.get(enclosed, 1)[seal]
+    return parsed.withColumn("document", F.when(whole, F.get(enclosed, 0)))
 
 
 def _zipped(lists: dict[str, Column]) -> Column:
@@ -93,23 +98,24 @@ def inspect_documents(docs: DataFrame) -> DataFrame:
     daily = F.col("document.daily")
 
     def listed(name: str, kind: str) -> Column:
-        return F.try_variant_get(daily, f"$.{DAILY_LISTS[name]}", kind)
+        return F.try_variant_get(daily[DAILY_LISTS[name]], "$", kind)
 
     def length(name: str) -> Column:
         return F.coalesce(F.array_size(listed(name, "array<variant>")), F.lit(0))
 
     numbers = F.concat(*[F.to_json(listed(name, "variant")) for name in WEATHER_MEASURES])
-    facts = _with_document(docs, F.col("json_text"), "variant").select(
+    facts = _with_document(docs, F.col("json_text"), _ANY_LISTS).select(
         *docs.columns,
-        F.col("document").isNotNull().alias("readable"),
-        F.try_variant_get(daily, "$", "map<string,variant>").isNotNull().alias("has_daily"),
+        daily.isNotNull().alias("has_daily"),
         F.array(*[length(name) for name in DAILY_LISTS]).alias("lengths"),
         F.transform(listed("date_text", "array<string>"), parse_date).alias("dates"),
         matches(numbers, r"(?:\[[-+0-9.eE,]*+\])*").alias("only_numbers"),
     )
+    # Read as a string, ``daily`` may be any value, so this fails only for invalid JSON.
+    facts = _with_document(facts, F.when(~F.col("has_daily"), F.col("json_text")), "string")
     longest = F.array_max("lengths")
     status = (
-        F.when(~F.col("readable"), "unreadable")
+        F.when(~F.col("has_daily") & F.col("document").isNull(), "unreadable")
         .when(~F.col("has_daily"), "no_daily")
         .when(longest == 0, "empty")
         .when(F.array_min("lengths") < longest, "uneven")
