@@ -7,9 +7,6 @@ from rainfare.operators.frames import join_groups, union_all
 from rainfare.storage.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 8
-# Up to this many edges (a few megabytes), a step takes less time than the shuffles that would
-# spread it out, so the edges are broadcast and the steps between checkpoints share one stage.
-_SMALL_GRAPH_EDGES = 100_000
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -23,20 +20,16 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    small_graph_edges: int = _SMALL_GRAPH_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``degrees`` of each node and its weighted PageRank, to a total error of ``tolerance``.
 
     Dead ends lead to a hub (the null node) that leads to every node. That spreads their rank
     evenly without a global sum in each step, and only scales the result, which is normalized.
+    The steps between two checkpoints are one plan, in which Spark deals out the moves once.
     """
     edges = materialize(edges)
     nodes = materialize(degrees(edges))
-    size, is_small = max(nodes.count(), 1), edges.count() <= small_graph_edges
+    size = max(nodes.count(), 1)
     hub = F.lit(None).cast("long")
     follow = edges.join(nodes, F.col("origin") == F.col("node"))
     kinds_of_move = [
@@ -45,7 +38,6 @@ def page_rank(
         nodes.select(hub, "node", F.lit(1 / size)),
     ]
     moves = materialize(union_all(kind.toDF("node", "target", "chance") for kind in kinds_of_move))
-    moves = F.broadcast(moves) if is_small else moves
     jump = F.when(F.col("target").isNull(), 0.0).otherwise((1 - damping) / size)
     new_rank = (jump + F.sum(F.col("rank") * F.col("chance")) * damping).alias("rank")
 
@@ -53,7 +45,7 @@ def page_rank(
     shrink = damping**_STEPS_PER_CHECKPOINT
     error = 2.0
     while error > tolerance:
-        previous = ranks = ranks.coalesce(1) if is_small else ranks
+        previous = ranks
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = join_groups(ranks, moves, ["node"]).groupBy("target").agg(new_rank)
             ranks = ranks.toDF("node", "rank")

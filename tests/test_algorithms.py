@@ -66,11 +66,10 @@ def test_peak_overlap_matches_counting_at_every_start(spark):
     assert tuples(peaks) == sorted(expected)
 
 
-@pytest.mark.parametrize("small_graph_edges", [100, 0])
-def test_page_rank_copes_with_cycles_dead_ends_and_islands(spark, small_graph_edges):
+def test_page_rank_copes_with_cycles_dead_ends_and_islands(spark):
     edges = [(1, 2, 5), (2, 1, 1), (3, 1, 2), (3, 4, 6), (5, 5, 9), (-6, 7, 1)]
     graph = frame(spark, "origin long, target long, weight long", edges)
-    ranks = page_rank(graph, small_graph_edges=small_graph_edges)
+    ranks = page_rank(graph)
     assert dict(tuples(ranks, "node", "rank")) == pytest.approx(brute_force.ranks(edges), abs=1e-9)
 
 
