@@ -1,9 +1,10 @@
 """Hour-by-hour moves of empty cabs that meet wet-weather demand with the least empty driving.
 
-At the start of an hour the fleet stands where the last hour's trips ended, and is wanted where
-this hour's trips begin. Spark derives both spreads and the miles between zones from all trips.
-That leaves one small transportation problem per severity and hour, each solved exactly in its
-own task. Its size is bounded by the zone lookup, not by the trips.
+On a mean day of a severity, a zone needs a cab for each pickup of an hour, and has one for each
+trip that ended there in the hour before. Only its shortfall is brought in, from zones with cabs to
+spare. Spark derives these balances from all trips. That leaves one small transportation problem
+per severity and hour, each solved exactly in its own task. Its size is bounded by the zone lookup,
+not by the trips.
 """
 
 from pyspark import cloudpickle
@@ -11,14 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.fleet import transport
-from rainfare.fleet.flows import FLEET_SIZE
-from rainfare.fleet.routes import zone_links
 from rainfare.functions.clock import pickup_date
+from rainfare.functions.numbers import is_positive
 from rainfare.functions.severity import LOW
-from rainfare.operators.apportion import apportion
 from rainfare.operators.enrichment import with_severity, with_zone_columns
-from rainfare.operators.graphs import shortest_paths
-from rainfare.schemas import BIGINT, DROPOFF, PICKUP, ROUTE, extended
+from rainfare.schemas import BIGINT, DROPOFF, PICKUP, extended
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.scratch import materialize
 
@@ -26,83 +24,86 @@ from rainfare.storage.scratch import materialize
 cloudpickle.register_pickle_by_value(transport)
 
 SLOT = ["severity", "pickup_hour"]
-_STEPS_PER_MILE = 100
+# The solver adds up whole costs exactly; roads of over a billion miles all cost it the same.
+_COST_PER_MILE, _HIGHEST_COST = 1000, 1e12
 
 
-def fleet_balances(trips: DataFrame, cabs: int = FLEET_SIZE) -> DataFrame:
-    """Per wet severity, hour and ``zone``: the cabs standing there minus those wanted there."""
+def fleet_balances(clean: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per wet severity, hour and ``zone``: freed cabs minus pickups, summed over so many ``days``.
+
+    A trip counts under the weather of the day on which it began.
+    """
+    free_hour = F.pmod(F.hour(DROPOFF) + 1, F.lit(24))
     ends = F.stack(
-        F.lit(2),
-        *("pulocationid", "pickup_hour", F.lit(-1)),
-        *("dolocationid", "free_hour", F.lit(1)),
+        F.lit(2), "pulocationid", F.hour(PICKUP), F.lit(-1), "dolocationid", free_hour, F.lit(1)
+    )
+    per_day = (
+        clean.select(pickup_date(), ends.alias("zone", "pickup_hour", "sign"))
+        .groupBy("pickup_date", "zone", "pickup_hour")
+        .agg(F.sum("sign").alias("balance"))
     )
-    counts = (
-        trips.where(F.col("severity") != LOW)
-        .select("severity", ends.alias("zone", "pickup_hour", "sign"))
-        .groupBy(*SLOT, "sign", "zone")
-        .count()
+    wet = materialize(with_severity(per_day, weather).where(F.col("severity") != LOW))
+    days = wet.groupBy("severity").agg(F.count_distinct("pickup_date").alias("days"))
+    return (
+        wet.dropna(subset="pickup_hour")
+        .join(zones, F.col("zone") == F.col("locationid"), "left_semi")
+        .groupBy(*SLOT, "zone")
+        .agg(F.sum("balance").alias("balance"))
+        .join(days, "severity")
     )
-    spread = apportion(counts, [*SLOT, "sign"], "zone", "count", cabs, "cabs")
-    return spread.groupBy(*SLOT, "zone").agg(F.sum(F.col("cabs") * F.col("sign")).alias("balance"))
 
 
-def plan_moves(balances: DataFrame, distances: DataFrame) -> DataFrame:
+def road_miles(distances: DataFrame) -> DataFrame:
+    """The least positive ``miles`` that are listed from each ``origin`` to each ``target``."""
+    roads = distances.where(is_positive("road_miles")).groupBy("from_zone", "to_zone")
+    return roads.agg(F.min("road_miles")).toDF("origin", "target", "miles")
+
+
+def plan_moves(balances: DataFrame, roads: DataFrame) -> DataFrame:
     """The cheapest moves from spare to short zones; a null ``origin`` marks unmet demand."""
     balance = F.col("balance")
     spare = balances.where(balance > 0).select(*SLOT, "zone", balance)
     spare = spare.toDF(*SLOT, "origin", "spare")
-    short = balances.where(balance < 0).select(*SLOT, "zone", -balance)
-    short = short.toDF(*SLOT, "target", "short")
-    options = spare.join(distances, "origin").join(short, [*SLOT, "target"])
+    short = balances.where(balance < 0).select(*SLOT, "days", "zone", -balance)
+    short = short.toDF(*SLOT, "days", "target", "short")
+    cost = F.least(F.rint(F.col("miles") * _COST_PER_MILE), F.lit(_HIGHEST_COST))
+    options = spare.join(roads.withColumn("cost", cost), "origin").join(short, [*SLOT, "target"])
     moves = options.groupBy(*SLOT).applyInPandas(
         transport.choose_moves, extended(options.schema, cab_count=BIGINT)
     )
-    moves = materialize(moves.select(*SLOT, "origin", "target", "cab_count", "cost"))
+    moves = materialize(moves.select(*SLOT, "days", "origin", "target", "cab_count", "miles"))
     served = moves.groupBy(*SLOT, "target").agg(F.sum("cab_count").alias("served"))
     missing = (F.col("short") - F.coalesce("served", F.lit(0))).alias("cab_count")
-    unmet = short.join(served, [*SLOT, "target"], "left").select(*SLOT, "target", missing)
+    unmet = short.join(served, [*SLOT, "target"], "left").select(*SLOT, "days", "target", missing)
     return moves.unionByName(unmet.where(F.col("cab_count") > 0), allowMissingColumns=True)
 
 
 def plan_rebalancing(
-    clean: DataFrame, zones: DataFrame, weather: DataFrame, cabs: int = FLEET_SIZE
+    clean: DataFrame, zones: DataFrame, weather: DataFrame, distances: DataFrame
 ) -> DataFrame:
-    """Per wet severity and hour, the cabs to send between zones of the lookup, and their miles.
+    """Per wet severity and hour, the cabs to send between zones on a mean day, and their miles.
 
-    Miles follow the shortest chain of routes, each at its median trip distance. Cabs that a zone
-    wants but no spare cab can reach are listed with a null ``from_zone``.
+    ``cab_count`` is a mean: 0.5 is one cab on every other day. Cabs that a zone needs but that
+    no zone with a road to it can spare must join the shift there, and have a null ``from_zone``.
     """
-    known = clean.dropna(subset=[PICKUP, DROPOFF])
-    for end in ROUTE:
-        known = known.join(zones.select(F.col("locationid").alias(end)), end, "left_semi")
-    trips = materialize(
-        with_severity(known.select("*", pickup_date()), weather).select(
-            *ROUTE,
-            "severity",
-            F.hour(PICKUP).alias("pickup_hour"),
-            F.hour(F.col(DROPOFF) + F.expr("INTERVAL 1 HOUR")).alias("free_hour"),
-            (F.col("trip_distance") * _STEPS_PER_MILE + 0.5).try_cast("int").alias("steps"),
-        )
-    )
-    links = zone_links(trips, F.col("steps").cast("long"), min_trips=1)
-    distances = shortest_paths(links).drop("legs")
-    moves = plan_moves(materialize(fleet_balances(trips, cabs)), distances)
+    moves = plan_moves(materialize(fleet_balances(clean, zones, weather)), road_miles(distances))
     moves = with_zone_columns(moves, zones, "origin", from_borough="borough")
     moves = with_zone_columns(moves, zones, "target", to_borough="borough")
-    miles = F.col("cost") / _STEPS_PER_MILE
+    cabs = F.col("cab_count") / F.col("days")
     return moves.select(
         *SLOT,
         F.col("origin").alias("from_zone"),
         F.col("target").alias("to_zone"),
         "from_borough",
         "to_borough",
-        "cab_count",
-        miles.alias("miles_per_cab"),
-        (miles * F.col("cab_count")).alias("empty_miles"),
+        cabs.alias("cab_count"),
+        F.col("miles").alias("miles_per_cab"),
+        (F.col("miles") * cabs).alias("empty_miles"),
     )
 
 
 def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly moves of empty cabs that meet wet-weather demand with the least empty driving."""
-    inputs = open_inputs(spark, data_dir)
-    return plan_rebalancing(inputs.clean_trips, inputs.zones, inputs.weather_days)
+    tables = open_inputs(spark, data_dir)
+    lookups = tables.zones, tables.weather_days, tables.zone_distances
+    return plan_rebalancing(tables.clean_trips, *lookups)

@@ -3,202 +3,146 @@
 At a multiplier m, demand is taken to be exp(-elasticity * (m - 1)) times today's, so revenue is
 greatest at m = 1 / elasticity.
 
-Trips are no price experiment, so the elasticity is learned in two steps:
-
-1. A prior. Its citywide level is an assumption; by default today's dry-day fares are about right.
-   Rain is a cost that hits all riders alike, so those of a zone or hour that loses more pickups
-   to it are taken to be more elastic, and those who still ride in it less.
-2. Evidence: hours in which a standard ride cost more than in like hours, against the pickups in
-   those hours. It moves the prior, first for a borough and severity, then for each zone and hour.
-
-``elasticity_error`` tells how much doubt the evidence leaves.
+Elasticities are learned from the booking app's price experiment, in which multipliers were drawn at
+random. One cell has few quotes, so the estimate is built up in levels: the city in each weather,
+then what boroughs, hours, zones and single cells add to that. Each level is shrunk by how much of
+the spread between its groups is more than chance. A fare moves only in cells that the evidence
+supports; the trips say how many riders and fares are at stake there.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.clock import pickup_date, pickup_hour
-from rainfare.functions.numbers import total, zero_if_missing
-from rainfare.functions.severity import HIGH, LOW, wetness
-from rainfare.models.fares import is_metered
+from rainfare.functions.numbers import is_positive
 from rainfare.operators.enrichment import on_graded_days, with_pickup_borough
 from rainfare.plans.marts import PRICING_RATE
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.scratch import materialize
 
-_HOUR = ["pickup_date", "pickup_hour"]
 _CELL = ["pulocationid", "pickup_hour", "severity"]
-_LIKE_HOURS = ["pickup_hour", "severity", "weekday", "rain_band"]
-# How many pickups a group needs for its own reaction to rain to count as much as the wider one.
-_PRIOR_TRIPS = 200
-# If the city keeps more of its pickups on HIGH days than this, rain tells nothing about riders.
-_MAX_CITY_KEPT = 0.95
+_LEVELS = (["pickup_borough", "severity"], ["pickup_hour"], ["pulocationid"], _CELL)
 
 
 @dataclass(frozen=True)
 class PricingTerms:
-    """What is believed about riders before seeing the trips, and how far fares may move."""
+    """What is believed about riders before the experiment, and when and how far fares may move."""
 
     prior_elasticity: float = 1.0
-    # The reaction to rain may raise or lower a prior by up to this share; 0 ignores it.
-    max_rain_adjustment: float = 0.5
-    # Wet-day elasticity is the dry one times the share of pickups kept, to this power.
-    selection_power: float = 0.5
-    spread_between_boroughs: float = 0.15
-    spread_within_borough: float = 0.15
+    prior_spread: float = 2.0
+    min_standard_errors: float = 2.0
+    """How far an elasticity must lie from 1, where today's fare is best, for the fare to move."""
     min_multiplier: float = 1 - PRICING_RATE
     max_multiplier: float = 1 + PRICING_RATE
 
 
-def _hourly_prices(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per date and hour, the ``markup`` of log price over like hours, and its ``variance`` there.
+def weigh_quotes(quotes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per cell, the ``evidence`` on its elasticity and the ``information`` behind that.
 
-    A price is compared with those of rides of the same length, so longer rides are not dearer.
-    Markups are measured from a line through time, so steady growth in demand is not put down to a
-    fare rise. An hour's mean price also varies by the chance of which rides fell into it; no rider
-    reacts to that part, so markups are shrunk by its share.
+    The more elastic riders are, the further the multipliers that they book lie below those that
+    they were shown. Evidence over information estimates the elasticity, with a variance of at
+    most one over the information. A resent quote counts once.
     """
-    priced = trips.dropna(subset="log_price")
-    tariff = materialize(priced.groupBy("length").agg(F.avg("log_price").alias("usual")))
-    excess, rides = F.col("log_price") - F.col("usual"), F.col("rides")
-    levels = (
-        priced.join(tariff, "length")
-        .groupBy(*_HOUR)
-        .agg(
-            F.count("*").alias("rides"),
-            F.avg(excess).alias("level"),
-            F.var_pop(excess).alias("scatter"),
-        )
+    shown = (
+        quotes.where(is_positive("multiplier"))
+        .select("quote_id", "quoted_at", "pulocationid", "multiplier", "booked")
+        .dropna()
+        .distinct()
+        .withColumns({"pickup_date": F.to_date("quoted_at"), "pickup_hour": F.hour("quoted_at")})
     )
-    alike, same_weather = Window.partitionBy(*_LIKE_HOURS), Window.partitionBy("severity")
-
-    def pooled_ratio(part: Column, whole: Column) -> Column:
-        return F.try_divide(F.sum(part).over(same_weather), F.sum(whole).over(same_weather))
-
-    ride_variance = pooled_ratio(F.col("scatter") * rides, rides - 1)
-    level, day = F.col("level"), F.unix_date("pickup_date")
-    slope = F.coalesce(F.regr_slope(level, day).over(alike), F.lit(0.0))
-    markup = level - F.avg(level).over(alike) - slope * (day - F.avg(day).over(alike))
-    # A line fitted to k hours absorbs 2/k of their chance variance.
-    by_chance = ride_variance / rides * F.greatest(1 - 2 / F.count("*").over(alike), F.lit(0.0))
-    real_share = F.greatest(1 - pooled_ratio(F.col("by_chance"), F.col("variance")), F.lit(0.0))
-    return (
-        on_graded_days(levels, weather)
-        .withColumn("weekday", F.dayofweek("pickup_date"))
-        .withColumn("rain_band", F.floor(wetness("precip", scale_mm=2.0) * 4))
-        .withColumn("markup", markup)
-        .withColumns({"variance": F.var_pop("markup").over(alike), "by_chance": by_chance})
-        .withColumn("real_share", real_share)
-        .select(
-            *_HOUR,
-            (F.col("markup") * F.col("real_share")).alias("markup"),
-            (F.col("variance") * F.col("real_share") ** 2).alias("variance"),
-        )
+    booked = F.col("booked").cast("double")
+    return on_graded_days(shown, weather).groupBy(*_CELL).agg(
+        F.count("*").alias("quotes"),
+        (-F.count("*") * F.covar_pop("multiplier", booked)).alias("evidence"),
+        (F.sum(booked) * F.var_pop("multiplier")).alias("information"),
     )
 
 
-def _with_prior(cells: DataFrame, terms: PricingTerms) -> DataFrame:
-    """Add the ``prior`` elasticity of each stored cell, from how its pickups react to rain."""
-    severity, trips = F.col("severity"), F.col("trips")
-    totals = cells.groupBy(severity).agg(F.sum(trips), F.max("days")).collect()
-    per_day = {name: count / days for name, count, days in totals}
-    kept = {name: rate / per_day.get(LOW, rate) for name, rate in per_day.items()}
-    if kept.get(HIGH, 1.0) > _MAX_CITY_KEPT:
-        return cells.withColumn("prior", F.lit(terms.prior_elasticity))
-    high_days = next(days for name, _, days in totals if name == HIGH)
-
-    def kept_by(group: str, wider: Column) -> Column:
-        members = Window.partitionBy(group)
-        seen = F.sum(F.when(severity == HIGH, trips).otherwise(0)).over(members)
-        if_dry = F.sum(F.when(severity == LOW, trips / F.col("days")).otherwise(0)).over(members)
-        return (seen + wider * _PRIOR_TRIPS) / (if_dry * high_days + _PRIOR_TRIPS)
-
-    city = F.lit(kept[HIGH])
-    own = kept_by("pulocationid", kept_by("pickup_borough", city)) * kept_by("pickup_hour", city)
-    beyond_city = F.log(own / city) / math.log(kept[HIGH]) - 1
-    limit = F.lit(terms.max_rain_adjustment)
-    dry = (1 + F.least(F.greatest(beyond_city, -limit), limit)) * terms.prior_elasticity
-    remaining = F.coalesce(*[F.when(severity == name, min(k, 1.0)) for name, k in kept.items()])
-    return cells.withColumn("prior", dry * remaining**terms.selection_power)
-
-
-def _weigh_evidence(cells: DataFrame, terms: PricingTerms) -> DataFrame:
-    """Add the ``elasticity`` to which the evidence moves each prior, and its standard error."""
-    borough = Window.partitionBy("pickup_borough", "severity")
-    prior, evidence, information = F.col("prior"), F.col("evidence"), F.col("information")
-    firmness, closeness = terms.spread_between_boroughs**-2, terms.spread_within_borough**-2
-    borough_precision = F.sum(information).over(borough) + firmness
-    borough_shift = F.sum(evidence - prior * information).over(borough) / borough_precision
-    precision = information + closeness
-    variance = 1 / precision + (closeness / precision) ** 2 / borough_precision
-    return cells.withColumns(
-        {
-            "elasticity": (evidence + (prior + borough_shift) * closeness) / precision,
-            "elasticity_error": F.sqrt(variance),
-        }
+def usual_business(clean: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per cell, the ``base_trips`` and ``base_fares`` of a mean day of its severity."""
+    per_day = clean.groupBy("pulocationid", pickup_hour(), pickup_date()).agg(
+        F.count("*").alias("trips"), F.sum("fare_amount").alias("fares")
     )
+    per_day = materialize(on_graded_days(per_day, weather))
+    days = per_day.groupBy("severity").agg(F.count_distinct("pickup_date").alias("days"))
+    means = [(F.sum(name) / F.max("days")).alias(f"base_{name}") for name in ("trips", "fares")]
+    return per_day.dropna(subset="pulocationid").join(days, "severity").groupBy(*_CELL).agg(*means)
 
 
-def learn_elasticities(
-    clean: DataFrame, zones: DataFrame, weather: DataFrame, terms: PricingTerms = PricingTerms()
-) -> DataFrame:
-    """Per zone, hour and severity: daily trips and fares today, and the riders' elasticity.
+def _unexplained() -> Column:
+    return F.sum(F.col("evidence") - F.col("elasticity") * F.col("information"))
 
-    Among like hours, riders fall more into the cheap ones the more elastic they are: a rider's
-    expected markup is minus the elasticity times the variance of the markups.
-    """
-    paid = F.col("fare_amount") + zero_if_missing("extra")
-    trips = materialize(
-        on_graded_days(clean.select("*", pickup_date(), pickup_hour()), weather).select(
-            *_CELL,
-            "pickup_date",
-            "fare_amount",
-            F.floor(F.log("trip_distance") * 20).alias("length"),
-            F.when(is_metered(), F.log(paid)).alias("log_price"),
-        )
-    )
-    prices = materialize(_hourly_prices(trips, weather))
-    days = trips.groupBy("severity").agg(F.count_distinct("pickup_date").alias("days"))
-    cells = (
-        trips.dropna(subset="pulocationid")
-        .join(prices, _HOUR, "left")
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum("fare_amount").alias("fares"),
-            total(-F.col("markup")).alias("evidence"),
-            total("variance").alias("information"),
-        )
-        .join(days, "severity")
+
+def _true_variance(cells: DataFrame, level: list[str]) -> float:
+    """How much the groups of a level differ beyond chance, by the method of moments."""
+    groups = cells.groupBy(*level).agg(
+        _unexplained().alias("left"), F.sum("information").alias("weight")
     )
-    located = materialize(with_pickup_borough(cells, zones))
-    return _weigh_evidence(_with_prior(located, terms), terms).select(
+    left, weight = F.col("left"), F.col("weight")
+    moments = groups.agg(*map(F.sum, (left, weight, left**2, left * weight, weight**2))).first()
+    all_left, all_weight, left_squares, products, weight_squares = moments
+    if not all_weight:
+        return 0.0
+    mean = all_left / all_weight
+    scatter = left_squares - 2 * mean * products + mean**2 * weight_squares
+    by_chance = all_weight - weight_squares / all_weight
+    return max((scatter - by_chance) / weight_squares, 0.0)
+
+
+def _refine(cells: DataFrame, level: list[str], variance: float) -> DataFrame:
+    """Add the posterior effect of each group, whose effects have the given prior variance."""
+    group = Window.partitionBy(*level)
+    doubt = variance / (1 + variance * F.sum("information").over(group))
+    elasticity = F.col("elasticity") + doubt * _unexplained().over(group)
+    return cells.withColumns({"elasticity": elasticity, "doubt": F.col("doubt") + doubt})
+
+
+def learn_elasticities(
+    business: DataFrame, evidence: DataFrame, zones: DataFrame, terms: PricingTerms = PricingTerms()
+) -> DataFrame:
+    """The cells of ``usual_business`` with their ``elasticity`` and its standard error."""
+    cells = business.join(evidence, _CELL, "full").fillna(0, ["quotes", "evidence", "information"])
+    start = {"elasticity": F.lit(terms.prior_elasticity), "doubt": F.lit(0.0)}
+    cells = with_pickup_borough(cells, zones).withColumns(start)
+    cells = materialize(_refine(cells, ["severity"], terms.prior_spread**2))
+    for level in _LEVELS:
+        cells = _refine(cells, level, _true_variance(cells, level))
+    return cells.dropna(subset="base_trips").select(
         *_CELL,
         "pickup_borough",
-        (F.col("trips") / F.col("days")).alias("base_trips"),
-        (F.col("fares") / F.col("days")).alias("base_fares"),
+        "base_trips",
+        "base_fares",
+        "quotes",
         "elasticity",
-        "elasticity_error",
+        F.sqrt("doubt").alias("elasticity_error"),
     )
 
 
 def set_multipliers(cells: DataFrame, terms: PricingTerms = PricingTerms()) -> DataFrame:
-    """Add the best allowed ``multiplier``, in whole percent, and the trips and fares to expect."""
+    """Add whether a change is ``supported``, the ``multiplier``, and the trips and fares to expect.
+
+    The multiplier is the best allowed one, in whole percent; without support it is 1.
+    """
     elasticity, multiplier = F.greatest("elasticity", F.lit(0.0)), F.col("multiplier")
+    margin = terms.min_standard_errors * F.col("elasticity_error")
     best = F.least(F.try_divide(F.lit(1.0), elasticity), F.lit(terms.max_multiplier))
+    allowed = F.round(F.greatest(best, F.lit(terms.min_multiplier)), 2)
     riders_kept = F.exp(-elasticity * (multiplier - 1))
     return (
-        cells.withColumn("multiplier", F.round(F.greatest(best, F.lit(terms.min_multiplier)), 2))
+        cells.withColumn("supported", F.abs(F.col("elasticity") - 1) > margin)
+        .withColumn("multiplier", F.when(F.col("supported"), allowed).otherwise(1.0))
         .withColumn("expected_trips", F.col("base_trips") * riders_kept)
         .withColumn("expected_fares", F.col("base_fares") * riders_kept * multiplier)
     )
 
 
-def dynamic_pricing_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fare multiplier of each zone, hour and severity that is expected to earn the most."""
+def dynamic_pricing_policy(
+    spark: SparkSession, data_dir: str, terms: PricingTerms = PricingTerms()
+) -> DataFrame:
+    """The fare multiplier of each zone, hour and severity that the price experiment supports."""
     inputs = open_inputs(spark, data_dir)
-    cells = learn_elasticities(inputs.clean_trips, inputs.zones, inputs.weather_days)
-    return set_multipliers(cells)
+    business = usual_business(inputs.clean_trips, inputs.weather_days)
+    evidence = weigh_quotes(inputs.price_quotes, inputs.weather_days)
+    return set_multipliers(learn_elasticities(business, evidence, inputs.zones, terms), terms)

@@ -114,6 +114,17 @@ WEATHER_UPDATES = struct_of(
 
 WEATHER_DOCS = struct_of(doc_id=BIGINT, site_id=BIGINT, fetched_at=WALL_TIME, json_text=STRING)
 
+PRICE_QUOTES = struct_of(
+    quote_id=BIGINT,
+    quoted_at=WALL_TIME,
+    pulocationid=BIGINT,
+    base_fare=DOUBLE,
+    multiplier=DOUBLE,
+    booked=BOOLEAN,
+)
+
+ZONE_DISTANCES = struct_of(distance_id=BIGINT, from_zone=BIGINT, to_zone=BIGINT, road_miles=DOUBLE)
+
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")

@@ -1,6 +1,7 @@
 """The input tables that reports and jobs read from a data folder."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,7 @@ from rainfare.operators.aggregates import city_days
 from rainfare.operators.cleaning import clean_trips
 from rainfare.operators.enrichment import enrich_trips
 from rainfare.operators.weather import prepare_weather
+from rainfare.sources.trip_files import ReadOptions, read_trip_files
 from rainfare.storage.files import Files, read_parquet
 from rainfare.storage.journal import Journal
 from rainfare.storage.layout import OutputLayout
@@ -33,10 +35,15 @@ class Inputs:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, schema, self.path(table))
 
-    @property
+    @cached_property
     def trips(self) -> DataFrame:
-        """Raw trip records, with repeats and invalid ones."""
-        return self._read("trips", schemas.TRIPS)
+        """Raw trip records, with repeats and invalid ones. A file that is unusable is refused."""
+        return read_trip_files(self.spark, self.path("trips"))
+
+    @property
+    def trips_with_undeclared(self) -> DataFrame:
+        """The ``trips``, and whatever further columns their files have."""
+        return read_trip_files(self.spark, self.path("trips"), ReadOptions(keep_undeclared=True))
 
     @property
     def trip_reissues(self) -> DataFrame:
@@ -73,6 +80,16 @@ class Inputs:
         """Raw JSON answers of a weather archive for many sites."""
         return self._read("weather_docs", schemas.WEATHER_DOCS)
 
+    @property
+    def price_quotes(self) -> DataFrame:
+        """The log of a price experiment: the multiplier shown to each rider, and the outcome."""
+        return self._read("price_quotes", schemas.PRICE_QUOTES)
+
+    @property
+    def zone_distances(self) -> DataFrame:
+        """Road miles between zones."""
+        return self._read("zone_distances", schemas.ZONE_DISTANCES)
+
     @property
     def clean_trips(self) -> DataFrame:
         """The distinct valid trips, with missing figures as 0."""
@@ -103,6 +120,14 @@ class BatchOutputs(Inputs):
     def path(self, table: str) -> str:
         return OutputLayout(self.folder).raw(table)
 
+    @property
+    def trips(self) -> DataFrame:
+        return self._read("trips", schemas.TRIPS)
+
+    @property
+    def trips_with_undeclared(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("trips"))
+
     @property
     def zones(self) -> DataFrame:
         return super().zones.dropna(subset="locationid")

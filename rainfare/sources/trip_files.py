@@ -1,22 +1,20 @@
-"""Monthly Parquet deliveries of trips, whose layout drifts, read into one declared schema."""
+"""Monthly Parquet deliveries of trips, whose layout drifts, read into one declared schema.
+
+Every file is checked, whether it is named, matched by a glob or lies in a folder.
+"""
 
-import datetime as dt
-import logging
-import re
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainfare.operators.cleaning import ZERO_FILLED
-from rainfare.operators.frames import union_all
-from rainfare.parallel import for_each
-from rainfare.schemas import DROPOFF, PICKUP, TRIPS
-from rainfare.storage.files import Files, base_name
-
-log = logging.getLogger(__name__)
+from rainfare.schemas import DROPOFF, PICKUP, PROCESSED_TRIPS, TRIPS
+from rainfare.storage.footers import exact_path, file_layouts, list_files
 
 # The columns that cleaning and joining need.
 REQUIRED = (*ZERO_FILLED, PICKUP, DROPOFF, "pulocationid")
@@ -24,21 +22,33 @@ REQUIRED = (*ZERO_FILLED, PICKUP, DROPOFF, "pulocationid")
 SYNONYMS = {"mta_tax": "transit_tax"}
 
 _TYPE_FAMILIES = (T.NumericType, (T.TimestampType, T.TimestampNTZType), T.DateType, T.StringType)
-_MONTH_IN_NAME = re.compile(r"(?<![0-9])([12][0-9]{3})-(0[1-9]|1[0-2])(?![0-9a-f])")
+# A yyyy-MM in the name of a file, or else of its folder, but not inside a generated id.
+_MONTH_IN_PATH = r".*(?<![0-9])([12][0-9]{3}-(?:0[1-9]|1[0-2]))(?![0-9a-f])[^/]*(?:/[^/]*)?$"
+_NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DeliveryError(ValueError):
     """A delivery cannot be read as trips."""
 
 
+@dataclass(frozen=True)
+class ReadOptions:
+    """What to do with the parts of a delivery that the declared schema leaves open."""
+
+    keep_undeclared: bool = False
+    """Whether undeclared columns follow the declared ones, null where a delivery lacks them."""
+    time_zone: str = "UTC"
+    """The zone on whose clocks to read times that are stored as instants; UTC changes no digit."""
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """A file, or a folder of files of one layout, and how it differs from the declared schema."""
+    """A file, and how it differs from the declared schema."""
 
     path: str
     schema: T.StructType
 
-    @property
+    @cached_property
     def fields(self) -> dict[str, T.StructField]:
         """The delivered columns, under the names that the declared schema uses."""
         named = {field.name.lower(): field for field in self.schema}
@@ -47,41 +57,56 @@ class Delivery:
                 named[declared] = named.pop(other)
         return named
 
+    @cached_property
+    def in_path(self) -> tuple[str, ...]:
+        """Declared columns that only a folder named ``column=value`` gives."""
+        return tuple(n for n in TRIPS.names if n not in self.fields and f"/{n}=" in self.path.lower())
+
     @property
     def absent(self) -> list[str]:
         """Declared columns that the delivery lacks."""
-        return [name for name in TRIPS.names if name not in self.fields]
+        return [name for name in TRIPS.names if name not in (*self.fields, *self.in_path)]
 
     @property
     def undeclared(self) -> list[str]:
-        """Delivered columns that will be dropped."""
+        """Delivered columns that the declared schema lacks."""
         return [field.name for name, field in self.fields.items() if name not in TRIPS.names]
 
-    @property
-    def implied_month(self) -> dt.date | None:
-        """For a delivery without ``source_month``, the yyyy-MM in its name."""
-        found = _MONTH_IN_NAME.search(base_name(self.path))
-        if not found or "source_month" in self.fields:
-            return None
-        return dt.date(int(found[1]), int(found[2]), 1)
-
     def faults(self) -> list[str]:
         """The reasons for which the delivery must be refused."""
-        fields = self.fields
-        faults = [f"lacks required column {name}" for name in REQUIRED if name not in fields]
-        if len(fields) < len(self.schema):
+        faults = [f"lacks required column {name}" for name in self.absent if name in REQUIRED]
+        if len(self.fields) < len(self.schema):
             faults.append("has column names that differ only in case")
         for declared in TRIPS:
-            found = fields.get(declared.name)
+            found = self.fields.get(declared.name)
             if found and not _convertible(found.dataType, declared.dataType):
                 faults.append(f"has {found.name} as {found.dataType.simpleString()}")
         return faults
 
-    def declared_columns(self) -> list[Column]:
+    def columns(self, options: ReadOptions) -> list[Column | str]:
         """Expressions that give the delivery's rows the declared names, order and types."""
-        values = {name: F.col(f"`{field.name}`") for name, field in self.fields.items()}
-        values.setdefault("source_month", F.lit(self.implied_month))
-        return [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRIPS]
+        kept = [_column(name) for name in self.undeclared if options.keep_undeclared]
+        return [*(self._declared(field, options.time_zone) for field in TRIPS), *kept]
+
+    def _declared(self, declared: T.StructField, time_zone: str) -> Column | str:
+        name, found = declared.name, self.fields.get(declared.name)
+        if found == declared:
+            return name
+        if found:
+            value = _convertible_value(found, declared.dataType, time_zone)
+        elif name in self.in_path:
+            value = F.nullif(_from_path(f"(?i).*/{name}=([^/]*)/"), F.lit(_NULL_IN_PATH))
+        else:
+            value = _from_path(_MONTH_IN_PATH) if name == "source_month" else F.lit(None)
+        return value.cast(declared.dataType).alias(name)
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _from_path(pattern: str) -> Column:
+    return F.nullif(F.regexp_extract("_metadata.file_path", pattern, 1), F.lit(""))
 
 
 def _convertible(found: T.DataType, declared: T.DataType) -> bool:
@@ -90,33 +115,82 @@ def _convertible(found: T.DataType, declared: T.DataType) -> bool:
     )
 
 
-def find_deliveries(spark: SparkSession, pattern: str) -> list[Delivery]:
-    """The deliveries at a path or glob; only one footer of each is read."""
-    paths = Files(spark).matching(pattern)
-    if not paths:
-        raise DeliveryError(f"no trip delivery at {pattern}")
-    layouts = for_each(spark, paths, lambda path: spark.read.parquet(path).schema)
-    return [Delivery(path, schema) for path, schema in layouts.items()]
-
+def _convertible_value(found: T.StructField, declared: T.DataType, time_zone: str) -> Column:
+    """A delivered value in a form that a cast neither shifts by the session's zone nor refuses."""
+    value = _column(found.name)
+    if isinstance(found.dataType, T.TimestampType):
+        since_epoch = F.unix_micros(value) * F.expr("INTERVAL '0.000001' SECOND")
+        in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+        return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc)
+    if isinstance(found.dataType, T.FractionalType) and isinstance(declared, T.IntegralType):
+        return F.when(~F.isnan(value), value)
+    return value
 
-def read_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """All rows of the deliveries at a path or glob, in the declared schema.
 
-    Columns match by name, whatever their case or position. Absent optional columns are null,
-    undeclared ones are dropped, and both are logged per delivery. Deliveries with the same
-    layout share one scan.
-    """
-    by_layout = defaultdict(list)
-    for delivery in find_deliveries(spark, pattern):
+def check_deliveries(spark: SparkSession, files: Sequence[str]) -> list[Delivery]:
+    """The deliveries at these URIs; ``DeliveryError`` is raised if one must be refused."""
+    deliveries = [Delivery(*layout) for layout in file_layouts(spark, files).items()]
+    for delivery in deliveries:
         if faults := delivery.faults():
             raise DeliveryError(f"{delivery.path} {'; '.join(faults)}")
-        log.info(
-            "%s: absent %s, undeclared %s", delivery.path, delivery.absent, delivery.undeclared
-        )
-        by_layout[delivery.schema.json(), delivery.implied_month].append(delivery)
-    return union_all(_read_alike(spark, alike) for alike in by_layout.values())
+    return deliveries
+
+
+def find_trip_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The URIs of the files at or below a path or glob, of which there must be one at least."""
+    if files := list_files(spark, pattern):
+        return files
+    raise DeliveryError(f"no trip delivery at {pattern}")
+
+
+def find_deliveries(spark: SparkSession, pattern: str) -> list[Delivery]:
+    """The checked deliveries at or below a path or glob."""
+    return check_deliveries(spark, find_trip_files(spark, pattern))
+
+
+def drift_report(deliveries: Sequence[Delivery]) -> dict[str, dict[str, list[str]]]:
+    """The absent and the undeclared columns of each delivery."""
+    return {one.path: {"absent": one.absent, "undeclared": one.undeclared} for one in deliveries}
 
 
-def _read_alike(spark: SparkSession, alike: list[Delivery]) -> DataFrame:
-    rows = spark.read.schema(alike[0].schema).parquet(*[delivery.path for delivery in alike])
-    return rows.select(*alike[0].declared_columns())
+def read_deliveries(
+    spark: SparkSession, deliveries: Sequence[Delivery], options: ReadOptions, *also: Column
+) -> DataFrame:
+    """All rows of one or more deliveries in the declared schema, and the columns in ``also``.
+
+    Columns match by name, whatever their case or position, and absent optional ones are null. An
+    absent ``source_month`` is the yyyy-MM in the name of the file or its folder. Deliveries with
+    the same layout share one scan.
+    """
+    by_layout = defaultdict(list)
+    for delivery in deliveries:
+        by_layout[delivery.schema.json(), delivery.in_path].append(delivery)
+    if options.keep_undeclared:
+        _require_keepable([alike[0] for alike in by_layout.values()])
+    scans = [
+        spark.read.schema(alike[0].schema)
+        .parquet(*[exact_path(delivery.path) for delivery in alike])
+        .select(*alike[0].columns(options), *also)
+        for alike in by_layout.values()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+
+def _require_keepable(deliveries: Sequence[Delivery]) -> None:
+    """Refuse undeclared columns that could not pass through the job unchanged."""
+    types = {}
+    for delivery in deliveries:
+        for name in map(str.lower, delivery.undeclared):
+            kind = delivery.fields[name].dataType
+            if name in PROCESSED_TRIPS.names or name == "weather_date":
+                raise DeliveryError(f"{delivery.path} has {name}, a name that processing uses")
+            first = types.setdefault(name, kind)
+            if first != kind and not all(isinstance(k, T.NumericType) for k in (first, kind)):
+                raise DeliveryError(f"{delivery.path} has {name} in another type than others do")
+
+
+def read_trip_files(
+    spark: SparkSession, pattern: str, options: ReadOptions = ReadOptions()
+) -> DataFrame:
+    """All rows of the files at or below a path or glob, as ``read_deliveries`` gives them."""
+    return read_deliveries(spark, find_deliveries(spark, pattern), options)

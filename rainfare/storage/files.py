@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_EXPORT_MARKER = "_EXPORT"
+
 
 class Files:
     """The few Hadoop file system calls that the jobs need."""
@@ -33,30 +36,30 @@ class Files:
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
+    def contains(self, folder: str, uri: str) -> bool:
+        """Whether a path or URI lies below ``folder``."""
+        inside = f"{self.absolute(folder)}/"
+        return any(self.absolute(path).startswith(inside) for path in {uri, unquote(uri)})
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob, without those that Spark treats as hidden."""
         system, location = self._open(pattern)
         paths = [status.getPath().toString() for status in system.globStatus(location) or ()]
         return sorted(path for path in paths if not _is_hidden(base_name(path)))
 
-    def children(self, folder: str) -> list[str]:
-        """The sorted visible names in a folder; none if the folder is absent."""
+    def children(self, folder: str, hidden: bool = False) -> list[str]:
+        """The sorted names in a folder, by default the visible ones; none if it is absent."""
         system, location = self._open(folder)
         if not system.exists(location):
             return []
         names = [status.getPath().getName() for status in system.listStatus(location)]
-        return sorted(name for name in names if not _is_hidden(name))
+        return sorted(name for name in names if hidden or not _is_hidden(name))
 
     def size(self, pattern: str) -> int:
         """The bytes in all files at or below the paths that match a glob."""
         places = map(self._open, self.matching(pattern))
         return sum(system.getContentSummary(location).getLength() for system, location in places)
 
-    def make_folder(self, folder: str) -> None:
-        """Create a folder and its parents."""
-        system, location = self._open(folder)
-        system.mkdirs(location)
-
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Create a new folder under ``parent`` that is removed when the application ends."""
         folder = f"{parent}/{unique_name(label)}"
@@ -65,6 +68,12 @@ class Files:
         system.deleteOnExit(location)
         return folder
 
+    def discard(self, own_folder: str) -> None:
+        """Remove a folder that the caller made in this run, under a ``unique_name``."""
+        system, location = self._open(own_folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a ``target`` that does not exist yet."""
         system, location = self._open(source)
@@ -113,7 +122,8 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options
     if not paths:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
         return spark.range(0).selectExpr(*nulls).limit(0)
-    return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
+    names = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*names)
 
 
 def overwrite_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -124,8 +134,14 @@ def overwrite_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]
 
 
 def export_parquet(rows: DataFrame, target: str) -> DataFrame:
-    """Overwrite a folder that a user named, unless it holds more than an earlier export."""
-    for name in Files(rows.sparkSession).children(target):
+    """Write to a folder that a user named, if it is new, empty or marked as an earlier export."""
+    files = Files(rows.sparkSession)
+    present = [name for name in files.children(target, hidden=True) if name != "_temporary"]
+    if present and _EXPORT_MARKER not in present:
+        raise FileExistsError(f"{target} holds {present[-1]} and is not an earlier export")
+    for name in files.children(target):
         if not name.startswith("part-"):
             raise FileExistsError(f"{target} holds {name}, which is not part of an earlier export")
-    return overwrite_parquet(rows, target)
+    exported = overwrite_parquet(rows, target)
+    files.publish_text(target, _EXPORT_MARKER, "")
+    return exported

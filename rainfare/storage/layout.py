@@ -21,6 +21,10 @@ class OutputLayout:
         """Input that was set aside, with the reason."""
         return f"{self.folder}/quarantine/{name}"
 
+    def report(self, name: str) -> str:
+        """The journal of one kind of report."""
+        return f"{self.folder}/reports/{name}"
+
     @property
     def progress(self) -> str:
         """The journal of the steps that the batch job has finished."""

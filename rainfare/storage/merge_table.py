@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainfare.functions.clock import month_start
-from rainfare.storage.files import Files, read_parquet, unique_name
+from rainfare.storage.files import Files, overwrite_parquet, read_parquet, unique_name
 from rainfare.storage.journal import Journal
-from rainfare.storage.scratch import materialize
+from rainfare.storage.scratch import temporary_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -35,6 +35,7 @@ class MergeTable:
         self._journal = Journal(spark, f"{folder}/journal")
         self._schema = schema
         self._month_of = month_of
+        self._written: set[str] = set()
 
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change what this DataFrame returns."""
@@ -44,29 +45,49 @@ class MergeTable:
         """Whether this delivery of ``source``, or a later one, is in the table."""
         return self._state()["merged"].get(source, -1) >= sequence
 
+    def sources(self) -> set[str]:
+        """The names of all that was merged."""
+        return set(self._state()["merged"])
+
     def merge(
-        self, changes: DataFrame, combine: Combine, source: str | None = None, sequence: int = 0
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        source: str | None = None,
+        sequence: int = 0,
+        aliases: Iterable[str] = (),
     ) -> bool:
         """Replace the months that ``changes`` touch with ``combine(stored rows, changes)``.
 
         ``combine`` must leave rows in their month. Returns False, without reading ``changes``,
-        if the delivery named by ``source`` and ``sequence`` was merged before.
+        if the delivery named by ``source`` and ``sequence`` was merged before. The delivery is
+        also recorded under its ``aliases``.
         """
         if source is not None and self.has_merged(source, sequence):
             return False
         state = self._state()
         parts = state["parts"]
         touched = list(parts)
-        if parts and self._month_of:
-            changes = materialize(changes)
-            touched = [row[0] for row in changes.select(self._part()).distinct().collect()]
-        stored = self._read([parts.pop(part) for part in touched if part in parts])
-        parts.update(self._write(combine(stored, changes)))
+        with temporary_folder(self._spark) as scratch:
+            if parts and self._month_of:
+                changes = overwrite_parquet(changes, f"{scratch}/changes")
+                touched = [row[0] for row in changes.select(self._part()).distinct().collect()]
+            stored = self._read([parts.pop(part) for part in touched if part in parts])
+            parts.update(self._write(combine(stored, changes)))
         if source is not None:
-            state["merged"][source] = sequence
+            state["merged"].update(dict.fromkeys([source, *aliases], sequence))
         self._journal.append(state)
         return True
 
+    def discard_own_superseded(self) -> None:
+        """Remove the parts that this object wrote and that the current rows no longer need."""
+        superseded = self._written - set(self._state()["parts"].values())
+        self._written -= superseded
+        versions_left = {folder.partition("/")[0] for folder in self._written}
+        for folder in superseded:
+            version = folder.partition("/")[0]
+            self._files.discard(f"{self._data}/{folder if version in versions_left else version}")
+
     def unused_folders(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention job to clear."""
         used = {folder.partition("/")[0] for folder in self._state()["parts"].values()}
@@ -94,4 +115,5 @@ class MergeTable:
             parted = parted.hint("rebalance", _PART)
         parted.write.partitionBy(_PART).parquet(target)
         names = self._files.children(target)
+        self._written.update(f"{version}/{name}" for name in names)
         return {name.partition("=")[2]: f"{version}/{name}" for name in names}

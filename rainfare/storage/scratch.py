@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return Files(spark).make_temporary_folder(shared_folder(spark), "rainfare-scratch")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A ``scratch_folder`` that lasts as long as the block, for steps that a job repeats."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        Files(spark).discard(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once and cut its lineage."""
     shared_folder(rows.sparkSession)

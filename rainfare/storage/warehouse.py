@@ -6,19 +6,24 @@ from rainfare.storage.files import Files, export_parquet, overwrite_parquet
 
 
 class MissingTableError(LookupError):
-    """A job needs a table that has not been built."""
+    """A job needs a table that has not been built in this warehouse."""
 
 
 class Warehouse:
-    """Tables whose files lie in ``<folder>/tables``, in the given or the current database."""
+    """Tables whose files lie in ``<folder>/tables``, in the given or the current database.
+
+    A name in that database whose data lies elsewhere is not part of this warehouse.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark
         self._files = Files(spark)
-        self._folder = self._files.absolute(folder)
+        self.location = self._files.absolute(folder)
+        self._tables = f"{self.location}/tables"
         self._database = _quoted(database or spark.catalog.currentDatabase())
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
+            place = self._tables.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION '{place}'")
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as SQL needs it."""
@@ -27,7 +32,7 @@ class Warehouse:
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` under a name, whatever that table held before, and return the table."""
         rows.write.saveAsTable(
-            self.qualified(name), format="parquet", mode="overwrite", path=self._location(name)
+            self.qualified(name), format="parquet", mode="overwrite", path=f"{self._tables}/{name}"
         )
         return self.spark.table(self.qualified(name))
 
@@ -37,35 +42,46 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
-        """A table or view by name.
+        """A table or view of this warehouse by name.
 
         A session without a lasting metastore forgets its tables; one whose files are complete
-        is registered again.
+        is registered again. If another warehouse has taken the name, the files are read directly.
         """
-        if self.spark.catalog.tableExists(self.qualified(name)):
+        is_known = self.spark.catalog.tableExists(self.qualified(name))
+        if is_known and self._kind_if_own(name):
             return self.spark.table(self.qualified(name))
-        location = self._location(name)
+        location = f"{self._tables}/{name}"
         if not self._files.is_complete(location):
-            raise MissingTableError(f"table {name} is neither in the catalog nor at {location}")
+            in_catalog = "belongs to another folder" if is_known else "is not in the catalog"
+            raise MissingTableError(f"table {name} {in_catalog}, and is not at {location}")
+        if is_known:
+            return self.spark.read.parquet(location)
         return self.spark.catalog.createTable(self.qualified(name), location, "parquet")
 
     def export(self, name: str, target: str | None = None) -> DataFrame:
         """Overwrite ``target``, by default ``<folder>/exports/<name>``; return what it holds."""
         if target:
             return export_parquet(self.table(name), target)
-        return overwrite_parquet(self.table(name), f"{self._folder}/exports/{name}")
+        return overwrite_parquet(self.table(name), f"{self.location}/exports/{name}")
 
     def contents(self) -> dict[str, str]:
-        """The names in the database, each with its kind: 'table' or 'view'."""
-        views = self._names("VIEWS")
-        return {name: "view" if name in views else "table" for name in self._names("TABLES")}
-
-    def _names(self, kind: str) -> list[str]:
-        listed = self.spark.sql(f"SHOW {kind} IN {self._database}").collect()
-        return sorted(name for _, name, is_temporary in listed if not is_temporary)
-
-    def _location(self, name: str) -> str:
-        return f"{self._folder}/tables/{name}"
+        """What the warehouse holds, whoever put it there: each name as a 'table' or a 'view'."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self._database}").collect()
+        kinds = {row.tableName: self._kind_if_own(row.tableName) for row in listed if not row[2]}
+        for name in self._files.children(self._tables):
+            if self._files.is_complete(f"{self._tables}/{name}"):
+                kinds[name.lower()] = "table"
+        return {name: kind for name, kind in sorted(kinds.items()) if kind}
+
+    def _kind_if_own(self, name: str) -> str | None:
+        """'table' or 'view' if the data behind a name in the catalog lies in this warehouse."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        facts = {row.col_name: row.data_type for row in described}
+        if facts["Type"] == "VIEW":
+            kind, places = "view", self.spark.table(self.qualified(name)).inputFiles()
+        else:
+            kind, places = "table", [facts["Location"]]
+        return kind if all(self._files.contains(self._tables, uri) for uri in places) else None
 
 
 def _quoted(name: str) -> str:

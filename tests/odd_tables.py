@@ -166,11 +166,30 @@ def weather_docs() -> list[tuple]:
         *[None, "", "null", "[]", f"[{sound}]", "<html>", sound[:-1], sound[:90], sound + "x"],
         *[f"{sound},{sound}", sound + "}", sound.replace('"', "'"), '{"error": true}'],
         *['{"daily": null}', '{"daily": [1]}', '{"daily": "{}"}', '{"daily": {}}'],
+        *[sound + '],"x":[1', sound + '],"closed":true} junk', sound + "]} junk"],
+        sound.replace('"time"', '"note": 1, "note": 2, "time"'),
     ]
     fetches = [at("2023-05-01"), at("2023-04-01"), at("2023-05-01")]
     return [(n, n // 6, fetches[n % 3], text) for n, text in enumerate(texts)]
 
 
+def price_quotes() -> list[tuple]:
+    """Quotes on every day with weather, some resent and some with a value missing."""
+    multipliers = [0.85, 1.15, 1.0, float("nan"), 0.95, None, 1.05]
+    quotes = [
+        (n, at(f"{day} 08:30"), n % 3 or None, 10.0, multipliers[n % 7], n % 2 == 0 if n % 9 else None)
+        for n, day in enumerate([*PRECIP] * 5)
+    ]
+    return [*quotes, *quotes[:9], (-1, None, 1, None, 1.0, True)]
+
+
+def zone_distances() -> list[tuple]:
+    """Roads between the first zones, with pairs missing or repeated and miles that are unusable."""
+    roads = [(a, b, abs(a - b) + a / 8) for a in range(9) for b in range(9) if (a + b) % 7]
+    roads += [(1, 2, 9.0), (2, 1, float("nan")), (3, 1, 0.0), (3, 4, 1e300), (None, 1, 1.0)]
+    return [(number, *road) for number, road in enumerate(roads)]
+
+
 def all_tables() -> dict[str, list]:
     """The rows of every input table."""
     weather = [(on(day), n % 5 or None, 1.0, mm) for n, (day, mm) in enumerate(PRECIP.items())]
@@ -183,4 +202,6 @@ def all_tables() -> dict[str, list]:
         "weather_days": [*weather, (on("2022-12-30"), 3.0, 1.0, 4.0)],
         "weather_updates": weather_updates(),
         "weather_docs": weather_docs(),
+        "price_quotes": price_quotes(),
+        "zone_distances": zone_distances(),
     }

@@ -24,6 +24,8 @@ TABLES = {
     "weather_days": schemas.WEATHER_DAYS,
     "weather_updates": schemas.WEATHER_UPDATES,
     "weather_docs": schemas.WEATHER_DOCS,
+    "price_quotes": schemas.PRICE_QUOTES,
+    "zone_distances": schemas.ZONE_DISTANCES,
 }
 
 at = dt.datetime.fromisoformat

@@ -10,7 +10,7 @@ from rainfare.fleet.flows import zone_flow_rank
 from rainfare.fleet.rebalancing import fleet_rebalancing_plan, plan_rebalancing
 from rainfare.fleet.routes import zone_travel_times
 from rainfare.fleet.transport import cheapest_flows
-from rainfare.schemas import TRIPS, WEATHER_DAYS, ZONES
+from rainfare.schemas import TRIPS, WEATHER_DAYS, ZONE_DISTANCES, ZONES
 from tests import brute_force
 from tests.compare import select
 from tests.rows import frame, on, trip, tuples
@@ -54,30 +54,37 @@ def test_flows_serve_the_most_at_the_least_cost(seed):
     assert (6 - flow.sum(), (flow[flow > 0] * cost[flow > 0]).sum()) == best
 
 
-def test_the_plan_beats_sending_the_nearest_cab_and_reports_unreachable_demand(spark):
-    def ride(pickup, origin, target, miles=1.0):
-        return trip(pickup, pulocationid=origin, dolocationid=target, trip_distance=miles)
-
-    roads = [(1, 3, 1.0), (1, 4, 2.0), (2, 3, 2.0), (2, 4, 9.0)]
-    rides = [ride("2023-03-02 12:00", *road) for road in roads]
-    rides += [ride("2023-03-01 07:00", zone, zone) for zone in (1, 2, 6)]
-    rides += [ride("2023-03-01 08:00", zone, zone) for zone in (3, 4, 5)]
+def moves_at_eight(spark, freed: dict[int, int], wanted: dict[int, int]) -> list[tuple]:
+    """The plan for two wet days on each of which so many cabs come free and are wanted per zone."""
+    days = ["2023-03-01", "2023-03-02"]
+    rides = [
+        trip(f"{day} {hour}", pulocationid=zone, dolocationid=zone)
+        for day in days
+        for hour, counts in (("07:00", freed), ("08:00", wanted))
+        for zone in Counter(counts).elements()
+    ]
     zones = frame(spark, ZONES, [(zone, "Velmoor") for zone in range(1, 7)])
-    weather = frame(spark, WEATHER_DAYS, [(on("2023-03-01"), 5.0, 1.0, 8.0)])
+    weather = frame(spark, WEATHER_DAYS, [(on(day), 5.0, 1.0, 8.0) for day in days])
+    roads = [(1, 1, 3, 1.0), (2, 1, 4, 2.0), (3, 2, 3, 2.0), (4, 2, 4, 9.0)]
+    distances = frame(spark, ZONE_DISTANCES, roads)
+    plan = plan_rebalancing(frame(spark, TRIPS, rides), zones, weather, distances)
+    return tuples(plan.where("pickup_hour = 8"), "from_zone", "to_zone", "cab_count", "empty_miles")
 
-    plan = plan_rebalancing(frame(spark, TRIPS, rides), zones, weather, cabs=30)
 
-    at_eight = plan.where("pickup_hour = 8")
-    moves = tuples(at_eight, "from_zone", "to_zone", "cab_count", "empty_miles")
+def test_the_plan_beats_sending_the_nearest_cab_and_reports_unreachable_demand(spark):
+    moves = moves_at_eight(spark, freed={1: 10, 2: 10, 6: 10}, wanted={3: 10, 4: 10, 5: 10})
     assert moves == [(None, 5, 10, None), (1, 4, 10, 20.0), (2, 3, 10, 20.0)]
 
 
+def test_only_the_shortfall_moves_and_it_grows_with_demand(spark):
+    plans = [moves_at_eight(spark, freed={1: 30, 3: 5}, wanted={1: 1, 3: n}) for n in (5, 7, 12)]
+    assert plans == [[], [(1, 3, 2, 2.0)], [(1, 3, 7, 7.0)]]
+
+
 def test_no_swap_of_two_moves_shortens_the_plan(spark, data_dir):
-    sql = """SELECT pulocationid, dolocationid, quantile_disc(round(trip_distance * 100), 0.5)
-             FROM facts SEMI JOIN zones a ON a.locationid = pulocationid
-             SEMI JOIN zones b ON b.locationid = dolocationid
-             WHERE seconds IS NOT NULL AND pulocationid <> dolocationid GROUP BY ALL"""
-    miles = {path[:2]: path[2] / 100 for path in brute_force.paths(select(data_dir, sql))}
+    sql = """SELECT from_zone, to_zone, min(road_miles) FROM zone_distances
+             WHERE road_miles > 0 AND NOT isnan(road_miles) GROUP BY ALL"""
+    miles = {road[:2]: road[2] for road in select(data_dir, sql)}
     slots = defaultdict(list)
     for move in fleet_rebalancing_plan(spark, data_dir).where("from_zone IS NOT NULL").collect():
         assert move.cab_count > 0 and move.miles_per_cab == miles[move.from_zone, move.to_zone]
