@@ -16,6 +16,7 @@ from rainfare.insights import (
 from rainfare.models import durations, fares, forecasts, pricing, zone_clusters
 from rainfare.plans import (
     extract,
+    gated_publish,
     incremental,
     load,
     marts,
@@ -61,6 +62,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         marts.dashboard_ready_mart,
         upload_ingest.ingest_trip_uploads,
         upload_ingest.upload_revenue_share,
+        gated_publish.quality_gated_publish,
         incremental.incremental_monthly_load,
         reissues.apply_trip_reissues,
         reissues.reissue_row_changes,

@@ -18,10 +18,11 @@ from rainfare.plans.incremental import DailyTable
 from rainfare.quality.data_tests import run_tests, weather_mart_tests
 from rainfare.session import build_session, size_partitions
 from rainfare.sources.inputs import open_inputs
-from rainfare.sources.trip_files import read_trip_files
+from rainfare.sources.trip_files import ReadOptions
 from rainfare.storage.files import Files, export_parquet
 from rainfare.storage.warehouse import Warehouse
 from rainfare.streaming import trips as trip_streams
+from rainfare.streaming.job import MAX_BATCH_BYTES
 from rainfare.streaming.uploads import UploadMonitor
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,8 @@ _TRIP_STREAMS = {
 def _etl(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the batch job from source files to tables, views and exports."""
     size_partitions(spark, Files(spark).size(args.trips))
-    sources = SourceFiles(args.trips, args.zones, args.weather)
+    options = ReadOptions(args.keep_undeclared, args.time_zone)
+    sources = SourceFiles(args.trips, args.zones, args.weather, options)
     retry = Retry(args.attempts, args.retry_delay)
     result = BatchJob(spark, sources, args.output, args.database, retry, args.by_day).run()
     print(json.dumps({"status": result.status, **dataclasses.asdict(result)}))
@@ -76,7 +78,7 @@ def _load_months(spark: SparkSession, args: argparse.Namespace) -> int:
     """Add new monthly trip files to the daily table, without rereading the loaded ones."""
     size_partitions(spark, Files(spark).size(args.trips))
     table, lookups = DailyTable(spark, args.output), open_inputs(spark, args.lookups)
-    loaded = table.load(read_trip_files(spark, args.trips), lookups.zones)
+    loaded = table.load(args.trips, lookups.zones)
     warehouse = Warehouse(spark, args.output, args.database)
     warehouse.replace_table("daily_aggregations", table.read(lookups.weather_days))
     print(json.dumps({"loaded": [month.isoformat() for month in loaded]}))
@@ -92,6 +94,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
         job = _TRIP_STREAMS[args.job](spark, args.inbox, args.output, lookups)
     else:
         raise ValueError(f"{args.job} needs --lookups")
+    size_partitions(spark, args.max_batch_bytes)
     job.start(args.every, args.max_batch_bytes).awaitTermination()
     job.result().show(truncate=False)
     return 0
@@ -133,16 +136,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     etl = warehouse_command("etl", _etl)
-    etl.add_argument("--trips", required=True, help="Parquet path, or a glob of deliveries")
+    etl.add_argument("--trips", required=True, help="Parquet file, folder or glob")
     etl.add_argument("--zones", required=True, help="CSV with a header line")
     etl.add_argument("--weather", required=True, help="JSON documents, one per file")
     etl.add_argument("--attempts", type=int, default=Retry.attempts, help="tries of extraction")
     etl.add_argument("--retry-delay", type=float, default=Retry.delay_seconds, help="seconds")
-    etl.add_argument(
-        "--by-day",
-        action=argparse.BooleanOptionalAction,
-        help="a folder of trips per pickup date; default: for large inputs",
-    )
+    etl.add_argument("--by-day", action="store_true", help="a folder of trips per pickup date")
+    etl.add_argument("--keep-undeclared", action="store_true", help="keep further trip columns")
+    etl.add_argument("--time-zone", default="UTC", help="the city's, if times are stored in UTC")
 
     build = warehouse_command("marts", _marts)
     for flag, bands in (("--bands", STANDARD_BANDS), ("--pricing-bands", PRICING_BANDS)):
@@ -169,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder of the result and the progress")
     stream.add_argument("--lookups", help="data folder with the zones and the weather")
     stream.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
-    stream.add_argument("--max-batch-bytes", type=int)
+    stream.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -1,7 +1,6 @@
 """Testing a model on dates that it has not learned from."""
 
 import datetime as dt
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.clock import date_literal
-from rainfare.storage.scratch import materialize
-
-log = logging.getLogger(__name__)
+from rainfare.storage.reports import store_report
+from rainfare.storage.scratch import materialize, output_folder
 
 
 @dataclass(frozen=True)
@@ -62,6 +60,13 @@ class Backtest:
     model_error: float | None
     baseline_error: float | None
 
+    def reported(self, name: str, output_dir: str | None) -> DataFrame:
+        """Store both errors as a report of that name, and return the predictions."""
+        spark = self.predictions.sparkSession
+        errors = {"model_error": self.model_error, "baseline_error": self.baseline_error}
+        store_report(spark, output_folder(spark, output_dir), name, errors)
+        return self.predictions
+
 
 def squared(error: Column) -> Column:
     """The loss behind the mean squared error."""
@@ -71,9 +76,8 @@ def squared(error: Column) -> Column:
 def backtest(
     rows: DataFrame, actual: str, predicted: str, loss: Callable[[Column], Column] = F.abs
 ) -> Backtest:
-    """Measure and log the mean loss of ``predicted`` beside that of the column ``baseline``."""
+    """Measure the mean loss of ``predicted`` beside that of the column ``baseline``."""
     stored = materialize(rows)
     errors = [F.avg(loss(F.col(guess) - F.col(actual))) for guess in (predicted, "baseline")]
     model_error, baseline_error = stored.agg(*errors).first()
-    log.info("held-out error of %s: %s; baseline: %s", predicted, model_error, baseline_error)
     return Backtest(stored.drop("baseline"), model_error, baseline_error)

@@ -51,16 +51,21 @@ def _fit_conditions(learning: DataFrame) -> Column:
 
 
 def predict_durations(
-    clean: DataFrame, zones: DataFrame, weather: DataFrame, split: Split = Split()
+    clean: DataFrame,
+    zones: DataFrame,
+    weather: DataFrame,
+    split: Split = Split(),
+    max_miles: float = MAX_MILES,
 ) -> Backtest:
     """The minutes of each held-out trip; the baseline is the learning trips' mean.
 
     A regression covers distance, time and rain. What it leaves over is averaged per pickup
-    borough and dropoff zone, and added as that route's delay.
+    borough and dropoff zone, and added as that route's delay. A distance over ``max_miles`` counts
+    as unknown; the trip is still learned from and predicted.
     """
     shown = [PICKUP, *ROUTE, "trip_distance"]
     route = ["pickup_borough", "dolocationid"]
-    miles = F.when(F.col("trip_distance") <= MAX_MILES, F.col("trip_distance"))
+    miles = F.when(F.col("trip_distance") <= max_miles, F.col("trip_distance"))
     trips = materialize(
         with_pickup_borough(plausible_trips(clean, weather).where(split.covers()), zones).select(
             *shown,
@@ -88,7 +93,10 @@ def predict_durations(
     return backtest(predictions, "actual_minutes", "predicted_minutes")
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duration of June's trips, predicted from January to May; the held-out error is logged."""
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The duration of June's trips, predicted from January to May; the error is reported."""
     inputs = open_inputs(spark, data_dir)
-    return predict_durations(inputs.clean_trips, inputs.zones, inputs.weather_days).predictions
+    result = predict_durations(inputs.clean_trips, inputs.zones, inputs.weather_days)
+    return result.reported("trip_duration_model", output_dir)

@@ -1,5 +1,7 @@
 """Forecasts of daily revenue and of hourly pickups per zone, from calendar and weather."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,19 @@ _USUAL_MISS = 0.1
 _PRIOR_TRIPS = 200
 
 
-def _expected_days(totals: DataFrame, weather: DataFrame, split: Split) -> DataFrame:
+@dataclass(frozen=True)
+class DayLimits:
+    """What the model of daily totals takes for unreal."""
+
+    outage_total: float = 0.0
+    """A day with a total of at most this, or of at most 0, is a gap in the data and not learned."""
+    max_growth: float = 2.0
+    """No forecast exceeds the best learning day times this; it reins in a runaway trend."""
+
+
+def _expected_days(
+    totals: DataFrame, weather: DataFrame, split: Split, limits: DayLimits
+) -> DataFrame:
     """Every date of the split with its ``actual`` total and the ``expected`` one.
 
     The log of the total is regressed on weekday, trend, temperature and saturating measures of
@@ -35,20 +49,22 @@ def _expected_days(totals: DataFrame, weather: DataFrame, split: Split) -> DataF
         F.col("temp_max").isNull(),
         F.unix_date("pickup_date"),
     ]
-    learning = days.where(split.is_learning() & (F.col("actual") > 0))
+    learning = days.where(split.is_learning() & (F.col("actual") > max(limits.outage_total, 0)))
     level = F.log("actual")
     miss = F.abs(level - fit_ridge(learning, level, features))
     fitted = fit_ridge(learning, level, features, weight=1 / F.greatest(miss, F.lit(_USUAL_MISS)))
-    ceiling = 2 * (learning.agg(F.max("actual")).first()[0] or 0.0)
+    ceiling = limits.max_growth * (learning.agg(F.max("actual")).first()[0] or 0.0)
     return days.withColumn("expected", F.least(F.exp(fitted), F.lit(ceiling)))
 
 
-def forecast_revenue(clean: DataFrame, weather: DataFrame, split: Split = Split()) -> Backtest:
+def forecast_revenue(
+    clean: DataFrame, weather: DataFrame, split: Split = Split(), limits: DayLimits = DayLimits()
+) -> Backtest:
     """Citywide revenue of each held-out date; the baseline is the learning dates' mean."""
     totals = clean.groupBy(pickup_date()).agg(
         F.sum("total_amount").alias("actual"), F.count("*").alias("trips")
     )
-    days = _expected_days(totals.where(split.covers()), weather, split)
+    days = _expected_days(totals.where(split.covers()), weather, split, limits)
     usual = days.where(split.is_learning() & (F.col("trips") > 0)).agg(F.avg("actual"))
     predictions = days.where(split.is_held_out()).select(
         "pickup_date",
@@ -108,7 +124,11 @@ def _borough_leanings(learning: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def forecast_zone_hours(
-    clean: DataFrame, zones: DataFrame, weather: DataFrame, split: Split = Split()
+    clean: DataFrame,
+    zones: DataFrame,
+    weather: DataFrame,
+    split: Split = Split(),
+    limits: DayLimits = DayLimits(),
 ) -> Backtest:
     """Pickups per zone and held-out hour; the baseline is each zone's mean hour while learning.
 
@@ -124,7 +144,7 @@ def forecast_zone_hours(
     learning = hourly.where(split.is_learning()).select("*", weekend)
 
     totals = learning.groupBy("pickup_date").agg(F.sum("trips").alias("actual"))
-    days = _expected_days(totals, weather, split)
+    days = _expected_days(totals, weather, split, limits)
     predicted = F.col("expected") * F.col("share") * F.col("leaning")
     cells = (
         days.where(split.is_held_out())
@@ -145,13 +165,19 @@ def forecast_zone_hours(
     return backtest(predictions, "actual_trips", "predicted_trips", squared)
 
 
-def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June's daily revenue, forecast from January to May; the held-out error is logged."""
+def daily_revenue_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """June's daily revenue, forecast from January to May; the held-out error is reported."""
     inputs = open_inputs(spark, data_dir)
-    return forecast_revenue(inputs.clean_trips, inputs.weather_days).predictions
+    result = forecast_revenue(inputs.clean_trips, inputs.weather_days)
+    return result.reported("daily_revenue_forecast", output_dir)
 
 
-def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June's hourly pickups in every zone, forecast from January to May; the error is logged."""
+def zone_hour_demand_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """June's hourly pickups in every zone, forecast from January to May; the error is reported."""
     inputs = open_inputs(spark, data_dir)
-    return forecast_zone_hours(inputs.clean_trips, inputs.zones, inputs.weather_days).predictions
+    result = forecast_zone_hours(inputs.clean_trips, inputs.zones, inputs.weather_days)
+    return result.reported("zone_hour_demand_forecast", output_dir)

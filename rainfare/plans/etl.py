@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rainfare.functions.numbers import total
 from rainfare.operators.aggregates import AGGREGATES
@@ -20,6 +21,7 @@ from rainfare.plans.extract import SOURCE_NAMES, SourceFiles, snapshot_sources
 from rainfare.plans.load import VIEWS, load_aggregates
 from rainfare.plans.transform import store_aggregate, store_processed_trips
 from rainfare.quality.joins import require_unique
+from rainfare.schemas import DOUBLE, extended
 from rainfare.sources.inputs import BatchOutputs
 from rainfare.storage.files import Files, read_parquet
 from rainfare.storage.journal import Journal
@@ -60,11 +62,14 @@ class Retry:
 
 @dataclass
 class RunResult:
-    """How a run ended: its steps, the rows of each loaded table, or its error."""
+    """How a run ended: its steps, what it loaded and what the warehouse holds, or its error."""
 
     steps_run: list[str] = field(default_factory=list)
     steps_reused: list[str] = field(default_factory=list)
     loaded_rows: dict[str, int] = field(default_factory=dict)
+    location: str | None = None
+    tables: list[str] = field(default_factory=list)
+    views: list[str] = field(default_factory=list)
     error: str | None = None
 
     @property
@@ -95,7 +100,7 @@ class BatchJob:
         output_dir: str,
         database: str | None = None,
         retry: Retry = Retry(),
-        by_day: bool | None = None,
+        by_day: bool = False,
     ) -> None:
         self._spark = spark
         self._sources = sources
@@ -104,11 +109,11 @@ class BatchJob:
         self._warehouse = Warehouse(spark, output_dir, database)
         self._retry = retry
         self._by_day = by_day
-        self._fingerprint: int | None = None
+        self._fingerprint: str | None = None
 
     def run(self, on_step: Callable[[str], None] | None = None) -> RunResult:
         """Run the job; an error is reported in the result. ``on_step`` hears of each step done."""
-        result = RunResult()
+        result = RunResult(location=self._warehouse.location)
         try:
             journal = Journal(self._spark, self._layout.progress)
             steps = self._steps()
@@ -122,6 +127,8 @@ class BatchJob:
                 if on_step:
                     on_step(step.name)
             result.loaded_rows = self._load()
+            for name, kind in self._warehouse.contents().items():
+                (result.views if kind == "view" else result.tables).append(name)
             self._record(journal, result, finished=True)
         except Exception as error:
             result.error = f"{type(error).__name__}: {error}"
@@ -142,6 +149,32 @@ class BatchJob:
 
         return union_all(measure(name, *columns) for name, columns in _MEASURES.items())
 
+    def inventory(self, result: RunResult) -> DataFrame:
+        """The current rows of all that a successful run found in the warehouse."""
+        return union_all(
+            self._warehouse.table(name).agg(
+                F.lit(name).alias("object_name"),
+                F.lit("view" if name in result.views else "table").alias("object_kind"),
+                F.count("*").alias("row_count"),
+                F.lit(name in result.loaded_rows).alias("loaded_by_run"),
+            )
+            for name in result.tables + result.views
+        )
+
+    def trips_report(self, keys: StructType) -> DataFrame:
+        """Snapshot rows, processed trips and revenue by some columns, null if no file had one."""
+        measured = extended(keys, total_amount=DOUBLE)
+        stages = {True: self._layout.raw("trips"), False: self._layout.processed("trips")}
+        rows = union_all(
+            read_parquet(self._spark, measured, folder).withColumn("is_raw", F.lit(is_raw))
+            for is_raw, folder in stages.items()
+        )
+        return rows.groupBy(*keys.names).agg(
+            F.count_if("is_raw").alias("snapshot_rows"),
+            F.count_if(~F.col("is_raw")).alias("trip_count"),
+            total("total_amount", ~F.col("is_raw")).alias("revenue"),
+        )
+
     def output_report(self) -> DataFrame:
         """Rows and trips of the raw trips, the processed trips and each stored aggregate."""
         outputs = {
@@ -168,7 +201,7 @@ class BatchJob:
         ]
 
     def _reusable(self, last_run: dict | None, steps: list[_Step]) -> list[str]:
-        """The leading steps that a stopped run finished on the same source files."""
+        """The leading steps that a stopped run finished on the same files and options."""
         if not last_run or last_run["finished"] or not last_run["steps"]:
             return []
         self._retry.run(self._take_fingerprint)
@@ -187,16 +220,19 @@ class BatchJob:
         journal.append({"sources": self._fingerprint, "steps": steps, "finished": finished})
 
     def _take_fingerprint(self) -> None:
-        self._fingerprint = self._sources.fingerprint(self._spark)
+        files = self._sources.fingerprint(self._spark)
+        self._fingerprint = f"{files}, {self._sources.trip_options}, by_day={self._by_day}"
 
     def _extract(self) -> None:
         self._take_fingerprint()
-        snapshot_sources(self._spark, self._sources.read(self._spark), self._layout.folder)
+        folder = self._layout.folder
+        snapshot_sources(self._spark, self._sources.read(self._spark, folder), folder)
 
     def _process(self) -> None:
         require_unique(self._stored.zones, "locationid")
         require_unique(self._stored.weather_days, "weather_date")
-        store_processed_trips(self._stored, self._layout.folder, self._by_day)
+        keep_undeclared = self._sources.trip_options.keep_undeclared
+        store_processed_trips(self._stored, self._layout.folder, self._by_day, keep_undeclared)
 
     def _summarize(self, name: str) -> None:
         store_aggregate(name, self._stored.processed_trips, self._layout.folder)

@@ -11,11 +11,12 @@ from rainfare.operators.weather import flatten_documents
 from rainfare.parallel import for_each
 from rainfare.schemas import WEATHER_MEASURES
 from rainfare.sources.inputs import open_inputs
-from rainfare.sources.trip_files import read_trip_files
+from rainfare.sources.trip_files import ReadOptions, drift_report, find_deliveries, read_deliveries
 from rainfare.sources.weather import read_weather_files, require_readable
 from rainfare.sources.zone_csv import latest_edition, read_zone_files
 from rainfare.storage.files import overwrite_parquet
 from rainfare.storage.layout import OutputLayout
+from rainfare.storage.reports import store_report
 from rainfare.storage.scratch import output_folder
 
 SOURCE_NAMES = ("trips", "zones", "weather")
@@ -28,13 +29,14 @@ class SourceFiles:
     trips: str
     zones: str
     weather: str
+    trip_options: ReadOptions = ReadOptions()
 
-    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
+    def read(self, spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
         """The three sources in their declared schemas, uncleaned; unusable files are refused."""
         weather_files = read_weather_files(spark, self.weather)
         require_readable(weather_files)
         return {
-            "trips": read_trip_files(spark, self.trips),
+            "trips": extract_trips(spark, self.trips, output_dir, self.trip_options),
             "zones": read_zone_files(spark, self.zones),
             "weather": _raw_weather(weather_files),
         }
@@ -47,6 +49,15 @@ class SourceFiles:
         return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def extract_trips(
+    spark: SparkSession, pattern: str, output_dir: str, options: ReadOptions = ReadOptions()
+) -> DataFrame:
+    """Check and read the trip files, and store how each drifts as the report ``deliveries``."""
+    deliveries = find_deliveries(spark, pattern)
+    store_report(spark, output_dir, "deliveries", drift_report(deliveries))
+    return read_deliveries(spark, deliveries, options)
+
+
 def _raw_weather(docs: DataFrame) -> DataFrame:
     return flatten_documents(docs).select(F.col("date_text").alias("date"), *WEATHER_MEASURES)
 
@@ -75,10 +86,10 @@ def extract_raw_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Snapshot the trips, the newest zone edition and the weather documents; report their sizes."""
-    inputs = open_inputs(spark, data_dir)
+    inputs, output_dir = open_inputs(spark, data_dir), output_folder(spark, output_dir)
     sources = {
-        "trips": read_trip_files(spark, inputs.path("trips")),
+        "trips": extract_trips(spark, inputs.path("trips"), output_dir),
         "zones": latest_edition(inputs.zone_csv_lines),
         "weather": _raw_weather(inputs.weather_docs),
     }
-    return profile_sources(snapshot_sources(spark, sources, output_folder(spark, output_dir)))
+    return profile_sources(snapshot_sources(spark, sources, output_dir))

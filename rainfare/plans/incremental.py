@@ -6,15 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.functions.clock import date_literal, duration_seconds, midnight
+from rainfare.functions.clock import duration_seconds, midnight
 from rainfare.operators.aggregates import DAILY_KEY
 from rainfare.operators.cleaning import clean_trips
 from rainfare.operators.enrichment import with_pickup_borough, with_weather
 from rainfare.operators.frames import add_up
 from rainfare.schemas import BIGINT, DOUBLE, PICKUP, STRING, WALL_TIME, struct_of
 from rainfare.sources.inputs import open_inputs
+from rainfare.sources.trip_files import (
+    DeliveryError,
+    ReadOptions,
+    check_deliveries,
+    find_trip_files,
+    read_deliveries,
+)
+from rainfare.storage.footers import normal_uri
 from rainfare.storage.merge_table import MergeTable
-from rainfare.storage.scratch import materialize, output_folder
+from rainfare.storage.scratch import output_folder
 
 _DAILY_SUMS = struct_of(
     pickup_date=WALL_TIME,
@@ -27,15 +35,12 @@ _DAILY_SUMS = struct_of(
     seconds=DOUBLE,
 )
 
-# A backlog is cleaned this many files at a time, which bounds the work that a stop can undo.
-_FILES_PER_PASS = 12
-
 
-def _sums_per_file(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def _daily_sums(trips: DataFrame, zones: DataFrame) -> DataFrame:
     located = with_pickup_borough(clean_trips(trips), zones).withColumns(
         {"pickup_date": midnight(PICKUP), "seconds": duration_seconds().cast("double")}
     )
-    return located.groupBy("source_month", *DAILY_KEY).agg(
+    return located.groupBy(*DAILY_KEY).agg(
         F.count("*").alias("trip_count"),
         F.sum("trip_distance").alias("miles"),
         F.sum("fare_amount").alias("fares"),
@@ -45,31 +50,55 @@ def _sums_per_file(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _in_loads(months_by_file: dict[str, set[str]]) -> list[tuple[list[str], list[str]]]:
+    """The months and files of each load, in date order. Files that share a month load together."""
+    loads: list[tuple[set[str], list[str]]] = []
+    for file, months in months_by_file.items():
+        joined = [load for load in loads if load[0] & months]
+        loads = [load for load in loads if not load[0] & months]
+        files = [file, *(other for _, others in joined for other in others)]
+        loads.append((months.union(*(others for others, _ in joined)), files))
+    return sorted((sorted(months), sorted(files)) for months, files in loads)
+
+
 class DailyTable:
     """The daily aggregate, stored as sums and counts so that monthly files can be added to it.
 
-    A file is known by its ``source_month``. Copies of a trip share it, so a file is cleaned without
-    the earlier ones. Late trips simply add to the days on which they were picked up.
+    Copies of a trip share their ``source_month``, so a month is cleaned without the earlier ones,
+    and all its files must be offered together. Late trips simply add to the days on which they
+    were picked up.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._sums = MergeTable(spark, f"{folder}/daily_sums", _DAILY_SUMS)
 
-    def load(self, trips: DataFrame, zones: DataFrame) -> list[dt.date]:
-        """Merge the files among raw ``trips`` that are new, one by one; return their months."""
-        month = F.col("source_month")
-        offered = [row[0] for row in trips.select(month).distinct().collect()]
-        if None in offered:
-            raise ValueError("trips without a source_month cannot be told from loaded ones")
-        new = sorted(file for file in offered if not self._sums.has_merged(file.isoformat()))
-        for first in range(0, len(new), _FILES_PER_PASS):
-            files = new[first : first + _FILES_PER_PASS]
-            in_pass = month.isin(*map(date_literal, files))
-            sums = materialize(_sums_per_file(trips.where(in_pass), zones))
-            for file in files:
-                own = sums.where(month == date_literal(file)).drop("source_month")
-                self._sums.merge(own, partial(add_up, keys=DAILY_KEY), source=file.isoformat())
-        return new
+    def load(self, pattern: str, zones: DataFrame) -> list[dt.date]:
+        """Merge the new files at or below a path or glob, month by month; return their months.
+
+        A file is known by its path, and one that is loaded is never opened again. A new file for
+        a loaded month is refused, before anything is merged.
+        """
+        spark, loaded = zones.sparkSession, self._sums.sources()
+        files = [file for file in find_trip_files(spark, pattern) if file not in loaded]
+        if not files:
+            return []
+        new = {delivery.path: delivery for delivery in check_deliveries(spark, files)}
+        rows = read_deliveries(spark, [*new.values()], ReadOptions(), F.col("_metadata.file_path"))
+        offered = rows.select("file_path", F.col("source_month").cast("string")).distinct()
+        months_by_file = {file: set() for file in new}
+        for file, month in offered.collect():
+            if month is None:
+                raise DeliveryError(f"{file} has trips without a source_month")
+            if month in loaded:
+                raise DeliveryError(f"{file} is new, but {month} was loaded from other files")
+            months_by_file[normal_uri(file)].add(month)
+
+        add_days = partial(add_up, keys=DAILY_KEY)
+        for months, together in _in_loads(months_by_file):
+            trips = read_deliveries(spark, [new[file] for file in together], ReadOptions())
+            sums = _daily_sums(trips, zones)
+            self._sums.merge(sums, add_days, together[0], aliases=[*together, *months])
+        return sorted(map(dt.date.fromisoformat, set().union(*months_by_file.values())))
 
     def read(self, weather: DataFrame) -> DataFrame:
         """The table in the columns of ``daily_aggregations``."""
@@ -88,13 +117,8 @@ class DailyTable:
 def incremental_monthly_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add each monthly file that the stored daily table lacks, and return the table.
-
-    The last file is then offered once more, as by a scheduler that missed the acknowledgement.
-    """
+    """Add each trip file that the stored daily table lacks, and return the table."""
     inputs = open_inputs(spark, data_dir)
     table = DailyTable(spark, output_folder(spark, output_dir))
-    if loaded := table.load(inputs.trips, inputs.zones):
-        last_file = inputs.trips.where(F.col("source_month") == date_literal(loaded[-1]))
-        table.load(last_file, inputs.zones)
+    table.load(inputs.path("trips"), inputs.zones)
     return table.read(inputs.weather_days)

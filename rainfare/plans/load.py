@@ -1,6 +1,5 @@
 """Loading: the aggregates as named tables, their exports, and the views over them."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from rainfare.sources.inputs import open_inputs
 from rainfare.storage.scratch import output_folder
 from rainfare.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # The daily table has one row per date and borough already, so its view needs no grouping.
 VIEWS = {
     "vw_daily_revenue": (
@@ -51,7 +48,6 @@ def load_aggregates(warehouse: Warehouse, aggregates: Mapping[str, DataFrame]) -
     report = union_all(for_each(warehouse.spark, aggregates, load).values())
     for view in VIEWS:
         define_view(warehouse, view)
-    log.info("tables and views present: %s", warehouse.contents())
     return report
 
 

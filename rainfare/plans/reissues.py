@@ -32,23 +32,31 @@ class TripStore:
         if self._journal.latest() is None:
             originals = trips.withColumn("revision", F.lit(None).cast("int"))
             overwrite_parquet(originals, self._data, DELIVERY)
-            self._journal.append({"filled": True})
+            self._journal.append({"applied": {}})
 
     def read(self) -> DataFrame:
         """The current rows."""
         return read_parquet(self._spark, TRIP_REISSUES, self._data)
 
     def apply(self, reissues: DataFrame) -> None:
-        """Rewrite the folders for which ``reissues`` has a higher revision, and no others."""
-        offered = _newest_revisions(reissues)
-        held = self.read().where(F.col("revision").isNotNull())
-        applied = _newest_revisions(held).withColumnRenamed("revision", "applied")
-        newer = offered.join(applied, DELIVERY, "left").where(
-            F.col("applied").isNull() | (F.col("revision") > F.col("applied"))
-        )
-        rows = reissues.join(materialize(newer), [*DELIVERY, "revision"], "left_semi")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._data, mode="overwrite", partitionBy=DELIVERY)
+        """Rewrite the folders for which ``reissues`` has a higher revision, and no others.
+
+        A revision counts as applied only once the journal says so, which is after the write. So
+        one that stopped halfway is redone when it is offered again.
+        """
+        applied = (self._journal.latest() or {}).get("applied", {})
+        delivery = F.concat_ws("/", *DELIVERY)
+        offered = materialize(_newest_revisions(reissues))
+        newer = {
+            name: revision
+            for name, revision in offered.select(delivery, "revision").collect()
+            if name not in applied or revision > applied[name]
+        }
+        if newer:
+            rows = reissues.join(offered.where(delivery.isin(*newer)), offered.columns, "left_semi")
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._data, mode="overwrite", partitionBy=DELIVERY)
+            self._journal.append({"applied": applied | newer})
 
 
 def reissue_effects(originals: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,21 +10,19 @@ from rainfare.storage.files import overwrite_parquet
 from rainfare.storage.layout import OutputLayout
 from rainfare.storage.scratch import output_folder
 
-# From this size of the raw trips on, a day's trips fill files of a useful size.
-DAY_FOLDERS_FROM_BYTES = 16 * 2**30
 
-
-def store_processed_trips(inputs: Inputs, output_dir: str, by_day: bool | None = None) -> DataFrame:
+def store_processed_trips(
+    inputs: Inputs, output_dir: str, by_day: bool = False, keep_undeclared: bool = False
+) -> DataFrame:
     """Process the raw trips anew, overwrite the stored ones with them and return these.
 
-    With ``by_day``, the default for a large input, there is a folder per ``pickup_date``, so that
-    date filters skip whole folders. That takes one more shuffle, which splits heavy days and keeps
-    every task from writing a sliver of every day.
+    With ``by_day`` there is a folder per ``pickup_date``, so that date filters skip whole folders.
+    That takes one more shuffle, which splits heavy days and keeps every task from writing a sliver
+    of every day. With ``keep_undeclared``, further columns stay and also tell trips apart.
     """
-    processed = enrich_trips(clean_trips(inputs.trips), inputs.zones, inputs.weather_days)
+    raw = inputs.trips_with_undeclared if keep_undeclared else inputs.trips
+    processed = enrich_trips(clean_trips(raw), inputs.zones, inputs.weather_days)
     folder = OutputLayout(output_dir).processed("trips")
-    if by_day is None:
-        by_day = inputs.trip_bytes() >= DAY_FOLDERS_FROM_BYTES
     if not by_day:
         return overwrite_parquet(processed, folder)
     return overwrite_parquet(processed.hint("rebalance", "pickup_date"), folder, ["pickup_date"])

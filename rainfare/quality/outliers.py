@@ -1,7 +1,5 @@
 """Outlying trips: against the whole city and against their own route."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,8 @@ from rainfare.operators.frames import labelled_rows
 from rainfare.operators.ranks import medians, value_counts
 from rainfare.schemas import PICKUP, ROUTE
 from rainfare.sources.inputs import open_inputs
-from rainfare.storage.scratch import materialize
-
-log = logging.getLogger(__name__)
+from rainfare.storage.reports import store_report
+from rainfare.storage.scratch import materialize, output_folder
 
 SIGMAS = 3.0
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -78,10 +75,10 @@ def flag_route_fares(
     return flagged.select(*trips.columns, "median_fare", "robust_score")
 
 
-def outliers_3sigma(spark: SparkSession, data_dir: str) -> DataFrame:
+def outliers_3sigma(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trips whose distance, fare, total or duration breaks the three-sigma rule."""
     flagged = materialize(flag_outliers(open_inputs(spark, data_dir).clean_trips))
-    log.info("flagged trips per measure: %s", count_flags(flagged))
+    store_report(spark, output_folder(spark, output_dir), "outliers_3sigma", count_flags(flagged))
     return flagged
 
 

@@ -1,8 +1,8 @@
-"""What all streaming jobs share: reading an inbox, and admitting each distinct row once.
+"""What all streaming jobs share: watching an inbox, and admitting each distinct row once.
 
 Trips arrive weeks late and some clocks are years off, so no watermark is safe, and without one
 ``dropDuplicates`` would hold every row ever seen in the executors' state. The rows seen are kept
-in Parquet instead, where a batch looks only at the months and days that it could repeat.
+in Parquet instead, where a batch reads only the hashes of the days that it could repeat.
 """
 
 from abc import ABC, abstractmethod
@@ -12,30 +12,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rainfare.schemas import BIGINT, extended
-from rainfare.storage.files import Files, read_parquet
+from rainfare.schemas import BIGINT, INT, extended
+from rainfare.storage.files import Files, overwrite_parquet, read_parquet
+from rainfare.storage.footers import exact_path, normal_uri
+from rainfare.storage.merge_table import Combine, MergeTable
+from rainfare.storage.scratch import temporary_folder
+
+MAX_BATCH_BYTES = 16 * 2**30
 
 # By default Spark skips a file that is over a week older than the newest one it has seen.
 _INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-# The hashes of a batch of up to this many rows, 8 bytes each, may be broadcast.
-_SMALL_BATCH_ROWS = 1_000_000
-
-
-def _possible_copies(rows: DataFrame, small_batch: DataFrame) -> DataFrame:
-    """The rows that share a hash with a row of the batch; the others need not be shuffled."""
-    row_hash = F.xxhash64(*small_batch.columns)
-    hashes = F.broadcast(small_batch.select(row_hash.alias("_hash")))
-    return rows.join(hashes, row_hash == F.col("_hash"), "left_semi")
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_UNKNOWN_DAY = -(2**31)
 
 
 class SeenRows:
-    """The distinct rows of all batches so far, in a folder per month and batch."""
+    """The distinct rows of all batches so far, with their hashes.
+
+    There is a folder per month and batch. Its files are sorted by day, so a filter on days skips
+    files, row groups and pages, without a tiny file for each day on which a stray trip lies.
+    """
 
     def __init__(self, folder: str, month: Column, day: Column) -> None:
         """``month`` and ``day`` are dates computed from a row."""
         self._folder = folder
         self._month = F.coalesce(month.cast("string"), F.lit("unknown"))
-        self._day = F.unix_date(day)
+        self._day = F.coalesce(F.unix_date(day), F.lit(_UNKNOWN_DAY))
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the distinct rows of ``batch`` that no earlier batch had.
@@ -43,34 +45,61 @@ class SeenRows:
         A batch that is repeated after a failure overwrites its own folders with the same rows.
         """
         spark = batch.sparkSession
-        extent = batch.groupBy(self._month).agg(F.collect_set(self._day), F.count("*")).collect()
-        months = [f"{self._folder}/month={month}" for month, _, _ in extent]
-        days = sorted({day for _, days_of_month, _ in extent for day in days_of_month})
-        earlier = self._read(spark, extended(batch.schema, batch=BIGINT), months).where(
-            (F.col("batch") < batch_id) & (self._day.isNull() | self._day.isin(days))
-        )
-        if sum(rows for _, _, rows in extent) <= _SMALL_BATCH_ROWS:
-            earlier = _possible_copies(earlier, batch)
-        # Unlike an anti join, this collapses the copies in each task before its single shuffle.
-        first_seen = (
-            batch.withColumn("batch", F.lit(batch_id).cast("long"))
-            .unionByName(earlier)
-            .groupBy(*batch.columns)
-            .agg(F.min("batch").alias("batch"))
-        )
-        new = first_seen.where(F.col("batch") == batch_id).withColumn("month", self._month)
-        writer = new.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder, mode="overwrite", partitionBy=["month", "batch"])
-        return self._read(spark, batch.schema, [f"{month}/batch={batch_id}" for month in months])
-
-    def _read(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-        present = list(filter(Files(spark).exists, folders))
+        days = dict(batch.groupBy(self._month).agg(F.collect_set(self._day)).collect())
+        with temporary_folder(spark) as scratch:
+            hits = overwrite_parquet(self.probe(batch, batch_id, days), f"{scratch}/hits")
+            # Unlike an anti join, this collapses the copies in each task before its shuffle.
+            first_seen = (
+                batch.withColumn("is_new", F.lit(True))
+                .unionByName(self._rows_hit(batch, hits).withColumn("is_new", F.lit(False)))
+                .groupBy(*batch.columns)
+                .agg(F.min("is_new").alias("is_new"))
+            )
+            keys = {"month": self._month, "batch": F.lit(batch_id), "day": self._day}
+            new = first_seen.where("is_new").select(*batch.columns, _row_hash(batch))
+            writer = new.withColumns(keys).sortWithinPartitions(*keys).write
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._folder, mode="overwrite", partitionBy=["month", "batch"])
+        own = [f"month={month}/batch={batch_id}" for month in days]
+        return self._read(spark, batch.schema, own)
+
+    def probe(self, batch: DataFrame, batch_id: int, days: dict[str, list[int]]) -> DataFrame:
+        """Where earlier rows on the given days of each month share a hash with the batch."""
+        schema = extended(batch.schema, row_hash=BIGINT, day=INT, batch=BIGINT)
+        stored = self._read(batch.sparkSession, schema, [f"month={month}" for month in days])
+        on_days = F.col("day").isin(sorted(set().union(*days.values())))
+        earlier = stored.where((F.col("batch") < batch_id) & on_days)
+        located = earlier.select("row_hash", "day", F.input_file_name().alias("file"))
+        return located.join(batch.select(_row_hash(batch)).distinct(), "row_hash", "left_semi")
+
+    def _rows_hit(self, batch: DataFrame, hits: DataFrame) -> DataFrame:
+        """The stored rows that the probe found, in full, so that no hash decides alone."""
+        files, days = hits.agg(F.collect_set("file"), F.collect_set("day")).first()
+        schema = extended(batch.schema, row_hash=BIGINT, day=INT)
+        stored = read_parquet(batch.sparkSession, schema, *map(exact_path, files))
+        found = stored.where(F.col("day").isin(days)).join(hits, "row_hash", "left_semi")
+        return found.select(*batch.columns)
+
+    def _read(self, spark: SparkSession, schema: StructType, names: list[str]) -> DataFrame:
+        present = filter(Files(spark).exists, [f"{self._folder}/{name}" for name in names])
         return read_parquet(spark, schema, *present, basePath=self._folder)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*rows.columns).alias("row_hash")
+
+
+def merge_batch(table: MergeTable, changes: DataFrame, combine: Combine, batch_id: int) -> None:
+    """Merge a batch once. Of this run's versions of the table, the last two stay readable."""
+    table.discard_own_superseded()
+    table.merge(changes, combine, "inbox", batch_id)
+
+
 class StreamJob(ABC):
     """A stream over the Parquet files in ``inbox`` whose result and progress lie in ``folder``.
 
+    The stream tracks which files have arrived, and each batch reads its own with ``read``.
+
     A job may be stopped at any moment. Started again on the same folder, it repeats the batch
     that was under way, and every sink ignores or overwrites what that batch had already done.
     """
@@ -82,8 +111,12 @@ class StreamJob(ABC):
         self.inbox = inbox
         self.folder = folder
 
+    def read(self, files: list[str]) -> DataFrame:
+        """The rows of the files at these URIs, in the declared schema."""
+        return read_parquet(self.spark, self.schema, *map(exact_path, files))
+
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         """The rows that count; two that are equal in all columns are copies."""
 
     @abstractmethod
@@ -98,21 +131,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result over all batches so far."""
 
-    def start(self, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
+    def start(
+        self, every: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or just once without ``every``."""
-        reader = self.spark.readStream.schema(self.schema).options(**_INBOX_OPTIONS)
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         seen = SeenRows(f"{self.folder}/seen", *self.dates())
 
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.store(seen.admit(batch, batch_id), batch_id)
+        def process(arrivals: DataFrame, batch_id: int) -> None:
+            if files := sorted(normal_uri(row.file_path) for row in arrivals.collect()):
+                self.store(seen.admit(self.prepare(self.read(files)), batch_id), batch_id)
 
-        writer = self.prepare(reader.parquet(self.inbox)).writeStream.foreachBatch(process)
+        options = {**_INBOX_OPTIONS, "maxBytesPerTrigger": max_batch_bytes}
+        listing = self.spark.readStream.load(self.inbox, "binaryFile", _FILE_LISTING, **options)
+        writer = listing.select("_metadata.file_path").writeStream.foreachBatch(process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()
 
-    def catch_up(self, max_batch_bytes: int | None = None) -> None:
-        """Process the files that have arrived, and stop."""
+    def catch_up(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """Process the files that have arrived, in batches of bounded size; return the result."""
         self.start(max_batch_bytes=max_batch_bytes).awaitTermination()
+        return self.result()

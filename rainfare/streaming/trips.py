@@ -1,7 +1,11 @@
-"""Streaming jobs over arriving trip files. None of them drops a row for being late."""
+"""Streaming jobs over arriving trip files. None of them drops a row for being late.
+
+The queries at the end catch up on a data folder's trips, or on the files of another ``inbox``, in
+batches of up to ``max_batch_bytes``. Run again on the same ``output_dir``, they read only new files.
+"""
 
 import datetime as dt
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +20,11 @@ from rainfare.operators.frames import add_up
 from rainfare.operators.intervals import merge_spans
 from rainfare.schemas import BIGINT, DOUBLE, PICKUP, STRING, WALL_TIME, struct_of
 from rainfare.sources.inputs import Inputs, open_inputs
+from rainfare.sources.trip_files import ReadOptions, check_deliveries, read_deliveries
 from rainfare.storage.files import Files, read_parquet
 from rainfare.storage.merge_table import MergeTable
 from rainfare.storage.scratch import output_folder
-from rainfare.streaming.backfill import backfill
-from rainfare.streaming.job import StreamJob
+from rainfare.streaming.job import MAX_BATCH_BYTES, StreamJob, merge_batch
 
 
 class TripStream(StreamJob):
@@ -32,8 +36,12 @@ class TripStream(StreamJob):
         super().__init__(spark, inbox, folder)
         self.lookups = lookups
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_valid_trip())
+    def read(self, files: list[str]) -> DataFrame:
+        """Repair drift as the batch job does; an unusable file stops the stream at its batch."""
+        return read_deliveries(self.spark, check_deliveries(self.spark, files), ReadOptions())
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.where(is_valid_trip())
 
     def dates(self) -> tuple[Column, Column]:
         return F.coalesce("source_month", month_start(PICKUP)), F.to_date(PICKUP)
@@ -59,6 +67,7 @@ class WeatherMartStream(TripStream):
         pickup_date=WALL_TIME, pickup_borough=STRING, trip_count=BIGINT, total_revenue=DOUBLE
     )
 
+    @cached_property
     def _table(self) -> MergeTable:
         schema = schemas.extended(self._SUMS, avg_precip=DOUBLE, precipitation_severity=STRING)
         return MergeTable(self.spark, f"{self.folder}/mart", schema, month_of="pickup_date")
@@ -75,10 +84,10 @@ class WeatherMartStream(TripStream):
     def store(self, new_rows: DataFrame, batch_id: int) -> None:
         trips = with_pickup_borough(fill_missing(new_rows), self.lookups.zones)
         sums = trip_totals(trips, midnight(PICKUP), "pickup_borough").toDF(*self._SUMS.names)
-        self._table().merge(sums, self._combine, "inbox", batch_id)
+        merge_batch(self._table, sums, self._combine, batch_id)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
 
 class DemandWindowStream(TripStream):
@@ -94,6 +103,7 @@ class DemandWindowStream(TripStream):
         revenue=DOUBLE,
     )
 
+    @cached_property
     def _table(self) -> MergeTable:
         return MergeTable(self.spark, f"{self.folder}/windows", self._WINDOWS, "window_start")
 
@@ -108,10 +118,10 @@ class DemandWindowStream(TripStream):
             .toDF(*self._WINDOWS.names)
         )
         combine = partial(add_up, keys=["window_start", "pickup_borough", "window_end"])
-        self._table().merge(windows, combine, "inbox", batch_id)
+        merge_batch(self._table, windows, combine, batch_id)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
 
 class BusyPeriodStream(TripStream):
@@ -133,6 +143,7 @@ class BusyPeriodStream(TripStream):
         revenue=DOUBLE,
     )
 
+    @cached_property
     def _table(self) -> MergeTable:
         return MergeTable(self.spark, f"{self.folder}/periods", self._PERIODS, "first_pickup")
 
@@ -155,26 +166,31 @@ class BusyPeriodStream(TripStream):
                 F.sum("total_amount").alias("revenue"),
             )
         )
-        self._table().merge(spans.drop("window"), self._combine, "inbox", batch_id)
+        merge_batch(self._table, spans.drop("window"), self._combine, batch_id)
 
     def result(self) -> DataFrame:
-        periods = self._joined(self._table().read(), "pulocationid")
+        periods = self._joined(self._table.read(), "pulocationid")
         return periods.where(F.col("trip_count") >= self.min_trips)
 
 
 def _backfill_trips(
-    kind: type[TripStream], spark: SparkSession, data_dir: str, output_dir: str | None
+    kind: type[TripStream],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    inbox: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
-    open_job = partial(kind, spark, folder=output_folder(spark, output_dir), lookups=inputs)
-    return backfill(open_job, inputs.path("trips"))
+    job = kind(spark, inbox or inputs.path("trips"), output_folder(spark, output_dir), inputs)
+    return job.catch_up(max_batch_bytes)
 
 
 def stream_processed_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **feed
 ) -> DataFrame:
     """Stream the trips into the processed store, each exactly once; return its main columns."""
-    return _backfill_trips(ProcessedTripStream, spark, data_dir, output_dir).select(
+    return _backfill_trips(ProcessedTripStream, spark, data_dir, output_dir, **feed).select(
         "vendorid",
         PICKUP,
         "pulocationid",
@@ -190,21 +206,21 @@ def stream_processed_trips(
 
 
 def stream_daily_weather_impact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **feed
 ) -> DataFrame:
     """Stream the trips into the daily revenue and severity mart, late ones included."""
-    return _backfill_trips(WeatherMartStream, spark, data_dir, output_dir)
+    return _backfill_trips(WeatherMartStream, spark, data_dir, output_dir, **feed)
 
 
 def stream_borough_demand_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **feed
 ) -> DataFrame:
     """Stream the trips into each borough's demand over the last hour, every 15 minutes."""
-    return _backfill_trips(DemandWindowStream, spark, data_dir, output_dir)
+    return _backfill_trips(DemandWindowStream, spark, data_dir, output_dir, **feed)
 
 
 def stream_zone_busy_periods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **feed
 ) -> DataFrame:
     """Stream the trips into each zone's unbroken stretches of pickups."""
-    return _backfill_trips(BusyPeriodStream, spark, data_dir, output_dir)
+    return _backfill_trips(BusyPeriodStream, spark, data_dir, output_dir, **feed)

@@ -1,7 +1,7 @@
 """A streaming watch over the untyped trip uploads."""
 
 import datetime as dt
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from rainfare.schemas import BIGINT, DATE, PICKUP, TRIP_UPLOADS, struct_of
 from rainfare.sources.inputs import open_inputs
 from rainfare.storage.merge_table import MergeTable
 from rainfare.storage.scratch import output_folder
-from rainfare.streaming.backfill import backfill
-from rainfare.streaming.job import StreamJob
+from rainfare.streaming.job import MAX_BATCH_BYTES, StreamJob, merge_batch
 
 
 class UploadMonitor(StreamJob):
@@ -32,12 +31,13 @@ class UploadMonitor(StreamJob):
         incomplete_count=BIGINT,
     )
 
+    @cached_property
     def _table(self) -> MergeTable:
         return MergeTable(self.spark, f"{self.folder}/counts", self._COUNTS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         incomplete = is_blank("trip_distance") | is_blank("fare_amount") | is_blank("total_amount")
-        return stream.select(
+        return rows.select(
             "record_id",
             F.to_date("received_at").alias("received_date"),
             (F.col("received_at") - parse_time(PICKUP) > F.lit(self.late_after)).alias("late"),
@@ -54,16 +54,20 @@ class UploadMonitor(StreamJob):
             F.count_if("late").alias("late_count"),
             F.count_if("incomplete").alias("incomplete_count"),
         )
-        self._table().merge(counts, partial(add_up, keys=["received_date"]), "inbox", batch_id)
+        merge_batch(self._table, counts, partial(add_up, keys=["received_date"]), batch_id)
 
     def result(self) -> DataFrame:
         share = F.col("incomplete_count") / F.col("record_count")
-        return self._table().read().withColumn("alert", share >= NULL_LIMIT)
+        return self._table.read().withColumn("alert", share >= NULL_LIMIT)
 
 
 def stream_upload_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the uploads, and watch each day for lateness and for 1% or more missing values."""
-    open_job = partial(UploadMonitor, spark, folder=output_folder(spark, output_dir))
-    return backfill(open_job, open_inputs(spark, data_dir).path("trip_uploads"))
+    inbox = inbox or open_inputs(spark, data_dir).path("trip_uploads")
+    return UploadMonitor(spark, inbox, output_folder(spark, output_dir)).catch_up(max_batch_bytes)

@@ -1,6 +1,7 @@
 """The batch job and the command line, from files to exports, through failures."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,9 @@ from rainfare.plans.etl import BatchJob, Retry
 from rainfare.plans.extract import SourceFiles
 from rainfare.plans.marts import filter_weather_mart
 from rainfare.plans.transform import transform_processed_trips
-from rainfare.schemas import TRIPS
+from rainfare.schemas import STRING, TRIPS, extended, struct_of
 from rainfare.sources.inputs import open_inputs
+from rainfare.sources.trip_files import ReadOptions
 from tests.rows import trip, tuples, weather_json, write_file
 
 RECORDS = [
@@ -66,10 +68,29 @@ def test_a_run_loads_everything_and_a_rerun_changes_nothing(spark, sources, out)
         assert (result.status, result.exit_code, result.steps_reused) == ("success", 0, [])
         assert result.loaded_rows == {name: rows for name, _, rows, *_ in TABLE_REPORT[:3]}
         assert tuples(job.table_report()) == TABLE_REPORT
+        assert result.location == f"file:{out}"
+        assert result.tables + result.views == [name for name, *_ in TABLE_REPORT]
     assert spark.read.parquet(f"{out}/exports/vendor_performance").count() == 2
     assert Path(out, "processed/trips/pickup_date=2023-03-02").is_dir()
 
 
+def test_undeclared_columns_pass_through_the_job_on_request(spark, sources, out):
+    noted = [trip(note="a"), trip(note="b"), trip(note="b")]
+    write_file(Path(sources.trips).with_name("more.parquet"), extended(TRIPS, note=STRING), noted)
+    job = BatchJob(spark, replace(sources, trip_options=ReadOptions(keep_undeclared=True)), out)
+    assert job.run().status == "success"
+    stored = [(None, 5, 3, 42.0), ("a", 1, 1, 12.0), ("b", 2, 1, 12.0)]
+    assert tuples(job.trips_report(struct_of(note=STRING))) == stored
+    assert tuples(job.table_report())[0] == ("daily_aggregations", "table", 3, 5, 66.0)
+
+
+def test_one_unusable_file_in_the_trips_folder_fails_the_run(spark, sources, out):
+    folder = Path(sources.trips).parent
+    write_file(folder / "2023-04.parquet", TRIPS[:10], [trip()])
+    result = BatchJob(spark, replace(sources, trips=str(folder)), out, retry=Retry(1)).run()
+    assert "2023-04.parquet lacks required column fare_amount" in result.error
+
+
 def test_extraction_waits_for_a_late_source(spark, sources, out, tmp_path):
     late = tmp_path / "late.json"
     waits = []

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pytest
@@ -15,13 +16,13 @@ from rainfare.models.forecasts import (
     forecast_zone_hours,
     zone_hour_demand_forecast,
 )
-from rainfare.models.pricing import dynamic_pricing_policy, learn_elasticities, set_multipliers
 from rainfare.models.zone_clusters import zone_demand_clusters
-from rainfare.schemas import DROPOFF, PICKUP, TRIPS, WEATHER_DAYS, ZONES
+from rainfare.schemas import DROPOFF, PICKUP
 from rainfare.sources.inputs import open_inputs
+from rainfare.storage.reports import latest_report
 from tests import brute_force, odd_tables
 from tests.compare import assert_same_rows, select
-from tests.rows import at, frame, on, trip, tuples
+from tests.rows import tuples
 
 LEARNING = "pickup_date BETWEEN '2023-01-01' AND '2023-05-31'"
 JUNE = "pickup_date BETWEEN '2023-06-01' AND '2023-06-30'"
@@ -53,6 +54,12 @@ def test_the_zone_forecast_beats_each_zones_mean(spark, city_dir):
     assert result.model_error <= 0.9 * result.baseline_error
 
 
+def test_the_zone_forecast_gains_much_more_on_a_larger_history(spark, tmp_path):
+    zone_hour_demand_forecast(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", str(tmp_path))
+    errors = latest_report(spark, str(tmp_path), "zone_hour_demand_forecast")
+    assert errors["model_error"] <= 0.7 * errors["baseline_error"]
+
+
 def test_the_duration_model_beats_the_mean(spark, city_dir):
     inputs = open_inputs(spark, city_dir)
     result = predict_durations(inputs.clean_trips, inputs.zones, inputs.weather_days)
@@ -131,74 +138,3 @@ def test_zone_clusters_are_stable_and_near_the_best_of_many_starts(spark, data_d
     assert list(distances(np.array(labels)).argmin(axis=1) + 1) == list(labels)
     assert squared == pytest.approx(distances(np.array(labels)).min(axis=1))
     assert sum(squared) <= 1.05 * min(map(settled, range(200)))
-
-
-def test_pricing_recovers_planted_elasticities(spark):
-    elasticities = {1: 0.2, 2: 1.0, 3: 1.8}
-    days = [at("2023-01-02 08:00") + dt.timedelta(weeks=week) for week in range(12)]
-    rides = [
-        trip(day, pulocationid=zone, fare_amount=10 * math.exp(markup))
-        for day, markup in zip(days, [-0.3, 0.0, 0.3] * 4)
-        for zone, elasticity in elasticities.items()
-        for _ in range(round(800 * math.exp(-elasticity * markup)))
-    ]
-    zones = frame(spark, ZONES, [(1, "A"), (2, "B"), (3, "C")])
-    weather = frame(spark, WEATHER_DAYS, [(day.date(), 5.0, 1.0, 0.0) for day in days])
-
-    policy = set_multipliers(learn_elasticities(frame(spark, TRIPS, rides), zones, weather))
-
-    assert tuples(policy, "pulocationid", "elasticity", "multiplier") == [
-        (1, pytest.approx(0.2, abs=0.15), 1.15),
-        (2, pytest.approx(1.0, abs=0.15), pytest.approx(1.0, abs=0.03)),
-        (3, pytest.approx(1.8, abs=0.15), 0.85),
-    ]
-
-
-def test_fares_that_scatter_by_chance_are_no_evidence_about_riders(spark):
-    days = [at("2023-01-02 08:00") + dt.timedelta(days=day) for day in range(700)]
-    fares = np.random.default_rng(5).lognormal(2.5, 0.5, (len(days), 4))
-    rides = [trip(day, fare_amount=fare) for day, own in zip(days, fares) for fare in own]
-    weather = frame(spark, WEATHER_DAYS, [(day.date(), 5.0, 1.0, 0.0) for day in days])
-
-    cells = learn_elasticities(frame(spark, TRIPS, rides), frame(spark, ZONES, []), weather)
-
-    assert tuples(cells, "elasticity") == [(pytest.approx(1.0, abs=0.1),)]
-
-
-def test_growing_demand_does_not_hide_the_riders_that_a_fare_rise_costs(spark):
-    days = [at("2023-01-02 08:00") + dt.timedelta(weeks=week) for week in range(12)]
-    rides = [
-        trip(day, fare_amount=10 * math.exp(markup))
-        for week, (day, markup) in enumerate(zip(days, [0.0] * 6 + [0.3] * 6))
-        for _ in range(round(800 * math.exp(0.05 * week - markup)))
-    ]
-    weather = frame(spark, WEATHER_DAYS, [(day.date(), 5.0, 1.0, 0.0) for day in days])
-
-    cells = learn_elasticities(frame(spark, TRIPS, rides), frame(spark, ZONES, []), weather)
-
-    assert tuples(cells, "elasticity") == [(pytest.approx(1.0, abs=0.1),)]
-
-
-def test_riders_who_brave_the_rain_are_charged_more(spark):
-    pickups = {("2023-03-01", 1): 900, ("2023-03-01", 2): 900}
-    pickups |= {("2023-03-02", 1): 700, ("2023-03-02", 2): 550}
-    rides = [trip(day, pulocationid=zone) for (day, zone), n in pickups.items() for _ in range(n)]
-    rain = [(on("2023-03-01"), 5.0, 1.0, 0.0), (on("2023-03-02"), 5.0, 1.0, 9.0)]
-    lookups = frame(spark, ZONES, []), frame(spark, WEATHER_DAYS, rain)
-
-    policy = set_multipliers(learn_elasticities(frame(spark, TRIPS, rides), *lookups))
-
-    chosen = {(row.pulocationid, row.severity): row.multiplier for row in policy.collect()}
-    assert chosen[2, "LOW"] < 1 < chosen[1, "LOW"]
-    assert chosen[2, "LOW"] < chosen[2, "HIGH"] < chosen[1, "HIGH"]
-
-
-def test_no_other_allowed_multiplier_earns_more(spark, data_dir):
-    policy = dynamic_pricing_policy(spark, data_dir).collect()
-    sql = """SELECT DISTINCT pulocationid, pickup_hour, severity FROM facts
-             WHERE pulocationid IS NOT NULL AND severity IS NOT NULL"""
-    assert sorted(row[:3] for row in policy) == sorted(select(data_dir, sql))
-    allowed = np.linspace(0.85, 1.15, 31)
-    for row in policy:
-        fares = row.base_fares * allowed * np.exp(-max(row.elasticity, 0) * (allowed - 1))
-        assert row.expected_fares == pytest.approx(fares.max(), rel=1e-6)

@@ -1,48 +1,100 @@
 """Reading drifting Parquet, CSV and JSON. The broken inputs are made up for the tests."""
 
 import csv
+import datetime as dt
 import io
-import logging
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rainfare.operators.weather import prepare_weather
-from rainfare.schemas import TRIPS, ZONE_CSV_LINES
-from rainfare.sources.trip_files import REQUIRED, DeliveryError, find_deliveries, read_trip_files
+from rainfare.insights.demand import borough_summary
+from rainfare.operators.weather import flatten_documents, inspect_documents, prepare_weather
+from rainfare.plans.extract import extract_raw_snapshots, extract_trips
+from rainfare.schemas import PICKUP, TRIPS, ZONE_CSV_LINES
+from rainfare.sources.trip_files import REQUIRED, DeliveryError, ReadOptions, read_trip_files
 from rainfare.sources.weather import flatten_weather_docs, read_weather_files, validate_weather_docs
 from rainfare.sources.zone_csv import parse_zone_lines, read_zone_files
+from rainfare.storage.reports import latest_report
 from tests import odd_tables
-from tests.rows import frame, on, trip, tuples, weather_json, write_file
+from tests.rows import NAN, at, frame, on, trip, tuples, weather_json, write_file
 
 BARE_TRIP = {name: trip()[name] for name in REQUIRED}
 
 
 def deliver(path, record):
+    path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([record]), path)
 
 
-def test_deliveries_match_by_name_whatever_their_case_order_and_number_types(
-    spark, tmp_path, caplog
-):
-    write_file(tmp_path / "a.parquet", TRIPS, [trip(airport_fee=1.25)])
+@pytest.mark.parametrize("glob", ["", "/*"])
+def test_deliveries_match_by_name_whatever_their_case_order_and_number_types(spark, tmp_path, glob):
+    folder, out = tmp_path / "in coming", str(tmp_path / "out")
     drifted = {name.upper(): value for name, value in reversed(BARE_TRIP.items())}
-    deliver(tmp_path / "b_2023-04.parquet", {**drifted, "FARE_AMOUNT": 7, "MTA_tax": 0.5, "x": "y"})
+    deliver(folder / "a_2023-04.parquet", {**drifted, "FARE_AMOUNT": 7, "MTA_tax": 0.5, "x": "y"})
+    write_file(folder / "b[1] 100%.parquet", TRIPS, [trip(airport_fee=1.25)])
 
-    with caplog.at_level(logging.INFO, "rainfare"):
-        trips = read_trip_files(spark, f"{tmp_path}/*")
+    trips = extract_trips(spark, f"{folder}{glob}", out)
 
     assert trips.schema.simpleString() == TRIPS.simpleString()
     assert tuples(trips, "source_month", "fare_amount", "airport_fee", "transit_tax") == [
         (on("2023-03-01"), 10.0, 1.25, None),
         (on("2023-04-01"), 7.0, None, 0.5),
     ]
-    regular, drifting = find_deliveries(spark, f"{tmp_path}/*")
-    assert (regular.absent, regular.undeclared) == ([], [])
-    assert "airport_fee" in drifting.absent and drifting.undeclared == ["x"]
-    assert "undeclared ['x']" in caplog.text
+    drifting, regular = latest_report(spark, out, "deliveries").values()
+    assert regular == {"absent": [], "undeclared": []}
+    assert "airport_fee" in drifting["absent"] and drifting["undeclared"] == ["x"]
+
+
+def test_files_of_one_layout_share_a_scan_and_take_their_month_from_the_path(spark, tmp_path):
+    for name in ("2023-01.parquet", "2023-02/part.parquet", "2022-12/late_2023-03.parquet"):
+        deliver(tmp_path / name, BARE_TRIP)
+    trips = read_trip_files(spark, str(tmp_path))
+    assert tuples(trips, "source_month") == [(on(f"2023-0{month}-01"),) for month in (1, 2, 3)]
+    assert "Union" not in trips._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_columns_that_name_folders_are_read_from_the_path(spark, tmp_path):
+    trips = frame(spark, TRIPS, [trip(), trip(vendorid=None)])
+    trips.write.partitionBy("source_month", "vendorid").parquet(f"{tmp_path}/trips")
+    assert tuples(read_trip_files(spark, f"{tmp_path}/trips")) == tuples(trips)
+
+
+@pytest.mark.parametrize("query", [extract_raw_snapshots, borough_summary])
+def test_one_unusable_file_in_a_folder_fails_jobs_and_reports(spark, tmp_path, query):
+    write_file(tmp_path / "trips.parquet/a.parquet", TRIPS, [trip()])
+    deliver(tmp_path / "trips.parquet/b.parquet", {n: BARE_TRIP[n] for n in REQUIRED[1:]})
+    with pytest.raises(DeliveryError, match="b.parquet lacks required column vendorid"):
+        query(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("session_zone", ["America/New_York", "Asia/Tokyo"])
+def test_zoned_times_and_nan_ids_are_read_alike_in_any_session(spark, tmp_path, session_zone):
+    instant = at("2023-03-01 02:00:00.000007").replace(tzinfo=dt.timezone.utc)
+    deliver(tmp_path / "zoned.parquet", {**BARE_TRIP, PICKUP: instant, "vendorid": NAN})
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", session_zone)
+
+    def read(**options):
+        trips = read_trip_files(session, str(tmp_path), ReadOptions(**options))
+        return tuples(trips, "vendorid", PICKUP)
+
+    assert read() == [(None, at("2023-03-01 02:00:00.000007"))]
+    assert read(time_zone="Europe/Paris") == [(None, at("2023-03-01 03:00:00.000007"))]
+
+
+def test_undeclared_columns_are_kept_on_request_unless_they_would_change(spark, tmp_path):
+    deliver(tmp_path / "a.parquet", BARE_TRIP)
+    deliver(tmp_path / "b.parquet", {**BARE_TRIP, "meter": 1})
+    deliver(tmp_path / "c.parquet", {**BARE_TRIP, "note": "x", "METER": 2})
+    keep = ReadOptions(keep_undeclared=True)
+    kept = tuples(read_trip_files(spark, str(tmp_path), keep), "meter", "note")
+    assert kept == [(None, None), (1, None), (2, "x")]
+    for name, complaint in {"meter": "another type", "precip": "processing uses"}.items():
+        deliver(tmp_path / "d.parquet", {**BARE_TRIP, name: "text"})
+        with pytest.raises(DeliveryError, match=complaint):
+            read_trip_files(spark, str(tmp_path), keep)
 
 
 @pytest.mark.parametrize(
@@ -95,6 +147,16 @@ def test_weather_is_prepared_alike_from_text_from_parsed_json_and_from_flat_rows
     assert [tuples(prepare_weather(form)) for form in forms] == [expected] * 3
 
 
+def test_validation_and_flattening_agree_on_what_is_valid_json(spark):
+    sound = weather_json(["2023-01-01"])
+    key_twice = sound.replace('"time"', '"note": 1, "note": 2, "time"')
+    texts = [key_twice, sound + '],"x":[1', sound + '],"closed":true} junk', f"{sound},{{}}]}} x"]
+    docs = frame(spark, "doc_id long, json_text string", enumerate(texts))
+    assert tuples(flatten_documents(docs), "doc_id") == [(0,)]
+    statuses = [(0, "ok"), (1, "unreadable"), (2, "unreadable"), (3, "unreadable")]
+    assert tuples(inspect_documents(docs), "doc_id", "status") == statuses
+
+
 def test_exactly_the_documents_without_rows_are_quarantined(spark, odd_dir, tmp_path):
     verdicts = validate_weather_docs(spark, odd_dir, str(tmp_path))
     statuses = dict(tuples(verdicts, "doc_id", "status"))

@@ -92,6 +92,32 @@ def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
     assert warehouse.table("numbers").count() == 3
 
 
+def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
+    warehouse, trips = Warehouse(spark, str(tmp_path), "marking"), f"{tmp_path}/processed/trips"
+    warehouse.replace_table("numbers", spark.range(3))
+    spark.range(9).write.parquet(trips)
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        warehouse.export("numbers", trips)
+    assert spark.read.parquet(trips).count() == 9
+    assert [warehouse.export("numbers", f"{tmp_path}/copy").count() for _ in range(2)] == [3, 3]
+
+
+def test_a_warehouse_serves_and_lists_nothing_of_another_folder(spark, tmp_path):
+    one, other = (Warehouse(spark, f"{tmp_path}/{name}", "shared") for name in ("o ne", "other"))
+    one.replace_table("numbers", spark.range(3))
+    one.replace_view("shown", "SELECT * FROM shared.numbers")
+    spark.range(2).write.saveAsTable("shared.by_hand")
+    for name in ("numbers", "shown"):
+        with pytest.raises(MissingTableError, match="another folder"):
+            other.export(name)
+    assert other.contents() == {}
+    assert one.contents() == {"by_hand": "table", "numbers": "table", "shown": "view"}
+
+    other.replace_table("numbers", spark.range(5))
+
+    assert [warehouse.table("numbers").count() for warehouse in (one, other)] == [3, 5]
+
+
 def test_a_forgotten_table_is_found_again_by_its_files(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "forgetful")
     with pytest.raises(MissingTableError, match="numbers"):

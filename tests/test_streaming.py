@@ -1,25 +1,29 @@
 """Streaming jobs: batch borders, repeats across batches and crashes must make no difference."""
 
 import os
-from functools import partial
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from rainfare.schemas import TRIPS
+from rainfare.schemas import PICKUP, TRIPS
 from rainfare.sources.inputs import open_inputs
 from rainfare.sql_specs import load_specs
-from rainfare.streaming.backfill import backfill
+from rainfare.storage.scratch import shared_folder
+from rainfare.streaming.job import SeenRows
 from rainfare.streaming.trips import (
     BusyPeriodStream,
     DemandWindowStream,
     ProcessedTripStream,
     WeatherMartStream,
+    stream_daily_weather_impact,
 )
 from rainfare.streaming.uploads import UploadMonitor
 from tests import odd_tables
 from tests.compare import assert_matches_sql
-from tests.rows import at, trip, tuples, write_file
+from tests.rows import at, frame, trip, tuples, write_file
 
 SPECS = load_specs()
 
@@ -95,12 +99,55 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, odd_dir, tmp_
     rows, folder = odd_tables.trips(), tmp_path / "job"
     for number in range(3):
         write_file(tmp_path / f"table/{number}.parquet", TRIPS, rows[number::3])
-    job = partial(WeatherMartStream, spark, folder=str(folder), lookups=open_inputs(spark, odd_dir))
 
-    mart = backfill(job, str(tmp_path / "table"))
+    for _ in range(2):
+        feed = {"inbox": str(tmp_path / "table"), "max_batch_bytes": 1}
+        mart = stream_daily_weather_impact(spark, odd_dir, str(folder), **feed)
 
     assert_matches_sql(mart, SPECS["stream_daily_weather_impact"], odd_dir)
-    assert (folder / "checkpoint/commits/2").exists() and not (folder / "inbox").exists()
+    assert sorted(path.name for path in folder.glob("checkpoint/commits/?")) == ["0", "1", "2"]
+    assert not (folder / "inbox").exists()
+
+
+def test_a_file_without_a_required_column_stops_the_stream(spark, odd_dir, tmp_path):
+    write_file(tmp_path / "inbox/short.parquet", TRIPS[:11], [trip()])
+    with pytest.raises(StreamingQueryException, match="lacks required column total_amount"):
+        open_job(WeatherMartStream, spark, tmp_path, odd_dir).catch_up()
+
+
+def test_a_batch_probes_only_the_hashes_of_its_own_days(spark, tmp_path, capsys):
+    seen = SeenRows(str(tmp_path), F.col("source_month"), F.to_date(PICKUP))
+    seen.admit(frame(spark, TRIPS, [trip(f"2023-03-0{day}") for day in range(1, 8)]), 0)
+    hits = seen.probe(frame(spark, TRIPS, [trip("2023-03-01")]), 1, {"2023-03-01": [19417]})
+
+    hits.explain("formatted")
+
+    plan = capsys.readouterr().out
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<row_hash:bigint,day:int>"]
+    assert "EqualTo(day,19417)" in plan and tuples(hits, "day") == [(19417,)]
+
+
+def test_rows_with_the_same_hash_are_still_compared_in_full(spark, tmp_path):
+    # A hash skips nulls, so these two collide.
+    one, other = trip(extra=1.0, tip_amount=None), trip(extra=None, tip_amount=1.0)
+    seen = SeenRows(str(tmp_path), F.col("source_month"), F.to_date(PICKUP))
+    seen.admit(frame(spark, TRIPS, [one]), 0)
+    assert tuples(seen.admit(frame(spark, TRIPS, [one, other]), 1), "tip_amount") == [(1.0,)]
+
+
+def test_scratch_and_old_versions_stay_level_over_twenty_batches(spark, odd_dir, tmp_path):
+    shared, left_over = Path(shared_folder(spark).removeprefix("file:")), []
+
+    class Watched(WeatherMartStream):
+        def store(self, new_rows, batch_id):
+            super().store(new_rows, batch_id)
+            left_over.append(len([*shared.iterdir(), *tmp_path.glob("job/mart/data/*")]))
+
+    for number in range(20):
+        write_file(tmp_path / f"inbox/{number}.parquet", TRIPS, [trip(minutes=number)])
+    mart = open_job(Watched, spark, tmp_path, odd_dir).catch_up(max_batch_bytes=1)
+    assert tuples(mart, "trip_count") == [(20,)]
+    assert left_over[1:] == [left_over[1]] * 19
 
 
 def test_a_file_written_long_before_it_arrives_still_counts(spark, odd_dir, tmp_path):

@@ -1,5 +1,7 @@
 """Incremental loads and merges: repeats, order of arrival and stops must make no difference."""
 
+from pathlib import Path
+
 import pytest
 
 from rainfare.operators.aggregates import by_day_and_borough
@@ -19,8 +21,9 @@ from rainfare.schemas import (
     ZONES,
 )
 from rainfare.sources.inputs import open_inputs
+from rainfare.sources.trip_files import DeliveryError
 from rainfare.storage.journal import Journal
-from tests.rows import at, frame, on, trip, tuples, upload, weather_json
+from tests.rows import at, frame, on, trip, tuples, upload, weather_json, write_file
 
 
 def power_cut(*_):
@@ -31,9 +34,10 @@ def test_a_monthly_load_that_stopped_is_repeated_without_counting_twice(
     spark, tmp_path, monkeypatch
 ):
     zones = frame(spark, ZONES, [(1, "Velmoor")])
-    april = frame(spark, TRIPS, [trip(minutes=20, fare_amount=20.0, source_month=on("2023-04-01"))])
+    late = trip(minutes=20, fare_amount=20.0, source_month=on("2023-04-01"))
+    april = write_file(tmp_path / "in/april.parquet", TRIPS, [late])
     table = DailyTable(spark, str(tmp_path))
-    table.load(frame(spark, TRIPS, [trip(), trip()]), zones)
+    table.load(write_file(tmp_path / "in/march.parquet", TRIPS, [trip(), trip()]), zones)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Journal, "append", power_cut)
         table.load(april, zones)
@@ -47,18 +51,50 @@ def test_a_monthly_load_that_stopped_is_repeated_without_counting_twice(
 
 def test_a_backlog_is_loaded_in_date_order_however_old_its_files(spark, tmp_path):
     months = [on("0001-01-01"), *[on(f"2022-{month:02d}-01") for month in range(1, 13)]]
-    trips = frame(spark, TRIPS, [trip(source_month=month) for month in reversed(months)])
+    for number, month in enumerate(reversed(months)):
+        write_file(tmp_path / f"in/{number}.parquet", TRIPS, [trip(source_month=month)])
     table = DailyTable(spark, str(tmp_path))
-    assert table.load(trips, frame(spark, ZONES, [])) == months
+    assert table.load(f"{tmp_path}/in", frame(spark, ZONES, [])) == months
     assert tuples(table.read(frame(spark, WEATHER_DAYS, [])), "trip_count") == [(13,)]
 
 
 def test_trips_that_name_no_file_are_not_loaded(spark, tmp_path):
-    trips = frame(spark, TRIPS, [trip(), trip(source_month=None)])
+    trips = write_file(tmp_path / "in/a.parquet", TRIPS, [trip(), trip(source_month=None)])
     with pytest.raises(ValueError, match="source_month"):
         DailyTable(spark, str(tmp_path)).load(trips, frame(spark, ZONES, []))
 
 
+def test_loaded_files_are_not_opened_again_and_their_months_take_no_more(spark, tmp_path):
+    table, zones, inbox = DailyTable(spark, str(tmp_path)), frame(spark, ZONES, []), tmp_path / "i n"
+    for part in ("a", "b"):
+        write_file(inbox / f"march_{part}.parquet", TRIPS, [trip()])
+    assert table.load(str(inbox), zones) == [on("2023-03-01")]
+
+    (inbox / "march_a.parquet").write_text("made unreadable for the test")
+    write_file(inbox / "april.parquet", TRIPS, [trip(source_month=on("2023-04-01"))])
+    assert table.load(str(inbox), zones) == [on("2023-04-01")]
+
+    write_file(inbox / "march_c.parquet", TRIPS, [trip(minutes=3)])
+    with pytest.raises(DeliveryError, match="march_c.parquet is new, but 2023-03-01 was loaded"):
+        table.load(str(inbox), zones)
+    assert tuples(table.read(frame(spark, WEATHER_DAYS, [])), "trip_count") == [(2,)]
+
+
+def test_a_half_written_reissue_is_redone(spark, tmp_path, monkeypatch):
+    reissue = frame(spark, TRIP_REISSUES, [trip(minutes=n, revision=1) for n in range(8)])
+    store = TripStore(spark, str(tmp_path))
+    store.start_with(frame(spark, TRIPS, [trip()]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Journal, "append", power_cut)
+        store.apply(reissue.repartition(2))
+    Path(store.read().inputFiles()[0].removeprefix("file://")).unlink()
+    assert 0 < store.read().count() < 8
+
+    store.apply(reissue)
+
+    assert tuples(store.read()) == tuples(reissue)
+
+
 def test_only_a_newer_revision_replaces_a_delivery(spark, tmp_path):
     def reissue(revision):
         return frame(spark, TRIP_REISSUES, [trip(revision=revision, total_amount=float(revision))])
