@@ -55,6 +55,11 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
     return heads
 
 
+def in_longer_run(heads: np.ndarray) -> np.ndarray:
+    """Whether each element shares its run with another, given the ``run_heads``."""
+    return ~(heads & np.roll(heads, -1))
+
+
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings end to end, and the offsets of the strings in them."""
     strings = strings.cast(pa.large_binary())

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from rainfare.llm.groups import with_group_totals
 from rainfare.storage.scratch import materialize
 
-_LINKS = "node long, root long"
+LINKS = "node long, root long"
 _LINKS_IN_MEMORY = 1_000_000
 
 
-def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+def as_stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Links from each node to the smallest node that these links connect it with."""
     ends = [batch[side].to_numpy() for side in ("node", "root") for batch in links]
     nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
@@ -38,10 +38,10 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= _LINKS_IN_MEMORY:
-            yield _stars(held)
+            yield as_stars(held)
             held = []
     if held:
-        yield _stars(held)
+        yield as_stars(held)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     links = links.toDF("node", "root")
     while True:
-        by_node = links.mapInArrow(_contract, _LINKS).repartition(node).sortWithinPartitions(node)
-        stars = materialize(by_node.mapInArrow(_contract, _LINKS))
+        by_node = links.mapInArrow(_contract, LINKS).repartition(node).sortWithinPartitions(node)
+        stars = materialize(by_node.mapInArrow(_contract, LINKS))
         arcs = stars.union(stars.select("root", "node")).toDF("node", "other")
         around = arcs.groupBy(node).agg(F.min(other).alias("least"), F.count("*").alias("degree"))
         if not around.where((F.col("least") < node) & (F.col("degree") > 1)).count():

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import lists
 
-_SALTS = 1024
 _MAX_FILTER_WORDS = 2**21
 
 
@@ -19,10 +18,11 @@ def with_group_totals(
     """Add totals over all rows of the same non-null ``key``, as a window over the key would.
 
     Each total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and its argument. A key is split by
-    the values of ``salt_by``, so no task sees more of a group than a thousandth of its rows or
-    one partial total per salt. ``rows`` is read twice.
+    the values of ``salt_by``, into as many parts as a shuffle has partitions. No task
+    sees more of a group than one part, or one total of each part. ``rows`` is read twice.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     parts = [total(value).alias(name) for name, (total, value) in totals.items()]
     group = Window.partitionBy(key)
     wholes = {name: total(name).over(group) for name, (total, _) in totals.items()}

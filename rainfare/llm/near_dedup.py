@@ -13,7 +13,8 @@ No bucket is capped or expanded into all its pairs. Each step below is exact:
 2. Texts with equal shingle counts are linked outright, and one of them stands for all.
 3. The members of a bucket are compared with its most typical member, the pivot.
 4. Where a bucket still spans several classes, members outside the largest are compared with those
-   of other classes, in tiles, unless their weights or their distances to the pivot rule it out.
+   of other classes, unless their weights or their distances to the pivot rule it out. This is
+   done in tiles of bounded size, which return only enough links to connect their classes.
 
 Words are split at ASCII white space, and case is ignored. Texts without a word form one class.
 """
@@ -30,13 +31,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.llm import weighted_minhash
 from rainfare.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts
-from rainfare.llm.components import connected_components
+from rainfare.llm.components import LINKS, as_stars, connected_components
 from rainfare.llm.corpus import doc_id, doc_rank, unicode_text, whole_text
 from rainfare.llm.groups import key_filter, with_group_totals
 from rainfare.operators.frames import join_groups
 from rainfare.storage.scratch import materialize
 
 _ROUNDING = 1e-9
+_WEIGHT_PER_TILE_PLACE = 1000
 _DOCUMENT = ["doc_id", "text_hash"]
 
 # All null for a text that can have no partner. The set lacks the shingles that are unique.
@@ -63,8 +65,8 @@ class NearSearch:
     band_rows: int = 6
     """With 24 bands of 6 samples, 99.93% of the pairs right at 0.8 share a band."""
     block_bytes: int = BLOCK_BYTES
-    tile: int = 2000
-    """The members of a bucket that one task compares with as many others."""
+    tile: int = 1000
+    """The members of a bucket that are compared with as many others at once; fewer if long."""
 
     @property
     def least(self) -> float:
@@ -110,8 +112,9 @@ def _classes(docs: DataFrame, search: NearSearch) -> DataFrame:
     members = _bucket_members(grouped.where(F.col("node") == F.col("stand_in")), search)
     to_pivots = members.where(F.col("node") != F.col("pivot")).select("node", "pivot")
     compared = _compare(to_pivots, suspects)
-    roots = connected_components(_links(compared, search).union(grouped.select("node", "stand_in")))
-    further = _links(_compare(_open_pairs(members, compared, roots, search), suspects), search)
+    links = compared.where(F.col("similarity") >= search.least).select("node", "other")
+    roots = connected_components(links.union(grouped.select("node", "stand_in")))
+    further = _tile_links(_open_tiles(members, compared, roots, search), suspects, search)
     if not further.isEmpty():
         roots = connected_components(roots.union(further))
 
@@ -199,55 +202,82 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
     sets = profiles.select("node", F.struct("total", "hashes", "weights"))
     joined = (
-        materialize(pairs.toDF("node", "other").distinct())
+        pairs.toDF("node", "other")
+        .distinct()
         .join(sets.toDF("node", "own"), "node")
         .join(sets.toDF("other", "theirs"), "other")
     )
     return materialize(joined.mapInArrow(measure, "node long, other long, similarity double"))
 
 
-def _links(compared: DataFrame, search: NearSearch) -> DataFrame:
-    return compared.where(F.col("similarity") >= search.least).select("node", "other")
-
-
-def _open_pairs(
+def _open_tiles(
     members: DataFrame, to_pivots: DataFrame, roots: DataFrame, search: NearSearch
 ) -> DataFrame:
-    """The pairs in a bucket that are in different classes so far, and might still be linked."""
+    """The members of each tile that might be linked with one of another class in it.
+
+    The rows of a bucket's tiles are its strays, which lie outside its largest class, and the
+    columns are all its members but the pivot.
+    """
     members = materialize(
         members.join(to_pivots.toDF("node", "pivot", "similarity"), ["node", "pivot"])
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    largest = F.max(F.struct("count", "root"))
+    places = F.sum(F.ceil(F.col("total") / _WEIGHT_PER_TILE_PLACE)).alias("places")
+    largest = F.max(F.struct("places", "root"))
     split_buckets = materialize(
         members.groupBy("bucket", "root")
-        .count()
+        .agg(places)
         .groupBy("bucket")
         .agg(
             largest["root"].alias("main"),
-            F.ceil((F.sum("count") - largest["count"]) / search.tile).alias("rows"),
-            F.ceil(F.sum("count") / search.tile).alias("columns"),
+            F.ceil((F.sum("places") - largest["places"]) / search.tile).alias("rows"),
+            F.ceil(F.sum("places") / search.tile).alias("columns"),
         )
         .where(F.col("rows") > 0)
     )
     members = members.join(split_buckets, "bucket")
+    member = F.struct("node", "root", "total", "sharable", "similarity")
 
     def tiled(side: DataFrame, name: str, in_one: str, in_all: str) -> DataFrame:
-        return side.select(
-            "bucket",
-            F.pmod(F.xxhash64("node"), F.col(in_one)).alias(in_one),
-            F.explode(F.sequence(F.lit(0), F.col(in_all) - 1)).alias(in_all),
-            F.struct("node", "root", "main", "total", "sharable", "similarity").alias(name),
+        own = F.pmod(F.xxhash64("node"), F.col(in_one)).alias(in_one)
+        every = F.explode(F.sequence(F.lit(0), F.col(in_all) - 1)).alias(in_all)
+        return side.select("bucket", own, every, member.alias(name))
+
+    def may_link(a: Column, b: Column) -> Column:
+        most_shared = F.least(a["sharable"], b["sharable"])
+        return (
+            (a["root"] != b["root"])
+            & (most_shared >= search.least * (a["total"] + b["total"] - most_shared))
+            & (F.abs(a["similarity"] - b["similarity"]) <= 1 - search.least)
         )
 
-    strays = tiled(members.where(F.col("root") != F.col("main")), "a", "rows", "columns")
-    a, b = F.col("a"), F.col("b")
-    most_shared = F.least(a["sharable"], b["sharable"])
+    def undecided(side: str, facing: str) -> Column:
+        hopeful = F.filter(side, lambda a: F.exists(facing, lambda b: may_link(a, b)))
+        return F.transform(hopeful, lambda a: a.withField("is_row", F.lit(side == "strays")))
+
+    tile = ["bucket", "rows", "columns"]
+    both_sides = F.concat(undecided("strays", "others"), undecided("others", "strays"))
     return (
-        strays.join(tiled(members, "b", "columns", "rows"), ["bucket", "rows", "columns"])
-        .where((b["root"] == b["main"]) | (a["root"] < b["root"]))
-        .where(most_shared >= search.least * (a["total"] + b["total"] - most_shared))
-        .where(F.abs(a["similarity"] - b["similarity"]) <= 1 - search.least)
-        .select(F.greatest(a["node"], b["node"]), F.least(a["node"], b["node"]))
+        tiled(members.where(F.col("root") != F.col("main")), "strays", "rows", "columns")
+        .unionByName(tiled(members, "others", "columns", "rows"), allowMissingColumns=True)
+        .groupBy(*tile)
+        .agg(*[F.collect_list(side).alias(side) for side in ("strays", "others")])
+        .select(F.xxhash64(*tile).alias("tile"), F.inline(both_sides))
+        .select("tile", "node", "root", "is_row")
     )
+
+
+def _tile_links(tiles: DataFrame, profiles: DataFrame, search: NearSearch) -> DataFrame:
+    """Compare the rows of each tile with its columns, and link the classes that turn out near."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        is_row, roots, totals = (tile[name].to_numpy() for name in ("is_row", "root", "total"))
+        rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+        shared = weighted_minhash.shared_weights(tile, rows, columns)
+        near = np.nonzero(shared >= search.least * (totals[rows, None] + totals[columns] - shared))
+        found = pa.record_batch({"node": roots[rows[near[0]]], "root": roots[columns[near[1]]]})
+        return pa.table(as_stars([found]))
+
+    sets = profiles.select("node", "total", "hashes", "weights")
+    return materialize(tiles.join(sets, "node").groupBy("tile").applyInArrow(link, LINKS))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from rainfare.llm.arrays import run_heads, windows
+from rainfare.llm.arrays import in_longer_run, run_heads, windows
 
 # A perfect difference set: its differences give each remainder from 1 to 30 exactly once.
 PERIOD = 31
@@ -47,7 +47,7 @@ class SuffixSorter:
         heads, places, step = run_heads(prefixes[order]), np.arange(real), len(COVER)
         while len(places):
             ranks[order] = np.maximum.accumulate(np.where(heads, places, 0))
-            tied = _in_longer_run(heads)
+            tied = in_longer_run(heads)
             order, places = order[tied], places[tied]
             ahead = ranks[np.minimum(order + step, len(sample) - 1)]
             keys = ranks[order] * len(sample) + ahead
@@ -69,7 +69,7 @@ class SuffixSorter:
         positions = positions[order]
         heads, places = run_heads(prefixes[order]), np.arange(len(positions))
         random = np.random.default_rng(0)
-        while (tied := _in_longer_run(heads)).any():
+        while (tied := in_longer_run(heads)).any():
             heads, places = heads[tied], places[tied]
             members, firsts, groups = positions[places], np.flatnonzero(heads), np.cumsum(heads) - 1
             pivots = members[random.integers(firsts, np.append(firsts[1:], len(places)))]
@@ -102,11 +102,6 @@ class SuffixSorter:
                 yield self.sort(bucket)
 
 
-def _in_longer_run(heads: np.ndarray) -> np.ndarray:
-    """Whether each element shares its run with another, given where the runs begin."""
-    return ~(heads & np.append(heads[1:], True)[: len(heads)])
-
-
 def least_of_equal_strings(
     text: np.ndarray, positions: np.ndarray, values: np.ndarray, length: int, bucket_size: int
 ) -> np.ndarray:

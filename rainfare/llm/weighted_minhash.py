@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from rainfare.llm import arrays
 
 _SHINGLES_AT_ONCE = 128
+_LAYERS_AT_ONCE = 1024
 
 
 class Shingles(NamedTuple):
@@ -65,9 +66,38 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return placed.reshape(bands, -1).sum(axis=1).view(np.int64)
 
 
-def shared_weight(hashes: bytes, weights: bytes, other_hashes: bytes, other_weights: bytes) -> float:
-    """The sum of the lesser weights of the shingles in both of two stored sets."""
+def shared_weight(hashes, weights, other_hashes, other_weights) -> float:
+    """The sum of the lesser weights of the shingles in both of two sets, given as stored bytes."""
     both = [np.frombuffer(stored, np.uint64) for stored in (hashes, other_hashes)]
     _, here, there = np.intersect1d(*both, assume_unique=True, return_indices=True)
     own, other = (np.frombuffer(stored, np.float32) for stored in (weights, other_weights))
     return np.minimum(own[here], other[there]).sum(dtype=np.float64)
+
+
+def shared_weights(sets: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The ``shared_weight`` of the ``rows`` among some stored sets with the ``columns``.
+
+    The weights that a shingle has in these sets are cut into layers, one per distinct weight. Two
+    sets then share the layers that both reach, which is a product of matrices.
+    """
+    stored, offsets = arrays.flat_bytes(sets["hashes"])
+    hashes, owners = np.frombuffer(stored, np.uint64), arrays.owners_of(np.diff(offsets) // 8)
+    weights = np.frombuffer(arrays.flat_bytes(sets["weights"])[0], np.float32).astype(np.float64)
+    order = np.lexsort((weights, hashes))
+    order = order[arrays.in_longer_run(arrays.run_heads(hashes[order]))]
+    hashes, weights, owners = hashes[order], weights[order], owners[order]
+
+    new_shingle, new_layer = arrays.run_heads(hashes), arrays.run_heads(hashes, weights)
+    heights = np.where(new_shingle, weights, np.diff(weights, prepend=0))[new_layer]
+    top = np.cumsum(new_layer) - 1
+    bottom = np.maximum.accumulate(top * new_shingle)
+    shared = np.zeros((len(rows), len(columns)))
+    for first in range(0, len(heights), _LAYERS_AT_ONCE):
+        part = heights[first : first + _LAYERS_AT_ONCE]
+        inside = slice(np.searchsorted(top, first), np.searchsorted(bottom, first + len(part)))
+        low = np.maximum(bottom[inside] - first, 0)
+        spans = np.minimum(top[inside] - first + 1, len(part)) - low
+        reaches = np.zeros((len(sets), len(part)))
+        reaches[np.repeat(owners[inside], spans), arrays.ranges(low, spans)] = 1
+        shared += (reaches[rows] * part) @ reaches[columns].T
+    return shared

@@ -15,7 +15,7 @@ from rainfare.llm.arrays import mix
 from rainfare.llm.components import connected_components
 from rainfare.llm.corpus import WORD
 from rainfare.llm.near_dedup import NearSearch, drop_near_copies, find_near_copies
-from rainfare.llm.weighted_minhash import consistent_samples
+from rainfare.llm.weighted_minhash import consistent_samples, shared_weights
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, edited, frame, prose, rank, read_documents
 
@@ -48,6 +48,15 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     assert agree.mean() == pytest.approx(similarity, abs=0.025)
 
 
+def test_a_tile_gives_the_shared_weight_of_all_its_pairs():
+    weights = np.random.default_rng(0).integers(4, size=(30, 900)).astype(np.float32)
+    weights[0] = 0
+    hashes = mix(np.arange(900, dtype=np.uint64))
+    stored = [{"hashes": hashes[w > 0].tobytes(), "weights": w[w > 0].tobytes()} for w in weights]
+    shared = shared_weights(pa.Table.from_pylist(stored), np.arange(10), np.arange(10, 30))
+    assert np.array_equal(shared, np.minimum(weights[:10, None], weights[10:]).sum(axis=2))
+
+
 def test_components_of_a_long_chain_and_a_hub_spread_over_partitions(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     chain = random.Random(0).sample(range(-50, 250), 300)
