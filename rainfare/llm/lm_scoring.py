@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -68,15 +69,14 @@ def _tokenize(texts: pa.Array) -> _Tokens:
 class _Head(NamedTuple):
     """The most frequent tokens, in falling order of their counts."""
 
-    tokens: np.ndarray
+    tokens: pd.Index
     counts: np.ndarray
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's cell, its ``histories``, and its count, which is 0 outside the head."""
-        absent = max(len(self.tokens), _OWN_CELLS)
-        ranks = pc.index_in(tokens.hashes, pa.array(self.tokens)).fill_null(absent).to_numpy()
-        cells = np.where(ranks < _OWN_CELLS, ranks, tokens.shared_cells)
-        counts = np.append(self.counts, 0).take(ranks, mode="clip")
+        ranks = self.tokens.get_indexer(tokens.hashes)
+        cells = np.where((0 <= ranks) & (ranks < _OWN_CELLS), ranks, tokens.shared_cells)
+        counts = np.append(self.counts, 0)[ranks]
         return cells, histories(cells, arrays.ranges(0, tokens.counts)), counts
 
 
@@ -106,7 +106,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     at_or_above = np.cumsum(np.bincount(levels, distinct)[::-1])
     frequent = vocabulary.where(level >= int((at_or_above > training.head_size).sum())).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    head = _Head(frequent["token"].to_numpy(), frequent["count"].to_numpy())
+    head = _Head(pd.Index(frequent["token"].to_numpy()), frequent["count"].to_numpy())
 
     masses = 0.5 + np.bincount(cells, tokens + 0.5 * distinct, CELLS)
     own = head.counts[:_OWN_CELLS] + 0.5

@@ -84,15 +84,23 @@ class MaxEnt:
     def learn(self, cells: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent over the tokens, in a shuffled order."""
         order = np.random.default_rng(len(cells)).permutation(len(cells))
-        # Adding pairs of weights as complex numbers halves the work of scattering the updates.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for start in range(0, len(cells), _TOKENS_PER_STEP):
             step = order[start : start + _TOKENS_PER_STEP]
-            rows, gradients, truth = self._predict(cells[step], features[:, step])
+            rows, gradients, truth = self._predict(cells[step], features.take(step, axis=1))
             gradients[truth] -= 1
             before = self.uses[rows]
             np.add.at(self.uses, rows.ravel(), 1.0)
             rates = -1 / (_PRIOR_PRECISION + before / WIDTH + (self.uses[rows] - before))
-            for feature, rate in zip(rows, rates.astype(np.float32)):
-                updates = (gradients * rate[:, None]).view(np.complex64)
-                np.add.at(pairs, (len(columns) * feature[:, None] + columns).ravel(), updates.ravel())
+            self._add(rows, rates.astype(np.float32), gradients)
+
+    def _add(self, rows: np.ndarray, rates: np.ndarray, gradients: np.ndarray) -> None:
+        """Add each gradient to the row of each feature, times that row's rate; rows may repeat.
+
+        Two weights move as one complex number, and column by column, which keeps NumPy's loops
+        few and long.
+        """
+        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)[:, None]
+        by_column = np.ascontiguousarray(gradients.view(np.complex64).T).view(np.float32)
+        for feature, rate in zip(rows, rates):
+            updates = (by_column * np.repeat(rate, 2)).view(np.complex64)
+            np.add.at(pairs, (len(columns) * feature + columns).ravel(), updates.ravel())
