@@ -6,6 +6,7 @@ fit in memory. A block sends all its records for one address as a single row of
 and answers come back to it the same way. Addresses are numbered like the blocks.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from rainfare.llm.arrays import lists, run_heads
 from rainfare.llm.corpus import partitions_for, parts_needed
 
-BLOCK_BYTES = 4 * 2**20
+_LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 * 2**20, 16 * 2**20
+_TEXT_BYTES_PER_PARCEL = 4096
 _BYTES_PER_ROW = 64
 _BLOCKS_PER_PARTITION = 64
 _COUNT_PARCELS = "address int, key array<int>, count array<long>, sender int"
@@ -26,14 +28,16 @@ _COUNT_PARCELS = "address int, key array<int>, count array<long>, sender int"
 class Blocks:
     """Rows with a ``doc_id`` and a ``text``, in blocks of about ``block_bytes`` of text.
 
-    A task needs some 30 times ``block_bytes`` of memory; larger blocks make fuller parcels. A
-    row's block follows from the row alone, so a lost task is redone with the same result.
+    A task needs some 30 times ``block_bytes`` of memory, and larger blocks make fuller parcels. By
+    default they grow from 4 to 16 MB with the root of the corpus's size. A row's block follows
+    from the row alone, so a lost task is redone with the same result.
     """
 
-    def __init__(self, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(self, texts: DataFrame, block_bytes: int | None = None) -> None:
         size = F.coalesce(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW), F.lit(0))
         self.documents, total = texts.agg(F.count("*"), size).first()
-        needed = parts_needed(total, block_bytes)
+        fitting = max(math.isqrt(total * _TEXT_BYTES_PER_PARCEL), _LEAST_BLOCK_BYTES)
+        needed = parts_needed(total, block_bytes or min(fitting, _MOST_BLOCK_BYTES))
         self._partitions = partitions_for(texts.sparkSession, needed, _BLOCKS_PER_PARTITION)
         self.count = max(needed, self._partitions)
         address = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.llm import weighted_minhash
-from rainfare.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts
+from rainfare.llm.blocks import Blocks, corpus_counts
 from rainfare.llm.components import LINKS, as_stars, connected_components
 from rainfare.llm.corpus import doc_id, doc_rank, unicode_text, whole_text
 from rainfare.llm.groups import key_filter, with_group_totals
@@ -64,7 +64,7 @@ class NearSearch:
     bands: int = 24
     band_rows: int = 6
     """With 24 bands of 6 samples, 99.93% of the pairs right at 0.8 share a band."""
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
     tile: int = 1000
     """The members of a bucket that are compared with as many others at once; fewer if long."""
 

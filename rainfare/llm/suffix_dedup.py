@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainfare.llm import arrays
-from rainfare.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts, unwrap, wrap
+from rainfare.llm.blocks import Blocks, corpus_counts, unwrap, wrap
 from rainfare.llm.corpus import LAST_ID, doc_id, whole_text
 from rainfare.llm.suffix_sort import BUCKET_SIZE, least_of_equal_strings
 
@@ -52,7 +52,7 @@ class RepeatSearch:
 
     length: int = 50
     """The bytes that two documents must share."""
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
     """The text in a block, and in the windows that a shard receives."""
     bucket_size: int = BUCKET_SIZE
     """The suffixes that are sorted at a time."""
