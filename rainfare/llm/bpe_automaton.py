@@ -204,8 +204,8 @@ class TokenAutomaton:
         by_length = starts[np.argsort(-lengths)]
         nodes = np.zeros(len(starts), np.int32)
         for place, finished in enumerate(offsets_of(np.bincount(lengths))[1:-1]):
-            here, nodes = by_length[: len(starts) - finished] + place, nodes[: len(starts) - finished]
-            read = symbols[here]
+            here = by_length[: len(starts) - finished] + place
+            nodes, read = nodes[: len(here)], symbols[here]
             slots = labels.base[nodes] + read
             stuck = np.flatnonzero(labels.parent[slots] != nodes)
             while len(stuck):

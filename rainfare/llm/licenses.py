@@ -198,13 +198,12 @@ def scan_licenses(
 
     shared = F.array_intersect("wording", "hits")
     matched, size = F.size(shared), F.size(F.array_distinct("wording"))
-    merit = F.struct(
-        (matched / size).alias("containment"), matched.alias("matched"), size.alias("size"), "template"
-    )
+    containment = (matched / size).alias("containment")
+    merit = F.struct(containment, matched.alias("matched"), size.alias("size"), "template")
     match = F.struct("license", "family", shared.alias("shared"), merit.alias("merit"))
     matches = (
         candidates.join(F.broadcast(table), "template")
-        .where(matched / size >= scan.containment)
+        .where(containment >= scan.containment)
         .groupBy(*_DOCUMENT)
         .agg(F.collect_list(match).alias("matches"))
     )

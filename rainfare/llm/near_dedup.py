@@ -172,7 +172,7 @@ def _profile(hashes: np.ndarray, weights: np.ndarray, df: np.ndarray, search: Ne
 
 
 def _bucket_members(stand_ins: DataFrame, search: NearSearch) -> DataFrame:
-    """The members of each bucket of two or more, with the weight they could share, and its pivot."""
+    """Each bucket of two or more: its pivot, and its members with the weight they could share."""
     private = F.when(F.col("rarest_df") == F.col("copies"), F.col("rarest_weight")).otherwise(0)
     typical = F.col("sharable") / F.col("total")
     members = (

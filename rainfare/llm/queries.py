@@ -56,7 +56,8 @@ def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens."""
-    return packing.pack_pieces(training_pieces(documents(spark, data_dir), tokenizer_dir).drop("ids"))
+    pieces = training_pieces(documents(spark, data_dir), tokenizer_dir)
+    return packing.pack_pieces(pieces.drop("ids"))
 
 
 def bpe_round_trip(

@@ -133,7 +133,8 @@ def _fit_to_votes(texts: DataFrame, panel: Panel) -> LabelModel:
     counted = voted.groupBy("votes", F.round("label", 1).alias("label")).count().toArrow()
     counted = counted.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in counted.columns)
-    return fit_label_model(patterns[:, None] & bits > 0, counts, labels, np.array([*VOTERS.values()]))
+    votes = (patterns[:, None] & bits) > 0
+    return fit_label_model(votes, counts, labels, np.array([*VOTERS.values()]))
 
 
 def _fit_classifier(

@@ -46,13 +46,14 @@ class WordSplitter:
     def __init__(self, settings: dict) -> None:
         pattern, self._folds_case = _word_pattern(settings)
         self._pattern = regex.compile(pattern)
-        added = settings["added_tokens"]
-        if any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip", "normalized")):
+        added, flags = settings["added_tokens"], ("single_word", "lstrip", "rstrip", "normalized")
+        if any(token[flag] for token in added for flag in flags):
             raise ValueError("added tokens must be matched as they are written")
         self._added = sorted((token["content"] for token in added), key=len, reverse=True)
         if any(character.isspace() for token in self._added for character in token):
             raise ValueError("added tokens must not hold white space")
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, self._added)) or '(?!)'})")
+        any_added = "|".join(map(regex.escape, self._added)) or "(?!)"
+        self._added_pattern = regex.compile(f"({any_added})")
         no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._steps = json.dumps(settings | no_model)
 

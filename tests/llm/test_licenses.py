@@ -30,7 +30,7 @@ def test_the_query_finds_the_notices_and_nothing_unfounded(spark, corpus_dir):
     result = queries.license_matches(spark, corpus_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Python", "Arrow", "RDD", "NestedLoop"))
-    stated = {(n, name) for n, text in rows for line, name in NOTICES.items() if line in (text or "")}
+    stated = {(n, NOTICES[line]) for n, text in rows for line in NOTICES if line in (text or "")}
     wordings = [(template.license, shingles(template.text)) for template in TEMPLATES]
     founded = {
         (number, name)

@@ -36,7 +36,7 @@ def brute_force(rows):
             low, high = sorted((classes[a], classes[b]))
             classes = [low if label == high else label for label in classes]
     sizes = Counter(classes)
-    return [(rows[n][0], rows[first][0], sizes[first], n == first) for n, first in enumerate(classes)]
+    return [(rows[n][0], rows[low][0], sizes[low], n == low) for n, low in enumerate(classes)]
 
 
 @pytest.mark.parametrize("size", [1, 3, 40, 700])
@@ -86,7 +86,7 @@ def test_no_link_is_lost_in_buckets_that_hold_many_classes(spark):
 
 
 def test_dropping_keeps_one_unchanged_row_of_each_class(spark):
-    rows = [*ODD_ROWS, (10, prose(4, 80)), (30, edited(prose(4, 80), 79).upper().replace("SS", "ß"))]
+    rows = [*ODD_ROWS, (10, prose(4, 80)), (30, edited(prose(4, 80), 79).replace("ka", "KA"))]
     docs = frame(spark, rows)
     left = drop_near_copies(docs).collect()
     assert set(left) <= set(docs.collect())

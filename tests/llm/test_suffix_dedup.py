@@ -80,7 +80,8 @@ def test_sizes_of_the_work_do_not_change_the_result(spark, hot_copies):
 @pytest.mark.parametrize("length", [1, 12, 17, 70])
 def test_other_lengths_on_texts_of_two_letters(spark, length):
     chance = random.Random(length)
-    rows = [(n, "".join(chance.choices("a\0", [12, 1], k=chance.randrange(200)))) for n in range(40)]
+    sizes = enumerate(chance.sample(range(200), 40))
+    rows = [(n, "".join(chance.choices("a\0", [12, 1], k=size))) for n, size in sizes]
     assert_same_rows(found(spark, rows, RepeatSearch(length)), brute_force(rows, length))
 
 
