@@ -60,7 +60,8 @@ class Delivery:
     @cached_property
     def in_path(self) -> tuple[str, ...]:
         """Declared columns that only a folder named ``column=value`` gives."""
-        return tuple(n for n in TRIPS.names if n not in self.fields and f"/{n}=" in self.path.lower())
+        path = self.path.lower()
+        return tuple(n for n in TRIPS.names if n not in self.fields and f"/{n}=" in path)
 
     @property
     def absent(self) -> list[str]:

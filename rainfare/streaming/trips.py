@@ -1,7 +1,7 @@
 """Streaming jobs over arriving trip files. None of them drops a row for being late.
 
 The queries at the end catch up on a data folder's trips, or on the files of another ``inbox``, in
-batches of up to ``max_batch_bytes``. Run again on the same ``output_dir``, they read only new files.
+batches of up to ``max_batch_bytes``. A rerun on the same ``output_dir`` reads only new files.
 """
 
 import datetime as dt

@@ -176,8 +176,9 @@ def weather_docs() -> list[tuple]:
 def price_quotes() -> list[tuple]:
     """Quotes on every day with weather, some resent and some with a value missing."""
     multipliers = [0.85, 1.15, 1.0, float("nan"), 0.95, None, 1.05]
+    outcomes = [True, False, True, None]
     quotes = [
-        (n, at(f"{day} 08:30"), n % 3 or None, 10.0, multipliers[n % 7], n % 2 == 0 if n % 9 else None)
+        (n, at(f"{day} 08:30"), n % 3 or None, 10.0, multipliers[n % 7], outcomes[n % 4])
         for n, day in enumerate([*PRECIP] * 5)
     ]
     return [*quotes, *quotes[:9], (-1, None, 1, None, 1.0, True)]

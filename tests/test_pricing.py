@@ -24,10 +24,10 @@ PLANTED = {
 
 
 def city(folder, quotes) -> str:
-    """Three zones with trips in each weather, and quotes of (zone, severity, multiplier, booked)."""
+    """Three zones with trips in each weather; quotes are (zone, severity, multiplier, booked)."""
     rides = [trip(f"{day} 08:00", pulocationid=zone) for day in DAYS.values() for zone in (1, 2, 3)]
     times = {severity: at(f"{day} 08:00") for severity, day in DAYS.items()}
-    log = [(n, times[severity], zone, 10.0, *rest) for n, (zone, severity, *rest) in enumerate(quotes)]
+    log = [(n, times[sky], zone, 10.0, *rest) for n, (zone, sky, *rest) in enumerate(quotes)]
     return write_tables(folder, trips=rides, weather_days=WEATHER, price_quotes=log + log[:50] * 99)
 
 

@@ -65,7 +65,8 @@ def test_trips_that_name_no_file_are_not_loaded(spark, tmp_path):
 
 
 def test_loaded_files_are_not_opened_again_and_their_months_take_no_more(spark, tmp_path):
-    table, zones, inbox = DailyTable(spark, str(tmp_path)), frame(spark, ZONES, []), tmp_path / "i n"
+    table, zones = DailyTable(spark, str(tmp_path)), frame(spark, ZONES, [])
+    inbox = tmp_path / "in coming"
     for part in ("a", "b"):
         write_file(inbox / f"march_{part}.parquet", TRIPS, [trip()])
     assert table.load(str(inbox), zones) == [on("2023-03-01")]

@@ -13,7 +13,8 @@ from tests.rows import at, on, trip, upload, weather_json, write_tables
 @pytest.fixture
 def check(spark, tmp_path):
     def run(query: str, expected: list[tuple], **tables) -> None:
-        assert_same_rows(QUERIES[query](spark, write_tables(tmp_path, **tables)).collect(), expected)
+        result = QUERIES[query](spark, write_tables(tmp_path, **tables))
+        assert_same_rows(result.collect(), expected)
 
     return run
 
