@@ -1,8 +1,10 @@
 """Packing tokenized documents into training sequences by bounded-space online best fit.
 
 Only documents that exceed a sequence are cut. The pieces are dealt by a hash into streams of
-bounded length, and each stream is packed in one pass, with a fixed number of sequences open. The
-result follows from the pieces alone, not from their partitioning or from which tasks were redone.
+bounded length, and each stream is packed in one pass, with a fixed number of sequences open. A
+stream arrives in waves of about as many pieces as there are open sequences, the longest of a wave
+first, so that short pieces find the gaps. The result follows from the pieces alone, not from their
+partitioning or from which tasks were redone.
 """
 
 from collections.abc import Iterable, Iterator
@@ -105,7 +107,9 @@ def pack_pieces(
     if capacity < 1 or open_bins < 1:
         raise ValueError("packing needs room for one token and one open sequence at least")
     pieces = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
-    streams = parts_needed(pieces.count(), pieces_per_stream)
+    count = pieces.count()
+    streams = parts_needed(count, pieces_per_stream)
+    waves = streams * parts_needed(count, streams * open_bins)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None
@@ -118,12 +122,13 @@ def pack_pieces(
             sequences, offsets = (pa.array(column, pa.int64()) for column in zip(*places))
             yield pa.record_batch({"row": rows["row"], "sequence_id": sequences, "offset": offsets})
 
-    turn = F.xxhash64("row")
+    wave = F.pmod("turn", F.lit(waves))
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return (
-        pieces.select("row", "row.length", F.pmod(turn, F.lit(streams)).alias("stream"))
-        .repartition(streams, "stream")
-        .sortWithinPartitions("stream", turn, "length")
+        pieces.select("row", "row.length", F.xxhash64("row").alias("turn"))
+        .withColumn("stream", (wave % streams).cast("int"))
+        .repartitionById(streams, "stream")
+        .sortWithinPartitions("stream", wave, F.desc("length"), "turn")
         .mapInArrow(pack, schema)
         .select("row.*", "sequence_id", "offset")
     )
