@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.clock import pickup_date, pickup_hour
-from rainfare.functions.numbers import is_positive
 from rainfare.operators.enrichment import on_graded_days, with_pickup_borough
 from rainfare.plans.marts import PRICING_RATE
 from rainfare.sources.inputs import open_inputs
@@ -30,6 +29,8 @@ _LEVELS = (["pickup_borough", "severity"], ["pickup_hour"], ["pulocationid"], _C
 class PricingTerms:
     """What is believed about riders before the experiment, and when and how far fares may move."""
 
+    tested_multipliers: tuple[float, ...] = (0.85, 0.95, 1.0, 1.05, 1.15)
+    """The arms of the experiment. Any other multiplier was not drawn at random."""
     prior_elasticity: float = 1.0
     prior_spread: float = 2.0
     min_standard_errors: float = 2.0
@@ -38,7 +39,9 @@ class PricingTerms:
     max_multiplier: float = 1 + PRICING_RATE
 
 
-def weigh_quotes(quotes: DataFrame, weather: DataFrame) -> DataFrame:
+def weigh_quotes(
+    quotes: DataFrame, weather: DataFrame, terms: PricingTerms = PricingTerms()
+) -> DataFrame:
     """Per cell, the ``evidence`` on its elasticity and the ``information`` behind that.
 
     The more elastic riders are, the further the multipliers that they book lie below those that
@@ -46,7 +49,7 @@ def weigh_quotes(quotes: DataFrame, weather: DataFrame) -> DataFrame:
     most one over the information. A resent quote counts once.
     """
     shown = (
-        quotes.where(is_positive("multiplier"))
+        quotes.where(F.col("multiplier").isin(*terms.tested_multipliers))
         .select("quote_id", "quoted_at", "pulocationid", "multiplier", "booked")
         .dropna()
         .distinct()
@@ -144,5 +147,5 @@ def dynamic_pricing_policy(
     """The fare multiplier of each zone, hour and severity that the price experiment supports."""
     inputs = open_inputs(spark, data_dir)
     business = usual_business(inputs.clean_trips, inputs.weather_days)
-    evidence = weigh_quotes(inputs.price_quotes, inputs.weather_days)
+    evidence = weigh_quotes(inputs.price_quotes, inputs.weather_days, terms)
     return set_multipliers(learn_elasticities(business, evidence, inputs.zones, terms), terms)

@@ -2,11 +2,20 @@
 
 import itertools
 import math
+import os
 
 import numpy as np
 import pytest
 
-from rainfare.models.pricing import PricingTerms, dynamic_pricing_policy
+from rainfare.models.pricing import (
+    PricingTerms,
+    dynamic_pricing_policy,
+    learn_elasticities,
+    set_multipliers,
+    usual_business,
+    weigh_quotes,
+)
+from rainfare.sources.inputs import open_inputs
 from tests.compare import select
 from tests.rows import at, on, trip, tuples, write_tables
 
@@ -38,7 +47,7 @@ def planted_dir(tmp_path_factory) -> str:
         for (cell, elasticity), multiplier in itertools.product(PLANTED.items(), MULTIPLIERS)
         for rider in range(7000)
     ]
-    return city(tmp_path_factory.mktemp("planted"), quotes)
+    return city(tmp_path_factory.mktemp("planted"), [*quotes, (1, "LOW", 115.0, True)])
 
 
 @pytest.mark.parametrize("prior", [0.5, 2.0])
@@ -57,6 +66,23 @@ def test_a_few_quotes_move_no_fare_however_often_they_are_resent(spark, tmp_path
     assert set(tuples(policy, "supported", "multiplier")) == {(False, 1.0)}
 
 
+def test_the_policy_earns_more_than_any_flat_fare_on_held_out_quotes(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    inputs = open_inputs(spark, data_dir)
+    evidence = weigh_quotes(inputs.price_quotes.where("quote_id % 2 = 0"), inputs.weather_days)
+    business = usual_business(inputs.clean_trips, inputs.weather_days)
+    policy = set_multipliers(learn_elasticities(business, evidence, inputs.zones)).collect()
+    chosen = {row[:3]: min(MULTIPLIERS, key=lambda m: abs(m - row.multiplier)) for row in policy}
+    sql = """SELECT pulocationid, hour(quoted_at), severity, multiplier, count(DISTINCT quote_id)
+             FROM price_quotes JOIN graded_weather ON weather_date = quoted_at::DATE
+             WHERE booked AND quote_id % 2 = 1 GROUP BY ALL"""
+    bookings = [row for row in select(data_dir, sql) if row[:3] in chosen]
+
+    earned = sum(row[3] * row[4] for row in bookings if row[3] == chosen[row[:3]])
+
+    assert all(earned > sum(m * row[4] for row in bookings if row[3] == m) for m in MULTIPLIERS)
+
+
 def test_no_other_allowed_multiplier_earns_more_in_a_supported_cell(spark, data_dir):
     policy = dynamic_pricing_policy(spark, data_dir).collect()
     sql = """SELECT DISTINCT pulocationid, pickup_hour, severity FROM facts
