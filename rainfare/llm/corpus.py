@@ -5,10 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfare.storage.scratch import materialize
+
 LAST_ID = 2**63 - 1
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a data folder."""
@@ -66,6 +70,17 @@ def partitions_for(spark: SparkSession, total: int, most_per_partition: int) ->
     return max(usual, parts_needed(total, most_per_partition))
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Store ``rows``, and have Spark free their shuffles now instead of at some later time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def sample_documents(docs: DataFrame, about: int) -> DataFrame:
     """About so many documents, drawn by their ids and lengths, so the same ones on every run."""
     draw = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(max(1, docs.count())))

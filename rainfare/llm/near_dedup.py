@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rainfare.llm import weighted_minhash
 from rainfare.llm.blocks import Blocks, corpus_counts
 from rainfare.llm.components import LINKS, as_stars, connected_components
-from rainfare.llm.corpus import doc_id, doc_rank, unicode_text, whole_text
+from rainfare.llm.corpus import doc_id, doc_rank, materialize_and_release, unicode_text, whole_text
 from rainfare.llm.groups import key_filter, with_group_totals
 from rainfare.operators.frames import join_groups
 from rainfare.storage.scratch import materialize
@@ -155,7 +155,7 @@ def _profiles(docs: DataFrame, search: NearSearch) -> DataFrame:
 
     schema = from_arrow_schema(_PROFILE).add("doc_id", "long").add("text_hash", "long")
     rows = blocks.deliver(blocks.count_hashes(lambda b: shingles_of(b).hashes), profile, schema)
-    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+    return materialize_and_release(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _profile(hashes: np.ndarray, weights: np.ndarray, df: np.ndarray, search: NearSearch) -> dict:
@@ -207,7 +207,8 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         .join(sets.toDF("node", "own"), "node")
         .join(sets.toDF("other", "theirs"), "other")
     )
-    return materialize(joined.mapInArrow(measure, "node long, other long, similarity double"))
+    measured = joined.mapInArrow(measure, "node long, other long, similarity double")
+    return materialize_and_release(measured)
 
 
 def _open_tiles(
@@ -280,4 +281,5 @@ def _tile_links(tiles: DataFrame, profiles: DataFrame, search: NearSearch) -> Da
         return pa.table(as_stars([found]))
 
     sets = profiles.select("node", "total", "hashes", "weights")
-    return materialize(tiles.join(sets, "node").groupBy("tile").applyInArrow(link, LINKS))
+    filled = tiles.join(sets, "node").groupBy("tile")
+    return materialize_and_release(filled.applyInArrow(link, LINKS))
