@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, text_slices
 from rainfare.llm.bpe_automaton import TokenAutomaton
-from rainfare.llm.corpus import doc_id, unicode_text
+from rainfare.llm.corpus import doc_id, in_small_batches, unicode_text
 from rainfare.llm.word_splitter import WordSplitter, cut_chunks
 
 SLICE_BYTES = 8 * 2**20
@@ -117,7 +117,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = F
             yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids, **decoded})
 
     schema = "doc_id long, token_ids array<int>" + ", decoded string" * round_trip
-    return docs.select(doc_id(), unicode_text()).mapInArrow(encode, schema)
+    return in_small_batches(docs).select(doc_id(), unicode_text()).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -129,4 +129,5 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield pa.record_batch({"doc_id": rows["doc_id"], "text": text})
 
     ids = F.col("token_ids").try_cast("array<int>").alias("token_ids")
-    return encoded.select(doc_id(), ids).mapInArrow(decode, "doc_id long, text string")
+    rows = in_small_batches(encoded).select(doc_id(), ids)
+    return rows.mapInArrow(decode, "doc_id long, text string")

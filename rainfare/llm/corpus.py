@@ -11,6 +11,7 @@ LAST_ID = 2**63 - 1
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +40,16 @@ def unicode_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session now hands Python 8 MB at a time unless it has a limit of its own.
+
+    Spark's default suits short rows. Several copies of a batch lie outside the executor's heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "8000k")
+    return docs
+
+
 def fold(folds: int) -> Column:
     """The fold of a document, from its id alone; null for a document without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

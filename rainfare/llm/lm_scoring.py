@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm import arrays
-from rainfare.llm.corpus import doc_id, parts_needed, whole_text
+from rainfare.llm.corpus import doc_id, in_small_batches, parts_needed, whole_text
 from rainfare.llm.maxent import CELLS, WIDTH, MaxEnt, histories
 from rainfare.storage.scratch import materialize
 
@@ -94,7 +94,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from every token of ``docs``. Without any, all cells are equally likely."""
-    texts = docs.select(doc_id(), whole_text())
+    texts = in_small_batches(docs).select(doc_id(), whole_text())
     counted = texts.mapInArrow(_count_tokens, "token long, cell int, count long")
     vocabulary = materialize(counted.groupBy("token", "cell").agg(F.sum("count").alias("count")))
 
@@ -199,7 +199,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     schema = "doc_id long, n_tokens long, per_mass double, log_counts double, rare array<long>"
-    scored = docs.select(doc_id(), whole_text()).mapInArrow(score, schema)
+    scored = in_small_batches(docs).select(doc_id(), whole_text()).mapInArrow(score, schema)
     numbered = {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
     scored = materialize(scored.withColumns(numbered))
 

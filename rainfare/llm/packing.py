@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rainfare.llm import arrays
 from rainfare.llm.bpe import SLICE_BYTES, Tokenizer
-from rainfare.llm.corpus import doc_id, parts_needed, unicode_text
+from rainfare.llm.corpus import doc_id, in_small_batches, parts_needed, unicode_text
 from rainfare.storage.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -90,7 +89,7 @@ def cut_pieces(
             )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(doc_id(), unicode_text()).mapInArrow(cut, schema)
+    return in_small_batches(docs).select(doc_id(), unicode_text()).mapInArrow(cut, schema)
 
 
 def pack_pieces(
@@ -101,12 +100,19 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each piece, by its ``length``, a ``sequence_id`` and its ``offset`` in that sequence.
 
-    All other columns ride along. Equal rows are placed one by one. A length that is null or not
+    The packer sees only lengths. Equal rows are placed one by one. A length that is null or not
     between 1 and ``capacity`` cannot be placed, and gets null in both columns.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("packing needs room for one token and one open sequence at least")
-    pieces = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
+    pieces = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.monotonically_increasing_id().alias("number"),
+            F.xxhash64("*").alias("turn"),
+            "length",
+            F.struct("*").alias("row"),
+        )
+    )
     count = pieces.count()
     streams = parts_needed(count, pieces_per_stream)
     waves = streams * parts_needed(count, streams * open_bins)
@@ -120,18 +126,17 @@ def pack_pieces(
                     current, bins = stream, BestFitBins(capacity, open_bins, stream << 32)
                 places.append(bins.place(length) if 0 < (length or 0) <= capacity else (None, None))
             sequences, offsets = (pa.array(column, pa.int64()) for column in zip(*places))
-            yield pa.record_batch({"row": rows["row"], "sequence_id": sequences, "offset": offsets})
+            placed = {"number": rows["number"], "sequence_id": sequences, "offset": offsets}
+            yield pa.record_batch(placed)
 
     wave = F.pmod("turn", F.lit(waves))
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return (
-        pieces.select("row", "row.length", F.xxhash64("row").alias("turn"))
-        .withColumn("stream", (wave % streams).cast("int"))
+    places = (
+        pieces.select("number", "length", "turn", (wave % streams).cast("int").alias("stream"))
         .repartitionById(streams, "stream")
-        .sortWithinPartitions("stream", wave, F.desc("length"), "turn")
-        .mapInArrow(pack, schema)
-        .select("row.*", "sequence_id", "offset")
+        .sortWithinPartitions("stream", wave, F.desc("length"), "turn", "number")
+        .mapInArrow(pack, "number long, sequence_id long, offset long")
     )
+    return pieces.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

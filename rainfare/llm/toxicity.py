@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import lists, owners_of, text_slices
-from rainfare.llm.corpus import doc_id, sample_documents, unicode_text
+from rainfare.llm.corpus import doc_id, in_small_batches, sample_documents, unicode_text
 from rainfare.llm.label_model import LabelModel, fit_label_model, sigmoid
 from rainfare.llm.lexicons import SLICE_BYTES, MinedLexicon, Terms, mine_lexicon
 from rainfare.llm.toxicity_voters import STRONG_EVIDENCE, VOTERS, WEAK_EVIDENCE, Panel
@@ -94,7 +94,7 @@ def train_toxicity(
     ``sample_size`` labelled documents and about as many drawn from all. Null labels are ignored,
     and several labels of one document are averaged.
     """
-    texts = docs.select(doc_id(), unicode_text())
+    texts = in_small_batches(docs).select(doc_id(), unicode_text())
     given = labels.groupBy(doc_id()).agg(F.avg(F.col("toxic").cast("double")).alias("label"))
     given = given.dropna().join(texts.select("doc_id"), "doc_id", "left_semi")
     given = materialize(given.orderBy(F.xxhash64("doc_id")).limit(sample_size))
@@ -175,10 +175,10 @@ def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``score``, and ``predicted``, 1 from ``threshold`` on."""
-    scored = docs.select(doc_id(), model.score().alias("score"))
+    scored = in_small_batches(docs).select(doc_id(), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``."""
-    return docs.where(model.score() < threshold)
+    return in_small_batches(docs).where(model.score() < threshold)
