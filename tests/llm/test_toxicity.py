@@ -60,7 +60,7 @@ def test_the_query_scores_every_document_and_finds_held_out_abuse(spark, corpus_
     assert_same_rows([row[:2] for row in found], folds)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
 
-    stored = pq.read_table(f"{corpus_dir}/labels.parquet").to_pydict()
+    stored = pq.read_table(f"{corpus_dir}/labels.parquet").drop_null().to_pydict()
     labels = dict(zip(stored["doc_id"], stored["toxic"]))
     unseen = [(labels[r.doc_id], r.predicted) for r in found if r.held_out and r.doc_id in labels]
     if len(unseen) > 50:
