@@ -7,9 +7,10 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from rainfare.parallel import for_each
-from rainfare.storage.files import Files
+from rainfare.storage.files import Files, base_name
 
 
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -17,7 +18,7 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     if not Files(spark).matching(pattern):
         return []
     listing = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
-    return sorted(map(normal_uri, listing.inputFiles()))
+    return sorted(normal_uri(uri) for uri in listing.inputFiles() if base_name(uri)[0] != "_")
 
 
 def normal_uri(uri: str) -> str:
@@ -30,7 +31,7 @@ def exact_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def file_layouts(spark: SparkSession, files: Sequence[str]) -> dict:
+def file_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, StructType]:
     """The schema of each file, by its URI.
 
     One distributed job reads the footers and finds the files that are alike. Spark then names the
