@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rainfare.llm import arrays
@@ -95,8 +96,10 @@ def _search(rows: DataFrame, search: RepeatSearch, whole_characters: bool) -> Da
     for _ in ("segments", "windows of hot segments"):
         mail = blocks.relay(mail, lambda _, got: _judge(_open(got), search, count), _PARCELS)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_FINDINGS)])
+    # Carried times arrive labelled with the session's zone, and must go back as UTC.
+    declared = to_arrow_schema(schema)
     return blocks.deliver(
-        mail, lambda _, block, got: _cut(block, unwrap(got), whole_characters), schema
+        mail, lambda _, own, got: _cut(own, unwrap(got), whole_characters).cast(declared), schema
     )
 
 

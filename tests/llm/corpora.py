@@ -16,6 +16,11 @@ CLASHING = (
     "prefix rank row salt score shingles size stream template text_hash words"
 ).split()
 
+_TYPED_COLUMNS = (
+    "TIMESTAMP '2023-11-05 01:30:00.5' AS fetched_at",
+    "named_struct('price', 1.50, 'on', DATE '2023-01-01') AS offer",
+)
+
 _SYLLABLES = "ka lo mi nu pe ra si to vu zé ön ßa".split()
 
 
@@ -74,7 +79,8 @@ def table(rows: Sequence[Document], extra: Sequence[str] = ()) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Sequence[Document]) -> DataFrame:
     """Documents in three partitions, with extra columns whose names clash."""
-    return spark.createDataFrame(table(rows, [*CLASHING, "a.dotted name"])).coalesce(3)
+    docs = spark.createDataFrame(table(rows, [*CLASHING, "a.dotted name"])).coalesce(3)
+    return docs.selectExpr("*", *_TYPED_COLUMNS)
 
 
 def write_folder(folder: Path, rows: Sequence[Document], toxic: dict[int, int | None]) -> str:
