@@ -1,5 +1,6 @@
 """Named tables and views in the session's catalog, and their Parquet exports."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.storage.files import Files, export_parquet, overwrite_parquet
@@ -77,11 +78,14 @@ class Warehouse:
         """'table' or 'view' if the data behind a name in the catalog lies in this warehouse."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         facts = {row.col_name: row.data_type for row in described}
-        if facts["Type"] == "VIEW":
-            kind, places = "view", self.spark.table(self.qualified(name)).inputFiles()
-        else:
-            kind, places = "table", [facts["Location"]]
-        return kind if all(self._files.contains(self._tables, uri) for uri in places) else None
+        if facts["Type"] != "VIEW":
+            return "table" if self._files.contains(self._tables, facts["Location"]) else None
+        try:
+            read = self.spark.table(self.qualified(name)).inputFiles()
+        except AnalysisException:
+            # A view whose tables are gone shows nothing of any warehouse.
+            return None
+        return "view" if all(self._files.contains(self._tables, uri) for uri in read) else None
 
 
 def _quoted(name: str) -> str:

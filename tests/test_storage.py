@@ -107,6 +107,9 @@ def test_a_warehouse_serves_and_lists_nothing_of_another_folder(spark, tmp_path)
     one.replace_table("numbers", spark.range(3))
     one.replace_view("shown", "SELECT * FROM shared.numbers")
     spark.range(2).write.saveAsTable("shared.by_hand")
+    spark.range(2).write.saveAsTable("shared.dropped")
+    one.replace_view("dangling", "SELECT * FROM shared.dropped")
+    spark.sql("DROP TABLE shared.dropped")
     for name in ("numbers", "shown"):
         with pytest.raises(MissingTableError, match="another folder"):
             other.export(name)
