@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rainfare.llm.arrays import lists, run_heads
+from rainfare.llm.arrays import lists, release_memory, run_heads
 from rainfare.llm.corpus import partitions_for, parts_needed
 
 _LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 * 2**20, 16 * 2**20
@@ -51,7 +51,7 @@ class Blocks:
     ) -> DataFrame:
         """Call ``handle`` with each address and the parcels sent to it."""
         return self._by_address(parcels).applyInArrow(
-            lambda key, mail: handle(key[0].as_py(), mail), schema
+            lambda key, mail: _finished(handle(key[0].as_py(), mail)), schema
         )
 
     def deliver(
@@ -59,7 +59,7 @@ class Blocks:
     ) -> DataFrame:
         """Call ``handle`` with each block's number, its rows and the parcels sent to it."""
         return self._texts.cogroup(self._by_address(parcels)).applyInArrow(
-            lambda key, rows, mail: handle(key[0].as_py(), _in_order(rows), mail), schema
+            lambda key, rows, mail: _finished(handle(key[0].as_py(), _in_order(rows), mail)), schema
         )
 
     def count_hashes(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -113,6 +113,11 @@ def unwrap(parcels: pa.Table) -> pa.Table:
     return pa.table({name: parcels[name].combine_chunks().flatten() for name in names})
 
 
+def _finished(result: pa.Table) -> pa.Table:
+    release_memory()
+    return result
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     """A block's rows in the same order each time, so that offsets into its text stay valid."""
     keys = rows.select(["doc_id", "text"])

@@ -20,7 +20,7 @@ from rainfare.llm.bpe_automaton import TokenAutomaton
 from rainfare.llm.corpus import doc_id, in_small_batches, unicode_text
 from rainfare.llm.word_splitter import WordSplitter, cut_chunks
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -41,12 +41,12 @@ def unicode_text() -> Column:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, whose session now hands Python 8 MB at a time unless it has a limit of its own.
+    """``docs``, whose session now hands Python 4 MB at a time unless it has a limit of its own.
 
     Spark's default suits short rows. Several copies of a batch lie outside the executor's heap.
     """
     if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES, "8000k")
+        docs.sparkSession.conf.set(_BATCH_BYTES, "4000k")
     return docs
 
 
