@@ -26,6 +26,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     Dead ends lead to a hub (the null node) that leads to every node. That spreads their rank
     evenly without a global sum in each step, and only scales the result, which is normalized.
     The steps between two checkpoints are one plan, in which Spark deals out the moves once.
+
+    Groups of nodes that no edge leaves make the error fall only as fast as the damping does. When
+    that shows, one extrapolation removes this part of it (Haveliwala et al., 2003).
     """
     edges = materialize(edges)
     nodes = materialize(degrees(edges))
@@ -43,20 +46,29 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     ranks = nodes.select("node", F.lit(1 / size).alias("rank"))
     shrink = damping**_STEPS_PER_CHECKPOINT
-    error = 2.0
+    error, has_leaped = 2.0, False
     while error > tolerance:
         previous = ranks
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = join_groups(ranks, moves, ["node"]).groupBy("target").agg(new_rank)
             ranks = ranks.toDF("node", "rank")
         ranks = checkpoint(ranks)
-        error = min(error * shrink, _distance(ranks, previous) * shrink / (1 - shrink))
+        at_slowest, measured = error * shrink, _distance(ranks, previous) * shrink / (1 - shrink)
+        error = min(at_slowest, measured)
+        if not has_leaped and error > tolerance and abs(measured / at_slowest - 1) < 0.1:
+            ranks, error, has_leaped = _extrapolated(ranks, previous, shrink), 2 * measured, True
 
     real = ranks.dropna(subset="node")
     share = F.col("rank") / real.agg(F.sum("rank")).scalar()
     return nodes.join(real.withColumn("rank", share), "node")
 
 
+def _extrapolated(ranks: DataFrame, previous: DataFrame, shrink: float) -> DataFrame:
+    """Where the ranks would end if their change went on falling by ``shrink``."""
+    both = ranks.unionByName(previous.withColumn("rank", -shrink * F.col("rank")))
+    return checkpoint(both.groupBy("node").agg((F.sum("rank") / (1 - shrink)).alias("rank")))
+
+
 def _distance(ranks: DataFrame, others: DataFrame) -> float:
     signed = ranks.unionByName(others.withColumn("rank", -F.col("rank")))
     gaps = signed.groupBy("node").agg(F.abs(F.sum("rank")).alias("gap"))
