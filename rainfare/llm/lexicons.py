@@ -16,6 +16,7 @@ SLICE_BYTES = 2 * 2**20
 MAX_TERMS = 4096
 
 _STEM_BYTES = (4, 5, 6, 7)
+_SHARE_OF_BEST_EVIDENCE = 0.25
 _WIDE_PUNCTUATION = r"[\xA0-\xBF\x{2000}-\x{206F}]"
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -110,4 +111,25 @@ def mine_lexicon(labelled: DataFrame, least_evidence: float) -> MinedLexicon:
         .orderBy(F.desc("evidence"), "term")
         .limit(MAX_TERMS)
     )
-    return MinedLexicon(*(column.to_numpy() for column in telling.toArrow().columns))
+    found = MinedLexicon(*(column.to_numpy() for column in telling.toArrow().columns))
+    return _without_bystanders(found, labelled.where(F.col("label") >= 0.5))
+
+
+def _without_bystanders(lexicon: MinedLexicon, marked: DataFrame) -> MinedLexicon:
+    """The terms that come near to being the most telling one in some marked text.
+
+    The harmless words of a marked text that has many variants look telling too, but they always
+    stand beside a term that explains the label far better.
+    """
+
+    def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.text_slices(batches, SLICE_BYTES):
+            owners, _, entries = Terms(rows["text"]).matches(lexicon.terms)
+            evidence, best = lexicon.evidence[entries], np.zeros(len(rows))
+            np.maximum.at(best, owners, evidence)
+            leading = entries[evidence >= _SHARE_OF_BEST_EVIDENCE * best[owners]]
+            yield pa.record_batch({"entry": np.unique(leading)})
+
+    nominated = marked.select("text").mapInArrow(nominate, "entry int")
+    (entries,) = nominated.agg(F.sort_array(F.collect_set("entry"))).first()
+    return MinedLexicon(lexicon.terms[entries], lexicon.evidence[entries])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import lists, owners_of, text_slices
-from rainfare.llm.corpus import doc_id, in_small_batches, sample_documents, unicode_text
+from rainfare.llm.corpus import doc_id, in_small_batches, let, sample_documents, unicode_text
 from rainfare.llm.label_model import LabelModel, fit_label_model, sigmoid
 from rainfare.llm.lexicons import SLICE_BYTES, MinedLexicon, Terms, mine_lexicon
 from rainfare.llm.toxicity_voters import STRONG_EVIDENCE, VOTERS, WEAK_EVIDENCE, Panel
@@ -33,6 +33,7 @@ SAMPLE_SIZE = 20_000
 _STEPS = 400
 _DENSITIES = 2
 _SHORT_TEXT_WORDS = 50
+_SHINGLE_WORDS = 5
 
 
 class _Features(NamedTuple):
@@ -91,8 +92,8 @@ def train_toxicity(
     """Learn a scorer from ``docs``, and from ``labels`` with a ``doc_id`` and ``toxic`` as 0 or 1.
 
     The label model sees the votes on all documents. Lexicons and classifier are fitted on up to
-    ``sample_size`` labelled documents and about as many drawn from all. Null labels are ignored,
-    and several labels of one document are averaged.
+    ``sample_size`` labelled documents and about as many drawn from all; among these, copies count
+    once. Null labels are ignored, and several labels of one document are averaged.
     """
     texts = in_small_batches(docs).select(doc_id(), unicode_text())
     given = labels.groupBy(doc_id()).agg(F.avg(F.col("toxic").cast("double")).alias("label"))
@@ -102,8 +103,9 @@ def train_toxicity(
     sample = materialize(
         texts.join(F.broadcast(given), "doc_id")
         .unionByName(drawn.join(F.broadcast(given), "doc_id", "left_anti"), True)
-        .groupBy("doc_id", "label")
+        .groupBy(_least_shingle_hash(), "label")
         .agg(F.min("text").alias("text"))
+        .select("text", "label")
     )
 
     panel = Panel(mine_lexicon(sample.where(F.col("label").isNotNull()), WEAK_EVIDENCE))
@@ -120,6 +122,15 @@ def train_toxicity(
     return ToxicityModel(panel, label_model, lexicon, *fitted)
 
 
+def _least_shingle_hash() -> Column:
+    """One MinHash value of a text, which its copies and most of its near copies share."""
+
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, _SHINGLE_WORDS)))
+
+    return F.array_min(let(F.split("text", " "), hashes))
+
+
 def _fit_to_votes(texts: DataFrame, panel: Panel) -> LabelModel:
     """Count each pattern of votes and label. The patterns are bounded by the voters' number."""
     bits = 1 << np.arange(len(VOTERS))

@@ -16,7 +16,7 @@ from rainfare.llm.lexicons import MinedLexicon, Terms
 from rainfare.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from rainfare.llm.toxicity_voters import VOTERS, Panel
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, frame, prose, read_documents
+from tests.llm.corpora import ODD_ROWS, edited, frame, prose, read_documents
 from tests.rows import frame as typed_frame
 
 LABELS = "doc_id long, toxic int"
@@ -82,6 +82,18 @@ def test_unknown_abuse_is_learned_from_a_bounded_sample_and_odd_rows_stay(spark)
     assert (scores[0], scores[10]) == (scores[1], scores[11])
 
 
+def test_variants_of_one_abusive_text_do_not_taint_its_harmless_words(spark):
+    much_copied = prose(9000, 150)
+    rows = [(n, f"{prose(n, 50)} {'grokk blarg' * (n % 4 == 0)}") for n in range(400)]
+    rows += [(n, f"{edited(much_copied, *range(n % 9, 150, 9))} grokk") for n in range(400, 600, 4)]
+    docs = frame(spark, rows)
+    labels = typed_frame(spark, LABELS, [(n, int(n % 4 == 0)) for n, _ in rows])
+    model = train_toxicity(docs, labels)
+    kept = {row.doc_id for row in drop_toxic(docs, model).collect()}
+    assert kept == {n for n, _ in rows if n % 4}
+    assert model.predict(pa.array([much_copied])) < 0.1
+
+
 def test_without_labels_the_classifier_outgrows_the_fixed_voters(spark):
     abuse = "shut up you stupid worthless snarfblat"
     docs = frame(spark, [(n, f"{prose(n, 30)} {abuse * (n % 6 == 0)}") for n in range(300)])
