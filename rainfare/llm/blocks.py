@@ -12,11 +12,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import lists, release_memory, run_heads
 from rainfare.llm.corpus import partitions_for, parts_needed
+from rainfare.llm.groups import key_filter
+from rainfare.storage.scratch import materialize
 
 _LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 * 2**20, 16 * 2**20
 _TEXT_BYTES_PER_PARCEL = 4096
@@ -30,18 +32,37 @@ class Blocks:
 
     A task needs some 30 times ``block_bytes`` of memory, and larger blocks make fuller parcels. By
     default they grow from 4 to 16 MB with the root of the corpus's size. A row's block follows
-    from the row alone, so a lost task is redone with the same result.
+    from its id and text, so a lost task is redone with the same result. Rows that are equal in
+    both and would overfill a block are dealt over all blocks instead, and that deal is stored.
     """
 
     def __init__(self, texts: DataFrame, block_bytes: int | None = None) -> None:
-        size = F.coalesce(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW), F.lit(0))
-        self.documents, total = texts.agg(F.count("*"), size).first()
+        content = F.xxhash64("doc_id", "text").alias("content")
+        size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
+        twins = texts.groupBy(content).agg(
+            F.count("*").alias("rows"),
+            F.sum(size).alias("bytes"),
+            (F.sum(size) - F.max(size)).alias("repeated_bytes"),
+        )
+        sizes = twins.agg(F.sum("rows"), F.sum("bytes"), F.max("repeated_bytes")).fillna(0)
+        self.documents, total, most_repeated = sizes.first()
+
         fitting = max(math.isqrt(total * _TEXT_BYTES_PER_PARCEL), _LEAST_BLOCK_BYTES)
-        needed = parts_needed(total, block_bytes or min(fitting, _MOST_BLOCK_BYTES))
+        block_bytes = block_bytes or min(fitting, _MOST_BLOCK_BYTES)
+        needed = parts_needed(total, block_bytes)
         self._partitions = partitions_for(texts.sparkSession, needed, _BLOCKS_PER_PARTITION)
         self.count = max(needed, self._partitions)
-        address = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._texts = self._by_address(texts.withColumn("address", address))
+
+        dealt = self._deal(texts, content)
+        if most_repeated > block_bytes:
+            crowds = twins.where(F.col("repeated_bytes") > block_bytes).select("content")
+            crowded = key_filter(materialize(crowds))(content)
+            in_turn = self._deal(texts.where(crowded), F.xxhash64(F.monotonically_increasing_id()))
+            dealt = dealt.where(~crowded).union(materialize(in_turn))
+        self._texts = self._by_address(dealt)
+
+    def _deal(self, texts: DataFrame, by: Column) -> DataFrame:
+        return texts.withColumn("address", F.pmod(by, F.lit(self.count)).cast("int"))
 
     def _by_address(self, rows: DataFrame) -> GroupedData:
         return rows.repartition(self._partitions, "address").groupBy("address")

@@ -61,3 +61,12 @@ def test_every_block_learns_how_often_the_corpus_holds_its_words(spark):
     found = blocks.deliver(blocks.count_hashes(hashes_of), report, "word string, n long").collect()
     assert count > 20
     assert set(found) == set(Counter(" ".join(text for _, text in rows).split()).items())
+
+
+def test_rows_that_are_equal_in_id_and_text_do_not_overfill_a_block(spark):
+    rows = [(n, prose(n, 9)) for n in range(400)] + [(None, prose(0, 9))] * 200
+    blocks = Blocks(frame(spark, rows).select(doc_id(), whole_text()), block_bytes=4000)
+    mail = blocks.count_hashes(lambda block: arrays.hash_strings(block["text"]))
+    sizes = blocks.deliver(mail, lambda _, block, __: pa.table({"n": [len(block)]}), "n long")
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    assert total == blocks.documents == 600 and largest < 60

@@ -85,6 +85,12 @@ def test_no_link_is_lost_in_buckets_that_hold_many_classes(spark):
     assert_same_rows(find_near_copies(frame(spark, rows), search).collect(), expected)
 
 
+def test_a_row_that_is_repeated_over_many_blocks_forms_one_class(spark):
+    rows = [(1, prose(1, 90)), *[(5, prose(2, 90))] * 60, (9, edited(prose(2, 90), 0))]
+    classes = find_near_copies(frame(spark, rows), NearSearch(block_bytes=3000))
+    assert_same_rows(classes.collect(), brute_force(rows))
+
+
 def test_dropping_keeps_one_unchanged_row_of_each_class(spark):
     rows = [*ODD_ROWS, (10, prose(4, 80)), (30, edited(prose(4, 80), 79).replace("ka", "KA"))]
     docs = frame(spark, rows)

@@ -77,6 +77,12 @@ def test_sizes_of_the_work_do_not_change_the_result(spark, hot_copies):
     assert_same_rows(found(spark, rows, search), brute_force(rows))
 
 
+def test_a_row_that_is_repeated_over_many_blocks_takes_nothing_from_itself(spark):
+    crowd = [(5, f"{prose(1, 20)} {prose(2, 20)}")] * 100
+    rows = [(1, prose(1, 20)), *crowd, (9, prose(2, 20))]
+    assert_same_rows(found(spark, rows, RepeatSearch(block_bytes=2000)), brute_force(rows))
+
+
 @pytest.mark.parametrize("length", [1, 12, 17, 70])
 def test_other_lengths_on_texts_of_two_letters(spark, length):
     chance = random.Random(length)
