@@ -15,11 +15,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import run_heads
 from rainfare.llm.corpus import WHITESPACE, bind, doc_id, doc_rank, let, partitions_for, whole_text
+from rainfare.llm.groups import with_group_totals
 from rainfare.operators.frames import join_groups
 from rainfare.storage.scratch import materialize
 
@@ -28,7 +29,8 @@ _LINES_PER_PARTITION = 2_000_000
 
 # The hash of the text tells apart rows that have the same id.
 _DOCUMENT = ["doc_id", "text_hash"]
-_ORDER = ["high", "low", "rank", "position"]
+# The row's number comes last, so that ranges can also be cut between the repeats of one row.
+_ORDER = ["high", "low", "rank", "position", "row"]
 
 
 def _lines() -> Column:
@@ -104,18 +106,19 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     ``keep_runs`` is the bitmap: so many lines kept, so many dropped, so many kept, and so on.
     Keys of fewer than ``min_chars`` code points are never dropped.
     """
-    hashed = materialize(_hashed_lines(docs, min_chars))
+    numbered = _hashed_lines(docs, min_chars).withColumn("row", F.monotonically_increasing_id())
+    hashed = materialize(numbered)
     total = hashed.agg(F.sum("n_lines")).first()[0] or 0
-    lines = hashed.select(*_DOCUMENT, doc_rank().alias("rank"), F.inline("keys"))
+    lines = hashed.select(*_DOCUMENT, "row", doc_rank().alias("rank"), F.inline("keys"))
     partitions = partitions_for(docs.sparkSession, total, _LINES_PER_PARTITION)
     marks = materialize(
         lines.repartitionByRange(partitions, *_ORDER)
         .sortWithinPartitions(*_ORDER)
         .mapInArrow(_stream_repeats, lines.withColumn("border", F.lit(True)).schema.toNullable())
     )
-    first_holder = F.min("rank").over(Window.partitionBy("high", "low"))
-    at_borders = marks.where("border").withColumn("late", F.col("rank") > first_holder)
-    dropped = [marks.where(~F.col("border")), at_borders.where("late")]
+    at_borders = marks.where("border").withColumn("hash", F.struct("high", "low"))
+    at_borders = with_group_totals(at_borders, "hash", "row", first=(F.min, "rank"))
+    dropped = [marks.where(~F.col("border")), at_borders.where(F.col("rank") > F.col("first"))]
     entries = hashed.select(*_DOCUMENT, "n_lines")
     for rows in dropped:
         entries = entries.unionByName(rows.select(*_DOCUMENT, "position"), allowMissingColumns=True)

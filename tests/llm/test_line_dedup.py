@@ -39,6 +39,13 @@ def test_a_hot_line_is_judged_across_batches_and_partitions(spark, setting):
     assert_same_rows(apply_bitmaps(docs, keep_bitmaps(docs)).collect(), brute_force(rows))
 
 
+def test_a_row_that_is_repeated_over_many_partitions_keeps_its_own_lines(spark):
+    early, own = "a line of the first document", "a line of the repeated row"
+    rows = [(1, early), *[(5, f"{own}\n{early}")] * 300, (9, own), *[(None, own)] * 100]
+    docs = frame(spark, rows)
+    assert_same_rows(apply_bitmaps(docs, keep_bitmaps(docs)).collect(), brute_force(rows))
+
+
 def test_bitmaps_are_runs_of_kept_and_dropped_lines(spark):
     a, b = "first long line", "second long line"
     docs = frame(spark, [(1, f"{a}\n{b}\n{a}"), (2, f"{a}\n{b}\nx\ny\n{a}\nz"), (3, b), (4, None)])
