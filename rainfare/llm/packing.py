@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm import arrays
@@ -92,6 +92,12 @@ def cut_pieces(
     return in_small_batches(docs).select(doc_id(), unicode_text()).mapInArrow(cut, schema)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but those with maps or variants, which Spark does not hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*[F.struct("*")[name] for name in names])
+
+
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
@@ -105,10 +111,11 @@ def pack_pieces(
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("packing needs room for one token and one open sequence at least")
+    pieces = pieces.drop("sequence_id", "offset")
     pieces = materialize(
-        pieces.drop("sequence_id", "offset").select(
+        pieces.select(
             F.monotonically_increasing_id().alias("number"),
-            F.xxhash64("*").alias("turn"),
+            _row_hash(pieces).alias("turn"),
             "length",
             F.struct("*").alias("row"),
         )

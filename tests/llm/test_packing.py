@@ -78,3 +78,10 @@ def test_many_streams_give_one_result_however_the_input_is_cut(spark, setting):
     assert {row.length for row in first if row.sequence_id is None} == {None, 0, 101}
     filled = sequence_lengths([row for row in first if row.sequence_id is not None], 100)
     assert sum(filled) == sum(lengths[:2000]) > 90 * len(filled)
+
+
+def test_pieces_may_carry_columns_of_any_type(spark):
+    carried = "map('id', id) AS tags", "parse_json('[1]') AS extras", "id AS `a.b`"
+    packed = pack_pieces(spark.range(1, 5).selectExpr("id AS length", *carried), 5).collect()
+    assert sequence_lengths(packed, 5) == [5, 5]
+    assert all(row.tags == {"id": row.length} and row["a.b"] == row.length for row in packed)
