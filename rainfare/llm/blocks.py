@@ -1,13 +1,13 @@
-"""A corpus dealt into blocks that exchange parcels of many small records.
+"""A corpus dealt into blocks that exchange many small records.
 
-Shingles and byte windows outnumber documents by hundreds to one, and a shuffled row costs several
-times the few bytes that each needs. So the documents are shuffled once, into numbered blocks that
-fit in memory. A block sends all its records for one address as a single row of arrays, a parcel,
-and answers come back to it the same way. Addresses are numbered like the blocks.
+The documents are shuffled once, into numbered blocks that fit in memory. A block sends records
+about its texts to addresses, which are numbered like the blocks, and answers come back to it the
+same way. The records travel in ``parcels``.
 """
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +15,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rainfare.llm.arrays import lists, release_memory, run_heads
+from rainfare.llm.arrays import release_memory
 from rainfare.llm.corpus import partitions_for, parts_needed
 from rainfare.llm.groups import key_filter
+from rainfare.llm.parcels import FAN_OUT, PARCELS, Route, unwrap
 from rainfare.storage.scratch import materialize
 
 _LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 * 2**20, 16 * 2**20
 _TEXT_BYTES_PER_PARCEL = 4096
 _BYTES_PER_ROW = 64
 _BLOCKS_PER_PARTITION = 64
-_COUNT_PARCELS = "address int, key array<int>, count array<long>, sender int"
+_COUNTS = pa.schema(
+    {"address": pa.int32(), "sender": pa.int32(), "key": pa.uint32(), "count": pa.int64()}
+)
+
+BlockHandler = Callable[[int, pa.Table, pa.Table], pa.Table]
+"""A function of a block's number, its rows and the records that were sent to it."""
+
+
+class Mail(NamedTuple):
+    """Parcels on their last hop, and the ``fields`` of their records, ``address`` among them."""
+
+    parcels: DataFrame
+    fields: pa.Schema
 
 
 class Blocks:
@@ -36,7 +49,9 @@ class Blocks:
     both and would overfill a block are dealt over all blocks instead, and that deal is stored.
     """
 
-    def __init__(self, texts: DataFrame, block_bytes: int | None = None) -> None:
+    def __init__(
+        self, texts: DataFrame, block_bytes: int | None = None, fan_out: int = FAN_OUT
+    ) -> None:
         content = F.xxhash64("doc_id", "text").alias("content")
         size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
         twins = texts.groupBy(content).agg(
@@ -52,6 +67,7 @@ class Blocks:
         needed = parts_needed(total, block_bytes)
         self._partitions = partitions_for(texts.sparkSession, needed, _BLOCKS_PER_PARTITION)
         self.count = max(needed, self._partitions)
+        self._route = Route.among(self.count, fan_out)
 
         dealt = self._deal(texts, content)
         if most_repeated > block_bytes:
@@ -67,73 +83,80 @@ class Blocks:
     def _by_address(self, rows: DataFrame) -> GroupedData:
         return rows.repartition(self._partitions, "address").groupBy("address")
 
-    def relay(
-        self, parcels: DataFrame, handle: Callable[[int, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Call ``handle`` with each address and the parcels sent to it."""
-        return self._by_address(parcels).applyInArrow(
-            lambda key, mail: _finished(handle(key[0].as_py(), mail)), schema
-        )
+    def _forward(self, parcels: DataFrame, fields: pa.Schema, hop: int) -> DataFrame:
+        route = self._route
 
-    def deliver(
-        self, parcels: DataFrame, handle: Callable[[int, pa.Table, pa.Table], pa.Table], schema
-    ) -> DataFrame:
-        """Call ``handle`` with each block's number, its rows and the parcels sent to it."""
-        return self._texts.cogroup(self._by_address(parcels)).applyInArrow(
-            lambda key, rows, mail: _finished(handle(key[0].as_py(), _in_order(rows), mail)), schema
-        )
+        def sort_anew(key: tuple, arrived: pa.Table) -> pa.Table:
+            return _finished(route.send(unwrap(arrived, fields), key[0].as_py(), hop))
+
+        return self._by_address(parcels).applyInArrow(sort_anew, PARCELS)
+
+    def _post(self, parcels: DataFrame, fields: pa.Schema) -> Mail:
+        for hop in range(2, self._route.hops + 1):
+            parcels = self._forward(parcels, fields, hop)
+        return Mail(parcels, fields)
+
+    def relay(self, mail: Mail, handle: Callable[[int, pa.Table], pa.Table]) -> Mail:
+        """Call ``handle`` with each address and its records; send on those that it returns."""
+        route, fields = self._route, mail.fields
+
+        def pass_on(key: tuple, arrived: pa.Table) -> pa.Table:
+            address = key[0].as_py()
+            return _finished(route.send(handle(address, unwrap(arrived, fields)), address))
+
+        return self._post(self._by_address(mail.parcels).applyInArrow(pass_on, PARCELS), fields)
 
-    def count_hashes(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    def deliver(self, mail: Mail, handle: BlockHandler, schema) -> DataFrame:
+        """The rows that ``handle`` returns for each block."""
+        fields = mail.fields
+
+        def receive(key: tuple, rows: pa.Table, arrived: pa.Table) -> pa.Table:
+            return _finished(handle(key[0].as_py(), _in_order(rows), unwrap(arrived, fields)))
+
+        return self._texts.cogroup(self._by_address(mail.parcels)).applyInArrow(receive, schema)
+
+    def answer(self, mail: Mail, handle: BlockHandler, fields: pa.Schema) -> Mail:
+        """Send the records, with these ``fields``, that ``handle`` returns for each block."""
+        route = self._route
+
+        def send(number: int, rows: pa.Table, records: pa.Table) -> pa.Table:
+            return route.send(handle(number, rows, records), number)
+
+        return self._post(self.deliver(mail, send, PARCELS), fields)
+
+    def count_hashes(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> Mail:
         """Count over all blocks the hashes that ``hashes_of`` finds in the rows of each.
 
-        Returns parcels for ``corpus_counts``. A block sends each of its hashes once, with a
+        Returns the mail for ``corpus_counts``. A block sends each of its hashes once, with a
         count, and hears back only about those that are not unique. The address stands for part
         of a hash and 32 more bits travel. So whatever the size of the corpus, about one hash in
         7,000 is counted together with another; no count is ever too low.
         """
-        blocks = self.count
+        blocks, route = self.count, self._route
 
         def send(key: tuple, rows: pa.Table) -> pa.Table:
-            keys = _short_keys(hashes_of(_in_order(rows)), blocks)
+            number, keys = key[0].as_py(), _short_keys(hashes_of(_in_order(rows)), blocks)
             keys, counts = np.unique(keys, return_counts=True)
-            return _count_parcels(key[0].as_py(), keys >> 32, keys.astype(np.int32), counts)
+            return route.send(_count_records(keys >> 32, number, keys, counts), number)
 
-        def add_up(address: int, mail: pa.Table) -> pa.Table:
-            senders, keys, counts = _open_counts(mail)
+        def add_up(address: int, records: pa.Table) -> pa.Table:
+            senders, keys, counts = _count_columns(records)
             places = np.unique(keys, return_inverse=True)[1]
             totals = np.bincount(places, counts).astype(np.int64)[places]
             shared = totals > 1
-            return _count_parcels(address, senders[shared], keys[shared], totals[shared])
+            return _count_records(senders[shared], address, keys[shared], totals[shared])
 
-        return self.relay(self._texts.applyInArrow(send, _COUNT_PARCELS), add_up, _COUNT_PARCELS)
+        return self.relay(self._post(self._texts.applyInArrow(send, PARCELS), _COUNTS), add_up)
 
 
-def corpus_counts(hashes: np.ndarray, mail: pa.Table, blocks: int) -> np.ndarray:
-    """How often all blocks hold each hash of one block, by the mail from ``count_hashes``."""
-    senders, keys, counts = _open_counts(mail)
-    shared = senders.astype(np.uint64) << 32 | keys.astype(np.uint32)
+def corpus_counts(hashes: np.ndarray, records: pa.Table, blocks: int) -> np.ndarray:
+    """How often all blocks hold each hash of one block, by its records from ``count_hashes``."""
+    senders, keys, counts = _count_columns(records)
+    shared = senders.astype(np.uint64) << 32 | keys
     places = pc.index_in(_short_keys(hashes, blocks), pa.array(shared)).fill_null(len(shared))
     return np.append(counts, 1)[places.to_numpy()]
 
 
-def wrap(records: pa.Table, addresses: np.ndarray) -> pa.Table:
-    """One parcel per address, with an array for each column of the records sent to it."""
-    order = np.argsort(addresses, kind="stable")
-    heads = np.flatnonzero(run_heads(addresses[order]))
-    offsets = np.append(heads, len(order))
-    arrays = {
-        name: lists(records[name].take(order).combine_chunks(), offsets)
-        for name in records.column_names
-    }
-    return pa.table({"address": addresses[order[heads]].astype(np.int32), **arrays})
-
-
-def unwrap(parcels: pa.Table) -> pa.Table:
-    """The records in some parcels."""
-    names = [field.name for field in parcels.schema if pa.types.is_list(field.type)]
-    return pa.table({name: parcels[name].combine_chunks().flatten() for name in names})
-
-
 def _finished(result: pa.Table) -> pa.Table:
     release_memory()
     return result
@@ -150,12 +173,10 @@ def _short_keys(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(blocks) >> 32) << 32 | hashes & 0xFFFFFFFF
 
 
-def _count_parcels(sender: int, to: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    parcels = wrap(pa.table({"key": keys, "count": counts}), to)
-    return parcels.append_column("sender", pa.array(np.full(len(parcels), sender, np.int32)))
+def _count_records(to: np.ndarray, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    senders = np.full(len(keys), sender, np.int32)
+    return pa.table([to.astype(np.int32), senders, keys.astype(np.uint32), counts], schema=_COUNTS)
 
 
-def _open_counts(mail: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    records = unwrap(mail)
-    senders = np.repeat(mail["sender"].to_numpy(), pc.list_value_length(mail["key"]).to_numpy())
-    return senders, records["key"].to_numpy(), records["count"].to_numpy()
+def _count_columns(records: pa.Table) -> list[np.ndarray]:
+    return [records[name].to_numpy() for name in ("sender", "key", "count")]

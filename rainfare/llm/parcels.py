@@ -1,0 +1,109 @@
+"""Many small records shuffled as few rows.
+
+Shingles and byte windows outnumber documents by hundreds to one, and a shuffled row costs several
+times the few bytes that each needs. So all records from one sender to one address travel as a
+single compressed row, a *parcel*.
+
+Among millions of addresses, a sender has less than one record for each. Records then make several
+hops, each of which settles one more digit of their address, and are sorted into new parcels in
+between. Every stop on the way handles about as many records as one sender does.
+"""
+
+import itertools
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+
+from rainfare.llm.arrays import byte_strings, flat_bytes, offsets_of, run_heads
+
+# One frame for the numbers of all columns, then one for the bytes of each binary column.
+PARCELS = "address int, frames array<binary>"
+
+FAN_OUT = 2**14
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way between addresses that have ``hops`` digits in some ``base``."""
+
+    base: int
+    hops: int
+
+    @classmethod
+    def among(cls, addresses: int, fan_out: int = FAN_OUT) -> "Route":
+        """The shortest route on which no stop sends more than ``fan_out`` parcels."""
+        if fan_out < 2:
+            raise ValueError("a stop must be allowed to send two parcels at least")
+        hops = next(n for n in itertools.count(1) if fan_out**n >= addresses)
+        return cls(next(n for n in itertools.count(1) if n**hops >= addresses), hops)
+
+    def send(self, records: pa.Table, stop: int, hop: int = 1) -> pa.Table:
+        """The parcels in which the records at a ``stop`` make a hop towards their ``address``.
+
+        The hop uses up the last digit of that column, so it is 0 once the records have arrived.
+        """
+        ahead, digits = np.divmod(records["address"].to_numpy(), self.base)
+        records = records.set_column(records.column_names.index("address"), "address", [ahead])
+        place = self.base ** (hop - 1)
+        return wrap(records, stop + (digits - stop // place % self.base) * place)
+
+
+def wrap(records: pa.Table, addresses: np.ndarray) -> pa.Table:
+    """One parcel per address. Columns hold numbers or booleans without nulls, or binary strings.
+
+    Numbers are laid out by the place of their bytes, so that their high bytes compress away.
+    """
+    order = np.argsort(addresses, kind="stable")
+    columns = records.take(order).columns
+    heads = np.flatnonzero(run_heads(addresses[order]))
+    planes = np.concatenate([_byte_planes(column) for column in columns])
+    strings = [flat_bytes(column) for column in columns if column.type == pa.binary()]
+    compress = zstandard.ZstdCompressor().compress
+
+    def frames(start: int, stop: int) -> list[bytes]:
+        parts = (data[offsets[start] : offsets[stop]] for data, offsets in strings)
+        return [compress(part.tobytes()) for part in (planes[:, start:stop], *parts)]
+
+    loads = list(map(frames, heads, [*heads[1:], len(order)]))
+    return pa.table(
+        {
+            "address": addresses[order[heads]].astype(np.int32),
+            "frames": pa.array(loads, pa.list_(pa.binary())),
+        }
+    )
+
+
+def unwrap(parcels: pa.Table, fields: pa.Schema) -> pa.Table:
+    """The records in some parcels."""
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    def contents(frame: int) -> list[bytes]:
+        return list(map(decompress, pc.list_element(parcels["frames"], frame).to_pylist()))
+
+    kinds = [_number_kind(kind) for kind in fields.types]
+    places = offsets_of([kind.itemsize for kind in kinds])
+    loads = [np.frombuffer(load, np.uint8).reshape(places[-1], -1) for load in (b"", *contents(0))]
+    planes = np.split(np.concatenate(loads, axis=1), places[1:-1])
+
+    columns, string_frames = [], itertools.count(1)
+    for field, kind, own_planes in zip(fields, kinds, planes):
+        values = np.stack(own_planes, axis=1).view(kind).ravel()
+        if field.type == pa.binary():
+            data = np.frombuffer(b"".join(contents(next(string_frames))), np.uint8)
+            values = pc.if_else(values >= 0, byte_strings(data, offsets_of(values.clip(0))), None)
+        columns.append(values)
+    return pa.table(columns, schema=fields)
+
+
+def _number_kind(kind: pa.DataType) -> np.dtype:
+    return np.dtype(np.int32 if kind == pa.binary() else kind.to_pandas_dtype())
+
+
+def _byte_planes(column: pa.ChunkedArray) -> np.ndarray:
+    """A row for each byte of a column's numbers. Those of strings are their lengths, null as -1."""
+    numbers = pc.binary_length(column).fill_null(-1) if column.type == pa.binary() else column
+    width = _number_kind(column.type).itemsize
+    return np.ascontiguousarray(numbers.to_numpy().view(np.uint8).reshape(-1, width).T)

@@ -21,26 +21,32 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rainfare.llm import arrays
-from rainfare.llm.blocks import Blocks, corpus_counts, unwrap, wrap
+from rainfare.llm.blocks import Blocks, corpus_counts
 from rainfare.llm.corpus import LAST_ID, doc_id, whole_text
+from rainfare.llm.parcels import FAN_OUT
 from rainfare.llm.suffix_sort import BUCKET_SIZE, least_of_equal_strings
 
 _WINDOWS_PER_SCAN = 2**15
 _WINDOWS_PER_SEGMENT = 256
 
 # A record is the bytes from ``start`` to ``start + size`` of a block. It carries them as
-# ``segment`` while it is undecided, and has null there once it is a span to remove. In a parcel
-# the segments lie end to end in one compressed frame.
-_PARCELS = (
-    "address int, block array<int>, start array<int>, size array<int>, "
-    "doc_id array<long>, hot array<boolean>, undecided array<boolean>, segments binary"
+# ``segment`` while it is undecided, and has null there once it is a span to remove.
+_RECORDS = pa.schema(
+    {
+        "block": pa.int32(),
+        "start": pa.int32(),
+        "size": pa.int32(),
+        "doc_id": pa.int64(),
+        "hot": pa.bool_(),
+        "segment": pa.binary(),
+        "address": pa.int32(),
+    }
 )
 _FINDINGS = (
     "n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
@@ -55,6 +61,8 @@ class RepeatSearch:
     """The bytes that two documents must share."""
     block_bytes: int | None = None
     """The text in a block, and in the windows that a shard receives."""
+    fan_out: int = FAN_OUT
+    """The most parcels that a block or shard sends at a time."""
     bucket_size: int = BUCKET_SIZE
     """The suffixes that are sorted at a time."""
     hot_copies: int = 100_000
@@ -75,7 +83,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
 def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The documents without the spans of ``find_repeats``; a character goes if part of it does.
 
-    Every row stays, even if nothing is left of its text. A null text stays null.
+    Every row stays, even if nothing is left of its text. A null text stays null. The other columns
+    pass through Arrow, so Spark refuses year-month intervals among them.
     """
 
     def with_text(row: Column, old: Column, new: Column) -> Column:
@@ -89,17 +98,17 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
 def _search(rows: DataFrame, search: RepeatSearch, whole_characters: bool) -> DataFrame:
     if search.length < 1:
         raise ValueError("a repeat must be at least one byte long")
-    blocks = Blocks(rows, search.block_bytes)
+    blocks = Blocks(rows, search.block_bytes, search.fan_out)
     count = blocks.count
     mail = blocks.count_hashes(lambda block: _segments(block, search.length).anchors)
-    mail = blocks.deliver(mail, lambda *given: _send_segments(*given, search, count), _PARCELS)
+    mail = blocks.answer(mail, lambda *given: _send_segments(*given, search, count), _RECORDS)
     for _ in ("segments", "windows of hot segments"):
-        mail = blocks.relay(mail, lambda _, got: _judge(_open(got), search, count), _PARCELS)
+        mail = blocks.relay(mail, lambda _, got: _judge(got.drop_columns("address"), search, count))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_FINDINGS)])
     # Carried times arrive labelled with the session's zone, and must go back as UTC.
     declared = to_arrow_schema(schema)
     return blocks.deliver(
-        mail, lambda _, own, got: _cut(own, unwrap(got), whole_characters).cast(declared), schema
+        mail, lambda _, own, got: _cut(own, got, whole_characters).cast(declared), schema
     )
 
 
@@ -195,25 +204,10 @@ def _later_copies(records: pa.Table) -> tuple[np.ndarray, pa.Table]:
 
 
 def _post(undecided: pa.Table, hashes: np.ndarray, spans: list[pa.Table], shards: int) -> pa.Table:
-    """Parcels that take undecided records to the shards of their hashes, and spans home."""
+    """Undecided records addressed to the shards of their hashes, and spans to their blocks."""
     homes = [records["block"].to_numpy() for records in spans]
     addresses = np.concatenate([(hashes % np.uint64(shards)).astype(np.int32), *homes])
-    records = pa.concat_tables([undecided, *spans])
-    parcels = wrap(records.append_column("undecided", records["segment"].is_valid()), addresses)
-    segments = parcels["segment"].combine_chunks()
-    data, offsets = arrays.flat_bytes(segments.values)
-    joined = arrays.byte_strings(data, offsets[segments.offsets.to_numpy()]).to_pylist()
-    frames = pa.array(list(map(zstandard.ZstdCompressor().compress, joined)), pa.binary())
-    return parcels.drop_columns("segment").append_column("segments", frames)
-
-
-def _open(parcels: pa.Table) -> pa.Table:
-    records = unwrap(parcels)
-    frames = map(zstandard.ZstdDecompressor().decompress, parcels["segments"].to_pylist())
-    sizes, undecided = _columns(records, "size", "undecided")
-    data, offsets = np.frombuffer(b"".join(frames), np.uint8), arrays.offsets_of(sizes * undecided)
-    segments = pc.if_else(undecided, arrays.byte_strings(data, offsets), None)
-    return records.drop_columns("undecided").append_column("segment", segments)
+    return pa.concat_tables([undecided, *spans]).append_column("address", pa.array(addresses))
 
 
 def _send_segments(

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -46,9 +47,10 @@ def test_a_key_filter_passes_all_listed_keys_and_few_others(spark):
     assert passed >= set(range(0, 50_000, 50)) and len(passed) < 2000
 
 
-def test_every_block_learns_how_often_the_corpus_holds_its_words(spark):
+@pytest.mark.parametrize("fan_out", [4, 1000])
+def test_every_block_learns_how_often_the_corpus_holds_its_words(spark, fan_out):
     rows = [(n, f"{prose(n, 9)} everywhere") for n in range(200)]
-    blocks = Blocks(frame(spark, rows).select(doc_id(), whole_text()), block_bytes=1000)
+    blocks = Blocks(frame(spark, rows).select(doc_id(), whole_text()), 1000, fan_out)
     count = blocks.count
 
     def hashes_of(block):

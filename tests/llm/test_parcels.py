@@ -1,0 +1,62 @@
+"""Records survive their parcels, and reach their addresses without crowding a stop."""
+
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from rainfare.llm.parcels import Route, unwrap, wrap
+
+FIELDS = pa.schema(
+    {"address": pa.int32(), "a": pa.binary(), "id": pa.int64(), "hot": pa.bool_(), "b": pa.binary()}
+)
+STRINGS = st.none() | st.binary(max_size=9)
+LONGS = st.integers(-(2**63), 2**63 - 1)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 3), STRINGS, LONGS, st.booleans(), STRINGS)))
+def test_each_address_unwraps_the_records_that_were_sent_to_it(rows):
+    records = pa.Table.from_pylist([dict(zip(FIELDS.names, row)) for row in rows], FIELDS)
+    parcels = wrap(records, records["address"].to_numpy())
+    assert len(parcels) == len({row[0] for row in rows})
+    for address in range(4):
+        here = pc.field("address") == address
+        assert unwrap(parcels.filter(here), FIELDS).equals(records.filter(here))
+
+
+@pytest.mark.parametrize("fan_out, hops", [(50, 1), (49, 2), (4, 3), (2, 6)])
+def test_every_record_arrives_and_no_stop_is_crowded(fan_out, hops):
+    route, everyone = Route.among(50, fan_out), np.arange(50, dtype=np.int32)
+    letters = pa.table({"address": everyone, "meant_for": everyone})
+    held = {n: letters.append_column("sender", [[n] * 50]) for n in range(50)}
+    fields = held[0].schema
+    assert route.hops == hops
+    for hop in range(1, hops + 1):
+        sent = [route.send(records, stop, hop) for stop, records in held.items()]
+        parcels = pa.concat_tables(sent)
+        stops = set(parcels["address"].to_pylist())
+        held = {n: unwrap(parcels.filter(pc.field("address") == n), fields) for n in stops}
+        assert max(map(len, sent)) <= fan_out and max(map(len, held.values())) <= 2 * 50
+    assert set(held) == set(range(50))
+    for stop, records in held.items():
+        assert set(records["meant_for"].to_pylist()) == {stop}
+        assert Counter(records["sender"].to_pylist()) == Counter(range(50))
+
+
+def test_parcels_stay_full_among_millions_of_addresses():
+    chance, count, addresses = np.random.default_rng(0), 1_000_000, 6_000_000
+    keys = chance.integers(2**32, size=count, dtype=np.uint32)
+    to = chance.integers(addresses, size=count, dtype=np.int32)
+    route = Route.among(addresses)
+    parcels = route.send(pa.table({"address": to, "key": keys}), stop=12_345)
+    assert route.hops == 2 and len(parcels) < 2500 and parcels.nbytes < 7 * count
+
+
+def test_a_route_needs_a_choice_at_each_stop():
+    with pytest.raises(ValueError, match="two parcels"):
+        Route.among(5, fan_out=1)

@@ -69,11 +69,13 @@ def test_the_query_equals_brute_force(spark, corpus_dir):
     assert_same_rows(queries.repeated_passages(spark, corpus_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("hot_copies", [1, 3, 100_000])
-def test_sizes_of_the_work_do_not_change_the_result(spark, hot_copies):
+@pytest.mark.parametrize("hot_copies, fan_out", [(1, 1000), (3, 1000), (100_000, 1000), (3, 5)])
+def test_sizes_of_the_work_do_not_change_the_result(spark, hot_copies, fan_out):
     shared = prose(9, 12)
     rows = ODD_ROWS + [(100 + n, f"{prose(100 + n, 9)} {shared} {prose(n, 5)}") for n in range(60)]
-    search = RepeatSearch(block_bytes=20_000, bucket_size=50, hot_copies=hot_copies)
+    search = RepeatSearch(
+        block_bytes=20_000, fan_out=fan_out, bucket_size=50, hot_copies=hot_copies
+    )
     assert_same_rows(found(spark, rows, search), brute_force(rows))
 
 
