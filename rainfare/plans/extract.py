@@ -14,7 +14,7 @@ from rainfare.sources.inputs import open_inputs
 from rainfare.sources.trip_files import ReadOptions, drift_report, find_deliveries, read_deliveries
 from rainfare.sources.weather import read_weather_files, require_readable
 from rainfare.sources.zone_csv import latest_edition, read_zone_files
-from rainfare.storage.files import overwrite_parquet
+from rainfare.storage.files import fingerprint, overwrite_parquet
 from rainfare.storage.layout import OutputLayout
 from rainfare.storage.reports import store_report
 from rainfare.storage.scratch import output_folder
@@ -43,10 +43,7 @@ class SourceFiles:
 
     def fingerprint(self, spark: SparkSession) -> int | None:
         """A number that changes when a source file is added, removed or rewritten."""
-        listing = spark.read.load(
-            [self.trips, self.zones, self.weather], "binaryFile", recursiveFileLookup=True
-        )
-        return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return fingerprint(spark, self.trips, self.zones, self.weather)
 
 
 def extract_trips(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _EXPORT_MARKER = "_EXPORT"
@@ -117,6 +118,12 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A number that changes when a file at or below the paths is added, removed or rewritten."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
     """Read Parquet in a declared schema and column order; no paths give no rows."""
     if not paths:
