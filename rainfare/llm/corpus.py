@@ -15,9 +15,14 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def doc_id() -> Column:
