@@ -1,35 +1,53 @@
 """From a raw corpus to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents, with the columns that they were given.
+but the last return documents, with the columns that they were given, whatever their names and
+nulls. Every stage reads texts whole, however long, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.llm import exact_dedup, near_dedup, packing, queries, suffix_dedup, toxicity
-from rainfare.storage.files import overwrite_parquet
+from rainfare.llm.corpus import table_path
+from rainfare.session import build_session
+from rainfare.storage.files import fingerprint, overwrite_parquet, unique_name
+from rainfare.storage.reports import latest_report, store_report
 from rainfare.storage.scratch import output_folder
 
+REPORT = "corpus_stages"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train a toxicity scorer on the documents and the folder's labels; drop what it rejects."""
+    """Train a toxicity scorer on the documents and the folder's labels; drop what it rejects.
+
+    A null text is scored as an empty one. Equal texts score alike, so they stay or go together.
+    """
     model = toxicity.train_toxicity(docs, queries.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text, with the largest id that is not null. Null equals empty."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one row of each class of near duplicates, with the smallest id that is not null.
+
+    Texts without a word, null ones included, form one class.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document holds too, and bring ``n_chars`` up to date."""
+    """Cut out what an earlier document holds too, and bring ``n_chars`` up to date.
+
+    Every row stays, and a null text stays null. Rows of one id take nothing from each other, and
+    rows without an id come last.
+    """
     cut = suffix_dedup.cut_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -37,7 +55,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place every piece, with its token ids, in a sequence."""
+    """Tokenize, and place every piece, with its token ids, in a sequence.
+
+    A null or empty text is one piece that holds the end token. Repeated rows are all placed.
+    """
     return packing.pack_pieces(queries.training_pieces(docs))
 
 
@@ -50,13 +71,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the packed pieces.
 
-    Each stage's result is written to a new folder in ``spark.checkpoint.dir`` and read back, so
-    the loss of an executor never repeats an earlier stage.
+    Each stage's result is written to a new folder in ``output_dir``, by default one in
+    ``spark.checkpoint.dir``, and read back, so the loss of an executor never repeats an earlier
+    stage. The report ``corpus_stages`` names each stage's folder and counts its rows. Another run
+    with the same ``output_dir`` resumes after the last finished stage, unless an input has changed.
     """
-    folder, docs = output_folder(spark, None), queries.documents(spark, sf_dir)
+    output_dir, docs = output_folder(spark, output_dir), queries.documents(spark, sf_dir)
+    inputs = fingerprint(spark, table_path(sf_dir, "documents"), table_path(sf_dir, "labels"))
+    earlier = latest_report(spark, output_dir, REPORT)
+    finished = earlier["stages"] if earlier and earlier["inputs"] == inputs else {}
+    attempt = f"{output_dir}/{unique_name('attempt')}"
     for name, stage in STAGES:
-        docs = overwrite_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if name not in finished:
+            folder = f"{attempt}/{name}"
+            rows = overwrite_parquet(stage(spark, docs, sf_dir), folder).count()
+            finished[name] = {"folder": folder, "rows": rows}
+            store_report(spark, output_dir, REPORT, {"inputs": inputs, "stages": finished})
+        docs = spark.read.parquet(finished[name]["folder"])
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="folder of the results and the progress")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.data, args.output)
+        for name, result in latest_report(spark, args.output, REPORT)["stages"].items():
+            print(f"{name:<20}{result['rows']:>15,}  {result['folder']}")
+
+
+if __name__ == "__main__":
+    main()
