@@ -1,10 +1,23 @@
 """The five stages in a row, on a corpus with one planted case for each."""
 
+import pytest
+
 import corpus_pipeline
 from rainfare.llm import queries
-from tests.llm.corpora import edited, prose, write_folder
+from rainfare.storage.reports import latest_report
+from tests.compare import assert_same_rows
+from tests.llm.corpora import edited, frame, prose, write_folder
 from tests.llm.test_packing import expected_pieces, sequence_lengths
 
+LONG, TWICE, OTHER = prose(1, 30_000), prose(2, 80), prose(3, 80)
+AWKWARD = [(1, None), (2, ""), (3, LONG), (4, TWICE), (4, TWICE), (4, OTHER), (None, OTHER)]
+LEFT_BY_STAGE = {
+    "toxicity": AWKWARD,
+    "exact_dedup": [(2, ""), (3, LONG), (4, TWICE), (4, OTHER)],
+    "minhash_near_dedup": [(1, None), (3, LONG), (4, TWICE), (4, OTHER)],
+    "suffix_array_dedup": [*AWKWARD[:-1], (None, "")],
+}
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage, original = prose(500, 70), prose(501, 300)
@@ -34,3 +47,45 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("name", LEFT_BY_STAGE)
+def test_a_stage_defines_awkward_rows_and_passes_other_columns_on(spark, empty_corpus, name):
+    docs = frame(spark, AWKWARD).selectExpr("*", "map('id', doc_id) AS tags", "NULL AS nothing")
+    left = dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus)
+    assert left.dtypes == docs.dtypes
+    rows, given = left.collect(), [row[2:] for row in docs.collect()]
+    assert_same_rows([row[:2] for row in rows], LEFT_BY_STAGE[name])
+    assert all(row[2:] in given for row in rows)
+
+
+def test_packing_places_every_awkward_row(spark, empty_corpus):
+    pieces = corpus_pipeline.pack_sequences(spark, frame(spark, AWKWARD), empty_corpus).collect()
+    assert_same_rows([row[:5] for row in pieces], expected_pieces(AWKWARD, 2048))
+    assert sum(sequence_lengths(pieces, 2048)) == sum(row.length for row in pieces)
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise OSError("a failure made up for the test")
+        return docs.where("doc_id > 2")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    data_dir, output = write_folder(tmp_path, [(1, "a"), (2, "b"), (3, "c")], {}), f"{tmp_path}/out"
+    with pytest.raises(OSError, match="made up"):
+        corpus_pipeline.run(spark, data_dir, output)
+    assert [row.text for row in corpus_pipeline.run(spark, data_dir, output).collect()] == ["c"]
+    assert calls == ["first", "second", "second"]
+    stages = latest_report(spark, output, corpus_pipeline.REPORT)["stages"]
+    assert {name: stage["rows"] for name, stage in stages.items()} == {"first": 2, "second": 1}
+
+    write_folder(tmp_path, [(7, "new")], {})
+    assert [row.text for row in corpus_pipeline.run(spark, data_dir, output).collect()] == ["new"]
