@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rainfare.fleet import flows, rebalancing, routes
+from rainfare.fleet import detours, flows, rebalancing, routes
 from rainfare.insights import (
     dashboard,
     demand,
@@ -13,7 +13,7 @@ from rainfare.insights import (
     weather_bands,
     weather_impact,
 )
-from rainfare.models import durations, fares, forecasts, pricing, zone_clusters
+from rainfare.models import durations, fares, forecasts, price_experiment, pricing, zone_clusters
 from rainfare.plans import (
     extract,
     gated_publish,
@@ -117,12 +117,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         routes.top_routes_by_borough,
         routes.route_weather_slowdown,
         routes.zone_travel_times,
+        detours.vendor_detours,
         rebalancing.fleet_rebalancing_plan,
         forecasts.daily_revenue_forecast,
         forecasts.zone_hour_demand_forecast,
         durations.trip_duration_model,
         fares.fare_weather_regression,
         zone_clusters.zone_demand_clusters,
+        price_experiment.price_experiment_readout,
         pricing.dynamic_pricing_policy,
         trip_streams.stream_processed_trips,
         trip_streams.stream_daily_weather_impact,

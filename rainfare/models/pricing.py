@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.clock import pickup_date, pickup_hour
+from rainfare.models.price_experiment import ARMS, drawn_quotes
 from rainfare.operators.enrichment import on_graded_days, with_pickup_borough
 from rainfare.plans.marts import PRICING_RATE
 from rainfare.sources.inputs import open_inputs
@@ -29,7 +30,7 @@ _LEVELS = (["pickup_borough", "severity"], ["pickup_hour"], ["pulocationid"], _C
 class PricingTerms:
     """What is believed about riders before the experiment, and when and how far fares may move."""
 
-    tested_multipliers: tuple[float, ...] = (0.85, 0.95, 1.0, 1.05, 1.15)
+    tested_multipliers: tuple[float, ...] = ARMS
     """The arms of the experiment. Any other multiplier was not drawn at random."""
     prior_elasticity: float = 1.0
     prior_spread: float = 2.0
@@ -48,15 +49,9 @@ def weigh_quotes(
     they were shown. Evidence over information estimates the elasticity, with a variance of at
     most one over the information. A resent quote counts once.
     """
-    shown = (
-        quotes.where(F.col("multiplier").isin(*terms.tested_multipliers))
-        .select("quote_id", "quoted_at", "pulocationid", "multiplier", "booked")
-        .dropna()
-        .distinct()
-        .withColumns({"pickup_date": F.to_date("quoted_at"), "pickup_hour": F.hour("quoted_at")})
-    )
+    shown = drawn_quotes(quotes, weather, terms.tested_multipliers)
     booked = F.col("booked").cast("double")
-    return on_graded_days(shown, weather).groupBy(*_CELL).agg(
+    return shown.groupBy(*_CELL).agg(
         F.count("*").alias("quotes"),
         (-F.count("*") * F.covar_pop("multiplier", booked)).alias("evidence"),
         (F.sum(booked) * F.var_pop("multiplier")).alias("information"),

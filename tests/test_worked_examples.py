@@ -122,3 +122,26 @@ def test_the_counts_of_outliers_are_stored_beside_the_output(spark, tmp_path):
     QUERIES["outliers_3sigma"](spark, write_tables(tmp_path, trips=rides), f"{tmp_path}/out")
     counts = latest_report(spark, f"{tmp_path}/out", "outliers_3sigma")
     assert {measure: count for measure, count in counts.items() if count} == {"fare_amount": 1}
+
+
+def test_arms_are_compared_with_an_even_share_and_with_the_usual_fare(check):
+    outcomes = [(1.0, n < 8) for n in range(16)] + [(1.15, n < 2) for n in range(8)]
+    outcomes += [(0.85, False), (2.0, True), (1.0, None)]
+    quotes = [(n, at("2023-03-01 08:00"), 1, 10.0, *outcome) for n, outcome in enumerate(outcomes)]
+    # 25 usable quotes: an even share is 5, with a standard deviation of 2.
+    arms = [
+        ("HIGH", 0.85, 1, 0, -2.0, 0.0, 0.0, None),
+        ("HIGH", 1.0, 16, 8, 5.5, 0.5, 1.0, None),
+        ("HIGH", 1.15, 8, 2, 1.5, 0.25, 0.575, 0.575 * math.sqrt(0.75 / 2 + 0.5 / 8)),
+    ]
+    weather = [(march(1), 5.0, 0.0, 3.0)]
+    check("price_experiment_readout", arms, price_quotes=quotes + quotes[:3], weather_days=weather)
+
+
+def test_a_detour_exceeds_the_shortest_listed_road_by_more_than_the_allowance(check):
+    trips = [trip(trip_distance=miles, fare_amount=20.0) for miles in (2.0, 3.0, 4.0, 8.0)]
+    trips += [trip(dolocationid=9), trip(vendorid=2, pulocationid=2, dolocationid=1)]
+    roads = [(1, 1, 2, 2.0), (2, 1, 2, 7.0), (3, 2, 1, 0.0)]
+    expected = [(1, "LOW", 5, 4, 2, 50.0, 10.0 + 15.0), (2, "LOW", 1, 0, 0, None, 0.0)]
+    weather = [(march(1), 5.0, 0.0, 0.0)]
+    check("vendor_detours", expected, trips=trips, zone_distances=roads, weather_days=weather)
