@@ -3,10 +3,12 @@
 Tokens are words split at ASCII white space, with A-Z in lower case, and one end token per text;
 so an empty text is one token. They are told apart by 64-bit hashes.
 
-The model (see ``maxent``) predicts a token's cell. The most frequent tokens have a cell each. All
-others share cells by their first letters, and divide the cell's probability by their counts plus
-one half, with one half for any unknown token. Those counts cover the whole vocabulary and stay in
-a table. Only a bounded head of it is broadcast; rarer tokens are looked up by a join.
+Every token of the training texts gets a number of its own, its *word*, and the model (see
+``maxent``) predicts each word from the words before it. The vocabulary stays in a table. Only a
+bounded head of it is broadcast; rarer tokens are looked up by a join, and then treated alike.
+
+Words are classed in cells, and told apart below them (see ``class_tree``). The most frequent have a
+cell each. The others are classed by their first letters, beside one word for any unknown token.
 
 Training is iterative parameter mixing (McDonald et al., 2010). In each round, every task descends
 the gradient over its part of the round's documents, and the changes are averaged by a shuffle.
@@ -14,6 +16,7 @@ the gradient over its part of the round's documents, and the changes are average
 
 import copy
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,11 +28,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm import arrays
-from rainfare.llm.corpus import doc_id, in_small_batches, parts_needed, whole_text
-from rainfare.llm.maxent import CELLS, WIDTH, MaxEnt, histories
-from rainfare.storage.scratch import materialize
+from rainfare.llm.class_tree import CELLS, WIDTH, ClassTree
+from rainfare.llm.corpus import (
+    doc_id,
+    in_small_batches,
+    materialize_and_release,
+    parts_needed,
+    whole_text,
+)
+from rainfare.llm.maxent import MaxEnt, histories
+from rainfare.storage.files import overwrite_parquet
+from rainfare.storage.scratch import temporary_folder
 
 _SLICE_BYTES = 4 * 2**20
+_SLICE_TOKENS = 2**19
 _SHARED_CELLS = CELLS // 4
 _OWN_CELLS = CELLS - _SHARED_CELLS
 _STRIPES = 128
@@ -46,7 +58,7 @@ class Training:
     table_bits: int = 17
     """The hashed table has two to this power rows, of 128 bytes."""
     head_size: int = 2**18
-    """The most tokens whose counts are broadcast."""
+    """The most tokens whose words are broadcast, which does not change the result."""
 
 
 class _Tokens(NamedTuple):
@@ -67,58 +79,50 @@ def _tokenize(texts: pa.Array) -> _Tokens:
 
 
 class _Head(NamedTuple):
-    """The most frequent tokens, in falling order of their counts."""
+    """The most frequent tokens and their words."""
 
     tokens: pd.Index
-    counts: np.ndarray
-
-    def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's cell, its ``histories``, and its count, which is 0 outside the head."""
-        ranks = self.tokens.get_indexer(tokens.hashes)
-        cells = np.where((0 <= ranks) & (ranks < _OWN_CELLS), ranks, tokens.shared_cells)
-        counts = np.append(self.counts, 0)[ranks]
-        return cells, histories(cells, arrays.ranges(0, tokens.counts)), counts
+    words: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Only ``vocabulary``, a stored table, grows with the corpus."""
+    """A trained model."""
 
     vocabulary: DataFrame
+    """A stored table of every ``token``, with its ``cell``, ``count`` and ``word``."""
     total_tokens: int
     distinct_tokens: int
     head: _Head
-    cell_masses: np.ndarray
     maxent: MaxEnt
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from every token of ``docs``. Without any, all cells are equally likely."""
     texts = in_small_batches(docs).select(doc_id(), whole_text())
-    counted = texts.mapInArrow(_count_tokens, "token long, cell int, count long")
-    vocabulary = materialize(counted.groupBy("token", "cell").agg(F.sum("count").alias("count")))
-
-    # A histogram over cells and sizes of count gives all totals, and where the head must end.
-    level = F.floor(8 * F.log2("count")).alias("level")
-    totals = F.sum("count").alias("tokens"), F.count("*").alias("distinct")
-    histogram = vocabulary.groupBy("cell", level).agg(*totals).toArrow()
-    cells, levels, tokens, distinct = (column.to_numpy() for column in histogram.columns)
-    at_or_above = np.cumsum(np.bincount(levels, distinct)[::-1])
-    frequent = vocabulary.where(level >= int((at_or_above > training.head_size).sum())).toArrow()
+    vocabulary = _vocabulary(texts)
+    histogram = vocabulary.groupBy("cell", "count").agg(F.count("*").alias("size")).toArrow()
+    histogram = histogram.sort_by([("cell", "ascending"), ("count", "descending")])
+    cells, counts, sizes = (column.to_numpy() for column in histogram.columns)
+
+    falling = np.argsort(-counts)
+    beyond_head = counts[falling][np.cumsum(sizes[falling]) > training.head_size].max(initial=0)
+    frequent = vocabulary.where(F.col("count") > int(beyond_head)).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    head = _Head(pd.Index(frequent["token"].to_numpy()), frequent["count"].to_numpy())
-
-    masses = 0.5 + np.bincount(cells, tokens + 0.5 * distinct, CELLS)
-    own = head.counts[:_OWN_CELLS] + 0.5
-    np.subtract.at(masses, frequent["cell"].to_numpy()[:_OWN_CELLS], own)
-    masses[: len(own)] = own
-
-    maxent = MaxEnt.unigram(masses, training.table_bits)
+    head = _Head(pd.Index(frequent["token"].to_numpy()), frequent["word"].to_numpy())
+
+    # The last words are the unknown ones, one for each cell that no token owns.
+    shared = np.arange(min(sizes.sum(), _OWN_CELLS), CELLS)
+    unknown = shared, np.zeros_like(shared), np.ones_like(shared)
+    tree = ClassTree(*map(np.append, (cells, counts, sizes), unknown))
+    maxent = MaxEnt.unigram(tree, training.table_bits)
+    model = LanguageModel(vocabulary, int(counts @ sizes), int(sizes.sum()), head, maxent)
     learners = parts_needed(texts.rdd.getNumPartitions(), training.rounds)
     for number in range(training.rounds):
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds)) == number)
-        _train_round(maxent, head, part.coalesce(learners), learners)
-    return LanguageModel(vocabulary, int(tokens.sum()), int(distinct.sum()), head, masses, maxent)
+        with _as_words(part, model) as worded:
+            _train_round(maxent, head, worded.coalesce(learners), learners)
+    return model
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +135,85 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(counts)
 
 
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Every ``token``, numbered as ``word`` by its ``cell`` and then by its falling ``count``."""
+    counted = texts.mapInArrow(_count_tokens, "token long, cell int, count long")
+    counted = counted.groupBy("token", "cell").agg(F.sum("count").alias("count"))
+    counted, by_count = materialize_and_release(counted), (F.desc("count"), "token")
+    owners = counted.orderBy(*by_count).limit(_OWN_CELLS).toArrow()["token"]
+    own_cells = pa.table({"token": owners, "own": np.arange(len(owners), dtype=np.int32)})
+    in_order = materialize_and_release(
+        counted.join(F.broadcast(texts.sparkSession.createDataFrame(own_cells)), "token", "left")
+        .select("token", F.coalesce("own", "cell").alias("cell"), "count")
+        .orderBy("cell", *by_count)
+        .withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+    )
+    parts = in_order.groupBy("part").agg(F.min("row"), F.count("*")).toArrow().sort_by("part")
+    numbers, firsts, sizes = (column.to_numpy() for column in parts.columns)
+    shifts = np.zeros(numbers.max(initial=0) + 1, np.int64)
+    shifts[numbers] = arrays.offsets_of(sizes)[:-1] - firsts
+    word = F.col("row") + F.lit(shifts)[F.col("part")]
+    return in_order.select("token", "cell", "count", word.alias("word"))
+
+
+@contextmanager
+def _as_words(texts: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
+    """The texts for ``_word_slices``, as a table that lasts as long as the block.
+
+    ``ranks`` has each token's place in the head, or else its cell less ``CELLS``. ``rare`` has the
+    words of all known tokens outside the head, each with its place in the text.
+    """
+    head, partitions = model.head, max(1, texts.rdd.getNumPartitions())
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.text_slices(batches, _SLICE_BYTES):
+            hashes, cells, counts = _tokenize(rows["text"])
+            ranks = head.tokens.get_indexer(hashes).astype(np.int32)
+            offsets, rare = arrays.offsets_of(counts), np.flatnonzero(ranks < 0)
+            ranks[rare] = cells[rare] - CELLS
+            places = arrays.ranges(0, counts)[rare].astype(np.int32)
+            wanted = pa.StructArray.from_arrays([places, hashes[rare]], ["place", "token"])
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "ranks": arrays.lists(ranks, offsets),
+                    "wanted": arrays.lists(wanted, np.searchsorted(rare, offsets)),
+                }
+            )
+
+    schema = "doc_id long, ranks array<int>, wanted array<struct<place: int, token: long>>"
+    numbered = texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
+    with temporary_folder(texts.sparkSession) as folder:
+        stored = overwrite_parquet(numbered, f"{folder}/rows")
+        found = (
+            stored.select("row", F.inline("wanted"))
+            .join(model.vocabulary, "token")
+            .repartition(partitions, "row")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("place", "word")).alias("rare"))
+        )
+        common = stored.drop("wanted").repartition(partitions, "row")
+        yield common.join(found, "row", "left").sortWithinPartitions("row")
+
+
+def _word_slices(
+    batches: Iterable[pa.RecordBatch], head: _Head, tree: ClassTree
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For some texts at a time: their ids, their words end to end, and how many each text has."""
+    by_rank = np.append(head.words, np.arange(tree.size - CELLS, tree.size))
+    for batch in batches:
+        offsets = arrays.offsets_of(batch["ranks"].value_lengths().to_numpy())
+        starts = np.flatnonzero(arrays.run_heads(offsets[:-1] // _SLICE_TOKENS))
+        for rows in map(batch.slice, starts, np.diff(starts, append=len(batch))):
+            lengths = rows["ranks"].value_lengths().to_numpy().astype(np.int64)
+            words = by_rank[rows["ranks"].flatten().to_numpy()]
+            places, rare = (field.to_numpy() for field in rows["rare"].flatten().flatten())
+            owners = arrays.owners_of(rows["rare"].value_lengths().fill_null(0).to_numpy())
+            words[arrays.offsets_of(lengths)[owners] + places] = rare
+            yield rows["doc_id"], words, lengths
+    arrays.release_memory()
+
+
 def _change_row(stripe: int, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
     packed = uses.astype(np.float32).tobytes(), change.astype(np.float16).tobytes()
     values = [pa.array([stripe], pa.int32()), *([part] for part in packed)]
@@ -157,8 +240,9 @@ def _train_round(maxent: MaxEnt, head: _Head, texts: DataFrame, learners: int) -
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = copy.deepcopy(maxent)
-        for rows in arrays.text_slices(batches, _SLICE_BYTES):
-            local.learn(*head.look_up(_tokenize(rows["text"]))[:2])
+        for _, words, lengths in _word_slices(batches, head, maxent.tree):
+            cells, _ = maxent.tree.cells_and_counts(words)
+            local.learn(words, histories(words, cells, arrays.ranges(0, lengths)))
         uses, change = local.uses - maxent.uses, local.weights - maxent.weights
         yield from map(_change_row, range(stripes), *(np.split(a, stripes) for a in (uses, change)))
 
@@ -168,7 +252,7 @@ def _train_round(maxent: MaxEnt, head: _Head, texts: DataFrame, learners: int) -
         groups = parts_needed(groups, _CHANGES_PER_GROUP)
         merged = changes.withColumn("learner", F.col("learner") % groups)
         changes = merged.groupBy("stripe", "learner").applyInArrow(_average_changes, merged.schema)
-    if len(mixed := changes.toArrow().sort_by("stripe")):
+    if len(mixed := materialize_and_release(changes).toArrow().sort_by("stripe")):
         uses, change = _unpack_changes(mixed)
         maxent.weights += change.reshape(-1, WIDTH)
         maxent.uses += uses.ravel() / learners
@@ -180,42 +264,24 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of a unigram
     model with one half added to every count, and ``n_known`` counts the tokens seen in training.
     """
-    head, maxent, log_masses = model.head, model.maxent, np.log10(model.cell_masses)
+    head, maxent = model.head, model.maxent
+    whole = model.total_tokens + 0.5 * (model.distinct_tokens + 1)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.text_slices(batches, _SLICE_BYTES):
-            tokens = _tokenize(rows["text"])
-            cells, features, counts = head.look_up(tokens)
-            offsets, rare = arrays.offsets_of(tokens.counts), np.flatnonzero(counts == 0)
-            per_mass = maxent.log10_chances(cells, features) - log_masses[cells]
+        for doc_ids, words, lengths in _word_slices(batches, head, maxent.tree):
+            cells, counts = maxent.tree.cells_and_counts(words)
+            features = histories(words, cells, arrays.ranges(0, lengths))
+            starts, chances = arrays.offsets_of(lengths)[:-1], maxent.log10_chances(words, features)
             yield pa.record_batch(
                 {
-                    "doc_id": rows["doc_id"],
-                    "n_tokens": tokens.counts,
-                    "per_mass": np.add.reduceat(per_mass, offsets[:-1]),
-                    "log_counts": np.add.reduceat(np.log10(counts + 0.5), offsets[:-1]),
-                    "rare": arrays.lists(tokens.hashes[rare], np.searchsorted(rare, offsets)),
+                    "doc_id": doc_ids,
+                    "n_tokens": lengths,
+                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(np.log10((counts + 0.5) / whole), starts),
+                    "score": np.add.reduceat(chances, starts),
                 }
             )
 
-    schema = "doc_id long, n_tokens long, per_mass double, log_counts double, rare array<long>"
-    scored = in_small_batches(docs).select(doc_id(), whole_text()).mapInArrow(score, schema)
-    numbered = {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
-    scored = materialize(scored.withColumns(numbered))
-
-    # Tokens outside the head were scored as unknown; the known ones among them gain their counts.
-    known = (
-        scored.select("row", F.explode("rare").alias("token"))
-        .join(model.vocabulary, "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain"))
-    )
-    log_counts = F.col("log_counts") + F.col("gain")
-    whole = np.log10(model.total_tokens + 0.5 * (model.distinct_tokens + 1)).item()
-    return scored.join(known, "row", "left").fillna(0, ["found", "gain"]).select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.col("found")).alias("n_known"),
-        (log_counts - F.col("n_tokens") * whole).alias("base_score"),
-        (log_counts + F.col("per_mass")).alias("score"),
-    )
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    with _as_words(in_small_batches(docs).select(doc_id(), whole_text()), model) as worded:
+        return materialize_and_release(worded.mapInArrow(score, schema))

@@ -1,9 +1,9 @@
 """A hashed maximum-entropy model of the next token, with a class-factored softmax.
 
-The outcomes are ``WIDTH`` classes of ``WIDTH`` cells each, and
-``P(cell | history) = P(class | history) * P(cell | class, history)``, so a token costs two small
-softmaxes instead of one large one (Goodman, 2001). Each n-gram or skip feature of the history is
-hashed to one row of a fixed table, which holds its weight for every outcome of a softmax
+Every word is a leaf in a tree of classes (see ``class_tree``), and its probability is the product
+of ``P(member | class, history)`` along its path, so a token costs a few small softmaxes instead of
+one large one (Goodman, 2001). Each n-gram or skip feature of the history is hashed, together with
+the class, to one row of a fixed table, which holds its weight for every member of that class
 (Mikolov et al., 2011).
 """
 
@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rainfare.llm.arrays import GOLDEN, mix
-
-WIDTH = 32
-CELLS = WIDTH * WIDTH
+from rainfare.llm.arrays import GOLDEN, mix, owners_of, ranges
+from rainfare.llm.class_tree import WIDTH, ClassTree, Paths
 
 FEATURES = ((1,), (1, 2), (2,), (3,))
-"""How far back the tokens of each feature lie: a bigram, a trigram and two skip bigrams."""
+"""How far back the words of each feature lie: a bigram, a trigram and two skip bigrams."""
+CELL_FEATURES = ((1,), (2,))
+"""Further features that see the cells of the words, so that they carry over to unseen n-grams."""
 
 _TOKENS_PER_STEP = 1024
 _LARGEST_LOGIT = 40
@@ -25,68 +25,67 @@ _LARGEST_LOGIT = 40
 _PRIOR_PRECISION = 8
 
 
-def histories(cells: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A hash per feature and token, from the tokens' cells and their places in their texts."""
-    hashes = np.empty((len(FEATURES), len(cells)), np.uint32)
-    earlier = {
-        back: np.where(places >= back, np.roll(cells, back), CELLS).astype(np.uint16)
-        for back in set().union(*FEATURES)
-    }
-    for number, distances in enumerate(FEATURES):
-        code = np.full(len(cells), number + 1, np.uint64)
+def histories(words: np.ndarray, cells: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash per feature and token, from the tokens' words, cells and places in their texts."""
+    features = [(words, back) for back in FEATURES] + [(cells, back) for back in CELL_FEATURES]
+    hashes = np.empty((len(features), len(words)), np.uint32)
+    for number, (values, distances) in enumerate(features):
+        code = np.full(len(words), number + 1, np.uint64)
         for back in distances:
-            code = code * GOLDEN + earlier[back]
+            earlier = np.where(places >= back, np.roll(values, back), -1)
+            code = code * GOLDEN + earlier.astype(np.uint64)
         hashes[number] = mix(code)
     return hashes
 
 
 @dataclass
 class MaxEnt:
-    """The parameters. Their size is fixed, whatever the corpus."""
+    """The parameters."""
 
-    biases: np.ndarray
-    """The unigram weights: a row for the cells of each class, then one for the classes."""
+    tree: ClassTree
+    """The classes, whose masses are the unigram weights."""
     weights: np.ndarray
     """The hashed table, whose number of rows is a power of two."""
     uses: np.ndarray
     """How many gradients each row has learned from."""
 
     @classmethod
-    def unigram(cls, masses: np.ndarray, table_bits: int) -> "MaxEnt":
-        """The model that ignores the history, and gives each cell its share of the masses."""
-        by_class = masses.reshape(WIDTH, WIDTH)
-        by_class = np.vstack([by_class, by_class.sum(axis=1)])
-        biases = np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)
+    def unigram(cls, tree: ClassTree, table_bits: int) -> "MaxEnt":
+        """The model that ignores the history, and gives each word its share of the masses."""
         rows = 2**table_bits
-        return cls(biases, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
-
-    def _predict(self, cells: np.ndarray, features: np.ndarray):
-        """For both softmaxes of each token: the table rows, the probabilities, the true outcome."""
-        classes, members = np.divmod(cells, WIDTH)
-        softmaxes = np.concatenate([np.full(len(cells), WIDTH), classes])
-        rows = (np.tile(features, 2) + softmaxes) & (len(self.weights) - 1)
-        logits = self.biases.take(softmaxes, axis=0)
+        return cls(tree, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
+
+    def _predict(self, paths: Paths, features: np.ndarray, tokens: np.ndarray | slice):
+        """For each softmax of some tokens: the table rows, the probabilities, the true outcome."""
+        depths = paths.depths[tokens]
+        choices = ranges(paths.starts[tokens], depths)
+        classes = paths.classes[choices]
+        rows = np.repeat(features[:, tokens], depths, axis=1) + paths.hashes[classes]
+        rows = (rows & (len(self.weights) - 1)).astype(np.intp)
+        logits = paths.biases.take(classes, axis=0)
         for feature in rows:
             logits += self.weights.take(feature, axis=0)
         chances = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         chances /= np.einsum("ij->i", chances)[:, None]
-        return rows, chances, (np.arange(len(chances)), np.concatenate([classes, members]))
+        return rows, chances, (np.arange(len(chances)), paths.members[choices])
 
-    def log10_chances(self, cells: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's cell, given its ``histories``."""
-        scores = np.empty(len(cells))
-        for start in range(0, len(cells), _TOKENS_PER_STEP):
+    def log10_chances(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token's word, given its ``histories``."""
+        paths, scores = self.tree.paths(words), np.empty(len(words))
+        for start in range(0, len(words), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)
-            _, chances, truth = self._predict(cells[step], features[:, step])
-            scores[step] = np.log10(chances[truth].astype(np.float64)).reshape(2, -1).sum(axis=0)
+            _, chances, truth = self._predict(paths, features, step)
+            logs = np.log10(chances[truth].astype(np.float64))
+            scores[step] = np.bincount(owners_of(paths.depths[step]), logs)
         return scores
 
-    def learn(self, cells: np.ndarray, features: np.ndarray) -> None:
+    def learn(self, words: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent over the tokens, in a shuffled order."""
-        order = np.random.default_rng(len(cells)).permutation(len(cells))
-        for start in range(0, len(cells), _TOKENS_PER_STEP):
+        paths = self.tree.paths(words)
+        order = np.random.default_rng(len(words)).permutation(len(words))
+        for start in range(0, len(words), _TOKENS_PER_STEP):
             step = order[start : start + _TOKENS_PER_STEP]
-            rows, gradients, truth = self._predict(cells[step], features.take(step, axis=1))
+            rows, gradients, truth = self._predict(paths, features, step)
             gradients[truth] -= 1
             before = self.uses[rows]
             np.add.at(self.uses, rows.ravel(), 1.0)

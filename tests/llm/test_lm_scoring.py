@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from rainfare.llm import lm_scoring, queries
+from rainfare.llm.class_tree import CELLS, ClassTree
 from rainfare.llm.lm_scoring import Training, score_documents, train_language_model
-from rainfare.llm.maxent import CELLS, MaxEnt, histories
+from rainfare.llm.maxent import MaxEnt, histories
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, frame, prose, read_documents
 
@@ -56,13 +57,18 @@ def test_odd_rows_are_counted_exactly_when_most_tokens_need_the_join(spark, trai
     assert all(-math.inf < row.score < 0 for row in found)
 
 
-def test_the_cells_chances_add_up_to_one_after_any_history():
+@pytest.mark.parametrize("singles", [1, 983, 40_000])
+def test_the_words_chances_add_up_to_one_after_any_history(singles):
     chance = np.random.default_rng(0)
-    model, cells = MaxEnt.unigram(chance.random(CELLS) + 0.5, 12), chance.integers(40, size=20_000)
-    features = histories(cells, np.arange(len(cells)) % 50)
-    model.learn(cells, features)
+    groups = [(800, 300, 9), (800, 7, 30), (800, 1, singles), (CELLS - 1, 2, 31)]
+    groups += [(cell, chance.integers(50), 1) for cell in range(CELLS)]
+    tree = ClassTree(*np.array(groups).T)
+    model, words = MaxEnt.unigram(tree, 12), chance.integers(40, size=20_000)
+    features = histories(words, tree.cells_and_counts(words)[0], np.arange(len(words)) % 50)
+    every = np.arange(tree.size)
+    model.learn(words, features)
     for token in (0, 1, 777):
-        chances = 10 ** model.log10_chances(np.arange(CELLS), features[:, [token] * CELLS])
+        chances = 10 ** model.log10_chances(every, features[:, [token] * len(every)])
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -81,9 +87,34 @@ def test_skip_features_are_learned_across_partitions_and_rounds(spark, monkeypat
     assert matched > 1.5 * 30 * math.log10(1 / 8) > 2 * 30 * math.log10(1 / 8) > mismatched
 
 
-def test_each_cells_mass_is_that_of_its_tokens_and_one_unknown(spark):
+def test_each_cells_mass_is_that_of_its_tokens_and_one_unknown(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     words = {"".join(letters) for letters in itertools.product("abcdefghijkl", repeat=3)}
     model = train_language_model(frame(spark, [(1, " ".join(words)), (2, prose(1, 500))]))
-    unknown = CELLS // 4
-    assert model.cell_masses.min() > 0
-    assert model.cell_masses.sum() == model.total_tokens + 0.5 * (model.distinct_tokens + unknown)
+    tree, unknown = model.maxent.tree, CELLS // 4
+    assert tree.cell_masses.min() > 0
+    assert tree.cell_masses.sum() == model.total_tokens + 0.5 * (model.distinct_tokens + unknown)
+
+    numbers, counts = zip(*sorted(model.vocabulary.select("word", "count").collect()))
+    assert numbers == tuple(range(model.distinct_tokens))
+    every, masses = np.arange(tree.size), np.array([*counts, *[0] * unknown]) + 0.5
+    chances = 10 ** MaxEnt.unigram(tree, 4).log10_chances(every, histories(every, every, every))
+    assert chances == pytest.approx(masses / masses.sum(), rel=1e-5)
+
+
+def test_pairs_are_learned_among_thousands_of_words_that_begin_alike(spark):
+    # Made-up words in a script whose letters all start with the same two bytes.
+    def text(keys, shift=0):
+        return " ".join(f"क{key} ख{(key + shift) % 1500}" for key in keys)
+
+    chance, keys = random.Random(0), range(1500)
+    docs = frame(spark, [(n, text(chance.sample(keys, len(keys)))) for n in range(30)])
+    probes = frame(spark, [(2 * key + n, text([key], n)) for key in keys for n in (0, 1)])
+
+    def scores(training):
+        scored = score_documents(probes, train_language_model(docs, training))
+        return np.array([row.score for row in sorted(scored.collect())])
+
+    broadcast, joined = scores(Training()), scores(Training(head_size=5))
+    assert (broadcast[::2] > broadcast[1::2]).mean() > 0.99
+    assert joined == pytest.approx(broadcast)
