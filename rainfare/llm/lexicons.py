@@ -13,7 +13,6 @@ from rainfare.llm import arrays
 from rainfare.storage.scratch import materialize
 
 SLICE_BYTES = 2 * 2**20
-MAX_TERMS = 4096
 
 _STEM_BYTES = (4, 5, 6, 7)
 _SHARE_OF_BEST_EVIDENCE = 0.25
@@ -88,7 +87,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def mine_lexicon(labelled: DataFrame, least_evidence: float) -> MinedLexicon:
-    """Up to ``MAX_TERMS`` terms that are mostly used under a ``label`` of 1, which may be a chance.
+    """All terms that are mostly used under a ``label`` of 1, which may be a chance.
 
     A text uses a term once for each different word that has it. Long texts use more terms, so a
     term is held against the labels of all uses, and not of all texts.
@@ -108,10 +107,10 @@ def mine_lexicon(labelled: DataFrame, least_evidence: float) -> MinedLexicon:
         terms.where(share > (1 + usual) / 2)
         .select("term", F.round(F.col("uses") * surprise, 6).alias("evidence"))
         .where(F.col("evidence") >= least_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_TERMS)
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    found = MinedLexicon(*(column.to_numpy() for column in telling.toArrow().columns))
+    found = MinedLexicon(*(column.to_numpy() for column in telling.columns))
     return _without_bystanders(found, labelled.where(F.col("label") >= 0.5))
 
 

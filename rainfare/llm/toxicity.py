@@ -62,7 +62,7 @@ def _features(texts: pa.Array, panel: Panel, lexicon: MinedLexicon) -> _Features
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained scorer, of a size that the bound on its lexicons fixes."""
+    """A trained scorer, whose size is bounded by the terms of its sample."""
 
     panel: Panel
     label_model: LabelModel

@@ -94,6 +94,19 @@ def test_variants_of_one_abusive_text_do_not_taint_its_harmless_words(spark):
     assert model.predict(pa.array([much_copied])) < 0.1
 
 
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    # Each made-up slur is too short to share a stem, and is the only abuse in its texts.
+    slurs = [f"{n:04}" for n in range(4200)]
+    abusive = [f"{slur} {np.base_repr(n, 36)}" for n, slur in enumerate(slurs * 4)]
+    rows = list(enumerate([*abusive, *(prose(-n, 1000) for n in range(20_000, 21_500))]))
+    labels = typed_frame(spark, LABELS, [(n, int(n < len(abusive))) for n, _ in rows])
+    model = train_toxicity(frame(spark, rows), labels)
+    for lexicon in (model.panel.mined, model.lexicon):
+        assert len(Terms(pa.array(slurs)).matches(lexicon.terms).owners) == len(slurs)
+    assert model.predict(pa.array([f"what a {slur}" for slur in slurs])).min() > 0.9
+    assert model.predict(pa.array(["what a day"])) < 0.1
+
+
 def test_without_labels_the_classifier_outgrows_the_fixed_voters(spark):
     abuse = "shut up you stupid worthless snarfblat"
     docs = frame(spark, [(n, f"{prose(n, 30)} {abuse * (n % 6 == 0)}") for n in range(300)])
