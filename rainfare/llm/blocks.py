@@ -2,56 +2,64 @@
 
 The documents are shuffled once, into numbered blocks that fit in memory. A block sends records
 about its texts to addresses, which are numbered like the blocks, and answers come back to it the
-same way. The records travel in ``parcels``.
+same way. Records outnumber documents by hundreds to one, so all those from one sender to one
+address share a row, with a typed array for each field. Spark moves and compresses these rows.
 """
 
 import math
 from collections.abc import Callable
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from rainfare.llm.arrays import release_memory
+from rainfare.llm.arrays import lists, release_memory, run_heads
 from rainfare.llm.corpus import partitions_for, parts_needed
 from rainfare.llm.groups import key_filter
-from rainfare.llm.parcels import FAN_OUT, PARCELS, Route, unwrap
 from rainfare.storage.scratch import materialize
 
 _LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 * 2**20, 16 * 2**20
-_TEXT_BYTES_PER_PARCEL = 4096
+_TEXT_BYTES_PER_ADDRESS = 4096
 _BYTES_PER_ROW = 64
 _BLOCKS_PER_PARTITION = 64
 _COUNTS = pa.schema(
-    {"address": pa.int32(), "sender": pa.int32(), "key": pa.uint32(), "count": pa.int64()}
+    {"address": pa.int32(), "sender": pa.int32(), "key": pa.int32(), "count": pa.int64()}
 )
 
 BlockHandler = Callable[[int, pa.Table, pa.Table], pa.Table]
 """A function of a block's number, its rows and the records that were sent to it."""
 
 
-class Mail(NamedTuple):
-    """Parcels on their last hop, and the ``fields`` of their records, ``address`` among them."""
+def as_arrays(records: pa.Table) -> pa.Table:
+    """One row per ``address``, with an array for each other column of its records."""
+    records = records.sort_by("address")
+    addresses, fields = records["address"].to_numpy(), records.drop_columns("address")
+    heads = np.flatnonzero(run_heads(addresses))
+    offsets = np.append(heads, len(records))
+    columns = [lists(column.combine_chunks(), offsets) for column in fields.columns]
+    return pa.table([addresses[heads], *columns], ["address", *fields.column_names])
 
-    parcels: DataFrame
-    fields: pa.Schema
+
+def as_records(rows: pa.Table) -> pa.Table:
+    """The records in some rows of ``as_arrays``, without their address."""
+    fields = rows.drop_columns("address")
+    return pa.table([pc.list_flatten(column) for column in fields.columns], fields.column_names)
 
 
 class Blocks:
     """Rows with a ``doc_id`` and a ``text``, in blocks of about ``block_bytes`` of text.
 
-    A task needs some 30 times ``block_bytes`` of memory, and larger blocks make fuller parcels. By
+    A task needs some 30 times ``block_bytes`` of memory, and larger blocks make fuller rows. By
     default they grow from 4 to 16 MB with the root of the corpus's size. A row's block follows
     from its id and text, so a lost task is redone with the same result. Rows that are equal in
     both and would overfill a block are dealt over all blocks instead, and that deal is stored.
     """
 
-    def __init__(
-        self, texts: DataFrame, block_bytes: int | None = None, fan_out: int = FAN_OUT
-    ) -> None:
+    def __init__(self, texts: DataFrame, block_bytes: int | None = None) -> None:
         content = F.xxhash64("doc_id", "text").alias("content")
         size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
         twins = texts.groupBy(content).agg(
@@ -62,12 +70,11 @@ class Blocks:
         sizes = twins.agg(F.sum("rows"), F.sum("bytes"), F.max("repeated_bytes")).fillna(0)
         self.documents, total, most_repeated = sizes.first()
 
-        fitting = max(math.isqrt(total * _TEXT_BYTES_PER_PARCEL), _LEAST_BLOCK_BYTES)
+        fitting = max(math.isqrt(total * _TEXT_BYTES_PER_ADDRESS), _LEAST_BLOCK_BYTES)
         block_bytes = block_bytes or min(fitting, _MOST_BLOCK_BYTES)
         needed = parts_needed(total, block_bytes)
         self._partitions = partitions_for(texts.sparkSession, needed, _BLOCKS_PER_PARTITION)
         self.count = max(needed, self._partitions)
-        self._route = Route.among(self.count, fan_out)
 
         dealt = self._deal(texts, content)
         if most_repeated > block_bytes:
@@ -83,48 +90,27 @@ class Blocks:
     def _by_address(self, rows: DataFrame) -> GroupedData:
         return rows.repartition(self._partitions, "address").groupBy("address")
 
-    def _forward(self, parcels: DataFrame, fields: pa.Schema, hop: int) -> DataFrame:
-        route = self._route
-
-        def sort_anew(key: tuple, arrived: pa.Table) -> pa.Table:
-            return _finished(route.send(unwrap(arrived, fields), key[0].as_py(), hop))
-
-        return self._by_address(parcels).applyInArrow(sort_anew, PARCELS)
-
-    def _post(self, parcels: DataFrame, fields: pa.Schema) -> Mail:
-        for hop in range(2, self._route.hops + 1):
-            parcels = self._forward(parcels, fields, hop)
-        return Mail(parcels, fields)
-
-    def relay(self, mail: Mail, handle: Callable[[int, pa.Table], pa.Table]) -> Mail:
+    def relay(self, mail: DataFrame, handle: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         """Call ``handle`` with each address and its records; send on those that it returns."""
-        route, fields = self._route, mail.fields
 
         def pass_on(key: tuple, arrived: pa.Table) -> pa.Table:
-            address = key[0].as_py()
-            return _finished(route.send(handle(address, unwrap(arrived, fields)), address))
+            return _finished(as_arrays(handle(key[0].as_py(), as_records(arrived))))
 
-        return self._post(self._by_address(mail.parcels).applyInArrow(pass_on, PARCELS), fields)
+        return self._by_address(mail).applyInArrow(pass_on, mail.schema)
 
-    def deliver(self, mail: Mail, handle: BlockHandler, schema) -> DataFrame:
+    def deliver(self, mail: DataFrame, handle: BlockHandler, schema) -> DataFrame:
         """The rows that ``handle`` returns for each block."""
-        fields = mail.fields
 
         def receive(key: tuple, rows: pa.Table, arrived: pa.Table) -> pa.Table:
-            return _finished(handle(key[0].as_py(), _in_order(rows), unwrap(arrived, fields)))
+            return _finished(handle(key[0].as_py(), _in_order(rows), as_records(arrived)))
 
-        return self._texts.cogroup(self._by_address(mail.parcels)).applyInArrow(receive, schema)
+        return self._texts.cogroup(self._by_address(mail)).applyInArrow(receive, schema)
 
-    def answer(self, mail: Mail, handle: BlockHandler, fields: pa.Schema) -> Mail:
+    def answer(self, mail: DataFrame, handle: BlockHandler, fields: pa.Schema) -> DataFrame:
         """Send the records, with these ``fields``, that ``handle`` returns for each block."""
-        route = self._route
+        return self.deliver(mail, lambda *given: as_arrays(handle(*given)), _array_schema(fields))
 
-        def send(number: int, rows: pa.Table, records: pa.Table) -> pa.Table:
-            return route.send(handle(number, rows, records), number)
-
-        return self._post(self.deliver(mail, send, PARCELS), fields)
-
-    def count_hashes(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> Mail:
+    def count_hashes(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count over all blocks the hashes that ``hashes_of`` finds in the rows of each.
 
         Returns the mail for ``corpus_counts``. A block sends each of its hashes once, with a
@@ -132,12 +118,12 @@ class Blocks:
         of a hash and 32 more bits travel. So whatever the size of the corpus, about one hash in
         7,000 is counted together with another; no count is ever too low.
         """
-        blocks, route = self.count, self._route
+        blocks = self.count
 
         def send(key: tuple, rows: pa.Table) -> pa.Table:
             number, keys = key[0].as_py(), _short_keys(hashes_of(_in_order(rows)), blocks)
             keys, counts = np.unique(keys, return_counts=True)
-            return route.send(_count_records(keys >> 32, number, keys, counts), number)
+            return as_arrays(_count_records(keys >> 32, number, keys, counts))
 
         def add_up(address: int, records: pa.Table) -> pa.Table:
             senders, keys, counts = _count_columns(records)
@@ -146,17 +132,21 @@ class Blocks:
             shared = totals > 1
             return _count_records(senders[shared], address, keys[shared], totals[shared])
 
-        return self.relay(self._post(self._texts.applyInArrow(send, PARCELS), _COUNTS), add_up)
+        return self.relay(self._texts.applyInArrow(send, _array_schema(_COUNTS)), add_up)
 
 
 def corpus_counts(hashes: np.ndarray, records: pa.Table, blocks: int) -> np.ndarray:
     """How often all blocks hold each hash of one block, by its records from ``count_hashes``."""
     senders, keys, counts = _count_columns(records)
-    shared = senders.astype(np.uint64) << 32 | keys
+    shared = senders.astype(np.uint64) << 32 | keys.view(np.uint32)
     places = pc.index_in(_short_keys(hashes, blocks), pa.array(shared)).fill_null(len(shared))
     return np.append(counts, 1)[places.to_numpy()]
 
 
+def _array_schema(fields: pa.Schema) -> StructType:
+    return from_arrow_schema(as_arrays(fields.empty_table()).schema)
+
+
 def _finished(result: pa.Table) -> pa.Table:
     release_memory()
     return result
@@ -175,7 +165,7 @@ def _short_keys(hashes: np.ndarray, blocks: int) -> np.ndarray:
 
 def _count_records(to: np.ndarray, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     senders = np.full(len(keys), sender, np.int32)
-    return pa.table([to.astype(np.int32), senders, keys.astype(np.uint32), counts], schema=_COUNTS)
+    return pa.table([to.astype(np.int32), senders, keys.astype(np.int32), counts], schema=_COUNTS)
 
 
 def _count_columns(records: pa.Table) -> list[np.ndarray]:

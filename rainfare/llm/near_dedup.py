@@ -34,7 +34,6 @@ from rainfare.llm.blocks import Blocks, corpus_counts
 from rainfare.llm.components import LINKS, as_stars, connected_components
 from rainfare.llm.corpus import doc_id, doc_rank, materialize_and_release, unicode_text, whole_text
 from rainfare.llm.groups import key_filter, with_group_totals
-from rainfare.llm.parcels import FAN_OUT
 from rainfare.operators.frames import join_groups
 from rainfare.storage.scratch import materialize
 
@@ -66,8 +65,6 @@ class NearSearch:
     band_rows: int = 6
     """With 24 bands of 6 samples, 99.93% of the pairs right at 0.8 share a band."""
     block_bytes: int | None = None
-    fan_out: int = FAN_OUT
-    """The most parcels that a block sends at a time."""
     tile: int = 1000
     """The members of a bucket that are compared with as many others at once; fewer if long."""
 
@@ -137,7 +134,7 @@ def _classes(docs: DataFrame, search: NearSearch) -> DataFrame:
 def _profiles(docs: DataFrame, search: NearSearch) -> DataFrame:
     """A stored row per document, numbered as ``node``, with its weighted set and its bands."""
     texts = docs.select(doc_id(), _text_hash(), unicode_text())
-    blocks = Blocks(texts, search.block_bytes, search.fan_out)
+    blocks = Blocks(texts, search.block_bytes)
     documents, count = blocks.documents, blocks.count
 
     def shingles_of(block: pa.Table) -> weighted_minhash.Shingles:

@@ -29,14 +29,14 @@ from pyspark.sql.types import StructType
 from rainfare.llm import arrays
 from rainfare.llm.blocks import Blocks, corpus_counts
 from rainfare.llm.corpus import LAST_ID, doc_id, whole_text
-from rainfare.llm.parcels import FAN_OUT
 from rainfare.llm.suffix_sort import BUCKET_SIZE, least_of_equal_strings
 
 _WINDOWS_PER_SCAN = 2**15
 _WINDOWS_PER_SEGMENT = 256
 
 # A record is the bytes from ``start`` to ``start + size`` of a block. It carries them as
-# ``segment`` while it is undecided, and has null there once it is a span to remove.
+# ``segment`` while it is undecided, and has null there once it is a span to remove. A segment has
+# its own length, so its ``size`` travels as 0, which compresses away.
 _RECORDS = pa.schema(
     {
         "block": pa.int32(),
@@ -61,8 +61,6 @@ class RepeatSearch:
     """The bytes that two documents must share."""
     block_bytes: int | None = None
     """The text in a block, and in the windows that a shard receives."""
-    fan_out: int = FAN_OUT
-    """The most parcels that a block or shard sends at a time."""
     bucket_size: int = BUCKET_SIZE
     """The suffixes that are sorted at a time."""
     hot_copies: int = 100_000
@@ -98,12 +96,12 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
 def _search(rows: DataFrame, search: RepeatSearch, whole_characters: bool) -> DataFrame:
     if search.length < 1:
         raise ValueError("a repeat must be at least one byte long")
-    blocks = Blocks(rows, search.block_bytes, search.fan_out)
+    blocks = Blocks(rows, search.block_bytes)
     count = blocks.count
     mail = blocks.count_hashes(lambda block: _segments(block, search.length).anchors)
     mail = blocks.answer(mail, lambda *given: _send_segments(*given, search, count), _RECORDS)
     for _ in ("segments", "windows of hot segments"):
-        mail = blocks.relay(mail, lambda _, got: _judge(got.drop_columns("address"), search, count))
+        mail = blocks.relay(mail, lambda _, got: _judge(got, search, count))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_FINDINGS)])
     # Carried times arrive labelled with the session's zone, and must go back as UTC.
     declared = to_arrow_schema(schema)
@@ -207,9 +205,14 @@ def _post(undecided: pa.Table, hashes: np.ndarray, spans: list[pa.Table], shards
     """Undecided records addressed to the shards of their hashes, and spans to their blocks."""
     homes = [records["block"].to_numpy() for records in spans]
     addresses = np.concatenate([(hashes % np.uint64(shards)).astype(np.int32), *homes])
+    undecided = _with_sizes(undecided, pa.array(np.zeros(len(undecided), np.int32)))
     return pa.concat_tables([undecided, *spans]).append_column("address", pa.array(addresses))
 
 
+def _with_sizes(records: pa.Table, sizes: pa.Array | pa.ChunkedArray) -> pa.Table:
+    return records.set_column(records.column_names.index("size"), "size", sizes)
+
+
 def _send_segments(
     number: int, block: pa.Table, anchor_counts: pa.Table, search: RepeatSearch, shards: int
 ) -> pa.Table:
@@ -227,6 +230,8 @@ def _send_segments(
 
 def _judge(records: pa.Table, search: RepeatSearch, shards: int) -> pa.Table:
     """Decide on a shard's segments, but send the windows of hot ones on; spans pass through."""
+    sizes = pc.coalesce(pc.binary_length(records["segment"]), records["size"])
+    records = _with_sizes(records, sizes)
     decided, is_hot = pc.field("segment").is_null(), pc.field("hot")
     repeats = _repeated_windows(records.filter(~decided & ~is_hot), search)
     hot = records.filter(is_hot)

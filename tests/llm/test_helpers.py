@@ -47,10 +47,9 @@ def test_a_key_filter_passes_all_listed_keys_and_few_others(spark):
     assert passed >= set(range(0, 50_000, 50)) and len(passed) < 2000
 
 
-@pytest.mark.parametrize("fan_out", [4, 1000])
-def test_every_block_learns_how_often_the_corpus_holds_its_words(spark, fan_out):
+def test_every_block_learns_how_often_the_corpus_holds_its_words(spark):
     rows = [(n, f"{prose(n, 9)} everywhere") for n in range(200)]
-    blocks = Blocks(frame(spark, rows).select(doc_id(), whole_text()), 1000, fan_out)
+    blocks = Blocks(frame(spark, rows).select(doc_id(), whole_text()), 1000)
     count = blocks.count
 
     def hashes_of(block):
