@@ -1,5 +1,7 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""The Spark session of the command line, and the size of tasks in any session."""
 
+import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,11 @@ _PARQUET_BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this many partitions, tracking the shuffle's blocks costs more than spilling does.
 _MAX_PARTITIONS = 200_000
 
+TASK_BYTES_SETTING = "spark.rainfare.tripBytesPerTask"
+_TASK_BYTES = "16m"
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,10 +48,32 @@ def size_partitions(spark: SparkSession, parquet_bytes: int) -> None:
     needed = min(parquet_bytes // _PARQUET_BYTES_PER_PARTITION, _MAX_PARTITIONS)
     if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
         return
-    sizes = {
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": needed,
-        "spark.sql.files.maxPartitionBytes": _PARQUET_BYTES_PER_PARTITION,
-    }
+    sizes = {_SHUFFLE_WIDTH: needed, _SCAN_BYTES: _PARQUET_BYTES_PER_PARTITION}
     for setting, size in sizes.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, size)
+
+
+def bound_trip_tasks(spark: SparkSession, parquet_bytes: int) -> None:
+    """Spread raw trips over more tasks as they grow, rather than over larger ones.
+
+    A task that removes repeats or sorts trips into folders holds all its rows, on either side of a
+    shuffle. Spark has no split size for a single scan, so this changes the session: scans only ever
+    get finer and shuffles wider, until a task has ``TASK_BYTES_SETTING`` of the Parquet files.
+    """
+    per_task = _as_bytes(spark.conf.get(TASK_BYTES_SETTING, _TASK_BYTES))
+    if parquet_bytes <= per_task:
+        return
+    if _as_bytes(spark.conf.get(_SCAN_BYTES)) > per_task:
+        spark.conf.set(_SCAN_BYTES, per_task)
+    needed = min(math.ceil(parquet_bytes / per_task), _MAX_PARTITIONS)
+    width = spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(width):
+        spark.conf.set(_SHUFFLE_WIDTH, needed)
+
+
+def _as_bytes(size: str) -> int:
+    """The bytes in a size as Spark's settings spell it, such as ``16m`` or ``1024b``."""
+    if not (parts := re.fullmatch(r"(\d+)([kmgtp]?)i?b?", size.strip().lower())):
+        raise ValueError(f"{size!r} is not a size in bytes")
+    return int(parts[1]) * 1024 ** "bkmgtp".index(parts[2] or "b")

@@ -11,6 +11,7 @@ from rainfare.operators.aggregates import city_days
 from rainfare.operators.cleaning import clean_trips
 from rainfare.operators.enrichment import enrich_trips
 from rainfare.operators.weather import prepare_weather
+from rainfare.session import bound_trip_tasks
 from rainfare.sources.trip_files import ReadOptions, read_trip_files
 from rainfare.storage.files import Files, read_parquet
 from rainfare.storage.journal import Journal
@@ -122,10 +123,12 @@ class BatchOutputs(Inputs):
 
     @property
     def trips(self) -> DataFrame:
+        bound_trip_tasks(self.spark, self.trip_bytes())
         return self._read("trips", schemas.TRIPS)
 
     @property
     def trips_with_undeclared(self) -> DataFrame:
+        bound_trip_tasks(self.spark, self.trip_bytes())
         return self.spark.read.parquet(self.path("trips"))
 
     @property

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from rainfare.operators.cleaning import ZERO_FILLED
 from rainfare.schemas import DROPOFF, PICKUP, PROCESSED_TRIPS, TRIPS
-from rainfare.storage.footers import exact_path, file_layouts, list_files
+from rainfare.session import bound_trip_tasks
+from rainfare.storage.footers import exact_path, file_layouts, list_files, total_bytes
 
 # The columns that cleaning and joining need.
 REQUIRED = (*ZERO_FILLED, PICKUP, DROPOFF, "pulocationid")
@@ -161,8 +162,9 @@ def read_deliveries(
 
     Columns match by name, whatever their case or position, and absent optional ones are null. An
     absent ``source_month`` is the yyyy-MM in the name of the file or its folder. Deliveries with
-    the same layout share one scan.
+    the same layout share one scan. The session's tasks are sized by ``bound_trip_tasks``.
     """
+    bound_trip_tasks(spark, total_bytes(spark, [delivery.path for delivery in deliveries]))
     by_layout = defaultdict(list)
     for delivery in deliveries:
         by_layout[delivery.schema.json(), delivery.in_path].append(delivery)

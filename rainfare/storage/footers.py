@@ -31,6 +31,11 @@ def exact_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
+def total_bytes(spark: SparkSession, files: Sequence[str]) -> int:
+    """The size of the files at these URIs."""
+    return sum(for_each(spark, [exact_path(file) for file in files], Files(spark).size).values())
+
+
 def file_layouts(spark: SparkSession, files: Sequence[str]) -> dict[str, StructType]:
     """The schema of each file, by its URI.
 
