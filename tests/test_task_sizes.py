@@ -21,6 +21,7 @@ TASKS = 23
 
 REPORTS = [
     "stage_reconciliation",
+    "approx_distinct_routes",
 ]
 
 
