@@ -23,6 +23,7 @@ REPORTS = [
     "stage_reconciliation",
     "approx_distinct_routes",
     "approx_trip_percentiles",
+    "outliers_3sigma",
 ]
 
 
