@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainfare.catalog import QUERIES
+from rainfare.plans.extract import extract_trips
 from rainfare.sources.inputs import Inputs
 from rainfare.sql_specs import load_specs
 from tests import odd_tables
@@ -88,6 +89,12 @@ def test_trips_that_fit_one_task_leave_the_session_alone(session, folder):
     assert (session.conf.get(SCAN_BYTES, None), session.conf.get(WIDTH, None)) == (None, None)
 
 
+def test_extracted_deliveries_are_cut_to_size(session, folder, tmp_path):
+    trips = extract_trips(session, f"{folder}/trips.parquet", str(tmp_path))
+    assert trips.count() == pq.read_metadata(f"{folder}/trips.parquet").num_rows
+    assert largest_share(trips) < 4 / TASKS
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_reads_its_trips_in_small_tasks(spark, session, folder, stage_widths, name):
     report, sql = QUERIES[name](session, folder), load_specs().get(name)
