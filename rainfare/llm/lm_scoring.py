@@ -14,7 +14,6 @@ Training is iterative parameter mixing (McDonald et al., 2010). In each round, e
 the gradient over its part of the round's documents, and the changes are averaged by a shuffle.
 """
 
-import copy
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -239,7 +238,7 @@ def _train_round(maxent: MaxEnt, head: _Head, texts: DataFrame, learners: int) -
     stripes = min(_STRIPES, len(maxent.weights))
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = copy.deepcopy(maxent)
+        local = maxent.copy()
         for _, words, lengths in _word_slices(batches, head, maxent.tree):
             cells, _ = maxent.tree.cells_and_counts(words)
             local.learn(words, histories(words, cells, arrays.ranges(0, lengths)))
@@ -268,10 +267,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     whole = model.total_tokens + 0.5 * (model.distinct_tokens + 1)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = maxent.copy()
         for doc_ids, words, lengths in _word_slices(batches, head, maxent.tree):
             cells, counts = maxent.tree.cells_and_counts(words)
             features = histories(words, cells, arrays.ranges(0, lengths))
-            starts, chances = arrays.offsets_of(lengths)[:-1], maxent.log10_chances(words, features)
+            starts, chances = arrays.offsets_of(lengths)[:-1], local.log10_chances(words, features)
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,

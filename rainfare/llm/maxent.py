@@ -7,11 +7,12 @@ the class, to one row of a fixed table, which holds its weight for every member
 (Mikolov et al., 2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from rainfare.llm.arrays import GOLDEN, mix, owners_of, ranges
+from rainfare.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_heads
 from rainfare.llm.class_tree import WIDTH, ClassTree, Paths
 
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -24,17 +25,26 @@ _LARGEST_LOGIT = 40
 # The step of a row is the inverse of this, plus a curvature that grows with the row's uses.
 _PRIOR_PRECISION = 8
 
+_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+_ROWS_IN_CACHE = 2048
+_HASHES_IN_CACHE = 2**14
+_FEWEST_ROWS_PER_TURN = 128
+
 
 def histories(words: np.ndarray, cells: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A hash per feature and token, from the tokens' words, cells and places in their texts."""
     features = [(words, back) for back in FEATURES] + [(cells, back) for back in CELL_FEATURES]
     hashes = np.empty((len(features), len(words)), np.uint32)
+    opening = np.flatnonzero(places < max(max(back) for _, back in features))
     for number, (values, distances) in enumerate(features):
-        code = np.full(len(words), number + 1, np.uint64)
-        for back in distances:
-            earlier = np.where(places >= back, np.roll(values, back), -1)
-            code = code * GOLDEN + earlier.astype(np.uint64)
-        hashes[number] = mix(code)
+        shifted = [np.roll(values, back) for back in distances]
+        for back, earlier in zip(distances, shifted):
+            earlier[opening[places[opening] < back]] = -1
+        for some in _slices(len(words), _HASHES_IN_CACHE):
+            code = np.array([number + 1], np.uint64)
+            for earlier in shifted:
+                code = code * GOLDEN + earlier[some].astype(np.uint64)
+            hashes[number, some] = mix(code)
     return hashes
 
 
@@ -55,51 +65,99 @@ class MaxEnt:
         rows = 2**table_bits
         return cls(tree, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
 
-    def _predict(self, paths: Paths, features: np.ndarray, tokens: np.ndarray | slice):
-        """For each softmax of some tokens: the table rows, the probabilities, the true outcome."""
+    def copy(self) -> "MaxEnt":
+        """A copy for one task, whose table is quicker to read than one that was unpickled."""
+        weights = _empty_rows(len(self.weights))
+        weights[:] = self.weights
+        return MaxEnt(self.tree, weights, self.uses.copy())
+
+    def _predict(self, paths: Paths, features: np.ndarray, tokens: slice):
+        """For each softmax of some tokens: the table rows, the odds, their sum, the true outcome.
+
+        The outcome is a place in the flattened odds.
+        """
         depths = paths.depths[tokens]
-        choices = ranges(paths.starts[tokens], depths)
+        owners = owners_of(depths)
+        numbers = np.arange(len(owners))
+        choices = (paths.starts[tokens] - offsets_of(depths)[:-1])[owners] + numbers
         classes = paths.classes[choices]
-        rows = np.repeat(features[:, tokens], depths, axis=1) + paths.hashes[classes]
+        rows = features[:, tokens].take(owners, axis=1) + paths.hashes[classes]
         rows = (rows & (len(self.weights) - 1)).astype(np.intp)
-        logits = paths.biases.take(classes, axis=0)
-        for feature in rows:
-            logits += self.weights.take(feature, axis=0)
-        chances = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-        chances /= np.einsum("ij->i", chances)[:, None]
-        return rows, chances, (np.arange(len(chances)), paths.members[choices])
+        odds, spare = _empty_rows(len(classes)), _empty_rows(_ROWS_IN_CACHE)
+        for some in _slices(len(classes), _ROWS_IN_CACHE):
+            logits = _gather(paths.biases, classes[some], odds[some])
+            for feature in rows[:, some]:
+                logits += _gather(self.weights, feature, spare)
+            np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        return rows, odds, np.einsum("ij->i", odds), WIDTH * numbers + paths.members[choices]
 
     def log10_chances(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's word, given its ``histories``."""
         paths, scores = self.tree.paths(words), np.empty(len(words))
-        for start in range(0, len(words), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            _, chances, truth = self._predict(paths, features, step)
-            logs = np.log10(chances[truth].astype(np.float64))
+        for step in _slices(len(words), _TOKENS_PER_STEP):
+            _, odds, sums, truth = self._predict(paths, features, step)
+            logs = np.log10((odds.take(truth) / sums).astype(np.float64))
             scores[step] = np.bincount(owners_of(paths.depths[step]), logs)
         return scores
 
     def learn(self, words: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent over the tokens, in a shuffled order."""
-        paths = self.tree.paths(words)
         order = np.random.default_rng(len(words)).permutation(len(words))
-        for start in range(0, len(words), _TOKENS_PER_STEP):
-            step = order[start : start + _TOKENS_PER_STEP]
-            rows, gradients, truth = self._predict(paths, features, step)
-            gradients[truth] -= 1
-            before = self.uses[rows]
-            np.add.at(self.uses, rows.ravel(), 1.0)
-            rates = -1 / (_PRIOR_PRECISION + before / WIDTH + (self.uses[rows] - before))
-            self._add(rows, rates.astype(np.float32), gradients)
-
-    def _add(self, rows: np.ndarray, rates: np.ndarray, gradients: np.ndarray) -> None:
+        paths, features = self.tree.paths(words[order]), features.take(order, axis=1)
+        for step in _slices(len(words), _TOKENS_PER_STEP):
+            rows, gradients, sums, truth = self._predict(paths, features, step)
+            gradients /= sums[:, None]
+            gradients.ravel()[truth] -= 1
+            self._descend(rows, gradients)
+
+    def _descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """Add each gradient to the row of each feature, times that row's rate; rows may repeat.
 
-        Two weights move as one complex number, and column by column, which keeps NumPy's loops
-        few and long.
+        NumPy moves whole rows much faster than single weights, but only rows that differ. So all
+        rows take their first gradient in one turn, their second in the next, and so on while they
+        are many.
         """
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)[:, None]
-        by_column = np.ascontiguousarray(gradients.view(np.complex64).T).view(np.float32)
-        for feature, rate in zip(rows, rates):
-            updates = (by_column * np.repeat(rate, 2)).view(np.complex64)
-            np.add.at(pairs, (len(columns) * feature + columns).ravel(), updates.ravel())
+        bits, numbers = len(gradients).bit_length(), np.arange(len(gradients))
+        low_bits = bits + len(rows).bit_length()
+        keys = (rows << low_bits | np.arange(len(rows))[:, None] << bits | numbers).ravel()
+        keys.sort()
+        rows, sources = keys >> low_bits, keys & (2**bits - 1)
+        at = np.flatnonzero(run_heads(rows))
+        rows, left = rows[at], np.diff(at, append=len(keys))
+        before = self.uses[rows]
+        self.uses[rows] = before + left
+        rates = (-1 / (_PRIOR_PRECISION + before / WIDTH + left)).astype(np.float32)
+
+        whole_rows = self.weights.view(_ROW)
+        changed, spare = _empty_rows(_ROWS_IN_CACHE), _empty_rows(_ROWS_IN_CACHE)
+        while len(rows) >= _FEWEST_ROWS_PER_TURN:
+            for some in _slices(len(rows), _ROWS_IN_CACHE):
+                moved = _gather(gradients, sources[at[some]], changed)
+                moved *= rates[some, None]
+                moved += _gather(self.weights, rows[some], spare)
+                whole_rows.put(rows[some], moved.view(_ROW), "clip")
+            more = np.flatnonzero(left > 1)
+            rows, rates, at, left = rows[more], rates[more], at[more] + 1, left[more] - 1
+        updates = gradients.take(sources[ranges(at, left)], axis=0) * rates.repeat(left)[:, None]
+        self._add(rows.repeat(left), updates)
+
+    def _add(self, rows: np.ndarray, updates: np.ndarray) -> None:
+        """Add each update to its row, two weights at a time as one complex number."""
+        pairs = self.weights.view(np.complex64)
+        places = pairs.shape[1] * rows + np.arange(pairs.shape[1])[:, None]
+        np.add.at(pairs.ravel(), places.ravel(), updates.view(np.complex64).T.ravel())
+
+
+def _slices(total: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, total, size))
+
+
+def _empty_rows(count: int) -> np.ndarray:
+    """Room for rows of weights, each of which begins where a cache line does."""
+    space = np.empty((count + 1) * _ROW.itemsize, np.uint8)
+    return np.ndarray((count, WIDTH), np.float32, space, -space.ctypes.data % _ROW.itemsize)
+
+
+def _gather(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """``table[rows]`` at the start of ``room``; NumPy's default mode would copy them twice."""
+    return table.take(rows, 0, room[: len(rows)], "clip")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from rainfare.llm import lm_scoring, queries
-from rainfare.llm.class_tree import CELLS, ClassTree
+from rainfare.llm.class_tree import CELLS, WIDTH, ClassTree
 from rainfare.llm.lm_scoring import Training, score_documents, train_language_model
 from rainfare.llm.maxent import MaxEnt, histories
 from tests.compare import assert_same_rows
@@ -72,6 +72,31 @@ def test_the_words_chances_add_up_to_one_after_any_history(singles):
         assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_step_is_plain_gradient_descent_but_moves_most_rows_whole(monkeypatch):
+    tree = ClassTree(np.arange(CELLS), np.ones(CELLS, int), np.ones(CELLS, int))
+    words = np.append(np.random.default_rng(0).integers(CELLS, size=950), [7] * 50)
+    model, features = MaxEnt.unigram(tree, 13), histories(words, words, np.arange(len(words)))
+    piecemeal, add = [], model._add
+
+    def counting(rows, *rest):
+        piecemeal.append(rows.size)
+        add(rows, *rest)
+
+    monkeypatch.setattr(model, "_add", counting)
+    model.learn(words, features)
+
+    paths = tree.paths(words)
+    uses, sums = np.zeros(len(model.uses)), np.zeros(model.weights.shape)
+    for token, start in enumerate(paths.starts):
+        for choice in range(start, start + paths.depths[token]):
+            for row in (features[:, token] + paths.hashes[paths.classes[choice]]) % len(uses):
+                uses[row] += 1
+                sums[row] += (np.arange(WIDTH) == paths.members[choice]) - 1 / WIDTH
+    np.testing.assert_array_equal(model.uses, uses)
+    np.testing.assert_allclose(model.weights, sums / (8 + uses[:, None]), atol=1e-6)
+    assert 0 < sum(piecemeal) < 0.1 * uses.sum()
+
+
 def test_skip_features_are_learned_across_partitions_and_rounds(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_CHANGES_PER_GROUP", 2)
     chance = random.Random(0)
