@@ -28,6 +28,7 @@ REPORTS = [
     "charge_total_mismatches",
     "daily_revenue_forecast",
     "monthly_pricing_opportunity",
+    "peak_hours",
 ]
 
 
