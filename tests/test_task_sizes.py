@@ -33,6 +33,7 @@ REPORTS = [
     "severity_threshold_sweep",
     "severity_waterfall",
     "temperature_revenue_matrix",
+    "upsert_zone_lookup",
 ]
 
 
