@@ -39,6 +39,7 @@ REPORTS = [
     "vw_vendor_summary",
     "weather_correlation",
     "weather_impact_scores",
+    "weather_loss_interval",
 ]
 
 
