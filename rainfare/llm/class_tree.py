@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from rainfare.llm.arrays import mix, offsets_of, owners_of, ranges
+from rainfare.llm.arrays import mix, offsets_of, ranges
 
 WIDTH = 32
 CELLS = WIDTH * WIDTH
@@ -71,18 +71,22 @@ class ClassTree:
         groups = self._groups(distinct)
         depths = self._depths[groups]
         codes = self._codes[groups] + (distinct - self._words[groups]) * self._spans[depths]
-        codes, spans = codes[owners_of(depths)], self._spans[ranges(1, depths)]
+        codes, spans = codes.repeat(depths), self._spans[ranges(1, depths)]
 
         # A leading digit 1 tells the classes of different levels apart.
-        names, members = np.divmod((self._spans[0] + codes) // spans, WIDTH)
-        names, once, classes = np.unique(names, return_index=True, return_inverse=True)
+        digits = (self._spans[0] + codes) // spans
+        members = (digits & (WIDTH - 1)).astype(np.uint8)
+        classes, names = pd.factorize(digits // WIDTH, size_hint=CELLS)
+        once = np.empty(len(names), np.intp)
+        once[classes] = np.arange(len(classes))
         firsts = codes[once] // spans[once] - members[once]
         borders = (firsts[:, None] + np.arange(WIDTH + 1)) * spans[once, None]
         masses = np.diff(np.interp(borders, self._borders, self._masses))
         with np.errstate(divide="ignore"):
             biases = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
         hashes = mix(names.astype(np.uint64)).astype(np.uint32)
-        return Paths(offsets_of(depths)[numbers], depths[numbers], classes, members, hashes, biases)
+        starts = offsets_of(depths)[numbers]
+        return Paths(starts, depths[numbers], classes.astype(np.int32), members, hashes, biases)
 
 
 def _depths(cells: np.ndarray, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:

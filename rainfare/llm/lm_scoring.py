@@ -41,6 +41,8 @@ from rainfare.storage.scratch import temporary_folder
 
 _SLICE_BYTES = 4 * 2**20
 _SLICE_TOKENS = 2**19
+_BYTES_IN_CACHE = 2**19
+_RANK = np.dtype("<i4")
 _SHARED_CELLS = CELLS // 4
 _OWN_CELLS = CELLS - _SHARED_CELLS
 _STRIPES = 128
@@ -68,7 +70,18 @@ class _Tokens(NamedTuple):
     counts: np.ndarray
 
 
+def _cut(rows: pa.Array | pa.RecordBatch, sizes: np.ndarray, about: int) -> Iterator:
+    """The rows in slices whose sizes add up to about so much."""
+    starts = np.flatnonzero(arrays.run_heads(arrays.offsets_of(sizes)[:-1] // about))
+    return map(rows.slice, starts, np.diff(starts, append=len(rows)))
+
+
 def _tokenize(texts: pa.Array) -> _Tokens:
+    pieces = _cut(texts, pc.binary_length(texts).to_numpy(), _BYTES_IN_CACHE)
+    return _Tokens(*map(np.concatenate, zip(*map(_tokenize_piece, pieces))))
+
+
+def _tokenize_piece(texts: pa.Array) -> _Tokens:
     data, starts, lengths, counts = arrays.find_words(pc.ascii_lower(texts))
     ends = np.cumsum(counts)
     starts, lengths = np.insert(starts, ends, 0), np.insert(lengths, ends, 0)
@@ -159,28 +172,30 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
 def _as_words(texts: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
     """The texts for ``_word_slices``, as a table that lasts as long as the block.
 
-    ``ranks`` has each token's place in the head, or else its cell less ``CELLS``. ``rare`` has the
-    words of all known tokens outside the head, each with its place in the text.
+    ``ranks`` has each token's place in the head, or else its cell less ``CELLS``, in four bytes;
+    Parquet would encode an array element by element. ``rare`` has the words of all known tokens
+    outside the head, each with its place in the text.
     """
     head, partitions = model.head, max(1, texts.rdd.getNumPartitions())
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.text_slices(batches, _SLICE_BYTES):
             hashes, cells, counts = _tokenize(rows["text"])
-            ranks = head.tokens.get_indexer(hashes).astype(np.int32)
+            ranks = head.tokens.get_indexer(hashes).astype(_RANK)
             offsets, rare = arrays.offsets_of(counts), np.flatnonzero(ranks < 0)
             ranks[rare] = cells[rare] - CELLS
-            places = arrays.ranges(0, counts)[rare].astype(np.int32)
+            rare_offsets = np.searchsorted(rare, offsets)
+            places = (rare - offsets[:-1].repeat(np.diff(rare_offsets))).astype(np.int32)
             wanted = pa.StructArray.from_arrays([places, hashes[rare]], ["place", "token"])
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
-                    "ranks": arrays.lists(ranks, offsets),
-                    "wanted": arrays.lists(wanted, np.searchsorted(rare, offsets)),
+                    "ranks": arrays.byte_strings(ranks.view(np.uint8), offsets * _RANK.itemsize),
+                    "wanted": arrays.lists(wanted, rare_offsets),
                 }
             )
 
-    schema = "doc_id long, ranks array<int>, wanted array<struct<place: int, token: long>>"
+    schema = "doc_id long, ranks binary, wanted array<struct<place: int, token: long>>"
     numbered = texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
     with temporary_folder(texts.sparkSession) as folder:
         stored = overwrite_parquet(numbered, f"{folder}/rows")
@@ -195,21 +210,35 @@ def _as_words(texts: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
         yield common.join(found, "row", "left").sortWithinPartitions("row")
 
 
+class _Slice(NamedTuple):
+    """Some texts, with their tokens end to end."""
+
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    """How often the training texts hold each token."""
+    features: np.ndarray
+
+
 def _word_slices(
     batches: Iterable[pa.RecordBatch], head: _Head, tree: ClassTree
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For some texts at a time: their ids, their words end to end, and how many each text has."""
-    by_rank = np.append(head.words, np.arange(tree.size - CELLS, tree.size))
+) -> Iterator[_Slice]:
+    """The rows of ``_as_words``, some texts at a time."""
+    ranked = np.append(head.words, np.arange(tree.size - CELLS, tree.size))
+    by_rank = ranked, *tree.cells_and_counts(ranked)
     for batch in batches:
-        offsets = arrays.offsets_of(batch["ranks"].value_lengths().to_numpy())
-        starts = np.flatnonzero(arrays.run_heads(offsets[:-1] // _SLICE_TOKENS))
-        for rows in map(batch.slice, starts, np.diff(starts, append=len(batch))):
-            lengths = rows["ranks"].value_lengths().to_numpy().astype(np.int64)
-            words = by_rank[rows["ranks"].flatten().to_numpy()]
+        sizes = pc.binary_length(batch["ranks"]).to_numpy()
+        for rows in _cut(batch, sizes, _SLICE_TOKENS * _RANK.itemsize):
+            data, offsets = arrays.flat_bytes(rows["ranks"])
+            ranks, offsets = data.view(_RANK).astype(np.intp), offsets // _RANK.itemsize
+            words, cells, counts = (column.take(ranks) for column in by_rank)
             places, rare = (field.to_numpy() for field in rows["rare"].flatten().flatten())
-            owners = arrays.owners_of(rows["rare"].value_lengths().fill_null(0).to_numpy())
-            words[arrays.offsets_of(lengths)[owners] + places] = rare
-            yield rows["doc_id"], words, lengths
+            at = offsets[:-1].repeat(rows["rare"].value_lengths().fill_null(0).to_numpy()) + places
+            words[at], cells[at], counts[at] = rare, *tree.cells_and_counts(rare)
+            lengths = np.diff(offsets)
+            features = histories(words, cells, arrays.ranges(0, lengths))
+            yield _Slice(rows["doc_id"], lengths, words, counts, features)
     arrays.release_memory()
 
 
@@ -239,9 +268,8 @@ def _train_round(maxent: MaxEnt, head: _Head, texts: DataFrame, learners: int) -
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = maxent.copy()
-        for _, words, lengths in _word_slices(batches, head, maxent.tree):
-            cells, _ = maxent.tree.cells_and_counts(words)
-            local.learn(words, histories(words, cells, arrays.ranges(0, lengths)))
+        for some in _word_slices(batches, head, maxent.tree):
+            local.learn(some.words, some.features)
         uses, change = local.uses - maxent.uses, local.weights - maxent.weights
         yield from map(_change_row, range(stripes), *(np.split(a, stripes) for a in (uses, change)))
 
@@ -268,9 +296,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = maxent.copy()
-        for doc_ids, words, lengths in _word_slices(batches, head, maxent.tree):
-            cells, counts = maxent.tree.cells_and_counts(words)
-            features = histories(words, cells, arrays.ranges(0, lengths))
+        for doc_ids, lengths, words, counts, features in _word_slices(batches, head, maxent.tree):
             starts, chances = arrays.offsets_of(lengths)[:-1], local.log10_chances(words, features)
             yield pa.record_batch(
                 {

@@ -9,10 +9,12 @@ the class, to one row of a fixed table, which holds its weight for every member
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from rainfare.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_heads
+from rainfare.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges
 from rainfare.llm.class_tree import WIDTH, ClassTree, Paths
 
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -26,8 +28,11 @@ _LARGEST_LOGIT = 40
 _PRIOR_PRECISION = 8
 
 _ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
-_ROWS_IN_CACHE = 2048
+_ROWS_IN_CACHE = 1024
+_ROW_STARTS = WIDTH * np.arange(_ROWS_IN_CACHE)
+_CHOICES_IN_CACHE = 2**13
 _HASHES_IN_CACHE = 2**14
+_STEPS_AHEAD = 16
 _FEWEST_ROWS_PER_TURN = 128
 
 
@@ -37,17 +42,50 @@ def histories(words: np.ndarray, cells: np.ndarray, places: np.ndarray) -> np.nd
     hashes = np.empty((len(features), len(words)), np.uint32)
     opening = np.flatnonzero(places < max(max(back) for _, back in features))
     for number, (values, distances) in enumerate(features):
-        shifted = [np.roll(values, back) for back in distances]
+        shifted = [np.roll(values.astype(np.int64, copy=False), back) for back in distances]
         for back, earlier in zip(distances, shifted):
             earlier[opening[places[opening] < back]] = -1
         for some in _slices(len(words), _HASHES_IN_CACHE):
             code = np.array([number + 1], np.uint64)
             for earlier in shifted:
-                code = code * GOLDEN + earlier[some].astype(np.uint64)
+                code = code * GOLDEN + earlier[some].view(np.uint64)
             hashes[number, some] = mix(code)
     return hashes
 
 
+class _Choices(NamedTuple):
+    """Some choices: the class and the true member of each, and its table row for each feature."""
+
+    classes: np.ndarray
+    members: np.ndarray
+    rows: np.ndarray
+
+
+class _Moves(NamedTuple):
+    """Changes of the table. Each adds the gradient of one choice, its source, to one row."""
+
+    rows: np.ndarray
+    rates: np.ndarray
+    sources: np.ndarray
+
+    def changes(self, some: slice, gradients: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """The gradients of some moves times their rates, at the start of ``room``."""
+        changes = _gather(gradients, self.sources[some], room)
+        return np.multiply(changes, self.rates[some, None], changes)
+
+
+class _Shared(NamedTuple):
+    """The rows that a step uses more than once, the most used first, and their moves by turn."""
+
+    rows: np.ndarray
+    moves: _Moves
+    turns: list[int]
+    """Where each large turn starts among the moves, and where the last of them ends."""
+
+
+_Step = tuple[_Choices, _Moves, _Shared]
+
+
 @dataclass
 class MaxEnt:
     """The parameters."""
@@ -71,75 +109,114 @@ class MaxEnt:
         weights[:] = self.weights
         return MaxEnt(self.tree, weights, self.uses.copy())
 
-    def _predict(self, paths: Paths, features: np.ndarray, tokens: slice):
-        """For each softmax of some tokens: the table rows, the odds, their sum, the true outcome.
+    def _choices(self, paths: Paths, places: np.ndarray, features: np.ndarray) -> _Choices:
+        """The choices at some places of ``paths``, given the ``histories`` of each."""
+        classes = paths.classes.take(places).astype(np.intp)
+        rows = features + paths.hashes.take(classes)
+        rows &= len(self.weights) - 1
+        return _Choices(classes, paths.members.take(places), rows)
+
+    def _predict(self, paths: Paths, choices: _Choices, room: np.ndarray, spare: np.ndarray):
+        """For a block of choices at a time: the odds, their sums and the true outcomes.
 
-        The outcome is a place in the flattened odds.
+        An outcome is a place in the flattened odds. These go round ``room``, block after block.
         """
-        depths = paths.depths[tokens]
-        owners = owners_of(depths)
-        numbers = np.arange(len(owners))
-        choices = (paths.starts[tokens] - offsets_of(depths)[:-1])[owners] + numbers
-        classes = paths.classes[choices]
-        rows = features[:, tokens].take(owners, axis=1) + paths.hashes[classes]
-        rows = (rows & (len(self.weights) - 1)).astype(np.intp)
-        odds, spare = _empty_rows(len(classes)), _empty_rows(_ROWS_IN_CACHE)
-        for some in _slices(len(classes), _ROWS_IN_CACHE):
-            logits = _gather(paths.biases, classes[some], odds[some])
-            for feature in rows[:, some]:
-                logits += _gather(self.weights, feature, spare)
-            np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-        return rows, odds, np.einsum("ij->i", odds), WIDTH * numbers + paths.members[choices]
+        for some in _slices(len(choices.classes), _ROWS_IN_CACHE):
+            odds = _gather(paths.biases, choices.classes[some], room[some.start % len(room) :])
+            for rows in choices.rows[:, some].astype(np.intp):
+                odds += _gather(self.weights, rows, spare)
+            np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
+            yield odds, np.einsum("ij->i", odds), _ROW_STARTS[: len(odds)] + choices.members[some]
 
     def log10_chances(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's word, given its ``histories``."""
-        paths, scores = self.tree.paths(words), np.empty(len(words))
-        for step in _slices(len(words), _TOKENS_PER_STEP):
-            _, odds, sums, truth = self._predict(paths, features, step)
-            logs = np.log10((odds.take(truth) / sums).astype(np.float64))
-            scores[step] = np.bincount(owners_of(paths.depths[step]), logs)
+        """The log10 probability of each token's word, given its ``histories``.
+
+        The choices are made level by level and class by class, so that a class's rows of the table
+        stay in the processor's cache.
+        """
+        order = np.argsort(words.astype(np.int64) << 16 | features[0] >> 16)
+        paths, features = self.tree.paths(words[order]), features.take(order, axis=1)
+        sums_of_logs, rooms = np.zeros(len(words)), np.split(_empty_rows(2 * _ROWS_IN_CACHE), 2)
+        for level in range(paths.depths.max(initial=0)):
+            deep_enough = np.flatnonzero(paths.depths > level)
+            for some in _slices(len(deep_enough), _CHOICES_IN_CACHE):
+                tokens = deep_enough[some]
+                places = paths.starts[tokens] + level
+                choices = self._choices(paths, places, features.take(tokens, 1, mode="clip"))
+                blocks = self._predict(paths, choices, *rooms)
+                chances = [odds.take(truth) / sums for odds, sums, truth in blocks]
+                sums_of_logs[tokens] += np.log10(np.concatenate(chances, dtype=np.float64))
+        scores = np.empty(len(words))
+        scores[order] = sums_of_logs
         return scores
 
     def learn(self, words: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent over the tokens, in a shuffled order."""
         order = np.random.default_rng(len(words)).permutation(len(words))
         paths, features = self.tree.paths(words[order]), features.take(order, axis=1)
-        for step in _slices(len(words), _TOKENS_PER_STEP):
-            rows, gradients, sums, truth = self._predict(paths, features, step)
-            gradients /= sums[:, None]
-            gradients.ravel()[truth] -= 1
-            self._descend(rows, gradients)
+        most = _TOKENS_PER_STEP * paths.depths.max(initial=0)
+        gradients, rooms = _empty_rows(most), np.split(_empty_rows(2 * len(features) * most), 2)
+        for choices, lone, shared in self._steps(paths, features):
+            for odds, sums, truth in self._predict(paths, choices, gradients, rooms[0]):
+                odds /= sums[:, None]
+                odds.ravel()[truth] -= 1
+            self._move_lone(lone, gradients, *rooms)
+            self._move_shared(shared, gradients, *rooms)
+
+    def _steps(self, paths: Paths, features: np.ndarray) -> Iterator[_Step]:
+        """The steps over these tokens, prepared some at a time while ``uses`` is in the cache."""
+
+        def prepare(tokens: slice) -> _Step:
+            depths = paths.depths[tokens]
+            owners = owners_of(depths)
+            shifts = paths.starts[tokens] - offsets_of(depths)[:-1]
+            places = shifts.take(owners) + np.arange(len(owners))
+            choices = self._choices(paths, places, features[:, tokens].take(owners, 1, mode="clip"))
+            return choices, *self._plan_moves(choices.rows)
+
+        steps = list(_slices(len(paths.depths), _TOKENS_PER_STEP))
+        for some in _slices(len(steps), _STEPS_AHEAD):
+            yield from [prepare(tokens) for tokens in steps[some]]
+
+    def _plan_moves(self, used: np.ndarray) -> tuple[_Moves, _Shared]:
+        """Count a step's uses of rows. Returns the moves of those used once, and of the others."""
+        rows, starts, counts, sources = _group_uses(used, len(self.weights))
+        before, added = self.uses.take(rows, mode="clip"), counts.astype(np.float64)
+        self.uses[rows] = before + added
+        rates = (-1 / (_PRIOR_PRECISION + before * (1 / WIDTH) + added)).astype(np.float32)
+        once, many = np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
+        lone = _Moves(rows.take(once), rates.take(once), sources.take(starts.take(once)))
+
+        many = many[np.argsort(-counts[many])]
+        per_turn = len(many) - np.bincount(counts[many]).cumsum()[:-1]
+        turns, offsets = owners_of(per_turn), offsets_of(per_turn)
+        moved = many[np.arange(len(turns)) - offsets[turns]]
+        moves = _Moves(rows[moved], rates[moved], sources[starts[moved] + turns])
+        large = np.count_nonzero(per_turn >= _FEWEST_ROWS_PER_TURN)
+        return lone, _Shared(rows[many], moves, offsets[: large + 1].tolist())
 
-    def _descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """Add each gradient to the row of each feature, times that row's rate; rows may repeat.
+    def _move_lone(self, moves: _Moves, gradients: np.ndarray, *rooms: np.ndarray) -> None:
+        """Make the moves of rows that all differ."""
+        whole_rows, whole_changes = _as_items(self.weights), _as_items(rooms[0])
+        for some in _slices(len(moves.rows), _ROWS_IN_CACHE):
+            rows, changes = moves.rows[some], moves.changes(some, gradients, rooms[0])
+            changes += _gather(self.weights, rows, rooms[1])
+            whole_rows[rows] = whole_changes[: len(rows)]
+
+    def _move_shared(self, shared: _Shared, gradients: np.ndarray, *rooms: np.ndarray) -> None:
+        """Make the moves of rows that repeat, which are fetched from the table only once.
 
         NumPy moves whole rows much faster than single weights, but only rows that differ. So all
         rows take their first gradient in one turn, their second in the next, and so on while they
         are many.
         """
-        bits, numbers = len(gradients).bit_length(), np.arange(len(gradients))
-        low_bits = bits + len(rows).bit_length()
-        keys = (rows << low_bits | np.arange(len(rows))[:, None] << bits | numbers).ravel()
-        keys.sort()
-        rows, sources = keys >> low_bits, keys & (2**bits - 1)
-        at = np.flatnonzero(run_heads(rows))
-        rows, left = rows[at], np.diff(at, append=len(keys))
-        before = self.uses[rows]
-        self.uses[rows] = before + left
-        rates = (-1 / (_PRIOR_PRECISION + before / WIDTH + left)).astype(np.float32)
-
-        whole_rows = self.weights.view(_ROW)
-        changed, spare = _empty_rows(_ROWS_IN_CACHE), _empty_rows(_ROWS_IN_CACHE)
-        while len(rows) >= _FEWEST_ROWS_PER_TURN:
-            for some in _slices(len(rows), _ROWS_IN_CACHE):
-                moved = _gather(gradients, sources[at[some]], changed)
-                moved *= rates[some, None]
-                moved += _gather(self.weights, rows[some], spare)
-                whole_rows.put(rows[some], moved.view(_ROW), "clip")
-            more = np.flatnonzero(left > 1)
-            rows, rates, at, left = rows[more], rates[more], at[more] + 1, left[more] - 1
-        updates = gradients.take(sources[ranges(at, left)], axis=0) * rates.repeat(left)[:, None]
-        self._add(rows.repeat(left), updates)
+        rows, moves, turns = shared
+        held, rest = _gather(self.weights, rows, rooms[0]), slice(turns[-1], None)
+        for start, stop in pairwise(turns):
+            waiting = held[: stop - start]
+            waiting += moves.changes(slice(start, stop), gradients, rooms[1])
+        _as_items(self.weights)[rows] = _as_items(held)
+        self._add(moves.rows[rest], moves.changes(rest, gradients, rooms[1]))
 
     def _add(self, rows: np.ndarray, updates: np.ndarray) -> None:
         """Add each update to its row, two weights at a time as one complex number."""
@@ -148,6 +225,27 @@ class MaxEnt:
         np.add.at(pairs.ravel(), places.ravel(), updates.view(np.complex64).T.ravel())
 
 
+def _group_uses(used: np.ndarray, table_rows: int) -> tuple[np.ndarray, ...]:
+    """Group the choices by row, given the row of each feature and choice.
+
+    Returns the distinct rows, the start and the size of each one's group, and the grouped choices.
+    """
+    features, choices = used.shape
+    bits = choices.bit_length()
+    low_bits = bits + features.bit_length()
+    kind = np.uint32 if table_rows << low_bits <= 2**32 else np.int64
+    keys = np.left_shift(used, low_bits, dtype=kind)
+    keys |= np.arange(features << bits, dtype=kind).reshape(features, -1)[:, :choices]
+    keys = keys.ravel()
+    keys.sort()
+    rows, heads = keys >> low_bits, np.ones(len(keys) + 1, bool)
+    np.not_equal(rows[1:], rows[:-1], out=heads[1:-1])
+    borders = np.flatnonzero(heads)
+    keys &= 2**bits - 1
+    starts = borders[:-1]
+    return rows.take(starts, mode="clip").astype(np.intp), starts, borders[1:] - starts, keys
+
+
 def _slices(total: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, total, size))
 
@@ -161,3 +259,8 @@ def _empty_rows(count: int) -> np.ndarray:
 def _gather(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
     """``table[rows]`` at the start of ``room``; NumPy's default mode would copy them twice."""
     return table.take(rows, 0, room[: len(rows)], "clip")
+
+
+def _as_items(rows: np.ndarray) -> np.ndarray:
+    """A view of rows of weights in which each is one item."""
+    return rows.view(_ROW).ravel()

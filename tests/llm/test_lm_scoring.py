@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rainfare.llm import lm_scoring, queries
+from rainfare.llm import lm_scoring, maxent, queries
 from rainfare.llm.class_tree import CELLS, WIDTH, ClassTree
 from rainfare.llm.lm_scoring import Training, score_documents, train_language_model
 from rainfare.llm.maxent import MaxEnt, histories
@@ -97,6 +97,63 @@ def test_a_step_is_plain_gradient_descent_but_moves_most_rows_whole(monkeypatch)
     assert 0 < sum(piecemeal) < 0.1 * uses.sum()
 
 
+def deep_tree_and_words(tokens):
+    """A tree with words at several depths, and some tokens in which a few words are frequent."""
+    groups = [(800, 9, 40), (800, 1, 3000), *((cell, 5, 1) for cell in range(CELLS))]
+    tree, chance = ClassTree(*np.array(groups).T), np.random.default_rng(0)
+    words = chance.permutation(tree.size)[chance.zipf(1.2, tokens) % tree.size]
+    return tree, words, histories(words, tree.cells_and_counts(words)[0], np.arange(tokens))
+
+
+def test_a_step_fetches_a_row_once_for_all_its_moves(monkeypatch):
+    tree, words, features = deep_tree_and_words(1000)
+    model, fetched, gather = MaxEnt.unigram(tree, 13), [], maxent._gather
+
+    def counting(table, rows, room):
+        fetched.extend(rows if table is model.weights else [])
+        return gather(table, rows, room)
+
+    monkeypatch.setattr(maxent, "_gather", counting)
+    model.learn(words, features)
+    # Each use reads its row for the prediction, too.
+    assert len(fetched) == model.uses.sum() + np.count_nonzero(model.uses)
+
+
+@pytest.mark.parametrize("table_bits", [6, 18])
+def test_many_steps_and_their_scores_match_the_plain_formulas(table_bits):
+    tree, words, features = deep_tree_and_words(9000)
+    model, paths = MaxEnt.unigram(tree, table_bits), tree.paths(words)
+    weights, uses = np.zeros(model.weights.shape), np.zeros(len(model.uses))
+
+    def predict(token):
+        for place in range(paths.starts[token], paths.starts[token] + paths.depths[token]):
+            rows = (features[:, token] + paths.hashes[paths.classes[place]]) % len(uses)
+            odds = np.exp(paths.biases[paths.classes[place]] + weights[rows].sum(axis=0))
+            yield rows, odds / odds.sum(), np.arange(WIDTH) == paths.members[place]
+
+    order = np.random.default_rng(len(words)).permutation(len(words))
+    for step in np.split(order, range(1024, len(order), 1024)):
+        rows, chances, truth = map(np.array, zip(*itertools.chain(*map(predict, step))))
+        added = np.bincount(rows.ravel(), minlength=len(uses))
+        rates = 1 / (8 + uses / WIDTH + added)
+        np.add.at(weights, rows, rates[rows, None] * (truth - chances)[:, None])
+        uses += added
+    scores = [sum(math.log10(p @ truth) for _, p, truth in predict(n)) for n in range(len(words))]
+
+    model.learn(words, features)
+    np.testing.assert_array_equal(model.uses, uses)
+    np.testing.assert_allclose(model.weights, weights, atol=1e-5)
+    np.testing.assert_allclose(model.log10_chances(words, features), scores, atol=1e-5)
+
+
+def test_counts_stay_exact_when_a_batch_is_cut_into_many_slices(spark):
+    rows = [(number, "Again and " * 30_000 + prose(number, 300)) for number in range(12)]
+    docs = frame(spark, rows).coalesce(1)
+    model = train_language_model(docs, Training(head_size=50, table_bits=10))
+    found = score_documents(docs, model).collect()
+    assert_same_rows([row[:4] for row in found], unigram_scores(rows, rows)[0])
+
+
 def test_skip_features_are_learned_across_partitions_and_rounds(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_CHANGES_PER_GROUP", 2)
     chance = random.Random(0)
