@@ -62,6 +62,16 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
     return heads
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """A quick ``argsort`` of integers, blind to as many of their top bits as an index takes."""
+    bits = len(keys).bit_length()
+    packed = np.left_shift(keys, bits, dtype=np.int64)
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= 2**bits - 1
+    return packed
+
+
 def in_longer_run(heads: np.ndarray) -> np.ndarray:
     """Whether each element shares its run with another, given the ``run_heads``."""
     return ~(heads & np.roll(heads, -1))

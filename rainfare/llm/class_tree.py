@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from rainfare.llm.arrays import mix, offsets_of, ranges
+from rainfare.llm.arrays import mix, offsets_of, rough_order, run_heads
 
 WIDTH = 32
 CELLS = WIDTH * WIDTH
@@ -67,26 +67,42 @@ class ClassTree:
 
     def paths(self, words: np.ndarray) -> Paths:
         """The path of each word. Only the classes on these paths are spelled out."""
-        numbers, distinct = pd.factorize(words, sort=True)
+        order = rough_order(words)
+        in_order = words[order]
+        heads = run_heads(in_order)
+        distinct, numbers = in_order[heads], np.empty(len(words), np.int32)
+        numbers[order] = np.cumsum(heads, dtype=np.int32) - 1
         groups = self._groups(distinct)
         depths = self._depths[groups]
         codes = self._codes[groups] + (distinct - self._words[groups]) * self._spans[depths]
-        codes, spans = codes.repeat(depths), self._spans[ranges(1, depths)]
-
-        # A leading digit 1 tells the classes of different levels apart.
-        digits = (self._spans[0] + codes) // spans
-        members = (digits & (WIDTH - 1)).astype(np.uint8)
-        classes, names = pd.factorize(digits // WIDTH, size_hint=CELLS)
-        once = np.empty(len(names), np.intp)
-        once[classes] = np.arange(len(classes))
-        firsts = codes[once] // spans[once] - members[once]
-        borders = (firsts[:, None] + np.arange(WIDTH + 1)) * spans[once, None]
+
+        starts, hashes, biases = offsets_of(depths), [], []
+        classes, members = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.uint8)
+        for level, span in enumerate(self._spans[1:]):
+            deep_enough = np.flatnonzero(depths > level)
+            places, digits = starts[deep_enough] + level, codes[deep_enough] // span
+            heads = run_heads(digits // WIDTH)
+            classes[places] = sum(map(len, hashes)) + np.cumsum(heads) - 1
+            members[places], names = digits & (WIDTH - 1), digits[heads] // WIDTH
+            # A leading digit 1 tells the classes of different levels apart.
+            hashes.append(mix((WIDTH**level + names).astype(np.uint64)).astype(np.uint32))
+            biases.append(self._biases(names * WIDTH * span, span))
+        hashes, biases = np.concatenate(hashes), np.concatenate(biases)
+        return Paths(starts.take(numbers), depths.take(numbers), classes, members, hashes, biases)
+
+    def _biases(self, firsts: np.ndarray, span: int) -> np.ndarray:
+        """The log shares in the classes that start at some codes, with ``span`` codes a member.
+
+        Most classes lie within one group, where all shares are equal.
+        """
+        biases = np.full((len(firsts), WIDTH), np.log(1 / WIDTH, dtype=np.float32))
+        ends = self._borders[np.searchsorted(self._borders, firsts, "right")]
+        mixed = np.flatnonzero(ends < firsts + WIDTH * span)
+        borders = firsts[mixed, None] + np.arange(WIDTH + 1) * span
         masses = np.diff(np.interp(borders, self._borders, self._masses))
         with np.errstate(divide="ignore"):
-            biases = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
-        hashes = mix(names.astype(np.uint64)).astype(np.uint32)
-        starts = offsets_of(depths)[numbers]
-        return Paths(starts, depths[numbers], classes.astype(np.int32), members, hashes, biases)
+            biases[mixed] = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
+        return biases
 
 
 def _depths(cells: np.ndarray, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:

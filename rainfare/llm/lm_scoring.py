@@ -15,8 +15,9 @@ the gradient over its part of the round's documents, and the changes are average
 """
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -36,15 +37,18 @@ from rainfare.llm.corpus import (
     whole_text,
 )
 from rainfare.llm.maxent import MaxEnt, histories
+from rainfare.operators.frames import union_all
 from rainfare.storage.files import overwrite_parquet
-from rainfare.storage.scratch import temporary_folder
+from rainfare.storage.scratch import scratch_folder, temporary_folder
 
 _SLICE_BYTES = 4 * 2**20
+_SLICES_PER_COUNT = 16
 _SLICE_TOKENS = 2**19
 _BYTES_IN_CACHE = 2**19
 _RANK = np.dtype("<i4")
 _SHARED_CELLS = CELLS // 4
 _OWN_CELLS = CELLS - _SHARED_CELLS
+_CELL_BY_INITIALS = np.int32(_OWN_CELLS + arrays.mix(np.arange(2**16, dtype="u8")) % _SHARED_CELLS)
 _STRIPES = 128
 _CHANGES_PER_GROUP = 256
 _CHANGES = "stripe int, uses binary, change binary"
@@ -85,8 +89,8 @@ def _tokenize_piece(texts: pa.Array) -> _Tokens:
     data, starts, lengths, counts = arrays.find_words(pc.ascii_lower(texts))
     ends = np.cumsum(counts)
     starts, lengths = np.insert(starts, ends, 0), np.insert(lengths, ends, 0)
-    initials = arrays.windows(data, "<u2")[starts] & arrays.BYTE_MASKS[np.minimum(lengths, 2)]
-    cells = _OWN_CELLS + (arrays.mix(initials) % _SHARED_CELLS).astype(np.int32)
+    masks = arrays.BYTE_MASKS[:3].astype(np.uint16).take(np.minimum(lengths, 2))
+    cells = _CELL_BY_INITIALS.take(arrays.windows(data, "<u2")[starts] & masks)
     return _Tokens(arrays.hash_spans(data, starts, lengths).view(np.int64), cells, counts + 1)
 
 
@@ -107,10 +111,18 @@ class LanguageModel:
     distinct_tokens: int
     head: _Head
     maxent: MaxEnt
+    training_words: DataFrame | None = None
+    """The training texts as stored words, if they were kept."""
 
 
-def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Count and learn from every token of ``docs``. Without any, all cells are equally likely."""
+def train_language_model(
+    docs: DataFrame, training: Training = Training(), keep_words: bool = False
+) -> LanguageModel:
+    """Count and learn from every token of ``docs``. Without any, all cells are equally likely.
+
+    With ``keep_words``, the texts' words stay stored for ``score_training_documents`` as long as
+    the application runs. They take about as much room as the compressed texts.
+    """
     texts = in_small_batches(docs).select(doc_id(), whole_text())
     vocabulary = _vocabulary(texts)
     histogram = vocabulary.groupBy("cell", "count").agg(F.count("*").alias("size")).toArrow()
@@ -129,28 +141,38 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     tree = ClassTree(*map(np.append, (cells, counts, sizes), unknown))
     maxent = MaxEnt.unigram(tree, training.table_bits)
     model = LanguageModel(vocabulary, int(counts @ sizes), int(sizes.sum()), head, maxent)
-    learners = parts_needed(texts.rdd.getNumPartitions(), training.rounds)
+    learners, parts = parts_needed(texts.rdd.getNumPartitions(), training.rounds), []
     for number in range(training.rounds):
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds)) == number)
-        with _as_words(part, model) as worded:
-            _train_round(maxent, head, worded.coalesce(learners), learners)
-    return model
+        with _as_words(part, model, keep_words) as worded:
+            parts.append(worded.coalesce(learners))
+            _train_round(maxent, head, parts[-1], learners)
+    return replace(model, training_words=union_all(parts)) if keep_words else model
+
+
+def _count_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = _tokenize(rows["text"])
+    coded = pa.array(tokens.hashes).dictionary_encode()
+    numbers, cells = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
+    cells[numbers] = tokens.shared_cells
+    counts = {"token": coded.dictionary, "cell": cells, "count": np.bincount(numbers)}
+    return pa.record_batch(counts)
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in arrays.text_slices(batches, _SLICE_BYTES):
-        tokens = _tokenize(rows["text"])
-        coded = pa.array(tokens.hashes).dictionary_encode()
-        numbers, cells = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
-        cells[numbers] = tokens.shared_cells
-        counts = {"token": coded.dictionary, "cell": cells, "count": np.bincount(numbers)}
-        yield pa.record_batch(counts)
+    counted = map(_count_slice, arrays.text_slices(batches, _SLICE_BYTES))
+    while some := list(islice(counted, _SLICES_PER_COUNT)):
+        groups = pa.Table.from_batches(some).group_by(["token", "cell"], use_threads=False)
+        sums = groups.aggregate([("count", "sum")])
+        yield from sums.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _vocabulary(texts: DataFrame) -> DataFrame:
     """Every ``token``, numbered as ``word`` by its ``cell`` and then by its falling ``count``."""
     counted = texts.mapInArrow(_count_tokens, "token long, cell int, count long")
-    counted = counted.groupBy("token", "cell").agg(F.sum("count").alias("count"))
+    # The tasks have summed their counts already, so Spark need not try before the shuffle.
+    by_token = counted.repartition("token").groupBy("token", "cell")
+    counted = by_token.agg(F.sum("count").alias("count"))
     counted, by_count = materialize_and_release(counted), (F.desc("count"), "token")
     owners = counted.orderBy(*by_count).limit(_OWN_CELLS).toArrow()["token"]
     own_cells = pa.table({"token": owners, "own": np.arange(len(owners), dtype=np.int32)})
@@ -169,8 +191,8 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _as_words(texts: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
-    """The texts for ``_word_slices``, as a table that lasts as long as the block.
+def _as_words(texts: DataFrame, model: LanguageModel, keep: bool = False) -> Iterator[DataFrame]:
+    """The texts for ``_word_slices``, as a table that outlasts the block only with ``keep``.
 
     ``ranks`` has each token's place in the head, or else its cell less ``CELLS``, in four bytes;
     Parquet would encode an array element by element. ``rare`` has the words of all known tokens
@@ -197,12 +219,14 @@ def _as_words(texts: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
 
     schema = "doc_id long, ranks binary, wanted array<struct<place: int, token: long>>"
     numbered = texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())
-    with temporary_folder(texts.sparkSession) as folder:
+    spark = texts.sparkSession
+    with nullcontext(scratch_folder(spark)) if keep else temporary_folder(spark) as folder:
         stored = overwrite_parquet(numbered, f"{folder}/rows")
+        known = stored.select("row", F.inline("wanted")).join(model.vocabulary, "token")
+        if keep:
+            known = materialize_and_release(known.select("row", "place", "word"))
         found = (
-            stored.select("row", F.inline("wanted"))
-            .join(model.vocabulary, "token")
-            .repartition(partitions, "row")
+            known.repartition(partitions, "row")
             .groupBy("row")
             .agg(F.collect_list(F.struct("place", "word")).alias("rare"))
         )
@@ -291,6 +315,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of a unigram
     model with one half added to every count, and ``n_known`` counts the tokens seen in training.
     """
+    with _as_words(in_small_batches(docs).select(doc_id(), whole_text()), model) as worded:
+        return _score_words(worded, model)
+
+
+def score_training_documents(model: LanguageModel) -> DataFrame:
+    """``score_documents`` for those the model learned from, without finding their words again."""
+    if model.training_words is None:
+        raise ValueError("the model was trained without keep_words")
+    return _score_words(model.training_words, model)
+
+
+def _score_words(worded: DataFrame, model: LanguageModel) -> DataFrame:
     head, maxent = model.head, model.maxent
     whole = model.total_tokens + 0.5 * (model.distinct_tokens + 1)
 
@@ -309,5 +345,4 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    with _as_words(in_small_batches(docs).select(doc_id(), whole_text()), model) as worded:
-        return materialize_and_release(worded.mapInArrow(score, schema))
+    return materialize_and_release(worded.mapInArrow(score, schema))

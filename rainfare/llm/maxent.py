@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rainfare.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges
+from rainfare.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, rough_order
 from rainfare.llm.class_tree import WIDTH, ClassTree, Paths
 
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -23,13 +23,14 @@ CELL_FEATURES = ((1,), (2,))
 """Further features that see the cells of the words, so that they carry over to unseen n-grams."""
 
 _TOKENS_PER_STEP = 1024
-_LARGEST_LOGIT = 40
+_LARGEST_ODDS = np.exp(np.float32(40))
+# In a sum of odds above this, raising some to the inverse of the largest is lost in rounding.
+_SMALLEST_PLAIN_SUM = 1e-8
 # The step of a row is the inverse of this, plus a curvature that grows with the row's uses.
 _PRIOR_PRECISION = 8
 
 _ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 _ROWS_IN_CACHE = 1024
-_ROW_STARTS = WIDTH * np.arange(_ROWS_IN_CACHE)
 _CHOICES_IN_CACHE = 2**13
 _HASHES_IN_CACHE = 2**14
 _STEPS_AHEAD = 16
@@ -37,22 +38,31 @@ _FEWEST_ROWS_PER_TURN = 128
 
 
 def histories(words: np.ndarray, cells: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A hash per feature and token, from the tokens' words, cells and places in their texts."""
+    """A hash per feature and token, from the words, cells and places of some whole texts."""
     features = [(words, back) for back in FEATURES] + [(cells, back) for back in CELL_FEATURES]
     hashes = np.empty((len(features), len(words)), np.uint32)
-    opening = np.flatnonzero(places < max(max(back) for _, back in features))
+    reach = max(max(back) for _, back in features)
+    opening = np.flatnonzero(places < reach)
     for number, (values, distances) in enumerate(features):
-        shifted = [np.roll(values.astype(np.int64, copy=False), back) for back in distances]
-        for back, earlier in zip(distances, shifted):
-            earlier[opening[places[opening] < back]] = -1
-        for some in _slices(len(words), _HASHES_IN_CACHE):
-            code = np.array([number + 1], np.uint64)
-            for earlier in shifted:
-                code = code * GOLDEN + earlier[some].view(np.uint64)
-            hashes[number, some] = mix(code)
+        for start in range(reach, len(words), _HASHES_IN_CACHE):
+            stop = min(start + _HASHES_IN_CACHE, len(words))
+            earlier = [values[start - back : stop - back] for back in distances]
+            hashes[number, start:stop] = _hash_feature(number, earlier)
+        earlier = [
+            np.where(places[opening] < back, -1, values.take(opening - back, mode="clip"))
+            for back in distances
+        ]
+        hashes[number, opening] = _hash_feature(number, earlier)
     return hashes
 
 
+def _hash_feature(number: int, earlier: list[np.ndarray]) -> np.ndarray:
+    code = np.array([number + 1], np.uint64)
+    for values in earlier:
+        code = code * GOLDEN + values.astype(np.int64, copy=False).view(np.uint64)
+    return mix(code)
+
+
 class _Choices(NamedTuple):
     """Some choices: the class and the true member of each, and its table row for each feature."""
 
@@ -117,16 +127,21 @@ class MaxEnt:
         return _Choices(classes, paths.members.take(places), rows)
 
     def _predict(self, paths: Paths, choices: _Choices, room: np.ndarray, spare: np.ndarray):
-        """For a block of choices at a time: the odds, their sums and the true outcomes.
+        """The odds of some choices at the start of ``room``, their sums and the true outcomes.
 
-        An outcome is a place in the flattened odds. These go round ``room``, block after block.
+        An outcome is a place in the flattened odds.
         """
-        for some in _slices(len(choices.classes), _ROWS_IN_CACHE):
-            odds = _gather(paths.biases, choices.classes[some], room[some.start % len(room) :])
-            for rows in choices.rows[:, some].astype(np.intp):
-                odds += _gather(self.weights, rows, spare)
-            np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
-            yield odds, np.einsum("ij->i", odds), _ROW_STARTS[: len(odds)] + choices.members[some]
+        odds, used = room[: len(choices.classes)], choices.rows.astype(np.intp)
+        sums = np.empty(len(odds), np.float32)
+        with np.errstate(over="ignore"):
+            for some in _slices(len(odds), _ROWS_IN_CACHE):
+                logits = _gather(paths.biases, choices.classes[some], odds[some])
+                for rows in used[:, some]:
+                    logits += _gather(self.weights, rows, spare)
+                np.einsum("ij->i", np.exp(logits, logits), out=sums[some])
+        if sums.min() < _SMALLEST_PLAIN_SUM or sums.max() > _LARGEST_ODDS:
+            sums = odds.clip(1 / _LARGEST_ODDS, _LARGEST_ODDS, out=odds).sum(axis=1)
+        return odds, sums, np.arange(0, odds.size, WIDTH) + choices.members
 
     def log10_chances(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's word, given its ``histories``.
@@ -134,18 +149,18 @@ class MaxEnt:
         The choices are made level by level and class by class, so that a class's rows of the table
         stay in the processor's cache.
         """
-        order = np.argsort(words.astype(np.int64) << 16 | features[0] >> 16)
-        paths, features = self.tree.paths(words[order]), features.take(order, axis=1)
-        sums_of_logs, rooms = np.zeros(len(words)), np.split(_empty_rows(2 * _ROWS_IN_CACHE), 2)
+        order = rough_order(words.astype(np.int64) << 16 | features[0] >> 16)
+        paths, features = self.tree.paths(words[order]), features.take(order, 1, mode="clip")
+        sums_of_logs, rooms = np.zeros(len(words)), np.split(_empty_rows(2 * _CHOICES_IN_CACHE), 2)
         for level in range(paths.depths.max(initial=0)):
             deep_enough = np.flatnonzero(paths.depths > level)
             for some in _slices(len(deep_enough), _CHOICES_IN_CACHE):
                 tokens = deep_enough[some]
                 places = paths.starts[tokens] + level
                 choices = self._choices(paths, places, features.take(tokens, 1, mode="clip"))
-                blocks = self._predict(paths, choices, *rooms)
-                chances = [odds.take(truth) / sums for odds, sums, truth in blocks]
-                sums_of_logs[tokens] += np.log10(np.concatenate(chances, dtype=np.float64))
+                odds, sums, truth = self._predict(paths, choices, *rooms)
+                chances = np.maximum(odds.take(truth), 1 / _LARGEST_ODDS) / sums
+                sums_of_logs[tokens] += np.log10(chances, dtype=np.float64)
         scores = np.empty(len(words))
         scores[order] = sums_of_logs
         return scores
@@ -153,13 +168,13 @@ class MaxEnt:
     def learn(self, words: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent over the tokens, in a shuffled order."""
         order = np.random.default_rng(len(words)).permutation(len(words))
-        paths, features = self.tree.paths(words[order]), features.take(order, axis=1)
+        paths, features = self.tree.paths(words[order]), features.take(order, 1, mode="clip")
         most = _TOKENS_PER_STEP * paths.depths.max(initial=0)
         gradients, rooms = _empty_rows(most), np.split(_empty_rows(2 * len(features) * most), 2)
         for choices, lone, shared in self._steps(paths, features):
-            for odds, sums, truth in self._predict(paths, choices, gradients, rooms[0]):
-                odds /= sums[:, None]
-                odds.ravel()[truth] -= 1
+            odds, sums, truth = self._predict(paths, choices, gradients, rooms[0])
+            odds /= sums[:, None]
+            odds.ravel()[truth] -= 1
             self._move_lone(lone, gradients, *rooms)
             self._move_shared(shared, gradients, *rooms)
 

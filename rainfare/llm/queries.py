@@ -81,8 +81,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a model that learned from four fifths of them."""
     docs, held_out = documents(spark, data_dir), fold(5).eqNullSafe(1)
-    model = lm_scoring.train_language_model(docs.where(~held_out))
-    return lm_scoring.score_documents(docs, model).select(
+    model = lm_scoring.train_language_model(docs.where(~held_out), keep_words=True)
+    unseen = lm_scoring.score_documents(docs.where(held_out), model)
+    return unseen.union(lm_scoring.score_training_documents(model)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

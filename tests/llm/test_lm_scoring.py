@@ -5,6 +5,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -119,6 +120,17 @@ def test_a_step_fetches_a_row_once_for_all_its_moves(monkeypatch):
     assert len(fetched) == model.uses.sum() + np.count_nonzero(model.uses)
 
 
+@pytest.mark.parametrize("first, others", [(30, 0), (-30, 0), (-30, -20), (8, 7)])
+def test_extreme_weights_score_as_logits_of_forty(first, others):
+    tree = ClassTree(np.arange(CELLS), np.ones(CELLS, int), np.ones(CELLS, int))
+    model, every = MaxEnt.unigram(tree, 4), np.arange(CELLS)
+    model.weights[:] = [first] + [others] * (WIDTH - 1)
+    odds = np.exp((6.0 * model.weights[0] - math.log(WIDTH)).clip(-40, 40))
+    logs = np.log10(odds / odds.sum())
+    scores = model.log10_chances(every, histories(every, every, every))
+    np.testing.assert_allclose(scores, np.add.outer(logs, logs).ravel(), atol=1e-4)
+
+
 @pytest.mark.parametrize("table_bits", [6, 18])
 def test_many_steps_and_their_scores_match_the_plain_formulas(table_bits):
     tree, words, features = deep_tree_and_words(9000)
@@ -154,6 +166,27 @@ def test_counts_stay_exact_when_a_batch_is_cut_into_many_slices(spark):
     assert_same_rows([row[:4] for row in found], unigram_scores(rows, rows)[0])
 
 
+def test_the_query_finds_the_words_of_each_text_once(spark, odd_corpus, monkeypatch):
+    looked_up, as_words = [], lm_scoring._as_words
+
+    def counting(texts, *rest):
+        looked_up.append(texts.count())
+        return as_words(texts, *rest)
+
+    monkeypatch.setattr(lm_scoring, "_as_words", counting)
+    scored = queries.language_model_scores(spark, odd_corpus)
+    assert sum(looked_up) == scored.count() == len(read_documents(odd_corpus))
+
+
+def test_kept_words_score_like_the_texts(spark):
+    docs = frame(spark, [*ODD_ROWS, *ODD_ROWS, *((n, prose(n, 200)) for n in range(20))])
+    model = train_language_model(docs, Training(head_size=5, table_bits=10), keep_words=True)
+    kept = lm_scoring.score_training_documents(model).collect()
+    assert_same_rows(kept, score_documents(docs, model).collect())
+    with pytest.raises(ValueError, match="keep_words"):
+        lm_scoring.score_training_documents(replace(model, training_words=None))
+
+
 def test_skip_features_are_learned_across_partitions_and_rounds(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_CHANGES_PER_GROUP", 2)
     chance = random.Random(0)
