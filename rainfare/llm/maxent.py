@@ -9,7 +9,6 @@ the class, to one row of a fixed table, which holds its weight for every member
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -85,12 +84,13 @@ class _Moves(NamedTuple):
 
 
 class _Shared(NamedTuple):
-    """The rows that a step uses more than once, the most used first, and their moves by turn."""
+    """The rows that a step uses more than once, the most used first, and their rates."""
 
     rows: np.ndarray
-    moves: _Moves
-    turns: list[int]
-    """Where each large turn starts among the moves, and where the last of them ends."""
+    rates: np.ndarray
+    turns: list[np.ndarray]
+    """The source of each row's first move, of its second and so on, while many rows have one."""
+    rest: _Moves
 
 
 _Step = tuple[_Choices, _Moves, _Shared]
@@ -126,6 +126,17 @@ class MaxEnt:
         rows &= len(self.weights) - 1
         return _Choices(classes, paths.members.take(places), rows)
 
+    def _fetch(self, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Some rows of the table, at the start of ``room``.
+
+        Copying waits for memory at nearly every row. So the two middle bytes of each, which lie in
+        its two cache lines, are read first, in a loop so short that many of these waits overlap.
+        """
+        middle = _ROW.itemsize // 2
+        pairs = np.ndarray((self.weights.nbytes - middle) // 2, "V2", self.weights, middle - 1)
+        pairs.take(rows * middle, mode="clip")
+        return _gather(self.weights, rows, room)
+
     def _predict(self, paths: Paths, choices: _Choices, room: np.ndarray, spare: np.ndarray):
         """The odds of some choices at the start of ``room``, their sums and the true outcomes.
 
@@ -137,7 +148,7 @@ class MaxEnt:
             for some in _slices(len(odds), _ROWS_IN_CACHE):
                 logits = _gather(paths.biases, choices.classes[some], odds[some])
                 for rows in used[:, some]:
-                    logits += _gather(self.weights, rows, spare)
+                    logits += self._fetch(rows, spare)
                 np.einsum("ij->i", np.exp(logits, logits), out=sums[some])
         if sums.min() < _SMALLEST_PLAIN_SUM or sums.max() > _LARGEST_ODDS:
             sums = odds.clip(1 / _LARGEST_ODDS, _LARGEST_ODDS, out=odds).sum(axis=1)
@@ -195,27 +206,44 @@ class MaxEnt:
 
     def _plan_moves(self, used: np.ndarray) -> tuple[_Moves, _Shared]:
         """Count a step's uses of rows. Returns the moves of those used once, and of the others."""
-        rows, starts, counts, sources = _group_uses(used, len(self.weights))
-        before, added = self.uses.take(rows, mode="clip"), counts.astype(np.float64)
+        rows, sources = _sort_uses(used, len(self.weights))
+        borders = np.ones(len(rows) + 1, bool)
+        np.not_equal(rows[1:], rows[:-1], out=borders[1:-1])
+        opens, closes = borders[:-1], borders[1:]
+
+        once = np.flatnonzero(opens & closes)
+        lone_rows = rows.take(once, mode="clip").astype(np.intp)
+        lone = _Moves(lone_rows, self._count_uses(lone_rows, 1), sources.take(once, mode="clip"))
+        firsts, lasts = np.flatnonzero(opens != closes).reshape(-1, 2).T
+        return lone, self._plan_shared(rows, sources, firsts, lasts - firsts + 1)
+
+    def _plan_shared(
+        self, rows: np.ndarray, sources: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    ) -> _Shared:
+        """The moves for the runs of sorted uses that have these starts and counts."""
+        order = rough_order(-counts)
+        starts, counts = starts[order], counts[order]
+        rows = rows[starts].astype(np.intp)
+        rates = self._count_uses(rows, counts)
+        per_turn = len(rows) - np.bincount(counts).cumsum()
+        large = per_turn[per_turn >= _FEWEST_ROWS_PER_TURN].tolist()
+        turns = [sources[turn:].take(starts[:size], mode="clip") for turn, size in enumerate(large)]
+        left = counts[counts > len(turns)] - len(turns)
+        late, places = owners_of(left), ranges(starts[: len(left)] + len(turns), left)
+        return _Shared(rows, rates, turns, _Moves(rows[late], rates[late], sources[places]))
+
+    def _count_uses(self, rows: np.ndarray, added: np.ndarray | int) -> np.ndarray:
+        """Add to the uses of rows that all differ. Returns the rate of each."""
+        before = self.uses.take(rows, mode="clip")
         self.uses[rows] = before + added
-        rates = (-1 / (_PRIOR_PRECISION + before * (1 / WIDTH) + added)).astype(np.float32)
-        once, many = np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
-        lone = _Moves(rows.take(once), rates.take(once), sources.take(starts.take(once)))
-
-        many = many[np.argsort(-counts[many])]
-        per_turn = len(many) - np.bincount(counts[many]).cumsum()[:-1]
-        turns, offsets = owners_of(per_turn), offsets_of(per_turn)
-        moved = many[np.arange(len(turns)) - offsets[turns]]
-        moves = _Moves(rows[moved], rates[moved], sources[starts[moved] + turns])
-        large = np.count_nonzero(per_turn >= _FEWEST_ROWS_PER_TURN)
-        return lone, _Shared(rows[many], moves, offsets[: large + 1].tolist())
+        return (-1 / (_PRIOR_PRECISION + before * (1 / WIDTH) + added)).astype(np.float32)
 
     def _move_lone(self, moves: _Moves, gradients: np.ndarray, *rooms: np.ndarray) -> None:
         """Make the moves of rows that all differ."""
         whole_rows, whole_changes = _as_items(self.weights), _as_items(rooms[0])
         for some in _slices(len(moves.rows), _ROWS_IN_CACHE):
             rows, changes = moves.rows[some], moves.changes(some, gradients, rooms[0])
-            changes += _gather(self.weights, rows, rooms[1])
+            changes += self._fetch(rows, rooms[1])
             whole_rows[rows] = whole_changes[: len(rows)]
 
     def _move_shared(self, shared: _Shared, gradients: np.ndarray, *rooms: np.ndarray) -> None:
@@ -223,15 +251,20 @@ class MaxEnt:
 
         NumPy moves whole rows much faster than single weights, but only rows that differ. So all
         rows take their first gradient in one turn, their second in the next, and so on while they
-        are many.
+        are many. A block of rows takes all its turns while it is in the cache.
         """
-        rows, moves, turns = shared
-        held, rest = _gather(self.weights, rows, rooms[0]), slice(turns[-1], None)
-        for start, stop in pairwise(turns):
-            waiting = held[: stop - start]
-            waiting += moves.changes(slice(start, stop), gradients, rooms[1])
-        _as_items(self.weights)[rows] = _as_items(held)
-        self._add(moves.rows[rest], moves.changes(rest, gradients, rooms[1]))
+        for some in _slices(len(shared.rows), _ROWS_IN_CACHE):
+            rows, rates = shared.rows[some], shared.rates[some, None]
+            held = self._fetch(rows, rooms[0])
+            for sources in shared.turns:
+                if len(sources) <= some.start:
+                    break
+                changes = _gather(gradients, sources[some], rooms[1])
+                changes *= rates[: len(changes)]
+                waiting = held[: len(changes)]
+                waiting += changes
+            _as_items(self.weights)[rows] = _as_items(held)
+        self._add(shared.rest.rows, shared.rest.changes(slice(None), gradients, rooms[1]))
 
     def _add(self, rows: np.ndarray, updates: np.ndarray) -> None:
         """Add each update to its row, two weights at a time as one complex number."""
@@ -240,25 +273,21 @@ class MaxEnt:
         np.add.at(pairs.ravel(), places.ravel(), updates.view(np.complex64).T.ravel())
 
 
-def _group_uses(used: np.ndarray, table_rows: int) -> tuple[np.ndarray, ...]:
-    """Group the choices by row, given the row of each feature and choice.
+def _sort_uses(used: np.ndarray, table_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the uses by row, feature and choice, given the row of each feature and choice.
 
-    Returns the distinct rows, the start and the size of each one's group, and the grouped choices.
+    Returns the row and the choice of each use.
     """
     features, choices = used.shape
     bits = choices.bit_length()
     low_bits = bits + features.bit_length()
     kind = np.uint32 if table_rows << low_bits <= 2**32 else np.int64
     keys = np.left_shift(used, low_bits, dtype=kind)
-    keys |= np.arange(features << bits, dtype=kind).reshape(features, -1)[:, :choices]
+    keys |= np.arange(features, dtype=kind)[:, None] << bits
+    keys |= np.arange(choices, dtype=kind)
     keys = keys.ravel()
     keys.sort()
-    rows, heads = keys >> low_bits, np.ones(len(keys) + 1, bool)
-    np.not_equal(rows[1:], rows[:-1], out=heads[1:-1])
-    borders = np.flatnonzero(heads)
-    keys &= 2**bits - 1
-    starts = borders[:-1]
-    return rows.take(starts, mode="clip").astype(np.intp), starts, borders[1:] - starts, keys
+    return keys >> low_bits, keys & (2**bits - 1)
 
 
 def _slices(total: int, size: int) -> Iterator[slice]:

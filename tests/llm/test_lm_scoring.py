@@ -120,6 +120,39 @@ def test_a_step_fetches_a_row_once_for_all_its_moves(monkeypatch):
     assert len(fetched) == model.uses.sum() + np.count_nonzero(model.uses)
 
 
+def test_repeated_rows_move_in_blocks_that_fit_the_cache(monkeypatch):
+    tree, words, features = deep_tree_and_words(3000)
+    whole, model = MaxEnt.unigram(tree, 13), MaxEnt.unigram(tree, 13)
+    whole.learn(words, features)
+    sizes, gather = [], maxent._gather
+
+    def counting(table, rows, room):
+        sizes.append(len(rows) if table is model.weights else 0)
+        return gather(table, rows, room)
+
+    monkeypatch.setattr(maxent, "_gather", counting)
+    monkeypatch.setattr(maxent, "_ROWS_IN_CACHE", 100)
+    model.learn(words, features)
+    assert max(sizes) == 100
+    np.testing.assert_array_equal(model.weights, whole.weights)
+
+
+@pytest.mark.parametrize("distinct, choices", [(1, 50), (200, 3000), (2**13, 3000), (2**13, 1)])
+def test_moves_round_as_if_made_one_after_another(distinct, choices):
+    model, chance = MaxEnt.unigram(deep_tree_and_words(1)[0], 13), np.random.default_rng(0)
+    used = 2**13 - 1 - chance.integers(distinct, size=(6, choices), dtype=np.uint32)
+    gradients = chance.standard_normal((choices, WIDTH), np.float32)
+    rates = (-1 / (8 + np.bincount(used.ravel()))).astype(np.float32)
+    expected = np.zeros_like(model.weights)
+    np.add.at(expected, used, rates[used, None] * gradients)
+
+    lone, shared = model._plan_moves(used)
+    rooms = np.empty((2, used.size, WIDTH), np.float32)
+    model._move_lone(lone, gradients, *rooms)
+    model._move_shared(shared, gradients, *rooms)
+    np.testing.assert_array_equal(model.weights, expected)
+
+
 @pytest.mark.parametrize("first, others", [(30, 0), (-30, 0), (-30, -20), (8, 7)])
 def test_extreme_weights_score_as_logits_of_forty(first, others):
     tree = ClassTree(np.arange(CELLS), np.ones(CELLS, int), np.ones(CELLS, int))
